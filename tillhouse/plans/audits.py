@@ -1,0 +1,122 @@
+"""Data-quality queries over an archive."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.facts import FEEDS, ORDER_ITEMS, RETURNS, Feed
+from tillhouse.functions.money import as_doubles
+from tillhouse.jobs.repairs import quarantine
+from tillhouse.lakehouse import Lakehouse
+from tillhouse.model import GoldModel
+from tillhouse.operators.joins import stack
+from tillhouse.quality import bronze, feeds, landing, reconciliation, timeliness
+from tillhouse.session import side_by_side
+from tillhouse.sources.archive import read_archive
+from tillhouse.sources.landing import archived_headers, archived_records
+
+
+def _raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return read_archive(spark, data_dir, feed.bronze_archive)
+
+
+def _each_feed(spark: SparkSession, audit: Callable[[Feed], DataFrame]) -> DataFrame:
+    return stack(side_by_side(spark, lambda feed: audit(feed).select(F.lit(feed.name).alias("feed"), "*"), FEEDS))
+
+
+def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each column of each feed appears to have, judged from all landed files."""
+    files = read_archive(spark, data_dir, "landing_files")
+    path = Lakehouse.temporary(spark).path("ledger", "inferred_types")
+    stored = landing.store_inferred_types(archived_headers(files), archived_records(files), path)
+    return stored.read().drop("mean_position")
+
+
+def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each header layout that a feed has delivered, with its added, missing and moved columns."""
+    return landing.schema_drift(archived_headers(read_archive(spark, data_dir, "landing_files")))
+
+
+def rescued_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of each feed end up in the rescue column, how often and since when."""
+    return _each_feed(spark, lambda feed: bronze.rescued_fields(_raw(spark, data_dir, feed)))
+
+
+def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze records set aside for want of a key, with the cause and the source file."""
+    lake = Lakehouse.temporary(spark)
+
+    def set_aside(feed: Feed) -> DataFrame:
+        table = quarantine(feed, lake.path("quarantine", feed.name), _raw(spark, data_dir, feed))
+        return table.read().select("record_id", "cause", "order_id", "file_path", "ingested_at")
+
+    return _each_feed(spark, set_aside)
+
+
+def silver_conversion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each text column that silver converts, how many values are missing or lost in conversion."""
+    return _each_feed(spark, lambda feed: bronze.conversion_failures(feed, _raw(spark, data_dir, feed)))
+
+
+def price_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices and discounts that digits-only cleaning distorts."""
+    return as_doubles(bronze.distorted_prices(_raw(spark, data_dir, ORDER_ITEMS)))
+
+
+def order_item_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines delivered more than once, telling harmless repeats from discarded corrections."""
+    return bronze.duplicates(ORDER_ITEMS, _raw(spark, data_dir, ORDER_ITEMS))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the bronze rows of each source file."""
+    return _each_feed(spark, lambda feed: bronze.account_for_rows(feed, _raw(spark, data_dir, feed)))
+
+
+def returns_lost_in_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns missing from gold because order and time cannot tell two returns apart."""
+    return bronze.lost_returns(_raw(spark, data_dir, RETURNS), GoldModel.from_archive(spark, data_dir).returns)
+
+
+def change_feed_commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every commit of the three change feeds: its volume, its faulty keys and the table size it leaves."""
+
+    def audit(feed: Feed) -> DataFrame:
+        return feeds.audit_commits(read_archive(spark, data_dir, feed.changes_archive), feed.key)
+
+    return feeds.with_table_size(_each_feed(spark, audit))
+
+
+def changed_column_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the updates of order lines really change."""
+    return feeds.changed_columns(read_archive(spark, data_dir, ORDER_ITEMS.changes_archive), ORDER_ITEMS.key)
+
+
+def summary_missed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that arrive too late for the daily 30-day refresh of the summary."""
+    return as_doubles(timeliness.missed_by_refresh(ORDER_ITEMS.to_silver(_raw(spark, data_dir, ORDER_ITEMS))))
+
+
+def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late each feed delivers, month by month."""
+    return _each_feed(spark, lambda feed: timeliness.arrival_lag(feed, _raw(spark, data_dir, feed)))
+
+
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One status row per order across lines, shipments and returns."""
+    model = GoldModel.from_archive(spark, data_dir)
+    return reconciliation.orders(model.lines, model.shipments, model.returns)
+
+
+def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds against payments for each returned order and product."""
+    model = GoldModel.from_archive(spark, data_dir)
+    return as_doubles(reconciliation.refunds(model.lines, model.returns))
+
+
+def orphan_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each foreign key of the gold model, the rows that point nowhere."""
+    return reconciliation.foreign_keys(GoldModel.from_archive(spark, data_dir))

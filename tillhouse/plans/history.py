@@ -1,0 +1,107 @@
+"""Queries over time: backfills, month-wise merges and the uses of a change feed."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS
+from tillhouse.functions.money import as_doubles
+from tillhouse.jobs import backfill, repairs
+from tillhouse.lakehouse import Lakehouse
+from tillhouse.operators.changes import CHANGE_TYPE, COMMIT_VERSION, snapshot_at, value_history
+from tillhouse.sources.archive import CUT_OVER, archive_path, history_and_increments, read_archive
+from tillhouse.sources.storage import materialize
+from tillhouse.streaming.aggregates import live_summary, maintain_summary
+from tillhouse.streaming.gold import collect_net_changes, gold_table, load_gold
+from tillhouse.streaming.silver import merge_into_silver, silver_table
+
+
+def backfill_order_items_then_daily(spark: SparkSession, data_dir: str, cut_over: date = CUT_OVER) -> DataFrame:
+    """The log of the order-line backfill and of each daily load after it: rows read, rejected and inserted."""
+    lake = Lakehouse.temporary(spark)
+    silver_path, log_path = lake.path("silver", ORDER_ITEMS.name), lake.path("ledger", "loads")
+    logger = backfill.load_logger(spark, ORDER_ITEMS, silver_path, log_path, cut_over)
+    for _ in lake.replay_bronze(data_dir, ORDER_ITEMS, cut_over):
+        lake.refine(ORDER_ITEMS, [logger])
+        lake.publish(ORDER_ITEMS)
+    return backfill.load_history(lake.read("ledger", "loads"))
+
+
+def backfill_shipments_by_month(
+    spark: SparkSession, data_dir: str, first_month: date = date(2024, 1, 1), last_month: date = date(2025, 8, 1)
+) -> DataFrame:
+    """The ledger of a month-by-month backfill of gold shipments."""
+    lake = Lakehouse.temporary(spark)
+    silver = silver_table(spark, SHIPMENTS, lake.path("silver", SHIPMENTS.name))
+    gold = gold_table(spark, SHIPMENTS, lake.path("gold", SHIPMENTS.name))
+    merge_into_silver(SHIPMENTS, read_archive(spark, data_dir, SHIPMENTS.bronze_archive), silver, backfill.HISTORY)
+    backfill.backfill_by_month(SHIPMENTS, silver, gold, backfill.months_between(first_month, last_month))
+    return backfill.shipment_backfill_ledger(gold)
+
+
+def backfill_returns_then_increments(spark: SparkSession, data_dir: str, cut_over: date = CUT_OVER) -> DataFrame:
+    """How the increments after the cut-over restated each month of the backfilled returns."""
+    lake = Lakehouse.temporary(spark)
+    silver = silver_table(spark, RETURNS, lake.path("silver", RETURNS.name))
+    gold = gold_table(spark, RETURNS, lake.path("gold", RETURNS.name))
+    bronze = read_archive(spark, data_dir, RETURNS.bronze_archive)
+    backfill.backfill_then_merge(RETURNS, bronze, silver, gold, cut_over)
+    return backfill.returns_restatement(gold)
+
+
+def shipments_merge_touched_months(spark: SparkSession, data_dir: str, cut_over: date = date(2025, 12, 1)) -> DataFrame:
+    """What merging the arrivals since ``cut_over`` does to each month of the stored shipments."""
+    gold = gold_table(spark, SHIPMENTS, Lakehouse.temporary(spark).path("gold", SHIPMENTS.name))
+    history, increments = history_and_increments(read_archive(spark, data_dir, SHIPMENTS.bronze_archive), cut_over)
+    gold.merge(SHIPMENTS.to_fact(history), step=backfill.HISTORY)
+    return backfill.merge_by_month(gold, materialize(SHIPMENTS.to_fact(increments)), backfill.INCREMENTS)
+
+
+def shipments_change_feed(spark: SparkSession, data_dir: str, cut_over: date = CUT_OVER) -> DataFrame:
+    """The change feed that silver shipments publish over a history load and one load per later month."""
+    silver = silver_table(spark, SHIPMENTS, Lakehouse.temporary(spark).path("silver", SHIPMENTS.name))
+    backfill.load_month_by_month(SHIPMENTS, read_archive(spark, data_dir, SHIPMENTS.bronze_archive), silver, cut_over)
+    return silver.read_changes().select(*SHIPMENTS.columns, CHANGE_TYPE, COMMIT_VERSION)
+
+
+def changes_since_version(spark: SparkSession, data_dir: str, start_version: int = 1200) -> DataFrame:
+    """One net change for each return that changed in or after ``start_version``."""
+    lake = Lakehouse.temporary(spark)
+    for changes in lake.replay_changes(data_dir, RETURNS):
+        collect_net_changes(spark, RETURNS, changes, *lake.output("gold", "net_changes"), start_version)
+    return lake.read("gold", "net_changes")
+
+
+def silver_snapshot_at_version(spark: SparkSession, data_dir: str, version: int = 1000) -> DataFrame:
+    """The silver order lines as they stood after commit ``version``."""
+    return snapshot_at(read_archive(spark, data_dir, ORDER_ITEMS.changes_archive), ORDER_ITEMS.key, version)
+
+
+def gold_purge_deleted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold order lines that a purge removes because silver has deleted them."""
+    output = Lakehouse.temporary(spark).output("gold", ORDER_ITEMS.name)
+    gold = load_gold(spark, ORDER_ITEMS, archive_path(data_dir, ORDER_ITEMS.changes_archive), *output)
+    removed = repairs.purge_deleted(ORDER_ITEMS, read_archive(spark, data_dir, ORDER_ITEMS.changes_archive), gold)
+    return as_doubles(removed.select(*gold.key, "date_id", "unit_price_currency", "net_amount", "deleted_version"))
+
+
+def summary_from_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary maintained from changes alone, in which updates and deletes of any age count."""
+    lake = Lakehouse.temporary(spark)
+    for changes in lake.replay_changes(data_dir, ORDER_ITEMS):
+        maintain_summary(spark, changes, *lake.output("gold", "live_summary"))
+    return as_doubles(live_summary(lake.read("gold", "live_summary")))
+
+
+def shipment_carrier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which carrier held each shipment between which versions."""
+    return value_history(read_archive(spark, data_dir, SHIPMENTS.changes_archive), SHIPMENTS.key, "carrier")
+
+
+def bronze_reprocess_rescued(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with day-first dates recovered from the rescue column and the warehouse promoted from it."""
+    bronze = read_archive(spark, data_dir, ORDER_ITEMS.bronze_archive)
+    repaired = repairs.reprocess_rescued(bronze, Lakehouse.temporary(spark).path("bronze", "repaired_order_items"))
+    return repaired.read().select(*ORDER_ITEMS.key, "dt", "dt_source", "warehouse")

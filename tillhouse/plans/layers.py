@@ -1,0 +1,210 @@
+"""Queries that run the layer jobs on an archive, in a temporary lakehouse, and return what they stored.
+
+The archive is replayed as it first came, the history and then the increments, with a separate run of the job
+after each. So every result has been through table creation, a restart from the checkpoint and a merge.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.dimensions import BRANDS, CATEGORIES, CUSTOMERS, PRODUCTS, Dimension, check_category
+from tillhouse.facts import FEEDS, ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
+from tillhouse.functions.money import as_doubles
+from tillhouse.jobs.summary import SUMMARY_KEY, refresh_summary
+from tillhouse.lakehouse import Lakehouse
+from tillhouse.model import GoldModel
+from tillhouse.session import side_by_side
+from tillhouse.sources.archive import before, history_and_increments, read_archive, replay
+from tillhouse.sources.landing import restore_files
+from tillhouse.sources.tables import Table
+from tillhouse.streaming.bronze import record_files
+from tillhouse.streaming.gold import load_gold
+from tillhouse.streaming.silver import load_corrected_lines, load_dimension
+
+
+def _replay_landing(lake: Lakehouse, data_dir: str, feeds: Sequence[Feed] | None = None) -> Iterator[None]:
+    files = read_archive(lake.spark, data_dir, "landing_files")
+    if feeds is not None:
+        files = files.where(F.col("feed").isin([feed.name for feed in feeds]))
+    for delivery in history_and_increments(files, column="modified_at"):
+        restore_files(delivery, lake.landing)
+        yield
+
+
+def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    lake = Lakehouse.temporary(spark)
+    for _ in _replay_landing(lake, data_dir, [feed]):
+        lake.ingest(feed, ledger=False)
+    return lake.read("bronze", feed.name).select("file_path", *feed.columns, "rescued_count", "rescued_data")
+
+
+def _silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    lake = Lakehouse.temporary(spark)
+    for _ in lake.replay_bronze(data_dir, feed):
+        lake.refine(feed)
+    return lake.read("silver", feed.name).select(*feed.columns)
+
+
+def _gold(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    lake = Lakehouse.temporary(spark)
+    for changes in lake.replay_changes(data_dir, feed):
+        load_gold(spark, feed, changes, *lake.output("gold", feed.name))
+    return lake.read("gold", feed.name)
+
+
+def _fact(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    lake = Lakehouse.temporary(spark)
+    for _ in lake.replay_bronze(data_dir, feed):
+        lake.refine(feed)
+        lake.publish(feed)
+    return lake.read("gold", feed.name)
+
+
+def _dimension(spark: SparkSession, data_dir: str, master: Dimension) -> DataFrame:
+    lake = Lakehouse.temporary(spark)
+    for records in replay(read_archive(spark, data_dir, master.archive), lake.path("bronze", master.name)):
+        load_dimension(spark, master, records, *lake.output("gold", master.name))
+    return lake.model().dimension(master)
+
+
+def _present_summary(summary: Table) -> DataFrame:
+    return as_doubles(summary.read()).orderBy(*SUMMARY_KEY)
+
+
+def bronze_order_items_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line of the landed CSV files, typed, with its file and whatever had to be rescued."""
+    return _bronze(spark, data_dir, ORDER_ITEMS)
+
+
+def bronze_shipments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipment of the landed CSV files, typed, with its file and whatever had to be rescued."""
+    return _bronze(spark, data_dir, SHIPMENTS)
+
+
+def bronze_returns_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return of the landed CSV files, typed, with its file and whatever had to be rescued."""
+    return _bronze(spark, data_dir, RETURNS)
+
+
+def landing_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file with its size, whether it was loaded, and the number of rows it gave."""
+    lake = Lakehouse.temporary(spark)
+    for _ in _replay_landing(lake, data_dir):
+        record_files(spark, lake.landing, *lake.output("ledger", "all_feeds"))
+    return lake.read("ledger", "all_feeds").drop("header")
+
+
+def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first delivery of each order line, cleaned."""
+    return as_doubles(_silver(spark, data_dir, ORDER_ITEMS))
+
+
+def silver_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest record of each shipment, cleaned."""
+    return _silver(spark, data_dir, SHIPMENTS)
+
+
+def silver_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest record of each return that is not a mere repeat, cleaned."""
+    return _silver(spark, data_dir, RETURNS)
+
+
+def order_items_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line as it was last sent, with prices that keep their sign and cents."""
+    lake = Lakehouse.temporary(spark)
+    for bronze in lake.replay_bronze(data_dir, ORDER_ITEMS):
+        load_corrected_lines(spark, bronze, *lake.output("silver", "corrected_lines"))
+    return as_doubles(lake.read("silver", "corrected_lines").select(*ORDER_ITEMS.columns, "record_id"))
+
+
+def gold_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced order lines, built from the archived change feed."""
+    return as_doubles(_gold(spark, data_dir, ORDER_ITEMS))
+
+
+def gold_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments with carrier group and weekend flag, built from the archived change feed."""
+    return _gold(spark, data_dir, SHIPMENTS)
+
+
+def gold_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns with turnaround and policy flags, built from the archived change feed."""
+    return _gold(spark, data_dir, RETURNS)
+
+
+def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-line fact table, carried from bronze through silver and its change feed."""
+    return as_doubles(_fact(spark, data_dir, ORDER_ITEMS))
+
+
+def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipment fact table, carried from bronze through silver and its change feed."""
+    return _fact(spark, data_dir, SHIPMENTS)
+
+
+def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return fact table, carried from bronze through silver and its change feed."""
+    return _fact(spark, data_dir, RETURNS)
+
+
+def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and amounts for each day and currency, over all history."""
+    path = Lakehouse.temporary(spark).path("gold", "daily_summary")
+    return _present_summary(refresh_summary(GoldModel.from_archive(spark, data_dir).lines, path))
+
+
+def daily_summary_refresh(spark: SparkSession, data_dir: str, first_run: date = date(2025, 12, 15)) -> DataFrame:
+    """The summary as built on the day ``first_run`` and then refreshed once, which recomputes its last 30 days."""
+    path = Lakehouse.temporary(spark).path("gold", "daily_summary")
+    bronze = read_archive(spark, data_dir, ORDER_ITEMS.bronze_archive)
+    refresh_summary(ORDER_ITEMS.to_fact(bronze.where(before(first_run))), path)
+    return _present_summary(refresh_summary(ORDER_ITEMS.to_fact(bronze), path))
+
+
+def landing_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary of the landed order files, through stored bronze, silver and gold."""
+    lake = Lakehouse.temporary(spark)
+    for _ in _replay_landing(lake, data_dir, [ORDER_ITEMS]):
+        lake.ingest(ORDER_ITEMS, ledger=False)
+        lake.refine(ORDER_ITEMS)
+        lake.publish(ORDER_ITEMS)
+    return _present_summary(lake.summarize())
+
+
+def lakehouse_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control counts of each feed after a scheduled run over all landed files."""
+    lake = Lakehouse.temporary(spark)
+    files = read_archive(spark, data_dir, "landing_files")
+    restore_files(files.where(F.col("feed").isin([feed.name for feed in FEEDS])), lake.landing)
+    lake.run()
+    return lake.control_counts()
+
+
+def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each category."""
+    return _dimension(spark, data_dir, CATEGORIES)
+
+
+def dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each brand, and whether its category exists."""
+    return check_category(*side_by_side(spark, lambda master: _dimension(spark, data_dir, master), [BRANDS, CATEGORIES]))
+
+
+def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each product."""
+    return _dimension(spark, data_dir, PRODUCTS)
+
+
+def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each customer."""
+    return _dimension(spark, data_dir, CUSTOMERS)
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar, without gaps, from the first to the last date of any fact."""
+    return Lakehouse.temporary(spark).write_calendar(GoldModel.from_archive(spark, data_dir)).read()

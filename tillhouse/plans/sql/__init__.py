@@ -1,0 +1,33 @@
+"""What each query returns, stated independently in plain SQL for DuckDB.
+
+``<name>.sql`` states the query of that name over the archive's tables; ``shared/`` holds the pieces that are not
+queries themselves. A first line ``-- uses: a, b`` names the statements that a file reads from.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+_USES = "-- uses:"
+
+
+def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    """One self-contained statement, with everything that it uses as common table expressions."""
+    parts: dict[str, str] = {}
+
+    def include(part: str) -> None:
+        text = next(_FOLDER.rglob(f"{part}.sql")).read_text(encoding="utf-8")
+        if text.startswith(_USES):
+            for used in text.partition("\n")[0].removeprefix(_USES).split(","):
+                include(used.strip())
+        parts.setdefault(part, text)
+
+    include(name)
+    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
