@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import analytics, audits, history, layers, streams
+from tillhouse.plans import analytics, audits, history, layers, models, streams
 
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All named queries, by name."""
     return {
         name: query
-        for module in (layers, history, streams, audits, analytics)
+        for module in (layers, history, streams, audits, analytics, models)
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }
