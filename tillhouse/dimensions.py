@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.facts.feed import ARRIVAL
-from tillhouse.functions.cleaning import clean_code, trim_to_null
+from tillhouse.functions.cleaning import clean_code, clean_email, trim_to_null
 from tillhouse.functions.dates import date_key, day_of, weekend_flag
 from tillhouse.operators.dedup import keep_last, present
 from tillhouse.operators.joins import lookup, stack
@@ -17,16 +17,14 @@ from tillhouse.operators.joins import lookup, stack
 
 @dataclass(frozen=True)
 class Dimension:
-    """A master-data feed: its columns, the first being the key, each with the rule that cleans it."""
+    """A master-data feed."""
 
     name: str
     archive: str
-    rules: dict[str, Callable[[Column], Column]]
-    month_of: str | None = None
-
-    @property
-    def columns(self) -> list[str]:
-        return list(self.rules)
+    columns: tuple[str, ...]
+    """The first is the key."""
+    cleaning: Mapping[str, Callable[[Column], Column]]
+    """The rule that cleans a column. Columns without one are copied."""
 
     @property
     def key(self) -> Sequence[str]:
@@ -34,44 +32,33 @@ class Dimension:
 
     def latest(self, records: DataFrame) -> DataFrame:
         """The last arrival of each key, cleaned, together with its arrival columns."""
-        cleaned = records.select(*(rule(F.col(name)).alias(name) for name, rule in self.rules.items()), *ARRIVAL)
-        return keep_last(cleaned.where(present(*self.key)), self.key, ARRIVAL)
-
-
-def _unchanged(value: Column) -> Column:
-    return value
+        cleaned = records.withColumns({name: rule(F.col(name)) for name, rule in self.cleaning.items()})
+        return keep_last(cleaned.selectExpr(*self.columns, *ARRIVAL).where(present(*self.key)), self.key, ARRIVAL)
 
 
-def _email(text: Column) -> Column:
-    return F.lower(trim_to_null(text))
-
-
-CATEGORIES = Dimension("dim_categories", "raw_categories", {"category_code": clean_code, "category_name": trim_to_null})
+CATEGORIES = Dimension(
+    name="dim_categories",
+    archive="raw_categories",
+    columns=("category_code", "category_name"),
+    cleaning={"category_code": clean_code, "category_name": trim_to_null},
+)
 BRANDS = Dimension(
-    "dim_brands", "raw_brands", {"brand_code": clean_code, "brand_name": trim_to_null, "category_code": clean_code}
+    name="dim_brands",
+    archive="raw_brands",
+    columns=("brand_code", "brand_name", "category_code"),
+    cleaning={"brand_code": clean_code, "brand_name": trim_to_null, "category_code": clean_code},
 )
 PRODUCTS = Dimension(
-    "dim_products",
-    "raw_products",
-    {
-        "product_id": _unchanged,
-        "sku": clean_code,
-        "price": _unchanged,
-        "category_code": clean_code,
-        "brand_code": clean_code,
-    },
+    name="dim_products",
+    archive="raw_products",
+    columns=("product_id", "sku", "price", "category_code", "brand_code"),
+    cleaning={"sku": clean_code, "category_code": clean_code, "brand_code": clean_code},
 )
 CUSTOMERS = Dimension(
-    "dim_customers",
-    "raw_customers",
-    {
-        "customer_id": _unchanged,
-        "email": _email,
-        "shipping_address": trim_to_null,
-        "country": clean_code,
-        "registered_at": _unchanged,
-    },
-    month_of="registered_at",
+    name="dim_customers",
+    archive="raw_customers",
+    columns=("customer_id", "email", "shipping_address", "country", "registered_at"),
+    cleaning={"email": clean_email, "shipping_address": trim_to_null, "country": clean_code},
 )
 DIMENSIONS = (CATEGORIES, BRANDS, PRODUCTS, CUSTOMERS)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,20 +36,27 @@ class Feed:
     """The expected header in order, with the type that bronze gives each column."""
     key: tuple[str, str]
     gold_key: tuple[str, str]
-    silver_month: str
+    silver_month: str | None
+    """The column by whose month silver is stored, so that a correction rewrites one month only."""
     gold_month: str
-    clean: Callable[[DataFrame], DataFrame]
-    """Bronze values to silver values, row by row."""
+    cleaning: Mapping[str, Callable[[Column], Column]]
+    """The rule that turns a bronze column into its silver value. Columns without one are copied."""
     enrich: Callable[[DataFrame], DataFrame]
     """Adds the gold columns to silver rows."""
     gold_columns: tuple[str, ...]
     first_wins: bool = False
     """Whether a key keeps its first arrival rather than its last."""
+    sequence_by: tuple[str, ...] = ()
+    """The columns that say which version of a key is the later one, if arrival does not."""
     parse_key: Callable[[Column], Column] | None = None
     """How to read the second key column, if it arrives as text. The text is kept as ``key_text``."""
     repeat_columns: tuple[str, ...] = ()
     """A row is a mere repeat, and ignored, if an earlier row of its key had the same values in these."""
 
+    def sequence(self, rows: DataFrame) -> Sequence[str]:
+        """The columns that order the versions of a key."""
+        return self.sequence_by or arrival_order(rows)
+
     def with_key(self, bronze: DataFrame) -> DataFrame:
         """All bronze rows, with the key columns typed."""
         if self.parse_key is None:
@@ -73,24 +80,29 @@ class Feed:
         rows = self.accepted(bronze)
         if not self.repeat_columns:
             return rows
-        return keep_first(rows, [*self.key, *self.repeat_columns], arrival_order(rows))
+        return keep_first(rows, [*self.key, *self.repeat_columns], self.sequence(rows))
 
     def choose(self, candidates: DataFrame) -> DataFrame:
         """The one candidate that stands for each key."""
         keep = keep_first if self.first_wins else keep_last
-        return keep(candidates, self.key, arrival_order(candidates))
+        return keep(candidates, self.key, self.sequence(candidates))
 
     def survivors(self, bronze: DataFrame) -> DataFrame:
         """The bronze row behind each silver row, not yet cleaned."""
         return self.choose(self.candidates(bronze))
 
+    def clean(self, rows: DataFrame) -> DataFrame:
+        """Apply the cleaning rules to whichever of their columns ``rows`` has."""
+        cleaned = {name: rule(F.col(name)) for name, rule in self.cleaning.items() if name in rows.columns}
+        return rows.withColumns(cleaned).drop(KEY_TEXT)
+
     def to_silver(self, bronze: DataFrame) -> DataFrame:
         """One cleaned row per key, with its lineage columns."""
         return self.clean(self.survivors(bronze))
 
     def to_gold(self, silver: DataFrame) -> DataFrame:
         """The gold row of each silver row."""
-        return self.enrich(silver).select(*self.gold_columns)
+        return self.enrich(silver).selectExpr(*self.gold_columns)
 
     def to_fact(self, bronze: DataFrame) -> DataFrame:
         """The gold table that the bronze rows lead to, computed in one pass without storing any layer."""

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.facts.feed import Feed
-from tillhouse.functions.cleaning import clean_channel, clean_quantity, digits_only_number
-from tillhouse.functions.dates import date_key, flag
-from tillhouse.functions.money import MONEY, percent_of
+from tillhouse.functions.cleaning import (
+    clean_channel,
+    clean_coupon,
+    clean_quantity,
+    digits_only_number,
+    signed_decimal_number,
+)
+from tillhouse.functions.dates import date_key
+from tillhouse.functions.money import MONEY
 
 # Silver columns that gold knows under another name.
 GOLD_NAMES = {
@@ -20,32 +26,26 @@ GOLD_NAMES = {
     "order_ts": "transaction_ts",
     "discount_pct": "discount_percent",
 }
+PRICING_COLUMNS = ("quantity", "unit_price", "discount_pct", "tax_amount")
+
 
+def priced(lines: DataFrame) -> DataFrame:
+    """Add the amounts to silver lines. The net amount is what the customer pays: gross, less discount, plus tax.
 
-def clean(rows: DataFrame, number: Callable[[Column], Column] = digits_only_number) -> DataFrame:
-    """Type the quantity, price and discount, the last two with ``number``, and normalise channel and coupon."""
-    return rows.withColumns(
-        {
-            "quantity": clean_quantity(F.col("quantity")),
-            "unit_price": number(F.col("unit_price")),
-            "discount_pct": number(F.col("discount_pct")),
-            "channel": clean_channel(F.col("channel")),
-            "coupon_code": F.lower("coupon_code"),
-        }
+    The discount is rounded to the cent, halves away from zero. A missing operand leaves an amount null.
+    """
+    return lines.selectExpr(
+        "*",
+        "quantity * unit_price AS gross_amount",
+        "round(gross_amount * discount_pct * 0.01, 2) AS total_discount_amount",
+        "gross_amount - total_discount_amount + tax_amount AS net_amount",
     )
 
 
 def enrich(lines: DataFrame) -> DataFrame:
-    """Price each line. The net amount is what the customer pays: gross, less discount, plus tax."""
-    gross, discount = F.col("gross_amount"), F.col("total_discount_amount")
-    return lines.withColumnsRenamed(GOLD_NAMES).select(
-        "*",
-        date_key("transaction_date").alias("date_id"),
-        flag(F.col("coupon_code").isNotNull()).alias("coupon_flag"),
-        (F.col("quantity") * F.col("unit_price")).alias("gross_amount"),
-        percent_of(gross, F.col("discount_percent")).alias("total_discount_amount"),
-        (gross - discount + F.col("tax_amount")).alias("net_amount"),
-    )
+    """Price each line, and add its date key and whether it used a coupon."""
+    labels = {"date_id": date_key("dt"), "coupon_flag": F.expr("int(coupon_code IS NOT NULL)")}
+    return priced(lines).withColumns(labels).withColumnsRenamed(GOLD_NAMES)
 
 
 ORDER_ITEMS = Feed(
@@ -69,9 +69,16 @@ ORDER_ITEMS = Feed(
     },
     key=("order_id", "item_seq"),
     gold_key=("transaction_id", "seq_no"),
-    silver_month="order_ts",
+    # A stored line stands, so silver only ever grows and needs no partitions beyond its commits.
+    silver_month=None,
     gold_month="transaction_date",
-    clean=clean,
+    cleaning={
+        "quantity": clean_quantity,
+        "unit_price": digits_only_number,
+        "discount_pct": digits_only_number,
+        "channel": clean_channel,
+        "coupon_code": clean_coupon,
+    },
     enrich=enrich,
     # The columns of the gold fact table, in the order that its readers expect.
     gold_columns=(
@@ -96,3 +103,14 @@ ORDER_ITEMS = Feed(
     ),
     first_wins=True,
 )
+
+# The same feed for a shop that corrects its lines: the line sent last stands, even if an older one arrives after
+# it, and prices keep their sign and cents. Its silver table has the same shape, so the gold job can read either.
+CORRECTED_ORDER_ITEMS = replace(
+    ORDER_ITEMS,
+    name="corrected_order_items",
+    silver_month="order_ts",
+    cleaning={**ORDER_ITEMS.cleaning, "unit_price": signed_decimal_number, "discount_pct": signed_decimal_number},
+    first_wins=False,
+    sequence_by=("record_id",),
+)

@@ -29,12 +29,6 @@ _COLUMNS = {
 }
 
 
-def clean(rows: DataFrame) -> DataFrame:
-    """Type the order date and normalise the reason. The return time is typed earlier, as part of the key."""
-    cleaned = {"order_dt": parse_date(F.col("order_dt")), "reason": clean_label(F.col("reason"))}
-    return rows.withColumns(cleaned).drop(KEY_TEXT)
-
-
 def enrich(returns: DataFrame, policy_days: int = POLICY_DAYS) -> DataFrame:
     """Add the turnaround in days and the policy flags. Without an order date a return has neither flag."""
     days = F.datediff(day_of("return_ts"), "order_dt")
@@ -57,7 +51,7 @@ RETURNS = Feed(
     gold_key=("order_id", "return_ts"),
     silver_month="return_ts",
     gold_month="return_ts",
-    clean=clean,
+    cleaning={"order_dt": parse_date, "reason": clean_label},
     enrich=enrich,
     gold_columns=(*_COLUMNS, "date_id", "return_days", "is_within_policy", "is_late_return"),
     parse_key=parse_timestamp,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.facts.feed import Feed
-from tillhouse.functions.cleaning import clean_label, map_values
+from tillhouse.functions.cleaning import clean_label
 from tillhouse.functions.dates import weekend_flag
 from tillhouse.functions.parsing import parse_date
 
@@ -18,14 +18,9 @@ DOMESTIC_CARRIERS = ("ECOMEXPRESS", "DELHIVERY", "XPRESSBEES", "BLUEDART")
 _COLUMNS = {"order_id": "bigint", "shipment_id": "bigint", "order_dt": "string", "carrier": "string"}
 
 
-def clean(rows: DataFrame) -> DataFrame:
-    """Type the order date and normalise the carrier's name."""
-    return rows.withColumns({"order_dt": parse_date(F.col("order_dt")), "carrier": clean_label(F.col("carrier"))})
-
-
 def enrich(shipments: DataFrame, domestic: Sequence[str] = DOMESTIC_CARRIERS) -> DataFrame:
     """Add the carrier group, in which an unknown carrier is international, and flag weekend orders."""
-    group = map_values(F.col("carrier"), dict.fromkeys(domestic, "Domestic"), F.lit("International"))
+    group = F.when(F.col("carrier").isin(*domestic), "Domestic").otherwise("International")
     return shipments.withColumns({"carrier_group": group, "is_weekend": weekend_flag("order_dt")})
 
 
@@ -38,7 +33,7 @@ SHIPMENTS = Feed(
     gold_key=("order_id", "shipment_id"),
     silver_month="order_dt",
     gold_month="order_dt",
-    clean=clean,
+    cleaning={"order_dt": parse_date, "carrier": clean_label},
     enrich=enrich,
     gold_columns=(*_COLUMNS, "carrier_group", "is_weekend"),
 )

@@ -23,17 +23,17 @@ def map_values(text: Column, mapping: Mapping[str, object], otherwise: Column) -
 
 def clean_quantity(text: Column, words: Mapping[str, int] = QUANTITY_WORDS) -> Column:
     """A count of units: a known word in any case, or a number of up to nine digits without its fraction."""
-    whole = F.regexp_extract(text, r"\A *([+-]?[0-9]{1,9})(\.[0-9]+)? *\z", 1).try_cast("int")
-    return map_values(F.lower(text), words, whole)
+    is_number = text.rlike(r"\A *[+-]?[0-9]{1,9}(?:\.[0-9]+)? *\z")
+    spelled_out = map_values(F.lower(text), words, F.lit(None))
+    return F.when(is_number, F.substring_index(text, ".", 1).try_cast("int")).otherwise(spelled_out)
 
 
 def digits_only_number(text: Column) -> Column:
-    """The number formed by the digits alone, for feeds that quote whole units: ``₹1,250`` is 1250.
+    """The number formed by up to nine digits alone, for feeds that quote whole units: ``₹1,250`` is 1250.
 
     A decimal point or minus sign is dropped like any other symbol, so ``$12.50`` is 1250 as well.
     """
-    digits = F.regexp_replace(text, "[^0-9]", "")
-    return F.regexp_extract(digits, r"\A[0-9]{1,9}\z", 0).try_cast("int").cast(MONEY)
+    return F.try_to_number(F.regexp_replace(text, "[^0-9]+", ""), F.lit("999999999")).cast(MONEY)
 
 
 def signed_decimal_number(text: Column) -> Column:
@@ -46,6 +46,11 @@ def clean_channel(text: Column, names: Mapping[str, str] = CHANNEL_NAMES) -> Col
     return map_values(text, names, F.lower(text))
 
 
+def clean_coupon(text: Column) -> Column:
+    """Lower-cased but not trimmed. Empty text still counts as a coupon."""
+    return F.lower(text)
+
+
 def clean_label(text: Column) -> Column:
     """Trimmed and upper-cased. Empty text stays empty, so it can be told from a missing value."""
     return F.upper(F.trim(text))
@@ -56,6 +61,11 @@ def trim_to_null(text: Column) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+def clean_email(text: Column) -> Column:
+    """Trimmed and lower-cased, null when blank. The address is not validated."""
+    return F.lower(trim_to_null(text))
+
+
 def clean_code(text: Column) -> Column:
     """A master-data code: trimmed and upper-cased, null when blank."""
     return F.upper(trim_to_null(text))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ _SATURDAY = 5
 
 def day_of(column: str) -> Column:
     """The calendar day of a date or zoneless timestamp column."""
-    return F.col(column).cast("date")
+    return F.expr(f"date(`{column}`)")
 
 
 def month_of(column: str) -> Column:
@@ -35,7 +37,12 @@ def utc_from_micros(micros: Column) -> Column:
 
 def utc_now() -> Column:
     """The processing time as a zoneless timestamp in UTC."""
-    return utc_from_micros(F.unix_micros(F.current_timestamp()))
+    return F.expr("convert_timezone('UTC', localtimestamp())")
+
+
+def timestamp_literal(moment: date | datetime | str | None) -> Column:
+    """A zoneless timestamp, which ``lit`` would read in the local time zone. A date stands for its start."""
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
 
 
 def flag(condition: Column) -> Column:

@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MONEY = "decimal(18,2)"
 
 
-def percent_of(amount: Column, percent: Column) -> Column:
-    """``percent`` % of ``amount`` to the cent, halves rounded away from zero."""
-    return F.round(amount * percent * F.lit(Decimal("0.01")), 2)
-
-
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null when the denominator is zero."""
     top, bottom = (F.col(side) if isinstance(side, str) else side for side in (numerator, denominator))
@@ -29,5 +21,5 @@ def sum_or_zero(amount: Column | str) -> Column:
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Present every decimal column as a double, once all arithmetic is done."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, T.DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
+    return rows.withColumns({name: F.expr(f"double(`{name}`)") for name in decimals})

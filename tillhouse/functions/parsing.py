@@ -2,57 +2,59 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _INTEGER = r"-?[0-9]+"
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# How a value of each type is written.
 _SHAPES = {
-    T.IntegerType(): _INTEGER,
-    T.LongType(): _INTEGER,
-    T.DoubleType(): rf"{_INTEGER}(\.[0-9]+)?",
-    T.DateType(): _DATE,
-    T.TimestampNTZType(): rf"{_DATE}[ T]{_TIME}",
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "double": rf"{_INTEGER}(?:\.[0-9]+)?",
+    "date": _DATE,
+    "timestamp_ntz": rf"{_DATE}[ T]{_TIME}",
 }
 
 
-def cast_if_matches(text: Column, pattern: str, data_type: T.DataType | str) -> Column:
+def cast_if_matches(text: Column, pattern: str, kind: str) -> Column:
     """Cast text that matches ``pattern`` from its first character to its last.
 
     Spark's own casts are lenient: they trim, and read ``2024`` as a date. The pattern rules that out, and the
     cast then rejects what has the right shape but no value, such as 30 February or a 22-digit id.
     """
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
 
 
-def parse_exact(text: Column, data_type: T.DataType) -> Column:
-    """Read text written in the canonical form of ``data_type``, without padding."""
-    if isinstance(data_type, T.StringType):
+def parse_exact(text: Column, kind: str) -> Column:
+    """Read text written in the canonical form of the SQL type ``kind``, without padding."""
+    if kind == "string":
         return text
-    if isinstance(data_type, T.DecimalType):
-        fraction = rf"(\.[0-9]{{1,{data_type.scale}}})?" if data_type.scale else ""
-        return cast_if_matches(text, _INTEGER + fraction, data_type)
-    if data_type not in _SHAPES:
-        raise ValueError(f"no text form is defined for {data_type.simpleString()}")
-    return cast_if_matches(text, _SHAPES[data_type], data_type)
+    if decimal := re.fullmatch(r"decimal\([0-9]+, *([0-9]+)\)", kind):
+        scale = int(decimal[1])
+        return cast_if_matches(text, _INTEGER + (rf"(?:\.[0-9]{{1,{scale}}})?" if scale else ""), kind)
+    if kind not in _SHAPES:
+        raise ValueError(f"no text form is defined for {kind}")
+    return cast_if_matches(text, _SHAPES[kind], kind)
 
 
 def parse_date(text: Column) -> Column:
     """A ``yyyy-MM-dd`` date that may be padded with spaces."""
-    return parse_exact(F.trim(text), T.DateType())
+    return cast_if_matches(text, f" *{_DATE} *", "date")
 
 
 def parse_day_first_date(text: Column) -> Column:
     """A date written exactly ``dd-MM-yyyy``."""
-    return parse_exact(F.array_join(F.reverse(F.split(text, "-")), "-"), T.DateType())
+    return parse_exact(F.array_join(F.reverse(F.split(text, "-")), "-"), "date")
 
 
 def parse_timestamp(text: Column) -> Column:
     """An ISO timestamp in UTC that may be padded, and may carry a fraction of a second and a ``Z``."""
-    return cast_if_matches(F.trim(text), rf"{_DATE}[ T]{_TIME}(\.[0-9]{{1,6}})?Z?", T.TimestampNTZType())
+    return cast_if_matches(text, rf" *{_DATE}[ T]{_TIME}(?:\.[0-9]{{1,6}})?Z? *", "timestamp_ntz")
 
 
 def parse_json_object(text: Column) -> Column:

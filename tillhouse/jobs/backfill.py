@@ -13,7 +13,7 @@ from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.changes import COMMIT_VERSION, INSERT, POSTIMAGE, newest_images, of_type, signed
 from tillhouse.operators.joins import stack
-from tillhouse.operators.merge import MergeRule, when_different, with_sums
+from tillhouse.operators.merge import MergeRule, added_up, when_different
 from tillhouse.sources.archive import CUT_OVER, before, history_and_increments
 from tillhouse.sources.tables import MONTH, Step, Table
 from tillhouse.streaming.runner import BatchHandler
@@ -47,14 +47,14 @@ def backfill_by_month(feed: Feed, silver: Table, gold: Table, months: Iterable[d
     no key can be in two of them, and a slice is appended without looking its keys up.
     """
     state = {"silver_version": silver.head().version}
-    rows = silver.read(with_month=True)
+    rows = feed.enrich(silver.read(with_month=True))
     finished, head = set(finished_months(gold)), gold.head()
     disjoint = not head.folders or (head.version + 1 == len(finished) and head.marks == state)
     for month in months:
         if month in finished:
             continue
         step = Step(f"{_MONTH_STEP}{month}")
-        month_rows = feed.to_gold(rows.where(F.col(MONTH) == month))
+        month_rows = rows.where(f"{MONTH} = DATE '{month}'").selectExpr(*feed.gold_columns)
         if disjoint:
             gold.append(month_rows, step, state)
         else:
@@ -157,7 +157,7 @@ def load_logger(
         )
         inserted = signed(silver.last_changes(), feed.key).groupBy(*load).agg(F.sum("sign").alias("inserted"))
         counts = stack([read, inserted]).groupBy("load_date", "phase").agg(*_totals(_LOAD_COUNTS))
-        log.merge(counts, MergeRule(combine=lambda stored, new: with_sums(new, stored, new, _LOAD_COUNTS)), step)
+        log.merge(counts, MergeRule(assign=added_up(_LOAD_COUNTS)), step)
 
     return write_log
 

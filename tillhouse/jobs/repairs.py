@@ -11,7 +11,7 @@ from tillhouse.facts import ORDER_ITEMS, Feed
 from tillhouse.functions.parsing import parse_day_first_date, parse_json_object
 from tillhouse.operators.changes import FEED_COLUMNS, deleted_keys
 from tillhouse.operators.dedup import present
-from tillhouse.operators.merge import INSERT_ONLY, REMOVE
+from tillhouse.operators.merge import INSERT_ONLY
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.tables import Step, Table
 
@@ -47,5 +47,5 @@ def reprocess_rescued(bronze: DataFrame, repaired_path: str, promote: Sequence[s
 def purge_deleted(feed: Feed, changes: DataFrame, gold: Table) -> DataFrame:
     """Remove from gold the rows that silver has deleted for good, and return them with their ``deleted_version``."""
     gone = materialize(deleted_keys(changes, feed.key).withColumnsRenamed(dict(zip(feed.key, feed.gold_key))))
-    gold.merge(gone, REMOVE)
+    gold.delete(gone)
     return gold.last_changes().drop(*FEED_COLUMNS).join(gone, list(feed.gold_key))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_key
 from tillhouse.operators.merge import when_different
+from tillhouse.reports.columns import currency
 from tillhouse.sources.tables import MONTH, Table
 
 # How far behind the newest sale a refresh recomputes.
@@ -27,8 +29,9 @@ def summary_table(spark: SparkSession, path: str) -> Table:
 
 def summarize(lines: DataFrame) -> DataFrame:
     """Add up gold order lines. Each total skips its own nulls."""
-    groups = lines.groupBy("date_id", F.col("unit_price_currency").alias("currency"))
-    return groups.agg(*(F.sum(column).alias(total) for total, column in TOTALS.items()))
+    totals = (F.sum(column).alias(total) for total, column in TOTALS.items())
+    days = lines.groupBy("transaction_date", currency()).agg(*totals)
+    return days.select(date_key("transaction_date").alias("date_id"), "currency", *TOTALS)
 
 
 def refresh_summary(lines: DataFrame, summary_path: str, days: int = REFRESH_DAYS) -> Table:

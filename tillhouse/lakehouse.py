@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +26,11 @@ from tillhouse.functions.money import sum_or_zero
 from tillhouse.jobs.repairs import quarantine
 from tillhouse.jobs.summary import refresh_summary_from_gold
 from tillhouse.model import GoldModel
-from tillhouse.operators.changes import COMMIT_TIMESTAMP
 from tillhouse.operators.joins import stack
 from tillhouse.session import side_by_side
 from tillhouse.sources import storage
-from tillhouse.sources.archive import CUT_OVER, archive_path, read_archive, replay
-from tillhouse.sources.landing import listing_in_few_tasks
+from tillhouse.sources.archive import archive_path
+from tillhouse.sources.landing import for_small_files
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.bronze import MAX_FILES, ingest_files
 from tillhouse.streaming.gold import load_gold
@@ -49,6 +47,9 @@ class Lakehouse:
     spark: SparkSession
     root: str
     max_files: int = MAX_FILES
+    """The most landed files that one batch loads into bronze."""
+    max_bytes: int | None = None
+    """The most input that one batch loads into silver or gold; by default, all that is new."""
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
@@ -72,15 +73,6 @@ class Lakehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return Table(self.spark, self.path(layer, name)).read()
 
-    def replay_bronze(self, data_dir: str, feed: Feed, cut_over: date = CUT_OVER) -> Iterator[str]:
-        """Restore a feed's archived bronze rows, yielding the bronze path after the history and after the rest."""
-        return replay(read_archive(self.spark, data_dir, feed.bronze_archive), self.path("bronze", feed.name), cut_over)
-
-    def replay_changes(self, data_dir: str, feed: Feed, cut_over: date = CUT_OVER) -> Iterator[str]:
-        """Restore a feed's archived silver changes in the same two deliveries."""
-        changes = read_archive(self.spark, data_dir, feed.changes_archive)
-        return replay(changes, self.path("changes", feed.name), cut_over, COMMIT_TIMESTAMP)
-
     def ingest(self, feed: Feed, ledger: bool = True) -> Table:
         """Landing to bronze."""
         ledger_path = self.path("ledger", feed.name) if ledger else None
@@ -89,11 +81,13 @@ class Lakehouse:
 
     def refine(self, feed: Feed, audits: Sequence[BatchHandler] = ()) -> Table:
         """Bronze to silver."""
-        return load_silver(self.spark, feed, self.path("bronze", feed.name), *self.output("silver", feed.name), audits)
+        bronze, output = self.path("bronze", feed.name), self.output("silver", feed.name)
+        return load_silver(self.spark, feed, bronze, *output, audits=audits, max_bytes=self.max_bytes)
 
     def publish(self, feed: Feed) -> Table:
         """Silver to gold."""
-        return load_gold(self.spark, feed, self.path("silver", feed.name), *self.output("gold", feed.name))
+        silver, output = self.path("silver", feed.name), self.output("gold", feed.name)
+        return load_gold(self.spark, feed, silver, *output, self.max_bytes)
 
     def load(self, feed: Feed) -> Table:
         """Carry one feed's new files to gold, each layer starting when the one before has finished."""
@@ -108,7 +102,7 @@ class Lakehouse:
 
     def run(self) -> None:
         """The scheduled run: the three feeds, which do not depend on each other, and then the summary."""
-        with listing_in_few_tasks(self.spark):
+        with for_small_files(self.spark):
             side_by_side(self.spark, self.load, FEEDS)
         self.summarize()
 

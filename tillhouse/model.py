@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,34 +28,34 @@ class GoldModel:
             return feed.to_fact(read_archive(spark, data_dir, feed.bronze_archive))
 
         def dimension(master: Dimension) -> DataFrame:
-            return master.latest(read_archive(spark, data_dir, master.archive)).select(*master.columns)
+            return master.latest(read_archive(spark, data_dir, master.archive)).selectExpr(*master.columns)
 
         return cls(fact, dimension)
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         return self.fact(ORDER_ITEMS)
 
-    @property
+    @cached_property
     def shipments(self) -> DataFrame:
         return self.fact(SHIPMENTS)
 
-    @property
+    @cached_property
     def returns(self) -> DataFrame:
         return self.fact(RETURNS)
 
-    @property
+    @cached_property
     def categories(self) -> DataFrame:
         return self.dimension(CATEGORIES)
 
-    @property
+    @cached_property
     def brands(self) -> DataFrame:
         return self.dimension(BRANDS)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return self.dimension(PRODUCTS)
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return self.dimension(CUSTOMERS)

@@ -14,7 +14,7 @@ INSERT, PREIMAGE, POSTIMAGE, DELETE = CHANGE_TYPES = ("insert", "update_preimage
 
 
 def of_type(*change_types: str) -> Column:
-    return F.col(CHANGE_TYPE).isin(*change_types)
+    return F.expr(f"{CHANGE_TYPE} IN ({', '.join(map(repr, change_types))})")
 
 
 def value_columns(changes: DataFrame, key: Sequence[str]) -> list[str]:

@@ -7,8 +7,6 @@ sends one row from each input task and never piles up in one place.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,13 +14,13 @@ from pyspark.sql import functions as F
 
 def present(*columns: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this is pushed down to the Parquet scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each key in the given order, numbered from 1 in the column ``rank``."""
     window = Window.partitionBy(*key).orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
+    return rows.withColumn(rank, F.row_number().over(window)).where(f"{rank} <= {limit}")
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

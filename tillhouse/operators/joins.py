@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,21 +28,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(renamed, condition, how).drop(*(f"_right_{name}" for name in on))
 
 
-def value_range(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A predicate of literals that every one of ``rows`` satisfies.
+class KeySpan(NamedTuple):
+    """Where the keys of a batch lie."""
 
-    Applied to a larger table before joining it with ``rows``, it lets Parquet skip whole row groups.
-    """
-    bounds = rows.selectExpr(
-        *(f"struct(string(min(`{name}`)), string(max(`{name}`)), bool_or(`{name}` IS NULL))" for name in columns)
-    ).first()
+    contains: Column
+    """A predicate of literals. Applied to a larger table before a join, it lets Parquet skip whole row groups."""
+    has_nulls: bool
+    """Whether a key has a null in it. If none has, a join needs no null-safe comparison."""
+
+
+def key_span(rows: DataFrame, key: Sequence[str]) -> KeySpan:
+    """Find the range of each key column, in one pass."""
+    extremes = (f"struct(string(min(`{name}`)), string(max(`{name}`)), any(`{name}` IS NULL))" for name in key)
+    bounds, kinds = rows.selectExpr(*extremes).first(), dict(rows.dtypes)
 
     def within(name: str, low: str | None, high: str | None, has_null: bool | None) -> Column:
-        data_type = rows.schema[name].dataType
-        inside = F.col(name).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
+        inside = F.col(name).between(F.lit(low).cast(kinds[name]), F.lit(high).cast(kinds[name]))
         return inside | F.col(name).isNull() if has_null else inside
 
-    return reduce(and_, (within(name, *bound) for name, bound in zip(columns, bounds)))
+    contains = reduce(and_, (within(name, *bound) for name, bound in zip(key, bounds)))
+    return KeySpan(contains, any(has_null for _, _, has_null in bounds))
 
 
 def is_among(expression: str, integers: Sequence[int]) -> Column:

@@ -1,15 +1,17 @@
-"""MERGE expressed as joins: what a batch of keyed rows does to the rows already stored."""
+"""MERGE expressed as joins: what a batch of keyed rows does to the rows already stored.
+
+Both sides hold each key at most once, so no join here has a hot key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
-from tillhouse.operators.joins import stack
+from tillhouse.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE, of_type
 
 KEPT = "kept"
 CURRENT = (KEPT, INSERT, POSTIMAGE)
@@ -17,76 +19,61 @@ CURRENT = (KEPT, INSERT, POSTIMAGE)
 
 @dataclass(frozen=True)
 class MergeRule:
-    """The clauses of a merge. Each receives whole rows as struct columns; the default updates and inserts all.
+    """The clauses of a merge, in SQL. The default updates every match and inserts everything else.
 
-    ``applies(stored, new)``: whether a new row may change the stored row that has its key.
-    ``combine(stored, new)``: the row to store when it may.
-    ``deletes(row)``: whether the key should be removed instead of holding that row.
+    ``update_if`` and the values of ``assign`` see the two rows as ``stored`` and ``new``; a column that
+    ``assign`` does not name takes its new value. ``delete_if`` sees the row about to be stored as ``merged``,
+    and removes the key instead.
     """
 
-    applies: Callable[[Column, Column], Column] = lambda stored, new: F.lit(True)
-    combine: Callable[[Column, Column], Column] = lambda stored, new: new
-    deletes: Callable[[Column], Column] = lambda row: F.lit(False)
+    update_if: str = "true"
+    assign: Mapping[str, str] = field(default_factory=dict)
+    delete_if: str = "false"
 
 
 OVERWRITE = MergeRule()
-INSERT_ONLY = MergeRule(applies=lambda stored, new: F.lit(False))
-REMOVE = MergeRule(combine=lambda stored, new: stored, deletes=lambda row: F.lit(True))
+INSERT_ONLY = MergeRule(update_if="false")
+REMOVE = MergeRule(delete_if="true")
 
 
-def pick(row: Column, columns: Sequence[str]) -> Column:
-    """Some fields of a struct, as a struct that compares field by field with null lowest."""
-    return F.struct(*(row[name].alias(name) for name in columns))
+def row_of(side: str, columns: Sequence[str]) -> str:
+    """SQL for some columns of one side as a struct, which compares column by column with null lowest."""
+    return f"struct({', '.join(f'{side}.`{name}`' for name in columns)})"
 
 
 def highest_wins(order: Sequence[str]) -> MergeRule:
     """Keep the row that sorts last by ``order``, whichever batch brought it."""
-    return MergeRule(applies=lambda stored, new: pick(new, order) > pick(stored, order))
+    return MergeRule(update_if=f"{row_of('new', order)} > {row_of('stored', order)}")
 
 
 def lowest_wins(order: Sequence[str]) -> MergeRule:
     """Keep the row that sorts first by ``order``, whichever batch brought it."""
-    return MergeRule(applies=lambda stored, new: pick(new, order) < pick(stored, order))
+    return MergeRule(update_if=f"{row_of('new', order)} < {row_of('stored', order)}")
 
 
 def when_different(columns: Sequence[str]) -> MergeRule:
     """Overwrite a stored row only if one of ``columns`` would change."""
-    return MergeRule(applies=lambda stored, new: pick(new, columns) != pick(stored, columns))
-
-
-def with_sums(row: Column, stored: Column, new: Column, counters: Sequence[str]) -> Column:
-    """``row`` with each counter replaced by the sum of its stored and its new value."""
-    for name in counters:
-        row = row.withField(name, stored[name] + new[name])
-    return row
-
+    return MergeRule(update_if=f"{row_of('new', columns)} != {row_of('stored', columns)}")
 
-def _same_key(key: Sequence[str], null_safe: bool) -> Column:
-    operator = "<=>" if null_safe else "="
-    return F.expr(" AND ".join(f"stored.`{name}` {operator} new.`{name}`" for name in key))
 
+def added_up(counters: Sequence[str]) -> dict[str, str]:
+    """Assignments that add the new value of each counter to its stored one."""
+    return {name: f"stored.`{name}` + new.`{name}`" for name in counters}
 
-def _row(side: str, columns: Sequence[str]) -> Column:
-    return F.expr(f"struct({', '.join(f'{side}.`{name}`' for name in columns)})")
 
-
-def matched_rows(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], rule: MergeRule, null_safe: bool = True
-) -> DataFrame:
-    """The stored rows whose key is in the batch, with ``applies`` telling whether the batch changes them."""
-    applies = rule.applies(_row("stored", stored.columns), _row("new", batch.columns))
-    paired = stored.alias("stored").join(batch.alias("new"), _same_key(key, null_safe))
-    return paired.select("stored.*", applies.alias("applies"))
+def pair_up(stored: DataFrame, batch: DataFrame, key: Sequence[str], null_safe: bool, how: str = "inner") -> DataFrame:
+    """Join the batch, as ``new``, to the rows of the same key, as ``stored``."""
+    equals = "<=>" if null_safe else "="
+    same_key = " AND ".join(f"stored.`{name}` {equals} new.`{name}`" for name in key)
+    return batch.alias("new").join(stored.alias("stored"), F.expr(same_key), how)
 
 
 def inserted_rows(
     stored: DataFrame | None, batch: DataFrame, key: Sequence[str], rule: MergeRule, null_safe: bool = True
 ) -> DataFrame:
-    """The rows of the batch whose key is not stored yet, marked as inserts."""
-    fresh = batch.alias("new").where(~rule.deletes(_row("new", batch.columns)))
-    if stored is not None:
-        fresh = fresh.join(stored.alias("stored"), _same_key(key, null_safe), "left_anti")
-    return fresh.withColumn(CHANGE_TYPE, F.lit(INSERT))
+    """The rows of the batch whose key is not stored yet."""
+    fresh = batch if stored is None else pair_up(stored, batch, key, null_safe, "left_anti")
+    return fresh.alias("merged").where(f"({rule.delete_if}) IS NOT TRUE")
 
 
 def revised_rows(
@@ -94,34 +81,34 @@ def revised_rows(
 ) -> DataFrame:
     """What becomes of each stored row: it is kept, deleted, or gives an image before and after its update."""
 
-    def image(change_type: str, row: Column) -> Column:
-        return F.struct(F.lit(change_type).alias(CHANGE_TYPE), row.alias("row"))
+    def image(change_type: str, row: str) -> str:
+        return f"struct('{change_type}' AS {CHANGE_TYPE}, {row} AS image)"
 
-    before, offered = _row("stored", stored.columns), _row("new", batch.columns)
-    combined = F.col("_combined")
-    after = F.struct(*(combined[field.name].cast(field.dataType).alias(field.name) for field in stored.schema))
-    images = (
-        F.when(~F.col("_applies"), F.array(image(KEPT, before)))
-        .when(rule.deletes(combined), F.array(image(DELETE, before)))
-        .otherwise(F.array(image(PREIMAGE, before), image(POSTIMAGE, after)))
-    )
-    applies = F.coalesce(F.col("_offered") & rule.applies(before, offered), F.lit(False))
+    values = (f"CAST({rule.assign.get(name, f'new.`{name}`')} AS {kind}) AS `{name}`" for name, kind in stored.dtypes)
+    images = f"""CASE
+        WHEN applies IS NOT TRUE THEN array({image(KEPT, "earlier")})
+        WHEN {rule.delete_if} THEN array({image(DELETE, "earlier")})
+        ELSE array({image(PREIMAGE, "earlier")}, {image(POSTIMAGE, "merged")})
+    END"""
     return (
-        stored.alias("stored")
-        .join(batch.withColumn("_offered", F.lit(True)).alias("new"), _same_key(key, null_safe), "left")
-        .select("stored.*", applies.alias("_applies"), rule.combine(before, offered).alias("_combined"))
-        .select(F.inline(images))
-        .select("row.*", CHANGE_TYPE)
+        pair_up(stored, batch.selectExpr("*", "true AS _offered"), key, null_safe, "right")
+        .selectExpr(
+            f"_offered AND ({rule.update_if}) AS applies",
+            f"{row_of('stored', stored.columns)} AS earlier",
+            f"struct({', '.join(values)}) AS merged",
+        )
+        .selectExpr(f"inline({images})")
+        .select("image.*", CHANGE_TYPE)
     )
 
 
 def upsert(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], rule: MergeRule = OVERWRITE, null_safe: bool = True
 ) -> DataFrame:
-    """The rows left after merging ``batch``, which holds each key once, into ``stored``.
+    """The rows left after merging ``batch`` into ``stored``.
 
     With ``null_safe=False`` keys are compared as SQL's ``=`` does: a null key matches nothing and is inserted
     again by every batch that carries it.
     """
-    revised = revised_rows(stored, batch, key, rule, null_safe).where(F.col(CHANGE_TYPE).isin(*CURRENT))
-    return stack([revised, inserted_rows(stored, batch, key, rule, null_safe)]).select(*stored.columns)
+    revised = revised_rows(stored, batch, key, rule, null_safe).where(of_type(*CURRENT)).drop(CHANGE_TYPE)
+    return revised.unionByName(inserted_rows(stored, batch, key, rule, null_safe))

@@ -2,42 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.functions.parsing import parse_exact
 
+# A field is rescued under its header name, or as _c<position> if it has none or the name is taken.
+_LABEL = r"""if(
+    array_position(header, get(header, place)) = place + 1 AND NOT get(header, place) RLIKE r'\A_c[0-9]+\z',
+    get(header, place),
+    '_c' || place)"""
+_RESCUED = f"""to_json(map_from_entries(array_compact(transform(
+    fields, (text, place) -> if(text != '' AND NOT array_contains(_used, place), ({_LABEL}, text), NULL)))))"""
+
 
-def field_slots(header: Column, schema: T.StructType) -> Column:
-    """Where each column of the schema stands in a header, counted from 0; -1 if it is absent."""
-    return F.array(*(F.array_position(header, name).cast("int") - 1 for name in schema.names))
+def field_slots(columns: Mapping[str, str]) -> Column:
+    """Where each of the columns stands in ``header``, counted from 0; -1 if it is absent."""
+    return F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
 
 
-def fit_to_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
+def fit_to_schema(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add the struct ``typed``, ``rescued_count`` and ``rescued_data`` to (``header``, ``slots``, ``fields``).
 
-    Every non-empty field ends up either in its typed column or, as raw text, in the JSON object
-    ``rescued_data``. A field beyond the header, or under a name already taken, is rescued as ``_c<position>``.
+    ``columns`` maps names to types. Every non-empty field ends up either in its typed column or, as raw text, in
+    the JSON object ``rescued_data``, which is only built for the few records that need it.
     """
-    fields, header, slots = F.col("fields"), F.col("header"), F.col("slots")
     values = (
-        parse_exact(F.nullif(F.get(fields, slots[index]), F.lit("")), column.dataType).alias(column.name)
-        for index, column in enumerate(schema)
+        parse_exact(F.expr(f"nullif(get(fields, slots[{index}]), '')"), kind).alias(name)
+        for index, (name, kind) in enumerate(columns.items())
     )
-    used_slots = (F.when(F.col("typed")[name].isNotNull(), slots[index]) for index, name in enumerate(schema.names))
-
-    def entry(text: Column, position: Column) -> Column:
-        name = F.get(header, position)
-        is_own = (F.array_position(header, name) == position + 1) & ~name.rlike(r"\A_c[0-9]+\z")
-        label = F.when(is_own, name).otherwise(F.concat(F.lit("_c"), position.cast("string")))
-        return F.when((text != "") & ~F.array_contains("_used", position), F.struct(label, text))
-
-    rescued = F.to_json(F.map_from_entries(F.array_compact(F.transform(fields, entry))))
+    used = (f"if(typed.`{name}` IS NULL, -1, slots[{index}])" for index, name in enumerate(columns))
     return (
         records.withColumn("typed", F.struct(*values))
-        .withColumn("_used", F.array_remove(F.array(*(slot.otherwise(-1) for slot in used_slots)), -1))
-        .withColumn("rescued_count", F.size(F.array_remove(fields, "")) - F.size("_used"))
-        .withColumn("rescued_data", F.when(F.col("rescued_count") > 0, rescued))
+        .selectExpr(
+            "*",
+            f"array_remove(array({', '.join(used)}), -1) AS _used",
+            "size(array_remove(fields, '')) - size(_used) AS rescued_count",
+            f"if(rescued_count > 0, {_RESCUED}, NULL) AS rescued_data",
+        )
         .drop("_used")
     )

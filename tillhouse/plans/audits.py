@@ -15,7 +15,7 @@ from tillhouse.model import GoldModel
 from tillhouse.operators.joins import stack
 from tillhouse.quality import bronze, feeds, landing, reconciliation, timeliness
 from tillhouse.session import side_by_side
-from tillhouse.sources.archive import read_archive
+from tillhouse.sources.archive import LANDING_FILES, read_archive
 from tillhouse.sources.landing import archived_headers, archived_records
 
 
@@ -29,7 +29,7 @@ def _each_feed(spark: SparkSession, audit: Callable[[Feed], DataFrame]) -> DataF
 
 def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each feed appears to have, judged from all landed files."""
-    files = read_archive(spark, data_dir, "landing_files")
+    files = read_archive(spark, data_dir, LANDING_FILES)
     path = Lakehouse.temporary(spark).path("ledger", "inferred_types")
     stored = landing.store_inferred_types(archived_headers(files), archived_records(files), path)
     return stored.read().drop("mean_position")
@@ -37,7 +37,7 @@ def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header layout that a feed has delivered, with its added, missing and moved columns."""
-    return landing.schema_drift(archived_headers(read_archive(spark, data_dir, "landing_files")))
+    return landing.schema_drift(archived_headers(read_archive(spark, data_dir, LANDING_FILES)))
 
 
 def rescued_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from tillhouse.functions.money import as_doubles
 from tillhouse.jobs import backfill, repairs
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.changes import CHANGE_TYPE, COMMIT_VERSION, snapshot_at, value_history
-from tillhouse.sources.archive import CUT_OVER, archive_path, history_and_increments, read_archive
+from tillhouse.sources.archive import CUT_OVER, archive_path, history_and_increments, read_archive, replay
 from tillhouse.sources.storage import materialize
-from tillhouse.streaming.aggregates import live_summary, maintain_summary
+from tillhouse.streaming.aggregates import live_groups, maintain_summary
 from tillhouse.streaming.gold import collect_net_changes, gold_table, load_gold
 from tillhouse.streaming.silver import merge_into_silver, silver_table
 
@@ -23,7 +23,8 @@ def backfill_order_items_then_daily(spark: SparkSession, data_dir: str, cut_over
     lake = Lakehouse.temporary(spark)
     silver_path, log_path = lake.path("silver", ORDER_ITEMS.name), lake.path("ledger", "loads")
     logger = backfill.load_logger(spark, ORDER_ITEMS, silver_path, log_path, cut_over)
-    for _ in lake.replay_bronze(data_dir, ORDER_ITEMS, cut_over):
+    bronze = read_archive(spark, data_dir, ORDER_ITEMS.bronze_archive)
+    for _ in replay(bronze, lake.path("bronze", ORDER_ITEMS.name), cut_over):
         lake.refine(ORDER_ITEMS, [logger])
         lake.publish(ORDER_ITEMS)
     return backfill.load_history(lake.read("ledger", "loads"))
@@ -68,10 +69,9 @@ def shipments_change_feed(spark: SparkSession, data_dir: str, cut_over: date = C
 
 def changes_since_version(spark: SparkSession, data_dir: str, start_version: int = 1200) -> DataFrame:
     """One net change for each return that changed in or after ``start_version``."""
-    lake = Lakehouse.temporary(spark)
-    for changes in lake.replay_changes(data_dir, RETURNS):
-        collect_net_changes(spark, RETURNS, changes, *lake.output("gold", "net_changes"), start_version)
-    return lake.read("gold", "net_changes")
+    output = Lakehouse.temporary(spark).output("gold", "net_changes")
+    changes_path = archive_path(data_dir, RETURNS.changes_archive)
+    return collect_net_changes(spark, RETURNS, changes_path, *output, start_version).read()
 
 
 def silver_snapshot_at_version(spark: SparkSession, data_dir: str, version: int = 1000) -> DataFrame:
@@ -89,10 +89,9 @@ def gold_purge_deleted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_from_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary maintained from changes alone, in which updates and deletes of any age count."""
-    lake = Lakehouse.temporary(spark)
-    for changes in lake.replay_changes(data_dir, ORDER_ITEMS):
-        maintain_summary(spark, changes, *lake.output("gold", "live_summary"))
-    return as_doubles(live_summary(lake.read("gold", "live_summary")))
+    output = Lakehouse.temporary(spark).output("gold", "live_summary")
+    summary = maintain_summary(spark, archive_path(data_dir, ORDER_ITEMS.changes_archive), *output)
+    return as_doubles(live_groups(summary.read()))
 
 
 def shipment_carrier_history(spark: SparkSession, data_dir: str) -> DataFrame:

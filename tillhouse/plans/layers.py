@@ -1,75 +1,65 @@
 """Queries that run the layer jobs on an archive, in a temporary lakehouse, and return what they stored.
 
-The archive is replayed as it first came, the history and then the increments, with a separate run of the job
-after each. So every result has been through table creation, a restart from the checkpoint and a merge.
+A single layer is one run of its job, which streams the archive in place. The queries that chain layers take the
+archive as it first came, the history and then the increments, and restart every job from its checkpoint between
+the two.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dimensions import BRANDS, CATEGORIES, CUSTOMERS, PRODUCTS, Dimension, check_category
-from tillhouse.facts import FEEDS, ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
+from tillhouse.facts import CORRECTED_ORDER_ITEMS, FEEDS, ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
 from tillhouse.functions.money import as_doubles
 from tillhouse.jobs.summary import SUMMARY_KEY, refresh_summary
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.model import GoldModel
 from tillhouse.session import side_by_side
-from tillhouse.sources.archive import before, history_and_increments, read_archive, replay
+from tillhouse.sources.archive import LANDING_FILES, archive_path, before, history_and_increments, read_archive, replay
 from tillhouse.sources.landing import restore_files
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.bronze import record_files
 from tillhouse.streaming.gold import load_gold
-from tillhouse.streaming.silver import load_corrected_lines, load_dimension
+from tillhouse.streaming.silver import load_dimension, load_silver
 
 
-def _replay_landing(lake: Lakehouse, data_dir: str, feeds: Sequence[Feed] | None = None) -> Iterator[None]:
-    files = read_archive(lake.spark, data_dir, "landing_files")
-    if feeds is not None:
-        files = files.where(F.col("feed").isin([feed.name for feed in feeds]))
-    for delivery in history_and_increments(files, column="modified_at"):
-        restore_files(delivery, lake.landing)
-        yield
+def _files_of(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
+    return read_archive(spark, data_dir, LANDING_FILES).where(F.col("feed").isin([feed.name for feed in feeds]))
 
 
 def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lakehouse.temporary(spark)
-    for _ in _replay_landing(lake, data_dir, [feed]):
-        lake.ingest(feed, ledger=False)
-    return lake.read("bronze", feed.name).select("file_path", *feed.columns, "rescued_count", "rescued_data")
+    restore_files(_files_of(spark, data_dir, [feed]), lake.landing)
+    return lake.ingest(feed, ledger=False).read().select("file_path", *feed.columns, "rescued_count", "rescued_data")
 
 
 def _silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lakehouse.temporary(spark)
-    for _ in lake.replay_bronze(data_dir, feed):
-        lake.refine(feed)
-    return lake.read("silver", feed.name).select(*feed.columns)
+    output = Lakehouse.temporary(spark).output("silver", feed.name)
+    silver = load_silver(spark, feed, archive_path(data_dir, feed.bronze_archive), *output)
+    return silver.read().select(*feed.columns, *feed.sequence_by)
 
 
 def _gold(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lakehouse.temporary(spark)
-    for changes in lake.replay_changes(data_dir, feed):
-        load_gold(spark, feed, changes, *lake.output("gold", feed.name))
-    return lake.read("gold", feed.name)
+    output = Lakehouse.temporary(spark).output("gold", feed.name)
+    return load_gold(spark, feed, archive_path(data_dir, feed.changes_archive), *output).read()
 
 
 def _fact(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lakehouse.temporary(spark)
-    for _ in lake.replay_bronze(data_dir, feed):
+    for _ in replay(read_archive(spark, data_dir, feed.bronze_archive), lake.path("bronze", feed.name)):
         lake.refine(feed)
         lake.publish(feed)
     return lake.read("gold", feed.name)
 
 
 def _dimension(spark: SparkSession, data_dir: str, master: Dimension) -> DataFrame:
-    lake = Lakehouse.temporary(spark)
-    for records in replay(read_archive(spark, data_dir, master.archive), lake.path("bronze", master.name)):
-        load_dimension(spark, master, records, *lake.output("gold", master.name))
-    return lake.model().dimension(master)
+    output = Lakehouse.temporary(spark).output("gold", master.name)
+    return load_dimension(spark, master, archive_path(data_dir, master.archive), *output).read().select(*master.columns)
 
 
 def _present_summary(summary: Table) -> DataFrame:
@@ -94,9 +84,8 @@ def bronze_returns_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its size, whether it was loaded, and the number of rows it gave."""
     lake = Lakehouse.temporary(spark)
-    for _ in _replay_landing(lake, data_dir):
-        record_files(spark, lake.landing, *lake.output("ledger", "all_feeds"))
-    return lake.read("ledger", "all_feeds").drop("header")
+    restore_files(read_archive(spark, data_dir, LANDING_FILES), lake.landing)
+    return record_files(spark, lake.landing, *lake.output("ledger", "all_feeds")).read().drop("header")
 
 
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +105,7 @@ def silver_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_items_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line as it was last sent, with prices that keep their sign and cents."""
-    lake = Lakehouse.temporary(spark)
-    for bronze in lake.replay_bronze(data_dir, ORDER_ITEMS):
-        load_corrected_lines(spark, bronze, *lake.output("silver", "corrected_lines"))
-    return as_doubles(lake.read("silver", "corrected_lines").select(*ORDER_ITEMS.columns, "record_id"))
+    return as_doubles(_silver(spark, data_dir, CORRECTED_ORDER_ITEMS))
 
 
 def gold_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +155,8 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str, first_run: date =
 def landing_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the landed order files, through stored bronze, silver and gold."""
     lake = Lakehouse.temporary(spark)
-    for _ in _replay_landing(lake, data_dir, [ORDER_ITEMS]):
+    for files in history_and_increments(_files_of(spark, data_dir, [ORDER_ITEMS]), column="modified_at"):
+        restore_files(files, lake.landing)
         lake.ingest(ORDER_ITEMS, ledger=False)
         lake.refine(ORDER_ITEMS)
         lake.publish(ORDER_ITEMS)
@@ -179,8 +166,7 @@ def landing_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control counts of each feed after a scheduled run over all landed files."""
     lake = Lakehouse.temporary(spark)
-    files = read_archive(spark, data_dir, "landing_files")
-    restore_files(files.where(F.col("feed").isin([feed.name for feed in FEEDS])), lake.landing)
+    restore_files(_files_of(spark, data_dir, FEEDS), lake.landing)
     lake.run()
     return lake.control_counts()
 
@@ -192,7 +178,8 @@ def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each brand, and whether its category exists."""
-    return check_category(*side_by_side(spark, lambda master: _dimension(spark, data_dir, master), [BRANDS, CATEGORIES]))
+    brands, categories = side_by_side(spark, lambda master: _dimension(spark, data_dir, master), [BRANDS, CATEGORIES])
+    return check_category(brands, categories)
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:

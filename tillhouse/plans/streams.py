@@ -1,8 +1,8 @@
-"""Queries that run the live jobs on a replay of the archive and return the tables they leave."""
+"""Queries that run the live jobs on an archive, in a temporary lakehouse, and return the tables they leave."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,67 +10,65 @@ from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS
 from tillhouse.functions.money import as_doubles
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.model import GoldModel
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.archive import archive_path
 from tillhouse.streaming import aggregates, dedup, orders
+from tillhouse.streaming.silver import load_silver
 
 
-def _replay_silver_lines(lake: Lakehouse, data_dir: str) -> Iterator[str]:
-    for _ in lake.replay_bronze(data_dir, ORDER_ITEMS):
-        yield lake.refine(ORDER_ITEMS).path
+def _silver_lines(lake: Lakehouse, data_dir: str, columns: Sequence[str]) -> str:
+    """Stream the archived order lines into a silver table with the columns that one job reads; give its path."""
+    bronze = archive_path(data_dir, ORDER_ITEMS.bronze_archive)
+    return load_silver(lake.spark, ORDER_ITEMS, bronze, *lake.output("silver", ORDER_ITEMS.name), columns=columns).path
 
 
 def stream_dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line records that pass when a key is remembered for seven days after it was last seen."""
-    lake = Lakehouse.temporary(spark)
-    for bronze in lake.replay_bronze(data_dir, ORDER_ITEMS):
-        dedup.pass_after_horizon(spark, ORDER_ITEMS, bronze, *lake.output("silver", "passed_records"))
-    return lake.read("silver", "passed_records")
+    bronze = archive_path(data_dir, ORDER_ITEMS.bronze_archive)
+    output = Lakehouse.temporary(spark).output("silver", "passed_records")
+    return dedup.pass_after_horizon(spark, ORDER_ITEMS, bronze, *output).read()
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue for each hour of order time and currency."""
     lake = Lakehouse.temporary(spark)
-    for silver in _replay_silver_lines(lake, data_dir):
-        aggregates.maintain_hourly_revenue(spark, silver, *lake.output("gold", "hourly_revenue"))
-    return as_doubles(lake.read("gold", "hourly_revenue"))
+    silver = _silver_lines(lake, data_dir, aggregates.HOURLY_REVENUE_READS)
+    return as_doubles(aggregates.maintain_hourly_revenue(spark, silver, *lake.output("gold", "hourly_revenue")).read())
 
 
 def stream_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and units for each category over sliding seven-day windows."""
     lake = Lakehouse.temporary(spark)
-    products = materialize(GoldModel.from_archive(spark, data_dir).products)
-    for silver in _replay_silver_lines(lake, data_dir):
-        aggregates.maintain_category_demand(spark, silver, products, *lake.output("gold", "category_demand"))
-    return lake.read("gold", "category_demand")
+    silver = _silver_lines(lake, data_dir, aggregates.CATEGORY_DEMAND_READS)
+    products = GoldModel.from_archive(spark, data_dir).products
+    windows = aggregates.maintain_category_demand(spark, silver, products, *lake.output("gold", "category_demand"))
+    return aggregates.category_demand(windows.read())
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime lines, orders, spend and latest purchase in each currency."""
     lake = Lakehouse.temporary(spark)
-    for silver in _replay_silver_lines(lake, data_dir):
-        aggregates.maintain_customer_totals(spark, silver, *lake.output("gold", "customer_totals"))
-    return as_doubles(lake.read("gold", "customer_totals"))
+    silver = _silver_lines(lake, data_dir, aggregates.CUSTOMER_TOTALS_READS)
+    totals = aggregates.maintain_customer_totals(spark, silver, *lake.output("gold", "customer_totals"))
+    return as_doubles(totals.read())
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's runs of orders placed at most 30 minutes apart."""
     lake = Lakehouse.temporary(spark)
-    for silver in _replay_silver_lines(lake, data_dir):
-        orders.maintain_sessions(spark, silver, *lake.output("gold", "order_sessions"))
-    return lake.read("gold", "order_sessions")
+    silver = _silver_lines(lake, data_dir, orders.SESSION_READS)
+    return orders.maintain_sessions(spark, silver, *lake.output("gold", "order_sessions")).read()
 
 
 def stream_returns_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of an order line and a return of its product within the policy."""
     lake = Lakehouse.temporary(spark)
-    for silver, returns in zip(_replay_silver_lines(lake, data_dir), lake.replay_bronze(data_dir, RETURNS)):
-        orders.match_returns(spark, silver, returns, *lake.output("gold", "confirmed_returns"))
-    return lake.read("gold", "confirmed_returns")
+    silver = _silver_lines(lake, data_dir, orders.RETURN_MATCH_READS)
+    returns = archive_path(data_dir, RETURNS.bronze_archive)
+    return orders.match_returns(spark, silver, returns, *lake.output("gold", "confirmed_returns")).read()
 
 
 def stream_unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that had no shipment record seven days after they first arrived."""
-    lake = Lakehouse.temporary(spark)
-    for lines, shipments in zip(lake.replay_bronze(data_dir, ORDER_ITEMS), lake.replay_bronze(data_dir, SHIPMENTS)):
-        orders.alert_unshipped(spark, lines, shipments, *lake.output("gold", "unshipped_alerts"))
-    return lake.read("gold", "unshipped_alerts")
+    lines, shipments = (archive_path(data_dir, feed.bronze_archive) for feed in (ORDER_ITEMS, SHIPMENTS))
+    output = Lakehouse.temporary(spark).output("gold", "unshipped_alerts")
+    return orders.alert_unshipped(spark, lines, shipments, *output).read()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.facts import FEEDS
 from tillhouse.functions.cleaning import map_values
@@ -14,11 +13,11 @@ from tillhouse.sources.tables import Table
 
 # Candidate types from the narrowest on: the Spark type, and the candidates whose values it can hold.
 _CANDIDATES = {
-    "int": (T.IntegerType(), ["int"]),
-    "bigint": (T.LongType(), ["int", "bigint"]),
-    "double": (T.DoubleType(), ["int", "bigint", "double"]),
-    "date": (T.DateType(), ["date"]),
-    "timestamp": (T.TimestampNTZType(), ["timestamp"]),
+    "int": ("int", ["int"]),
+    "bigint": ("bigint", ["int", "bigint"]),
+    "double": ("double", ["int", "bigint", "double"]),
+    "date": ("date", ["date"]),
+    "timestamp": ("timestamp_ntz", ["timestamp"]),
 }
 
 
@@ -63,7 +62,7 @@ def store_inferred_types(headers: DataFrame, records: DataFrame, path: str) -> T
 def proposed_columns(inferred: DataFrame, feed: str) -> dict[str, str]:
     """A feed's inferred columns in their usual order, in the form that ``ingest_files`` takes."""
     columns = inferred.where(F.col("feed") == feed).orderBy("mean_position", "column_name").collect()
-    spark_types = {name: kind.simpleString() for name, (kind, _) in _CANDIDATES.items()}
+    spark_types = {name: kind for name, (kind, _) in _CANDIDATES.items()}
     return {row.column_name: spark_types.get(row.inferred_type, "string") for row in columns}
 
 

@@ -8,8 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import timestamp_literal
+
 # The day on which the shop went from loading history to daily increments.
 CUT_OVER = date(2025, 9, 1)
+# The export of the landing zone: one row per file, with its feed, path, landing time and text.
+LANDING_FILES = "landing_files"
 
 
 def archive_path(data_dir: str, table: str) -> str:
@@ -22,7 +26,7 @@ def read_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def before(day: date, column: str = "ingested_at") -> Column:
     """True where a zoneless timestamp lies before the start of ``day``."""
-    return F.col(column) < F.lit(day.isoformat()).cast("timestamp_ntz")
+    return F.col(column) < timestamp_literal(day)
 
 
 def history_and_increments(

@@ -48,13 +48,20 @@ def restore_files(files: DataFrame, landing_root: str) -> None:
                 file_system.move(hidden, f"{folder}/{landed.value}@{quote(path.as_py(), safe='')}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    files.select("feed", "file_path", "modified_at", "file_text").mapInArrow(write, "files bigint").count()
+    written = files.select("feed", "file_path", "modified_at", "file_text").mapInArrow(write, "files bigint")
+    written.write.format("noop").mode("append").save()
 
 
-def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark look up a batch of files with one task per core instead of one task per file."""
-    cores = spark.sparkContext.defaultParallelism
-    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
+def for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for reading very many small files.
+
+    By default Spark looks up each file of a batch in a task of its own, and then reads at most 32 in one task.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return configured(spark, settings)
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
@@ -64,16 +71,11 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
 
 
 def _lines(text: DataFrame) -> DataFrame:
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return (
-        text.where(F.col("_metadata.file_name").endswith(SUFFIX))
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            line.alias("line"),
-        )
-        .where(F.col("line") != "")
+    return text.where(f"endswith(_metadata.file_name, '{SUFFIX}') AND value NOT IN ('', '\\r')").selectExpr(
+        "_metadata.file_path AS uri",
+        "unix_millis(_metadata.file_modification_time) AS modified_millis",
+        "_metadata.file_block_start AS block",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
 
@@ -84,13 +86,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 def index_blocks(numbered: DataFrame) -> DataFrame:
     """One row per block of a file: the file's ``header``, and the block's ``data_rows`` from ``data_position`` on."""
-    blocks = numbered.groupBy("uri", "block").agg(
+    blocks = numbered.groupBy("uri", "modified_millis", "block").agg(
         F.min("position").alias("position"), F.count("*").alias("lines"), F.min_by("line", "position").alias("line")
     )
     in_file = Window.partitionBy("uri").orderBy("block")
     header_lines = (F.row_number().over(in_file) == 1).cast("int")
     return blocks.select(
         "uri",
+        location("uri").alias("location"),
+        "modified_millis",
         "block",
         F.first("line").over(in_file).alias("header"),
         (F.col("position") + header_lines).alias("data_position"),
@@ -101,14 +105,13 @@ def index_blocks(numbered: DataFrame) -> DataFrame:
 def data_records(numbered: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each data line as ``fields``, with the columns of its block and its ``offset`` among the block's rows."""
     return (
-        lookup(numbered, blocks, ["uri", "block"], "inner")
-        .withColumn("offset", F.col("position") - F.col("data_position"))
-        .where(F.col("offset") >= 0)
-        .withColumn("fields", split_fields(F.col("line")))
+        lookup(numbered.drop("modified_millis"), blocks, ["uri", "block"], "inner")
+        .where("position >= data_position")
+        .withColumns({"offset": F.expr("position - data_position"), "fields": split_fields(F.col("line"))})
     )
 
 
-def location(uri: str = "uri") -> Column:
+def location(uri: str) -> Column:
     """A file's URI without scheme and host, which different parts of Spark spell differently."""
     return F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
 
@@ -152,8 +155,7 @@ def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def read_landed(spark: SparkSession, landing_root: str) -> tuple[DataFrame, DataFrame]:
     """The headers (``feed``, ``header``) and records (also ``fields``) of all CSV files in a landing zone."""
     numbered = number_lines(_lines(spark.read.text(landing_root, lineSep="\n", recursiveFileLookup=True)))
-    located = index_blocks(numbered).withColumns({"location": location(), "modified_millis": F.lit(0)})
-    blocks = storage.materialize(describe_files(located, storage.uri_of(spark, landing_root)))
+    blocks = storage.materialize(describe_files(index_blocks(numbered), storage.uri_of(spark, landing_root)))
     return blocks.select("feed", "header"), data_records(numbered, blocks).select("feed", "header", "fields")
 
 

@@ -14,8 +14,12 @@ from tillhouse.sources.tables import Table
 ANY_FILE_AGE = "36500d"
 
 
-def _stream_parquet(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", ANY_FILE_AGE)
+def _source_options(max_bytes: int | None) -> dict[str, str]:
+    return {"maxFileAge": ANY_FILE_AGE, **({"maxBytesPerTrigger": str(max_bytes)} if max_bytes else {})}
+
+
+def _stream_parquet(spark: SparkSession, path: str, max_bytes: int | None) -> DataFrame:
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**_source_options(max_bytes))
     if storage.is_folder(spark, path):
         return reader.parquet(path)
     # A file stream wants a folder or a glob, so a single file is named by a glob that matches only itself.
@@ -23,16 +27,12 @@ def _stream_parquet(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def read_rows(spark: SparkSession, path: str) -> DataFrame:
-    """All rows at ``path``."""
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
-
-
-def stream_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows appended at ``path``, as a stream."""
+def stream_rows(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """The rows appended at ``path``, as a stream. ``max_bytes`` limits the files of one batch."""
     table = Table(spark, path)
-    return table.stream_changes([INSERT]).drop(*FEED_COLUMNS) if table.exists() else _stream_parquet(spark, path)
+    if table.exists():
+        return table.stream_changes([INSERT], **_source_options(max_bytes)).drop(*FEED_COLUMNS)
+    return _stream_parquet(spark, path, max_bytes)
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
@@ -41,9 +41,11 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
     return table.read_changes() if table.exists() else spark.read.parquet(path)
 
 
-def stream_changes(spark: SparkSession, path: str, change_types: Sequence[str] = CHANGE_TYPES) -> DataFrame:
+def stream_changes(
+    spark: SparkSession, path: str, change_types: Sequence[str] = CHANGE_TYPES, max_bytes: int | None = None
+) -> DataFrame:
     """The changes of the given types at ``path``, as a stream from the first version on."""
     table = Table(spark, path)
     if table.exists():
-        return table.stream_changes(change_types)
-    return _stream_parquet(spark, path).where(of_type(*change_types))
+        return table.stream_changes(change_types, **_source_options(max_bytes))
+    return _stream_parquet(spark, path, max_bytes).where(of_type(*change_types))

@@ -2,7 +2,7 @@
 
 Every write is one partitioned Parquet write, made visible by renaming its folder::
 
-    commit_version=3/commit_micros=.../change_type=insert/month=2025-01-01/part-....parquet
+    commit_version=3/change_type=insert/month=2025-01-01/part-....parquet
     commit_version=3/_commit.json
 
 ``_commit.json`` lists the folders that now make up the table, as a metastore lists partition locations.
@@ -18,21 +18,38 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.dates import month_of, utc_from_micros
-from tillhouse.operators.changes import CHANGE_TYPE, CHANGE_TYPES, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, of_type
-from tillhouse.operators.joins import stack, value_range
-from tillhouse.operators.merge import CURRENT, KEPT, OVERWRITE, MergeRule, inserted_rows, matched_rows, revised_rows
+from tillhouse.functions.dates import month_of
+from tillhouse.operators.changes import (
+    CHANGE_TYPE,
+    CHANGE_TYPES,
+    COMMIT_TIMESTAMP,
+    COMMIT_VERSION,
+    FEED_COLUMNS,
+    INSERT,
+    of_type,
+)
+from tillhouse.operators.joins import key_span
+from tillhouse.operators.merge import (
+    CURRENT,
+    INSERT_ONLY,
+    KEPT,
+    OVERWRITE,
+    REMOVE,
+    MergeRule,
+    inserted_rows,
+    pair_up,
+    revised_rows,
+)
 from tillhouse.sources import storage
 
 MONTH = "month"
-_COMMIT_MICROS = "commit_micros"
 _NOTE = "_commit.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,7 +67,7 @@ class Commit:
 
     version: int = -1
     micros: int = 0
-    schema: dict | None = None
+    columns: dict[str, str] = field(default_factory=dict)
     by_month: bool = False
     change_feed: bool = False
     folders: list[str] = field(default_factory=list)
@@ -58,19 +75,14 @@ class Commit:
     marks: dict[str, str | int | None] = field(default_factory=dict)
 
     @property
-    def columns(self) -> list[str]:
-        return [column["name"] for column in self.schema["fields"]]
-
-    @property
-    def levels(self) -> dict[str, T.DataType]:
+    def levels(self) -> dict[str, str]:
         """The columns that the folder names supply, from the outermost folder inwards."""
-        levels = {COMMIT_VERSION: T.LongType(), _COMMIT_MICROS: T.LongType(), CHANGE_TYPE: T.StringType()}
-        return {**levels, MONTH: T.DateType()} if self.by_month else levels
+        return {COMMIT_VERSION: "bigint", CHANGE_TYPE: "string", **({MONTH: "date"} if self.by_month else {})}
 
     @property
-    def scan_schema(self) -> T.StructType:
-        levels = [T.StructField(name, data_type) for name, data_type in self.levels.items()]
-        return T.StructType([*T.StructType.fromJson(self.schema), *levels])
+    def scan_schema(self) -> str:
+        columns = {**self.columns, COMMIT_TIMESTAMP: "timestamp_ntz", **self.levels}
+        return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
     def includes(self, step: Step | None) -> bool:
         return step is not None and self.steps.get(step.writer, -1) >= step.number
@@ -81,7 +93,8 @@ class Table:
     """A table at ``path``. A reader needs only the path; the other fields tell a writer how to store it.
 
     ``month_of`` names a date or timestamp column by whose month the rows are partitioned. Once a write has
-    been made with ``change_feed``, that write and all later ones publish their changes.
+    been made with ``change_feed``, that write and all later ones publish their changes. The first write fixes
+    the columns and their types.
 
     Every write takes a ``step``, which makes it safe to repeat, and ``marks``: a few values, such as a
     high-water mark, that become visible together with the rows.
@@ -102,42 +115,39 @@ class Table:
         return Commit(**json.loads(storage.read_text(self.spark, f"{self.path}/{newest}/{_NOTE}")))
 
     def exists(self) -> bool:
-        return bool(storage.find(self.spark, self.path, f"{COMMIT_VERSION}=*"))
+        return storage.is_folder(self.spark, f"{self.path}/{COMMIT_VERSION}=0")
 
     def read(self, with_month: bool = False) -> DataFrame:
         """The rows as they are now; later writes do not show. A filter on ``month`` skips whole partitions."""
         head = self._existing_head()
-        return self._scan(head, head.folders).select(*head.columns, *([MONTH] if with_month else []))
+        return _select(self._scan(head, head.folders), *head.columns, *([MONTH] if with_month else []))
 
     def months(self) -> list[date]:
         """The months that hold rows, in order, without reading any of them."""
         names = {folder.partition(f"/{MONTH}=")[2] for folder in self.head().folders}
         return sorted(date.fromisoformat(name) for name in names - {"", _NULL_FOLDER})
 
-    def read_changes(self) -> DataFrame:
-        """All published changes."""
+    def read_changes(self, version: int | None = None) -> DataFrame:
+        """All published changes, or those of one version."""
         head = self._existing_head()
-        folders = storage.find(self.spark, self.path, _feed_pattern(CHANGE_TYPES))
-        return _as_feed(self._scan(head, folders), head)
+        folders = storage.find(self.spark, self.path, _folders_of(CHANGE_TYPES, version))
+        return _select(self._scan(head, folders), *head.columns, *FEED_COLUMNS)
 
     def last_changes(self) -> DataFrame:
         """The changes of the latest commit."""
-        head = self._existing_head()
-        folders = storage.find(self.spark, self.path, _feed_pattern(CHANGE_TYPES, str(head.version)))
-        return _as_feed(self._scan(head, folders), head)
+        return self.read_changes(self.head().version)
 
-    def stream_changes(self, change_types: Sequence[str] = CHANGE_TYPES) -> DataFrame:
-        """The published changes as a stream, from the first version on."""
+    def stream_changes(self, change_types: Sequence[str] = CHANGE_TYPES, **options: str) -> DataFrame:
+        """The published changes as a stream, from the first version on. ``options`` go to the file source."""
         head = self._existing_head()
         if not head.change_feed:
             raise ValueError(f"{self.path} does not publish its changes")
-        reader = self.spark.readStream.schema(head.scan_schema).option("basePath", self.path)
-        return _as_feed(reader.parquet(f"{self.path}/{_feed_pattern(change_types)}"), head)
+        reader = self.spark.readStream.schema(head.scan_schema).options(basePath=self.path, **options)
+        return _select(reader.parquet(f"{self.path}/{_folders_of(change_types)}"), *head.columns, *FEED_COLUMNS)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the table nor its feed uses any more, for a retention job to expire."""
-        head = self._existing_head()
-        pattern = _feed_pattern([KEPT]) + (f"/{MONTH}=*" if head.by_month else "")
+        pattern = _folders_of([KEPT]) + (f"/{MONTH}=*" if self._existing_head().by_month else "")
         unused = set(storage.find(self.spark, self.path, pattern)) - set(self.head().folders)
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
@@ -145,7 +155,7 @@ class Table:
         """Add rows without looking at their keys."""
         head = self.head()
         if not head.includes(step):
-            self._commit(head, rows.withColumn(CHANGE_TYPE, F.lit(INSERT)), [], step, marks)
+            self._commit(head, self._conform(head, rows), [], step, marks)
 
     def overwrite(self, rows: DataFrame, step: Step | None = None, marks: Mapping | None = None) -> None:
         """Make ``rows`` the whole content of a table that has no change feed."""
@@ -153,7 +163,7 @@ class Table:
         if head.change_feed or self.change_feed:
             raise ValueError(f"{self.path} has a change feed, whose readers would not learn of the dropped rows")
         if not head.includes(step):
-            self._commit(head, rows.withColumn(CHANGE_TYPE, F.lit(INSERT)), head.folders, step, marks)
+            self._commit(head, self._conform(head, rows), head.folders, step, marks)
 
     def merge(
         self, batch: DataFrame, rule: MergeRule = OVERWRITE, step: Step | None = None, marks: Mapping | None = None
@@ -166,33 +176,42 @@ class Table:
         head = self.head()
         if head.includes(step):
             return
+        batch = self._conform(head, batch)
         if not head.folders:
             self._commit(head, inserted_rows(None, batch, self.key, rule), [], step, marks)
             return
-        stored = self._scan(head, head.folders)
-        folder = _folder_name(head)
+        stored, folder = self._scan(head, head.folders), _folder_name(head)
         with storage.cached(batch):
-            nearby = stored.where(value_range(batch, self.key))
-            found = matched_rows(nearby, batch, self.key, rule).select(*self.key, *head.levels, "applies")
-            with storage.cached(found):
-                places = found.where("applies").select(*head.levels).distinct()
-                touched = [name for (name,) in places.selectExpr(folder).collect()]
-                changes = inserted_rows(found, batch, self.key, rule)
+            span = key_span(batch, self.key)
+            nearby = stored.where(span.contains)
+            if rule == INSERT_ONLY:
+                self._commit(head, inserted_rows(nearby, batch, self.key, rule, span.has_nulls), [], step, marks)
+                return
+            pairs = pair_up(nearby, batch, self.key, span.has_nulls)
+            with storage.cached(pairs.selectExpr("new.*", f"if({rule.update_if}, {folder}, NULL) AS _folder")) as found:
+                updates = found.where("_folder IS NOT NULL")
+                touched = [name for (name,) in updates.select("_folder").distinct().collect()]
+                changes = inserted_rows(found, batch, self.key, rule, span.has_nulls)
                 if touched:
-                    rewritten = stored.where(f"{folder} IN ({', '.join(map(repr, touched))})").select(*head.columns)
-                    changes = stack([revised_rows(rewritten, batch, self.key, rule), changes])
+                    rewritten = _select(stored.where(f"{folder} IN ({', '.join(map(repr, touched))})"), *head.columns)
+                    revised = revised_rows(rewritten, updates, self.key, rule, span.has_nulls)
+                    changes = revised.unionByName(changes.withColumn(CHANGE_TYPE, F.lit(INSERT)))
                 self._commit(head, changes, touched, step, marks)
 
+    def delete(self, keys: DataFrame, step: Step | None = None) -> None:
+        """Remove the rows whose key is among ``keys``, which holds each key once."""
+        blank_rows = self.read().limit(0).unionByName(keys.select(*self.key), allowMissingColumns=True)
+        self.merge(blank_rows, REMOVE, step)
+
     def enable_change_feed(self) -> None:
         """Switch the feed on for an existing table. Its present rows open the feed as inserts."""
         head = self._existing_head()
         if not head.change_feed:
-            rows = self.read().withColumn(CHANGE_TYPE, F.lit(INSERT))
-            self._commit(replace(head, change_feed=True), rows, head.folders, None, None)
+            self._commit(replace(head, change_feed=True), self.read(), head.folders, None, None)
 
     def _existing_head(self) -> Commit:
         head = self.head()
-        if head.schema is None:
+        if not head.columns:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return head
 
@@ -200,58 +219,69 @@ class Table:
         reader = self.spark.read.schema(head.scan_schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def _conform(self, head: Commit, rows: DataFrame) -> DataFrame:
+        """The rows in the table's column order and types. Rows with other columns are refused."""
+        if not head.columns:
+            return rows
+        if head.by_month != (self.month_of is not None):
+            raise ValueError(f"{self.path} was created {'with' if head.by_month else 'without'} month partitions")
+        if set(rows.columns) != set(head.columns):
+            raise ValueError(f"{self.path} has the columns {list(head.columns)}, not {rows.columns}")
+        return rows.to(T.DataType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in head.columns.items())))
+
     def _commit(
         self, head: Commit, changes: DataFrame, replaced: Sequence[str], step: Step | None, marks: Mapping | None
     ) -> None:
-        by_month = self.month_of is not None
-        if head.schema and head.by_month != by_month:
-            raise ValueError(f"{self.path} was created {'with' if head.by_month else 'without'} month partitions")
-        schema = T.StructType.fromJson(head.schema) if head.schema else changes.drop(CHANGE_TYPE).schema.toNullable()
-        change_feed = head.change_feed or self.change_feed
-        micros = max(time.time_ns() // 1000, head.micros + 1)
-        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-        conformed = changes.to(T.StructType([*schema, T.StructField(CHANGE_TYPE, T.StringType())]))
-        self._write(conformed, f"{staged}/{_COMMIT_MICROS}={micros}", change_feed)
-
-        name = f"{COMMIT_VERSION}={head.version + 1}"
-        pattern = f"*/{CHANGE_TYPE}={{{','.join(CURRENT)}}}" + (f"/{MONTH}=*" if by_month else "")
-        written = {f"{name}/{folder}" for folder in storage.find(self.spark, staged, pattern)}
         commit = Commit(
             version=head.version + 1,
-            micros=micros,
-            schema=schema.jsonValue(),
-            by_month=by_month,
-            change_feed=change_feed,
-            folders=sorted(set(head.folders) - set(replaced) | written),
+            micros=max(time.time_ns() // 1000, head.micros + 1),
+            columns=head.columns or dict(changes.dtypes),
+            by_month=self.month_of is not None,
+            change_feed=head.change_feed or self.change_feed,
             steps={**head.steps, **({step.writer: step.number} if step else {})},
             marks={**head.marks, **(marks or {})},
         )
+        staged, final = f"{self.path}/_staged-{uuid.uuid4().hex}", f"{COMMIT_VERSION}={commit.version}"
+        self._write(commit, changes, staged)
+        pattern = f"{CHANGE_TYPE}={{{','.join(CURRENT)}}}" + (f"/{MONTH}=*" if commit.by_month else "")
+        written = {f"{final}/{folder}" for folder in storage.find(self.spark, staged, pattern)}
+        commit = replace(commit, folders=sorted(set(head.folders) - set(replaced) | written))
         storage.write_text(self.spark, f"{staged}/{_NOTE}", json.dumps(asdict(commit)))
-        storage.publish(self.spark, staged, f"{self.path}/{name}")
+        storage.publish(self.spark, staged, f"{self.path}/{final}")
+
+    def _write(self, commit: Commit, changes: DataFrame, path: str) -> None:
+        """Write one folder per change type and month, sorted by key so that key ranges prune row groups.
 
-    def _write(self, changes: DataFrame, path: str, change_feed: bool) -> None:
-        """Write one folder per change type and month, sorted by key so that key ranges prune row groups."""
-        if not change_feed:
-            changes = changes.where(of_type(*CURRENT)).withColumn(CHANGE_TYPE, F.lit(KEPT))
-        levels = [CHANGE_TYPE]
+        Rows without a ``change_type`` are inserts.
+        """
+        is_typed = CHANGE_TYPE in changes.columns
+        if is_typed and not commit.change_feed:
+            changes, is_typed = changes.where(of_type(*CURRENT)).drop(CHANGE_TYPE), False
+        committed = datetime(1970, 1, 1) + timedelta(microseconds=commit.micros)
+        added = [f"TIMESTAMP_NTZ '{committed}' AS {COMMIT_TIMESTAMP}"]
+        if not is_typed:
+            added.append(f"'{INSERT if commit.change_feed else KEPT}' AS {CHANGE_TYPE}")
+        changes = changes.selectExpr("*", *added)
+        varying = [CHANGE_TYPE] if is_typed else []
         if self.month_of:
-            levels.append(MONTH)
+            varying.append(MONTH)
             # Rebalancing gives a small month one file and splits a large month over many tasks.
             changes = changes.withColumn(MONTH, F.when(of_type(*CURRENT), month_of(self.month_of)))
-            changes = changes.hint("rebalance", *levels)
-        changes.sortWithinPartitions(*levels, *self.key).write.partitionBy(*levels).parquet(path)
+            changes = changes.hint("rebalance", *varying)
+        if varying or self.key:
+            changes = changes.sortWithinPartitions(*varying, *self.key)
+        changes.write.partitionBy(*list(commit.levels)[1:]).parquet(path)
+
 
+def _select(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.selectExpr(*(f"`{name}`" for name in names))
 
-def _feed_pattern(change_types: Sequence[str], version: str = "*") -> str:
-    return f"{COMMIT_VERSION}={version}/{_COMMIT_MICROS}=*/{CHANGE_TYPE}={{{','.join(change_types)}}}"
+
+def _folders_of(change_types: Sequence[str], version: int | None = None) -> str:
+    return f"{COMMIT_VERSION}={'*' if version is None else version}/{CHANGE_TYPE}={{{','.join(change_types)}}}"
 
 
 def _folder_name(head: Commit) -> str:
     """SQL for the folder that a row was read from. It uses partition columns only, so filters on it prune."""
     levels = (f"'{level}=' || coalesce(string({level}), '{_NULL_FOLDER}')" for level in head.levels)
     return f"concat_ws('/', {', '.join(levels)})"
-
-
-def _as_feed(rows: DataFrame, head: Commit) -> DataFrame:
-    committed = utc_from_micros(F.col(_COMMIT_MICROS))
-    return rows.select(*head.columns, CHANGE_TYPE, COMMIT_VERSION, committed.alias(COMMIT_TIMESTAMP))

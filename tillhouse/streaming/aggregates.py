@@ -1,6 +1,7 @@
 """Totals kept current from the change feed of the silver order lines.
 
-Silver has already dropped the duplicates. There are no watermarks: a line counts however late it arrives.
+Silver has already dropped the duplicates. There are no watermarks: a line counts however late it arrives. Each
+job names the silver columns that it reads, since Spark does not prune the columns of a batch once it has begun.
 """
 
 from __future__ import annotations
@@ -11,138 +12,181 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.facts import ORDER_ITEMS
+from tillhouse.facts.order_items import PRICING_COLUMNS, priced
+from tillhouse.functions.dates import date_key, day_of
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.jobs.summary import TOTALS, summary_table
 from tillhouse.operators.changes import INSERT, signed
 from tillhouse.operators.dedup import present
 from tillhouse.operators.joins import stack
-from tillhouse.operators.merge import INSERT_ONLY, MergeRule, pick, with_sums
+from tillhouse.operators.merge import INSERT_ONLY, MergeRule, added_up, row_of
+from tillhouse.reports.columns import currency
 from tillhouse.sources.readers import stream_changes
 from tillhouse.sources.tables import Step, Table
 from tillhouse.streaming.runner import drain
 
+HOURLY_REVENUE_READS = ("order_ts", "unit_price_currency", "coupon_code", *PRICING_COLUMNS)
+CATEGORY_DEMAND_READS = ("order_ts", "product_id", "quantity")
+SUMMARY_READS = ("dt", "unit_price_currency", *PRICING_COLUMNS)
+CUSTOMER_TOTALS_READS = ("order_id", "order_ts", "customer_id", "unit_price_currency", *PRICING_COLUMNS)
 
-def _priced_changes(spark: SparkSession, changes_path: str) -> DataFrame:
-    changes = ORDER_ITEMS.enrich(signed(stream_changes(spark, changes_path), ORDER_ITEMS.key))
-    return changes.withColumnRenamed("unit_price_currency", "currency")
+
+def _signed_lines(spark: SparkSession, changes_path: str, columns: Sequence[str]) -> DataFrame:
+    return signed(stream_changes(spark, changes_path), ORDER_ITEMS.key).select("sign", *columns)
+
+
+def _signed_count(column: str) -> Column:
+    """How many values of the column enter the table, less those that leave it."""
+    return F.expr(f"coalesce(sum(if({column} IS NULL, 0, sign)), 0)")
 
 
 def _signed_total(column: str) -> Column:
-    return sum_or_zero(F.col("sign") * F.col(column))
+    return F.expr(f"coalesce(sum(if(sign > 0, {column}, -{column})), 0)")
 
 
 def _signed_sum(column: str) -> Column:
     """Like a plain sum over the lines that remain: null if none of them has a value."""
-    return F.when(F.sum(F.when(present(column), F.col("sign"))) != 0, _signed_total(column))
+    return F.when(_signed_count(column) != 0, _signed_total(column))
 
 
-def _is_empty(group: Column) -> Column:
-    return group["line_count"] == 0
+def _add_until_zero(counters: Sequence[str]) -> MergeRule:
+    """Add a batch's counters to the stored ones, and drop a group in which everything has cancelled out."""
+    return MergeRule(assign=added_up(counters), delete_if=" AND ".join(f"merged.{name} = 0" for name in counters))
 
 
-def _keep_updated(totals: DataFrame, key: Sequence[str], table_path: str, checkpoint: str) -> Table:
-    """Store a streaming aggregate. Its state has a row per period and group, so it grows with the calendar only."""
-    table = Table(totals.sparkSession, table_path, key, month_of=key[0])
-    rule = MergeRule(deletes=_is_empty)
-    drain(totals, checkpoint, lambda touched, step: table.merge(touched, rule, step), table, mode="update")
-    return table
+def live_groups(totals: DataFrame) -> DataFrame:
+    """The groups of a maintained total that have lines.
+
+    A group with no lines but a balance is still stored: it has seen one half of an update and awaits the other.
+    """
+    return totals.where("line_count != 0")
 
 
 def maintain_hourly_revenue(spark: SparkSession, changes_path: str, table_path: str, checkpoint: str) -> Table:
-    """Keep lines, units and revenue for each hour of order time and currency."""
+    """Keep lines, units and revenue for each hour of order time and currency.
+
+    This is a streaming aggregation whose state has one row per hour and currency, so it grows with the calendar
+    and not with the sales. Each batch stores the hours that it touched.
+    """
+    table = Table(spark, table_path, ["hour_start", "currency"], month_of="hour_start")
     totals = (
-        _priced_changes(spark, changes_path)
-        .groupBy(F.window("transaction_ts", "1 hour")["start"].alias("hour_start"), "currency")
+        priced(_signed_lines(spark, changes_path, HOURLY_REVENUE_READS))
+        .groupBy(F.window("order_ts", "1 hour")["start"].alias("hour_start"), currency())
         .agg(
             F.sum("sign").alias("line_count"),
-            _signed_total("coupon_flag").alias("coupon_lines"),
+            _signed_count("coupon_code").alias("coupon_lines"),
             _signed_sum("quantity").alias("units"),
             _signed_sum("net_amount").alias("net_amount"),
         )
     )
-    return _keep_updated(totals, ["hour_start", "currency"], table_path, checkpoint)
+
+    # A repeated batch is merged again rather than skipped: the result is the same, and the state must advance.
+    def store(touched: DataFrame, _: Step) -> None:
+        table.merge(touched, MergeRule(delete_if="merged.line_count = 0"))
+
+    drain(totals, checkpoint, store, table, mode="update")
+    return table
 
 
 def maintain_category_demand(
     spark: SparkSession, changes_path: str, products: DataFrame, table_path: str, checkpoint: str, days: int = 7
 ) -> Table:
-    """Keep lines and units for each category over windows of ``days`` days, one starting every midnight."""
-    totals = (
-        _priced_changes(spark, changes_path)
-        .join(products.select("product_id", "category_code"), "product_id", "left")
-        .groupBy(F.window("transaction_ts", f"{days} days", "1 day"), "category_code")
-        .agg(F.sum("sign").alias("line_count"), _signed_sum("quantity").alias("units"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "category_code", "line_count", "units")
-    )
-    return _keep_updated(totals, ["window_start", "category_code"], table_path, checkpoint)
+    """Keep lines and units for each category over windows of ``days`` days, one starting every midnight.
 
+    A batch is reduced to products and days before the join, and to categories and days before it is copied to
+    its windows, so neither a best seller nor the overlap of windows multiplies the work. Read the table with
+    ``category_demand``.
+    """
+    table = Table(spark, table_path, ["window_start", "category_code"])
+    counters = {
+        "line_count": F.sum("sign"),
+        "lines_with_units": _signed_count("quantity"),
+        "units": _signed_total("quantity"),
+    }
+    sums = [F.sum(name).alias(name) for name in counters]
+    window_starts = F.explode(F.sequence(F.date_sub("day", days - 1), "day"))
 
-def maintain_summary(spark: SparkSession, changes_path: str, table_path: str, checkpoint: str) -> Table:
-    """Keep the daily summary by adding and retracting lines, so that updates and deletes of any age count."""
-    summary = summary_table(spark, table_path)
-    counters = ["line_count", *TOTALS]
-
-    def cancels_out(group: Column) -> Column:
-        return F.forall(F.array(*(group[name] == 0 for name in counters)), lambda is_zero: is_zero)
+    def add(changes: DataFrame, step: Step) -> None:
+        windows = (
+            changes.groupBy(day_of("order_ts").alias("day"), "product_id")
+            .agg(*(total.alias(name) for name, total in counters.items()))
+            .join(products.select("product_id", "category_code"), "product_id", "left")
+            .groupBy("day", "category_code")
+            .agg(*sums)
+            .withColumn("first_day", window_starts)
+            .groupBy(
+                F.col("first_day").cast("timestamp_ntz").alias("window_start"),
+                F.date_add("first_day", days).cast("timestamp_ntz").alias("window_end"),
+                "category_code",
+            )
+            .agg(*sums)
+        )
+        table.merge(windows, _add_until_zero(list(counters)), step)
 
-    rule = MergeRule(combine=lambda stored, new: with_sums(new, stored, new, counters), deletes=cancels_out)
+    drain(_signed_lines(spark, changes_path, CATEGORY_DEMAND_READS).where(present("order_ts")), checkpoint, add, table)
+    return table
 
-    def add(changes: DataFrame, step: Step) -> None:
-        amounts = (_signed_total(column).alias(total) for total, column in TOTALS.items())
-        summary.merge(changes.groupBy(*summary.key).agg(F.sum("sign").alias("line_count"), *amounts), rule, step)
 
-    drain(_priced_changes(spark, changes_path).select(*summary.key, "sign", *TOTALS.values()), checkpoint, add, summary)
-    return summary
+def category_demand(windows: DataFrame) -> DataFrame:
+    """The maintained windows that have lines. ``units`` is null where none of the lines has a quantity."""
+    units = F.when(F.col("lines_with_units") != 0, F.col("units"))
+    return live_groups(windows).withColumn("units", units).drop("lines_with_units")
 
 
-def live_summary(summary: DataFrame) -> DataFrame:
-    """The groups of a maintained summary that have lines.
+def maintain_summary(spark: SparkSession, changes_path: str, table_path: str, checkpoint: str) -> Table:
+    """Keep the daily summary by adding and retracting lines, so that updates and deletes of any age count.
 
-    A group with no lines but a balance is still stored: it has seen one half of an update and awaits the other.
+    Read the table with ``live_groups``.
     """
-    return summary.where(F.col("line_count") != 0)
+    summary = summary_table(spark, table_path)
+    amounts = [_signed_total(column).alias(total) for total, column in TOTALS.items()]
+
+    def add(changes: DataFrame, step: Step) -> None:
+        days = priced(changes).groupBy("dt", currency()).agg(F.sum("sign").alias("line_count"), *amounts)
+        groups = days.select(date_key("dt").alias("date_id"), *days.columns[1:])
+        summary.merge(groups, _add_until_zero(["line_count", *TOTALS]), step)
+
+    drain(_signed_lines(spark, changes_path, SUMMARY_READS), checkpoint, add, summary)
+    return summary
 
 
 def maintain_customer_totals(spark: SparkSession, changes_path: str, table_path: str, checkpoint: str) -> Table:
     """Keep each customer's lifetime lines, orders, spend and latest purchase in each currency.
 
     Customers grow with the business, so the stored table is the state. A side table of the orders already
-    counted keeps an order whose lines come in several batches from counting twice.
+    counted keeps an order whose lines come in several batches from counting twice. Each line counts as it was
+    first inserted into silver.
     """
     key = ["customer_id", "currency"]
-    totals = Table(spark, table_path, key, month_of="last_order_ts")
-    counted = Table(spark, f"{table_path}/orders_counted", ["transaction_id", *key], change_feed=True)
+    totals = Table(spark, table_path, key)
+    counted = Table(spark, f"{table_path}/orders_counted", ["order_id", *key], change_feed=True)
     last_order = ["last_order_ts", "last_order_id"]
-
-    def combine(stored: Column, new: Column) -> Column:
-        latest = F.greatest(pick(stored, last_order), pick(new, last_order))
-        return (
-            with_sums(new, stored, new, ["line_count", "order_count", "spend"])
-            .withField("first_order_ts", F.least(stored["first_order_ts"], new["first_order_ts"]))
-            .withField("last_order_ts", latest["last_order_ts"])
-            .withField("last_order_id", latest["last_order_id"])
-        )
+    later_order = f"greatest({row_of('stored', last_order)}, {row_of('new', last_order)})"
+    rule = MergeRule(
+        assign={
+            **added_up(["line_count", "order_count", "spend"]),
+            "first_order_ts": "least(stored.first_order_ts, new.first_order_ts)",
+            **{name: f"{later_order}.{name}" for name in last_order},
+        }
+    )
 
     def add(lines: DataFrame, step: Step) -> None:
         counted.merge(lines.select(*counted.key).distinct(), INSERT_ONLY, step)
-        latest = F.max(F.when(present("transaction_ts"), F.struct("transaction_ts", "transaction_id")))
+        latest = F.max(F.when(present("order_ts"), F.struct("order_ts", "order_id")))
         additions = (
             stack([lines, counted.last_changes().select(*key, F.lit(1).alias("new_order"))])
             .groupBy(*key)
             .agg(
-                F.count("transaction_id").alias("line_count"),
+                F.count("order_id").alias("line_count"),
                 F.count("new_order").alias("order_count"),
                 sum_or_zero("net_amount").alias("spend"),
-                F.min("transaction_ts").alias("first_order_ts"),
-                latest["transaction_ts"].alias("last_order_ts"),
-                latest["transaction_id"].alias("last_order_id"),
+                F.min("order_ts").alias("first_order_ts"),
+                latest["order_ts"].alias("last_order_ts"),
+                latest["order_id"].alias("last_order_id"),
             )
         )
-        totals.merge(additions, MergeRule(combine=combine), step)
+        totals.merge(additions, rule, step)
 
-    lines = ORDER_ITEMS.enrich(stream_changes(spark, changes_path, [INSERT])).where(present("customer_id"))
-    needed = lines.selectExpr(
-        "customer_id", "unit_price_currency AS currency", "transaction_id", "transaction_ts", "net_amount"
-    )
-    drain(needed, checkpoint, add, totals)
+    lines = priced(stream_changes(spark, changes_path, [INSERT]).where(present("customer_id")))
+    drain(lines.select("customer_id", currency(), "order_id", "order_ts", "net_amount"), checkpoint, add, totals)
     return totals

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.functions.money import sum_or_zero
@@ -34,35 +33,30 @@ def ingest_files(
     its line number, its source file, the time that file landed and the time of the load. With ``ledger_path``
     the files themselves are recorded too.
     """
-    schema = T.StructType([T.StructField(name, T.DataType.fromDDL(ddl)) for name, ddl in columns.items()])
     bronze = Table(spark, bronze_path, change_feed=True)
     root_uri = storage.uri_of(spark, folder).rpartition("/")[0]
 
     def load(lines: DataFrame, step: Step) -> None:
         numbered = landing.number_lines(lines)
         first_id = bronze.head().marks.get(_NEXT_RECORD, 0)
-        earlier = Window.partitionBy("feed").orderBy("modified_at", "file_path", "block")
-        rows_before = F.sum("data_rows").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("data_rows")
-        blocks = _batch_blocks(numbered, root_uri, checkpoint, step).withColumns(
-            {"first_id": rows_before + first_id, "slots": field_slots(F.col("header"), schema)}
-        )
-        with storage.cached(blocks):
+        blocks = landing.describe_files(landing.index_blocks(numbered), root_uri)
+        with storage.cached(_number_blocks(blocks, first_id).withColumn("slots", field_slots(columns))) as blocks:
             row_count = blocks.agg(sum_or_zero("data_rows")).first()[0]
-            rows = fit_to_schema(landing.data_records(numbered, blocks), schema).select(
-                (F.col("first_id") + F.col("offset")).alias("record_id"),
+            rows = fit_to_schema(landing.data_records(numbered, blocks), columns).selectExpr(
+                "first_id + offset AS record_id",
                 "typed.*",
                 "rescued_count",
                 "rescued_data",
                 "file_path",
-                F.col("modified_at").alias("landed_at"),
-                utc_now().alias("ingested_at"),
+                "modified_at AS landed_at",
             )
-            bronze.append(rows, step, {_NEXT_RECORD: first_id + row_count})
+            bronze.append(rows.withColumn("ingested_at", utc_now()), step, {_NEXT_RECORD: first_id + row_count})
             if ledger_path:
-                Table(spark, ledger_path).append(_ledger_entries(blocks, folder), step)
+                entries = _ledger_entries(blocks, folder, root_uri, checkpoint, step)
+                Table(spark, ledger_path).append(entries, step)
 
     storage.make_folder(spark, folder)
-    with landing.listing_in_few_tasks(spark):
+    with landing.for_small_files(spark):
         drain(landing.stream_lines(spark, folder, max_files), checkpoint, load, bronze)
     return bronze
 
@@ -75,37 +69,43 @@ def record_files(
     root_uri = storage.uri_of(spark, landing_root)
 
     def record(lines: DataFrame, step: Step) -> None:
-        blocks = _batch_blocks(landing.number_lines(lines), root_uri, checkpoint, step)
-        ledger.append(_ledger_entries(blocks, landing_root), step)
+        blocks = landing.index_blocks(landing.number_lines(lines))
+        ledger.append(_ledger_entries(blocks, landing_root, root_uri, checkpoint, step), step)
 
     storage.make_folder(spark, landing_root)
-    with landing.listing_in_few_tasks(spark):
+    with landing.for_small_files(spark):
         drain(landing.stream_lines(spark, landing_root, max_files), checkpoint, record, ledger)
     return ledger
 
 
-def _batch_blocks(numbered: DataFrame, root_uri: str, checkpoint: str, step: Step) -> DataFrame:
-    """The blocks of the batch's files. A file that gave no line has one row, without a header."""
-    files = landing.describe_files(landing.discovered_files(numbered.sparkSession, checkpoint, step.number), root_uri)
-    return files.join(landing.index_blocks(numbered).withColumn("location", landing.location()), "location", "left")
-
-
-def _ledger_entries(blocks: DataFrame, folder: str) -> DataFrame:
-    files = blocks.groupBy("location", "file_path", "feed", "modified_at", "header").agg(
-        sum_or_zero("data_rows").alias("data_rows")
-    )
-    status = (
-        F.when(~F.col("file_path").endswith(landing.SUFFIX), "skipped")
-        .when(F.col("header").isNull(), "empty")
-        .when(F.col("data_rows") == 0, "header_only")
-        .otherwise("loaded")
-    )
-    return files.join(landing.file_sizes(blocks.sparkSession, folder), "location", "left").select(
-        "file_path",
-        "feed",
-        "modified_at",
-        F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
-        status.alias("status"),
-        "data_rows",
-        "header",
+def _number_blocks(blocks: DataFrame, first_id: int) -> DataFrame:
+    """Add each block's ``first_id``, counting on in landing order. Only the blocks are sorted, never the lines."""
+    in_order = Window.partitionBy("feed").orderBy("modified_at", "file_path", "block")
+    rows_so_far = F.sum("data_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return blocks.withColumn("first_id", rows_so_far - F.col("data_rows") + first_id)
+
+
+def _ledger_entries(blocks: DataFrame, folder: str, root_uri: str, checkpoint: str, step: Step) -> DataFrame:
+    """One row for each file of a batch, including those that gave no line."""
+    spark = blocks.sparkSession
+    files = landing.describe_files(landing.discovered_files(spark, checkpoint, step.number), root_uri)
+    contents = blocks.groupBy("location", "header").agg(F.sum("data_rows").alias("data_rows"))
+    status = f"""CASE
+        WHEN NOT endswith(file_path, '{landing.SUFFIX}') THEN 'skipped'
+        WHEN header IS NULL THEN 'empty'
+        WHEN data_rows = 0 THEN 'header_only'
+        ELSE 'loaded'
+    END"""
+    return (
+        files.join(contents, "location", "left")
+        .join(landing.file_sizes(spark, folder), "location", "left")
+        .selectExpr(
+            "file_path",
+            "feed",
+            "modified_at",
+            "coalesce(size_bytes, 0) AS size_bytes",
+            f"{status} AS status",
+            "coalesce(data_rows, 0) AS data_rows",
+            "header",
+        )
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.facts import Feed
+from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators.changes import (
     COMMIT_TIMESTAMP,
     COMMIT_VERSION,
@@ -15,10 +16,11 @@ from tillhouse.operators.changes import (
     INSERT,
     POSTIMAGE,
     net_changes,
+    new_images,
     newest_images,
     value_columns,
 )
-from tillhouse.operators.merge import MergeRule, pick, when_different, with_sums
+from tillhouse.operators.merge import MergeRule, added_up, row_of
 from tillhouse.sources.readers import read_changes, stream_changes
 from tillhouse.sources.tables import Step, Table
 from tillhouse.streaming.runner import drain
@@ -30,7 +32,9 @@ def gold_table(spark: SparkSession, feed: Feed, path: str) -> Table:
     return Table(spark, path, feed.gold_key, feed.gold_month, change_feed=True)
 
 
-def load_gold(spark: SparkSession, feed: Feed, changes_path: str, gold_path: str, checkpoint: str) -> Table:
+def load_gold(
+    spark: SparkSession, feed: Feed, changes_path: str, gold_path: str, checkpoint: str, max_bytes: int | None = None
+) -> Table:
     """Apply the new inserts and updates of a silver table, or of an exported feed, to the gold fact table.
 
     Deletes are not applied; see ``jobs.repairs.purge_deleted``. Gold rows carry no commit columns. Instead the
@@ -38,20 +42,24 @@ def load_gold(spark: SparkSession, feed: Feed, changes_path: str, gold_path: str
     or the rest of a split commit) is completed from the feed so that it cannot bring back an old value.
     """
     gold = gold_table(spark, feed, gold_path)
+    from_table = Table(spark, changes_path).exists()
 
     def load(changes: DataFrame, step: Step) -> None:
         oldest, newest = changes.agg(F.min(COMMIT_TIMESTAMP), F.max(COMMIT_TIMESTAMP)).first()
-        latest = newest_images(changes, feed.key)
         applied = gold.head().marks.get(_APPLIED_UNTIL)
         if oldest and applied and oldest <= datetime.fromisoformat(applied):
             newest = max(newest, datetime.fromisoformat(applied))
-            span = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in (oldest, newest))
-            overlap = read_changes(spark, changes_path).where(F.col(COMMIT_TIMESTAMP).between(*span))
-            latest = newest_images(overlap, feed.key).join(latest, list(feed.key), "left_semi")
-        marks = {_APPLIED_UNTIL: newest.isoformat()} if newest else {}
-        gold.merge(feed.to_gold(latest), when_different(feed.gold_columns), step, marks)
-
-    drain(stream_changes(spark, changes_path, [INSERT, POSTIMAGE]), checkpoint, load, gold)
+            overlap = F.col(COMMIT_TIMESTAMP).between(timestamp_literal(oldest), timestamp_literal(newest))
+            latest = newest_images(read_changes(spark, changes_path).where(overlap), feed.key)
+            latest = latest.join(changes.select(*feed.key).distinct(), list(feed.key), "left_semi")
+        elif from_table and oldest == newest:
+            # One commit of a keyed table changes each key once, so the usual daily batch needs no shuffle.
+            latest = new_images(changes, feed.key)
+        else:
+            latest = newest_images(changes, feed.key)
+        gold.merge(feed.to_gold(latest), step=step, marks={_APPLIED_UNTIL: str(newest)} if newest else {})
+
+    drain(stream_changes(spark, changes_path, [INSERT, POSTIMAGE], max_bytes), checkpoint, load, gold)
     return gold
 
 
@@ -59,17 +67,15 @@ def collect_net_changes(
     spark: SparkSession, feed: Feed, changes_path: str, table_path: str, checkpoint: str, start_version: int = 0
 ) -> Table:
     """Keep one net change per key, from ``start_version`` on, for a consumer that needs no intermediate states."""
-    table = Table(spark, table_path, feed.key, feed.silver_month)
+    table = Table(spark, table_path, feed.key)
     changes = stream_changes(spark, changes_path, [INSERT, POSTIMAGE, DELETE])
-    order = ["last_version", "net_change", *value_columns(changes, feed.key)]
-    columns = [*feed.key, *order, "change_count"]
-
-    def combine(stored: Column, new: Column) -> Column:
-        later = F.when(pick(new, order) > pick(stored, order), pick(new, columns)).otherwise(pick(stored, columns))
-        return with_sums(later, stored, new, ["change_count"])
+    state = ["last_version", "net_change", *value_columns(changes, feed.key)]
+    is_later = f"{row_of('new', state)} > {row_of('stored', state)}"
+    later_state = {name: f"if({is_later}, new.`{name}`, stored.`{name}`)" for name in state}
+    rule = MergeRule(assign={**later_state, **added_up(["change_count"])})
 
     def load(batch: DataFrame, step: Step) -> None:
-        table.merge(net_changes(batch, feed.key), MergeRule(combine=combine), step)
+        table.merge(net_changes(batch, feed.key), rule, step)
 
     drain(changes.where(F.col(COMMIT_VERSION) >= start_version), checkpoint, load, table)
     return table

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
 from tillhouse.facts.returns import POLICY_DAYS
-from tillhouse.functions.dates import day_of
+from tillhouse.functions.dates import day_of, timestamp_literal
 from tillhouse.operators.changes import INSERT
 from tillhouse.operators.dedup import present
-from tillhouse.operators.joins import lookup, stack, value_range
+from tillhouse.operators.joins import key_span, lookup, stack
 from tillhouse.operators.merge import INSERT_ONLY, MergeRule, lowest_wins, when_different
 from tillhouse.operators.sessions import sessionize
 from tillhouse.sources import storage
@@ -26,21 +26,12 @@ from tillhouse.streaming.runner import drain
 
 SESSION_GAP = timedelta(minutes=30)
 SHIPPING_DEADLINE = timedelta(days=7)
+SESSION_READS = ("order_id", "customer_id", "order_ts")
+RETURN_MATCH_READS = ("order_id", "item_seq", "product_id", "customer_id", "order_ts")
 _CLOCK = "clock"
-_LINE_COLUMNS = ("order_id", "item_seq", "product_id", "customer_id", "order_ts")
 _EVENT_COLUMNS = ("order_id", "product_id", "return_ts")
 
 
-def _timestamp(text: str | None) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
-
-
-def _rows_since(table: Table, column: str, moment: Column) -> DataFrame:
-    """The rows from ``moment`` on, of a table that is partitioned by the month of ``column``."""
-    recent = (F.col(MONTH) >= F.trunc(moment.cast("date"), "month")) & (F.col(column) >= moment)
-    return table.read(with_month=True).where(recent).drop(MONTH)
-
-
 def maintain_sessions(
     spark: SparkSession, silver_path: str, table_path: str, checkpoint: str, gap: timedelta = SESSION_GAP
 ) -> Table:
@@ -51,27 +42,29 @@ def maintain_sessions(
     """
     silver = Table(spark, silver_path)
     sessions = Table(spark, table_path, ["customer_id", "session_start"], month_of="session_end")
-    measures = ["session_end", "line_count", "order_count"]
-    rule = MergeRule(applies=when_different(measures).applies, deletes=lambda row: row["line_count"].isNull())
+    differs = when_different(["session_end", "line_count", "order_count"]).update_if
+    rule = MergeRule(update_if=differs, delete_if="merged.line_count IS NULL")
 
     def sessions_of(lines: DataFrame) -> DataFrame:
-        found = sessionize(lines.where(present("customer_id", "order_ts")), ["customer_id"], "order_ts", gap, "order_id")
+        timed = lines.where(present("customer_id", "order_ts"))
+        found = sessionize(timed, ["customer_id"], "order_ts", gap, distinct="order_id")
         return found.withColumnsRenamed({"event_count": "line_count", "distinct_count": "order_count"})
 
     def earliest(customers: DataFrame) -> Column:
-        return _timestamp(customers.agg(F.min("since").cast("string")).first()[0])
+        return timestamp_literal(customers.agg(F.min("since").cast("string")).first()[0])
 
     def update(changes: DataFrame, step: Step) -> None:
         if not sessions.exists():
             sessions.merge(sessions_of(silver.read()), rule, step)
             return
         touched = storage.materialize(changes.groupBy("customer_id").agg(F.min("order_ts").alias("since")))
-        nearby = _rows_since(sessions, "session_end", earliest(touched) - F.lit(gap))
+        first_month = F.trunc((earliest(touched) - F.lit(gap)).cast("date"), "month")
+        nearby = sessions.read(with_month=True).where(F.col(MONTH) >= first_month)
         reached = nearby.join(touched, "customer_id").where(F.col("session_end") >= F.col("since") - F.lit(gap))
         starts = stack([touched, reached.select("customer_id", F.col("session_start").alias("since"))])
         redo = storage.materialize(starts.groupBy("customer_id").agg(F.min("since").alias("since")))
-        recent = _rows_since(silver, "order_ts", earliest(redo)).select("customer_id", "order_ts", "order_id")
-        fresh = sessions_of(lookup(recent, redo, ["customer_id"], "inner").where(F.col("order_ts") >= F.col("since")))
+        recent = silver.read().where(F.col("order_ts") >= earliest(redo)).select(*SESSION_READS)
+        fresh = sessions_of(lookup(recent, redo, ["customer_id"], "inner").where("order_ts >= since"))
         sessions.merge(fresh.join(reached.select(*sessions.key), list(sessions.key), "full"), rule, step)
 
     changes = silver.stream_changes().where(present("customer_id", "order_ts")).select("customer_id", "order_ts")
@@ -92,7 +85,7 @@ def match_within_policy(lines: DataFrame, events: DataFrame, policy_days: int =
     return_day, order_day = day_of("return_ts"), day_of("order_ts")
     reach = F.explode(F.sequence(period(F.date_sub(return_day, policy_days)), period(return_day)))
     return (
-        lines.select(*_LINE_COLUMNS, period(order_day).alias("period"))
+        lines.select(*RETURN_MATCH_READS, period(order_day).alias("period"))
         .join(events.select(*_EVENT_COLUMNS, reach.alias("period")), ["order_id", "product_id", "period"])
         .withColumn("return_days", F.datediff(return_day, order_day))
         .where(F.col("return_days").between(0, policy_days))
@@ -113,16 +106,20 @@ def match_returns(
     matches = Table(spark, table_path, ["order_id", "item_seq", "return_ts"], change_feed=True)
     seen = Table(spark, f"{table_path}/returns_seen", _EVENT_COLUMNS)
 
+    def of_same_orders(table: Table, rows: DataFrame) -> DataFrame:
+        return table.read().where(key_span(rows, ["order_id"]).contains)
+
     def match(batch: DataFrame, step: Step) -> None:
         with storage.cached(batch.where(present("return_ts")).select(*_EVENT_COLUMNS).distinct()) as events:
-            found = match_within_policy(silver.read().where(value_range(events, ["order_id"])), events, policy_days)
+            found = match_within_policy(of_same_orders(silver, events), events, policy_days)
             if seen.exists():
-                late_lines = match_within_policy(batch.where(present("order_ts")), seen.read(), policy_days)
-                found = found.unionByName(late_lines).distinct()
+                new_lines = batch.where(present("order_ts"))
+                late_matches = match_within_policy(new_lines, of_same_orders(seen, new_lines), policy_days)
+                found = found.unionByName(late_matches).distinct()
             matches.merge(found, INSERT_ONLY, step)
             seen.merge(events, INSERT_ONLY, step)
 
-    lines = silver.stream_changes([INSERT]).select(*_LINE_COLUMNS)
+    lines = silver.stream_changes([INSERT]).select(*RETURN_MATCH_READS)
     events = RETURNS.accepted(stream_rows(spark, bronze_returns_path)).where(present("product_id"))
     drain(stack([lines, events.select(*_EVENT_COLUMNS)]), checkpoint, match, matches)
     return matches
@@ -153,17 +150,18 @@ def alert_unshipped(
         sightings.merge(firsts, lowest_wins(["seen_at"]), step)
 
         previous = alerts.head().marks.get(_CLOCK)
-        clock = batch.agg(F.greatest(F.max("ingested_at"), _timestamp(previous)).cast("string")).first()[0]
-        is_due = F.col("seen_at") < _timestamp(clock) - F.lit(deadline)
+        latest_load = F.greatest(F.max("ingested_at"), timestamp_literal(previous))
+        clock = batch.agg(latest_load.cast("string")).first()[0]
+        is_due = F.col("seen_at") < timestamp_literal(clock) - F.lit(deadline)
         if previous:
-            is_due &= F.col("seen_at") >= _timestamp(previous) - F.lit(deadline)
+            is_due &= F.col("seen_at") >= timestamp_literal(previous) - F.lit(deadline)
         due = (
             sightings.read()
             .where((F.col("feed") == ORDER_ITEMS.name) & is_due)
             .select("order_id", F.col("seen_at").alias("first_seen_at"))
             .withColumn("deadline", F.col("first_seen_at") + F.lit(deadline))
         )
-        shipped = sightings.read().where((F.col("feed") == SHIPMENTS.name) & value_range(due, ["order_id"]))
+        shipped = sightings.read().where((F.col("feed") == SHIPMENTS.name) & key_span(due, ["order_id"]).contains)
         overdue = F.coalesce(F.col("seen_at") > F.col("deadline"), F.lit(True))
         alerts.append(due.join(shipped, "order_id", "left").where(overdue).select(*due.columns), step, {_CLOCK: clock})
 

@@ -11,14 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dimensions import Dimension
-from tillhouse.facts import ORDER_ITEMS, Feed, order_items
-from tillhouse.facts.feed import ARRIVAL, arrival_order
-from tillhouse.functions.cleaning import signed_decimal_number
+from tillhouse.facts import Feed
+from tillhouse.facts.feed import ARRIVAL
 from tillhouse.functions.dates import utc_now
-from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.joins import value_range
+from tillhouse.operators.joins import key_span
 from tillhouse.operators.merge import highest_wins, lowest_wins, when_different
-from tillhouse.sources import storage
 from tillhouse.sources.readers import stream_rows
 from tillhouse.sources.tables import Step, Table
 from tillhouse.streaming.runner import BatchHandler, drain
@@ -34,29 +31,41 @@ def load_silver(
     bronze_path: str,
     silver_path: str,
     checkpoint: str,
+    *,
     audits: Sequence[BatchHandler] = (),
+    columns: Sequence[str] | None = None,
+    max_bytes: int | None = None,
 ) -> Table:
-    """Merge the new bronze rows of a feed into silver. ``audits`` then see each bronze batch as well."""
+    """Merge the new bronze rows of a feed into silver. ``audits`` then see each bronze batch as well.
+
+    Silver keeps every bronze column, the source file and the rescued data included, and adds the processing
+    time. A table that serves a single consumer can name the ``columns`` to keep beside key and arrival instead.
+    """
     silver = silver_table(spark, feed, silver_path)
+    bronze = stream_rows(spark, bronze_path, max_bytes)
+    if columns is not None:
+        bronze = bronze.selectExpr(*dict.fromkeys([*feed.key, *columns, *feed.sequence(bronze)]))
 
-    def load(bronze: DataFrame, step: Step) -> None:
-        merge_into_silver(feed, bronze, silver, step)
+    def load(batch: DataFrame, step: Step) -> None:
+        merge_into_silver(feed, batch, silver, step)
         for audit in audits:
-            audit(bronze, step)
+            audit(batch, step)
 
-    drain(stream_rows(spark, bronze_path), checkpoint, load, silver)
+    drain(bronze, checkpoint, load, silver)
     return silver
 
 
 def merge_into_silver(feed: Feed, bronze: DataFrame, silver: Table, step: Step | None = None) -> None:
     """Deduplicate and clean one batch of bronze rows and make it one commit of the silver table."""
-    arrival = arrival_order(bronze)
+    if silver.head().includes(step):
+        return
+    sequence = feed.sequence(bronze)
     if feed.repeat_columns:
         survivors = feed.choose(_all_candidates(feed, bronze, silver, step))
-        rule = when_different(arrival)
+        rule = when_different(sequence)
     else:
         survivors = feed.survivors(bronze)
-        rule = lowest_wins(arrival) if feed.first_wins else highest_wins(arrival)
+        rule = lowest_wins(sequence) if feed.first_wins else highest_wins(sequence)
     silver.merge(feed.clean(survivors).withColumn("processed_at", utc_now()), rule, step)
 
 
@@ -66,35 +75,18 @@ def _all_candidates(feed: Feed, bronze: DataFrame, silver: Table, step: Step | N
     Silver holds only the winning version of a key and could not recognise the repeat of an overwritten one, so
     the first delivery of every version is kept in a side table.
     """
-    versions = Table(silver.spark, f"{silver.path}/versions_seen", (*feed.key, *feed.repeat_columns))
-    is_first_batch = not versions.exists()
-    versions.merge(feed.candidates(bronze), lowest_wins(arrival_order(bronze)), step)
-    if is_first_batch:
+    key = list(feed.key)
+    versions = Table(silver.spark, f"{silver.path}/versions_seen", [*key, *feed.repeat_columns])
+    versions.merge(feed.candidates(bronze), lowest_wins(feed.sequence(bronze)), step)
+    if not silver.exists():
         return versions.read()
-    keys = storage.materialize(feed.accepted(bronze).select(*feed.key).distinct())
-    return versions.read().where(value_range(keys, feed.key)).join(keys, list(feed.key), "left_semi")
-
-
-def load_corrected_lines(spark: SparkSession, bronze_path: str, table_path: str, checkpoint: str) -> Table:
-    """Keep order lines in which corrections count and prices keep their sign and cents.
-
-    The line sent last, which has the highest ``record_id``, stands even if an older one arrives after it. The
-    table has the shape of silver, so the gold job can read it instead.
-    """
-    table = silver_table(spark, ORDER_ITEMS, table_path)
-
-    def load(bronze: DataFrame, step: Step) -> None:
-        latest = keep_last(ORDER_ITEMS.accepted(bronze), ORDER_ITEMS.key, ["record_id"])
-        lines = order_items.clean(latest, signed_decimal_number).withColumn("processed_at", utc_now())
-        table.merge(lines, highest_wins(["record_id"]), step)
-
-    drain(stream_rows(spark, bronze_path), checkpoint, load, table)
-    return table
+    keys = feed.accepted(bronze).select(*key)
+    return versions.read().where(key_span(keys, key).contains).join(keys.distinct(), key, "left_semi")
 
 
-def load_dimension(spark: SparkSession, master: Dimension, records_path: str, table_path: str, checkpoint: str) -> Table:
-    """Merge new master records into a dimension table. A later arrival replaces the whole stored row."""
-    table = Table(spark, table_path, master.key, master.month_of)
+def load_dimension(spark: SparkSession, master: Dimension, records_path: str, path: str, checkpoint: str) -> Table:
+    """Merge new master records into the dimension table at ``path``. A later arrival replaces the whole row."""
+    table = Table(spark, path, master.key)
 
     def load(records: DataFrame, step: Step) -> None:
         table.merge(master.latest(records), highest_wins(ARRIVAL), step)
