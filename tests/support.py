@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tillhouse.plans.sql import statement
+from tillhouse.plans.statements import statement
+from tillhouse.sources import storage
+
+Result = TypeVar("Result")
+RUN_TIMES = (datetime(2025, 9, 1), datetime(2025, 12, 1))
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -51,3 +63,53 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for got, wanted in zip(_in_order(actual), _in_order(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+def assert_as_stated(actual: DataFrame, data_dir: str, name: str) -> None:
+    """A stored table holds what the named statement gives. Its lineage columns and number types may differ."""
+    expected = stated(data_dir, name)
+    columns = [f"double({column.name})" if column.type == pa.float64() else column.name for column in expected.schema]
+    assert expected.num_rows > 0
+    assert_same_table(actual.selectExpr(*columns), expected)
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    rows = rows.select(*columns) if columns else rows
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def deliveries(
+    data_dir: str, table: str, folder: str, column: str = "ingested_at", cuts: Sequence = RUN_TIMES
+) -> Iterator[str]:
+    """Copy an archived table to ``folder`` piece by piece, cut along ``column``, yielding the folder after each."""
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for number, (low, high) in enumerate(pairwise([None, *cuts, None])):
+        piece = rows if low is None else rows.filter(pc.field(column) >= low)
+        piece = piece if high is None else piece.filter(pc.field(column) < high)
+        pq.write_table(piece, f"{folder}/{number}.parquet")
+        yield folder
+
+
+class Interrupted(Exception):
+    """Stands for a job that is killed."""
+
+
+def despite_stops(job: Callable[..., Result], *arguments: object) -> Result:
+    """Run a job, killing it right after its first commit to each table and starting it again until it finishes."""
+    publish, stopped_after = storage.publish, set()
+
+    def publish_and_stop(spark, staged: str, final: str) -> None:
+        publish(spark, staged, final)
+        if Path(final).parent not in stopped_after:
+            stopped_after.add(Path(final).parent)
+            raise Interrupted("killed by the test")
+
+    with patch.object(storage, "publish", publish_and_stop):
+        while True:
+            try:
+                return job(*arguments)
+            except (Interrupted, StreamingQueryException) as error:
+                if "killed by the test" not in str(error):
+                    raise

@@ -9,20 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma, then either a quoted field that runs up to the next comma, or plain text.
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
-_QUOTED = r'(?s)\A"(.*)"\z'
+# After a comma: the inside of a quoted field that ends at the next comma, or else plain text.
+_INSIDE_QUOTES = r'(?<=,")(?:[^"]++|"")*+(?="(?:,|\z))'
+_PLAIN = r"(?<=,)[^,]*"
+_FIELD = f',"?({_INSIDE_QUOTES}|{_PLAIN})'
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of one RFC 4180 record."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(_QUOTED), inner).otherwise(field)
-
-    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The unquoted fields of one RFC 4180 record. Only the lines that have a quote pay for a regular expression."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    # A line holds no line break, so one can keep the fields apart while all their doubled quotes are undone.
+    unescaped = F.split(F.replace(F.array_join(fields, "\n"), F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unescaped).otherwise(F.split(line, ","))
 
 
 def split_lines(text: Column) -> Column:

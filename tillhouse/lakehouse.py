@@ -8,6 +8,7 @@
     gold/<feed>/           the facts; also gold/dim_* and gold/daily_summary
     ledger/<feed>/         one row per landed file
     quarantine/<feed>/     records without a business key
+    schemas/<feed>/        the inferred columns of a feed that declares none
     checkpoints/<layer>/<feed>/
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tillhouse.dimensions import DIMENSIONS, Dimension, calendar
 from tillhouse.facts import FEEDS, ORDER_ITEMS, Feed
 from tillhouse.functions.money import sum_or_zero
+from tillhouse.jobs.inference import tracked_columns
 from tillhouse.jobs.repairs import quarantine
 from tillhouse.jobs.summary import refresh_summary_from_gold
 from tillhouse.model import GoldModel
@@ -30,12 +32,12 @@ from tillhouse.operators.joins import stack
 from tillhouse.session import side_by_side
 from tillhouse.sources import storage
 from tillhouse.sources.archive import archive_path
-from tillhouse.sources.landing import for_small_files
+from tillhouse.sources.landing import for_csv_files
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.bronze import MAX_FILES, ingest_files
-from tillhouse.streaming.gold import load_gold
+from tillhouse.streaming.gold import gold_table, load_gold
 from tillhouse.streaming.runner import BatchHandler
-from tillhouse.streaming.silver import load_dimension, load_silver
+from tillhouse.streaming.silver import load_dimension, load_silver, silver_table
 
 LAYERS = ("bronze", "silver", "gold", "ledger", "quarantine")
 
@@ -79,6 +81,14 @@ class Lakehouse:
         folder, output = self.path("landing", feed.name), self.output("bronze", feed.name)
         return ingest_files(self.spark, feed.columns, folder, *output, ledger_path, self.max_files)
 
+    def ingest_undeclared(self, name: str) -> Table:
+        """Landing to bronze for a feed without a definition. Its columns are inferred once; later drift is rescued."""
+        folder = self.path("landing", name)
+        columns = tracked_columns(self.spark, folder, self.path("schemas", name))
+        if not columns:
+            raise FileNotFoundError(f"{folder} has no CSV file to infer the columns from")
+        return ingest_files(self.spark, columns, folder, *self.output("bronze", name), max_files=self.max_files)
+
     def refine(self, feed: Feed, audits: Sequence[BatchHandler] = ()) -> Table:
         """Bronze to silver."""
         bronze, output = self.path("bronze", feed.name), self.output("silver", feed.name)
@@ -102,10 +112,18 @@ class Lakehouse:
 
     def run(self) -> None:
         """The scheduled run: the three feeds, which do not depend on each other, and then the summary."""
-        with for_small_files(self.spark):
+        with for_csv_files(self.spark):
             side_by_side(self.spark, self.load, FEEDS)
         self.summarize()
 
+    def compact(self, min_folders: int = 8) -> None:
+        """Gather the months of silver and gold that daily loads have spread over many folders."""
+        tables = [gold_table(self.spark, feed, self.path("gold", feed.name)) for feed in FEEDS]
+        tables += [silver_table(self.spark, feed, self.path("silver", feed.name)) for feed in FEEDS]
+        for table in tables:
+            if table.month_of and table.exists():
+                table.compact(min_folders)
+
     def load_dimensions(self, data_dir: str) -> None:
         """Merge the new master records of an archive, and stretch the calendar over the stored facts."""
 

@@ -14,8 +14,6 @@ _LABEL = r"""if(
     array_position(header, get(header, place)) = place + 1 AND NOT get(header, place) RLIKE r'\A_c[0-9]+\z',
     get(header, place),
     '_c' || place)"""
-_RESCUED = f"""to_json(map_from_entries(array_compact(transform(
-    fields, (text, place) -> if(text != '' AND NOT array_contains(_used, place), ({_LABEL}, text), NULL)))))"""
 
 
 def field_slots(columns: Mapping[str, str]) -> Column:
@@ -29,18 +27,19 @@ def fit_to_schema(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     ``columns`` maps names to types. Every non-empty field ends up either in its typed column or, as raw text, in
     the JSON object ``rescued_data``, which is only built for the few records that need it.
     """
-    values = (
-        parse_exact(F.expr(f"nullif(get(fields, slots[{index}]), '')"), kind).alias(name)
-        for index, (name, kind) in enumerate(columns.items())
-    )
-    used = (f"if(typed.`{name}` IS NULL, -1, slots[{index}])" for index, name in enumerate(columns))
-    return (
-        records.withColumn("typed", F.struct(*values))
-        .selectExpr(
-            "*",
-            f"array_remove(array({', '.join(used)}), -1) AS _used",
-            "size(array_remove(fields, '')) - size(_used) AS rescued_count",
-            f"if(rescued_count > 0, {_RESCUED}, NULL) AS rescued_data",
-        )
-        .drop("_used")
+
+    def value(index: int, kind: str) -> Column:
+        text = f"get(fields, get(slots, {index}))"
+        return F.expr(f"nullif({text}, '')") if kind == "string" else parse_exact(F.expr(text), kind)
+
+    typed = F.struct(*(value(index, kind).alias(name) for index, (name, kind) in enumerate(columns.items())))
+    filled_count = " + ".join(f"int(typed.`{name}` IS NOT NULL)" for name in columns)
+    filled_slots = ", ".join(f"nvl2(typed.`{name}`, get(slots, {index}), -1)" for index, name in enumerate(columns))
+    left_over = f"""filter(
+        array_except(sequence(0, size(fields) - 1), array({filled_slots})), place -> get(fields, place) != '')"""
+    rescued = f"to_json(map_from_entries(transform({left_over}, place -> ({_LABEL}, get(fields, place)))))"
+    return records.withColumn("typed", typed).selectExpr(
+        "*",
+        f"size(array_remove(fields, '')) - ({filled_count}) AS rescued_count",
+        f"if(rescued_count > 0, {rescued}, NULL) AS rescued_data",
     )

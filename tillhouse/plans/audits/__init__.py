@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.facts import FEEDS, ORDER_ITEMS, RETURNS, Feed
 from tillhouse.functions.money import as_doubles
+from tillhouse.jobs.inference import store_inferred_types
 from tillhouse.jobs.repairs import quarantine
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.model import GoldModel
@@ -31,7 +32,7 @@ def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each feed appears to have, judged from all landed files."""
     files = read_archive(spark, data_dir, LANDING_FILES)
     path = Lakehouse.temporary(spark).path("ledger", "inferred_types")
-    stored = landing.store_inferred_types(archived_headers(files), archived_records(files), path)
+    stored = store_inferred_types(archived_headers(files), archived_records(files), path)
     return stored.read().drop("mean_position")
 
 

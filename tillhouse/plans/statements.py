@@ -1,7 +1,7 @@
 """What each query returns, stated independently in plain SQL for DuckDB.
 
-``<name>.sql`` states the query of that name over the archive's tables; ``shared/`` holds the pieces that are not
-queries themselves. A first line ``-- uses: a, b`` names the statements that a file reads from.
+``<name>.sql``, beside the query of that name, states it over the archive's tables; ``shared/`` holds the pieces
+that are not queries themselves. A first line ``-- uses: a, b`` names the statements that a file reads from.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ _USES = "-- uses:"
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    return sorted(path.stem for path in _FOLDER.glob("*/*.sql") if path.parent.name != "shared")
 
 
 def statement(name: str) -> str:

@@ -21,6 +21,12 @@ def _silver_lines(lake: Lakehouse, data_dir: str, columns: Sequence[str]) -> str
     return load_silver(lake.spark, ORDER_ITEMS, bronze, *lake.output("silver", ORDER_ITEMS.name), columns=columns).path
 
 
+def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze return record once, without the exact copies that a repeated load leaves behind."""
+    bronze = archive_path(data_dir, RETURNS.bronze_archive)
+    return dedup.drop_replays(spark, bronze, *Lakehouse.temporary(spark).output("silver", "return_records"))
+
+
 def stream_dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line records that pass when a key is remembered for seven days after it was last seen."""
     bronze = archive_path(data_dir, ORDER_ITEMS.bronze_archive)

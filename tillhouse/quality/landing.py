@@ -1,69 +1,13 @@
-"""What the source systems deliver: column types and header drift."""
+"""How the headers that the source systems deliver drift away from the expected ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.facts import FEEDS
 from tillhouse.functions.cleaning import map_values
-from tillhouse.functions.parsing import parse_exact
 from tillhouse.operators.dedup import present
-from tillhouse.sources.tables import Table
-
-# Candidate types from the narrowest on: the Spark type, and the candidates whose values it can hold.
-_CANDIDATES = {
-    "int": ("int", ["int"]),
-    "bigint": ("bigint", ["int", "bigint"]),
-    "double": ("double", ["int", "bigint", "double"]),
-    "date": ("date", ["date"]),
-    "timestamp": ("timestamp_ntz", ["timestamp"]),
-}
-
-
-def infer_types(headers: DataFrame, records: DataFrame, min_percent: int = 95) -> DataFrame:
-    """For each feed and header name, the narrowest type that holds ``min_percent`` of its non-empty values."""
-    narrowest = F.coalesce(
-        *(F.when(parse_exact(F.col("text"), kind).isNotNull(), name) for name, (kind, _) in _CANDIDATES.items())
-    )
-    values = (
-        records.select("feed", "header", F.posexplode("fields").alias("position", "text"))
-        .where(F.col("text") != "")
-        .select("feed", F.get("header", "position").alias("column_name"), narrowest.alias("narrowest"))
-    )
-    fits = (F.count_if(F.col("narrowest").isin(held)).alias(name) for name, (_, held) in _CANDIDATES.items())
-    counts = values.groupBy("feed", "column_name").agg(F.count("*").alias("value_count"), *fits)
-    names = headers.select("feed", F.posexplode("header").alias("position", "column_name"))
-    names = names.groupBy("feed", "column_name").agg(F.avg("position").alias("mean_position"))
-
-    def verdict(name: str, fitting: Column) -> Column:
-        return F.struct(F.lit(name).alias("inferred_type"), (F.col("value_count") - fitting).alias("misfit_count"))
-
-    total = F.col("value_count")
-    accepted = (
-        F.when((total > 0) & (F.col(name) * 100 >= total * min_percent), verdict(name, F.col(name)))
-        for name in _CANDIDATES
-    )
-    return (
-        names.join(counts, ["feed", "column_name"], "left")
-        .fillna(0)
-        .withColumn("verdict", F.coalesce(*accepted, verdict("string", total)))
-        .select("feed", "column_name", "value_count", "verdict.*", "mean_position")
-    )
-
-
-def store_inferred_types(headers: DataFrame, records: DataFrame, path: str) -> Table:
-    """Infer the types and keep them for later runs."""
-    table = Table(headers.sparkSession, path, ["feed", "column_name"])
-    table.overwrite(infer_types(headers, records))
-    return table
-
-
-def proposed_columns(inferred: DataFrame, feed: str) -> dict[str, str]:
-    """A feed's inferred columns in their usual order, in the form that ``ingest_files`` takes."""
-    columns = inferred.where(F.col("feed") == feed).orderBy("mean_position", "column_name").collect()
-    spark_types = {name: kind for name, (kind, _) in _CANDIDATES.items()}
-    return {row.column_name: spark_types.get(row.inferred_type, "string") for row in columns}
 
 
 def schema_drift(files: DataFrame) -> DataFrame:

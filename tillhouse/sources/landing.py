@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
+from pathlib import PurePosixPath
 from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
@@ -52,14 +53,14 @@ def restore_files(files: DataFrame, landing_root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for reading very many small files.
-
-    By default Spark looks up each file of a batch in a task of its own, and then reads at most 32 in one task.
-    """
+def for_csv_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for parsing very many, mostly small files."""
     settings = {
+        # By default Spark looks up each file of a batch in a task of its own, and then reads at most 32 in one task.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.openCostInBytes": "32k",
+        # The code that types a wide record can outgrow the largest method that the JVM compiles.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     return configured(spark, settings)
 
@@ -152,10 +153,10 @@ def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(location("_metadata.file_path").alias("location"), F.col("length").alias("size_bytes"))
 
 
-def read_landed(spark: SparkSession, landing_root: str) -> tuple[DataFrame, DataFrame]:
-    """The headers (``feed``, ``header``) and records (also ``fields``) of all CSV files in a landing zone."""
-    numbered = number_lines(_lines(spark.read.text(landing_root, lineSep="\n", recursiveFileLookup=True)))
-    blocks = storage.materialize(describe_files(index_blocks(numbered), storage.uri_of(spark, landing_root)))
+def read_landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The headers (``feed``, ``header``) and records (also ``fields``) of all CSV files in a feed's folder."""
+    numbered = number_lines(_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)))
+    blocks = storage.materialize(index_blocks(numbered).withColumn("feed", F.lit(PurePosixPath(folder).name)))
     return blocks.select("feed", "header"), data_records(numbered, blocks).select("feed", "header", "fields")
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, timedelta
@@ -47,11 +48,14 @@ from tillhouse.operators.merge import (
     pair_up,
     revised_rows,
 )
+from tillhouse.session import configured
 from tillhouse.sources import storage
 
 MONTH = "month"
 _NOTE = "_commit.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Creating a file takes time however few rows it gets, so small months are not all left to one task.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 class Step(NamedTuple):
@@ -124,7 +128,7 @@ class Table:
 
     def months(self) -> list[date]:
         """The months that hold rows, in order, without reading any of them."""
-        names = {folder.partition(f"/{MONTH}=")[2] for folder in self.head().folders}
+        names = set(map(_month_name, self.head().folders))
         return sorted(date.fromisoformat(name) for name in names - {"", _NULL_FOLDER})
 
     def read_changes(self, version: int | None = None) -> DataFrame:
@@ -209,6 +213,18 @@ class Table:
         if not head.change_feed:
             self._commit(replace(head, change_feed=True), self.read(), head.folders, None, None)
 
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite each month that daily loads have spread over ``min_folders`` folders or more.
+
+        The rows stay the same and nothing is published. A table without months is rewritten as a whole.
+        """
+        head = self._existing_head()
+        spread = Counter(map(_month_name, head.folders))
+        scattered = [folder for folder in head.folders if spread[_month_name(folder)] >= min_folders]
+        if scattered:
+            rows = self._conform(head, _select(self._scan(head, scattered), *head.columns))
+            self._commit(head, rows.withColumn(CHANGE_TYPE, F.lit(KEPT)), scattered, None, None)
+
     def _existing_head(self) -> Commit:
         head = self.head()
         if not head.columns:
@@ -270,13 +286,18 @@ class Table:
             changes = changes.hint("rebalance", *varying)
         if varying or self.key:
             changes = changes.sortWithinPartitions(*varying, *self.key)
-        changes.write.partitionBy(*list(commit.levels)[1:]).parquet(path)
+        with configured(changes.sparkSession, _WRITE_SETTINGS if self.month_of else {}):
+            changes.write.partitionBy(*list(commit.levels)[1:]).parquet(path)
 
 
 def _select(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr(*(f"`{name}`" for name in names))
 
 
+def _month_name(folder: str) -> str:
+    return folder.partition(f"/{MONTH}=")[2]
+
+
 def _folders_of(change_types: Sequence[str], version: int | None = None) -> str:
     return f"{COMMIT_VERSION}={'*' if version is None else version}/{CHANGE_TYPE}={{{','.join(change_types)}}}"
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,15 @@ from tillhouse.sources.tables import Step, Table
 from tillhouse.streaming.runner import drain
 
 MAX_FILES = 20_000
+# The columns that bronze adds to those of the feed.
+LINEAGE = ("record_id", "rescued_count", "rescued_data", "file_path", "landed_at", "ingested_at")
 _NEXT_RECORD = "next_record_id"
+_FILE_STATUS = f"""CASE
+    WHEN NOT endswith(file_path, '{landing.SUFFIX}') THEN 'skipped'
+    WHEN header IS NULL THEN 'empty'
+    WHEN data_rows = 0 THEN 'header_only'
+    ELSE 'loaded'
+END"""
 
 
 def ingest_files(
@@ -35,6 +45,7 @@ def ingest_files(
     """
     bronze = Table(spark, bronze_path, change_feed=True)
     root_uri = storage.uri_of(spark, folder).rpartition("/")[0]
+    ledger = _Ledger(Table(spark, ledger_path), folder, root_uri, checkpoint) if ledger_path else None
 
     def load(lines: DataFrame, step: Step) -> None:
         numbered = landing.number_lines(lines)
@@ -51,12 +62,11 @@ def ingest_files(
                 "modified_at AS landed_at",
             )
             bronze.append(rows.withColumn("ingested_at", utc_now()), step, {_NEXT_RECORD: first_id + row_count})
-            if ledger_path:
-                entries = _ledger_entries(blocks, folder, root_uri, checkpoint, step)
-                Table(spark, ledger_path).append(entries, step)
+            if ledger:
+                ledger.enter(blocks, step)
 
     storage.make_folder(spark, folder)
-    with landing.for_small_files(spark):
+    with landing.for_csv_files(spark):
         drain(landing.stream_lines(spark, folder, max_files), checkpoint, load, bronze)
     return bronze
 
@@ -65,17 +75,15 @@ def record_files(
     spark: SparkSession, landing_root: str, ledger_path: str, checkpoint: str, max_files: int = MAX_FILES
 ) -> Table:
     """Enter each new file of a whole landing zone in a ledger, whether or not a job loads its feed."""
-    ledger = Table(spark, ledger_path)
-    root_uri = storage.uri_of(spark, landing_root)
+    ledger = _Ledger(Table(spark, ledger_path), landing_root, storage.uri_of(spark, landing_root), checkpoint)
 
     def record(lines: DataFrame, step: Step) -> None:
-        blocks = landing.index_blocks(landing.number_lines(lines))
-        ledger.append(_ledger_entries(blocks, landing_root, root_uri, checkpoint, step), step)
+        ledger.enter(landing.index_blocks(landing.number_lines(lines)), step)
 
     storage.make_folder(spark, landing_root)
-    with landing.for_small_files(spark):
-        drain(landing.stream_lines(spark, landing_root, max_files), checkpoint, record, ledger)
-    return ledger
+    with landing.for_csv_files(spark):
+        drain(landing.stream_lines(spark, landing_root, max_files), checkpoint, record, ledger.table)
+    return ledger.table
 
 
 def _number_blocks(blocks: DataFrame, first_id: int) -> DataFrame:
@@ -85,27 +93,36 @@ def _number_blocks(blocks: DataFrame, first_id: int) -> DataFrame:
     return blocks.withColumn("first_id", rows_so_far - F.col("data_rows") + first_id)
 
 
-def _ledger_entries(blocks: DataFrame, folder: str, root_uri: str, checkpoint: str, step: Step) -> DataFrame:
-    """One row for each file of a batch, including those that gave no line."""
-    spark = blocks.sparkSession
-    files = landing.describe_files(landing.discovered_files(spark, checkpoint, step.number), root_uri)
-    contents = blocks.groupBy("location", "header").agg(F.sum("data_rows").alias("data_rows"))
-    status = f"""CASE
-        WHEN NOT endswith(file_path, '{landing.SUFFIX}') THEN 'skipped'
-        WHEN header IS NULL THEN 'empty'
-        WHEN data_rows = 0 THEN 'header_only'
-        ELSE 'loaded'
-    END"""
-    return (
-        files.join(contents, "location", "left")
-        .join(landing.file_sizes(spark, folder), "location", "left")
-        .selectExpr(
-            "file_path",
-            "feed",
-            "modified_at",
-            "coalesce(size_bytes, 0) AS size_bytes",
-            f"{status} AS status",
-            "coalesce(data_rows, 0) AS data_rows",
-            "header",
+@dataclass(frozen=True)
+class _Ledger:
+    """The ledger of the files that one run of a stream discovers below ``folder``."""
+
+    table: Table
+    folder: str
+    root_uri: str
+    checkpoint: str
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """Listed once per run, and only after the stream has fixed which files the run will read."""
+        return landing.file_sizes(self.table.spark, self.folder)
+
+    def enter(self, blocks: DataFrame, step: Step) -> None:
+        """Add one row for each file of a batch, including those that gave no line."""
+        discovered = landing.discovered_files(blocks.sparkSession, self.checkpoint, step.number)
+        contents = blocks.groupBy("location", "header").agg(F.sum("data_rows").alias("data_rows"))
+        entries = (
+            landing.describe_files(discovered, self.root_uri)
+            .join(contents, "location", "left")
+            .join(self.sizes, "location", "left")
+            .selectExpr(
+                "file_path",
+                "feed",
+                "modified_at",
+                "coalesce(size_bytes, 0) AS size_bytes",
+                f"{_FILE_STATUS} AS status",
+                "coalesce(data_rows, 0) AS data_rows",
+                "header",
+            )
         )
-    )
+        self.table.append(entries, step)

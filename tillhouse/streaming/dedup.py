@@ -18,6 +18,27 @@ from tillhouse.streaming.runner import drain
 HORIZON = timedelta(days=7)
 
 
+def drop_replays(
+    spark: SparkSession, bronze_path: str, output_path: str, checkpoint: str, horizon: timedelta = HORIZON
+) -> DataFrame:
+    """Append each new bronze record to a Parquet folder once, however often it was replayed, and read that folder.
+
+    A replay is an exact copy, load time included, so it does not matter which copy passes and Spark's state store
+    can forget a record once loading has moved ``horizon`` past it. Loads must not be read further out of order
+    than that.
+    """
+    bronze = stream_rows(spark, bronze_path)
+    records = (
+        bronze.withColumn("_loaded", F.col("ingested_at").cast("timestamp_ltz"))
+        .withWatermark("_loaded", f"{horizon // timedelta(seconds=1)} seconds")
+        .dropDuplicates(["record_id", "_loaded"])
+        .drop("_loaded")
+    )
+    writer = records.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start(output_path).awaitTermination()
+    return spark.read.schema(bronze.schema).parquet(output_path)
+
+
 def pass_after_horizon(
     spark: SparkSession, feed: Feed, bronze_path: str, table_path: str, checkpoint: str, horizon: timedelta = HORIZON
 ) -> Table:
