@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_rows import write_odd_archive
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.session import build_session
 
@@ -16,7 +18,9 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
+        # On inputs this small the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -27,16 +31,32 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _given_archive(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_archive("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Odd rows alone."""
+    return write_odd_archive(tmp_path_factory.mktemp("odd"), _given_archive("sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def mixed_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Two years of ordinary rows with odd rows among them."""
+    return write_odd_archive(tmp_path_factory.mktemp("mixed"), _given_archive("sf0.001"), keep_rows=True, seed=5)
 
 
 @pytest.fixture
-def lake(spark: SparkSession, tmp_path) -> Lakehouse:
+def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))
