@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from tests.support import assert_as_stated, deliveries, despite_stops, rows_of
+from tests.support import RUN_TIMES, assert_as_stated, deliveries, despite_stops, rows_of
 from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
 from tillhouse.jobs import backfill
 from tillhouse.lakehouse import Lakehouse
@@ -46,6 +46,18 @@ def test_a_key_that_moves_during_a_backfill_is_stored_once(spark, lake):
     assert rows_of(gold.read(), "order_dt") == [(date(2025, 2, 10),)]
 
 
+def test_the_gold_job_goes_on_from_a_baseline_without_loading_it_again(spark, lake, odd_archive):
+    _, gold = new_tables(lake, SHIPMENTS)
+    for _ in deliveries(odd_archive, SHIPMENTS.bronze_archive, lake.path("bronze", SHIPMENTS.name), cuts=RUN_TIMES[:1]):
+        silver = lake.refine(SHIPMENTS)
+        despite_stops(backfill.build_baseline, SHIPMENTS, silver, gold)
+    lake.publish(SHIPMENTS)
+
+    assert_as_stated(gold.read(), odd_archive, "fact_shipments")
+    change = (*SHIPMENTS.columns, "change_type")
+    assert rows_of(gold.last_changes(), *change) == rows_of(silver.last_changes(), *change)
+
+
 def test_returns_backfill_and_increments_survive_stops(spark, lake, odd_archive):
     silver, gold = new_tables(lake, RETURNS)
     bronze = read_archive(spark, odd_archive, RETURNS.bronze_archive)

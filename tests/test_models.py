@@ -1,4 +1,4 @@
-"""The models are judged on held-out data against simple baselines, and must not see the future."""
+"""The models are measured on held-out data against simple baselines, and must not see the future."""
 
 from __future__ import annotations
 
@@ -61,7 +61,8 @@ def test_return_risk_beats_the_category_rate_and_is_calibrated(spark, large_arch
 def test_return_risk_ignores_the_returns_of_scored_lines(spark, small_archive):
     model = GoldModel.from_archive(spark, small_archive)
     # Each order's first line gets an earlier twin, so that many purchases straddle the split.
-    twins = model.lines.where("seq_no = 1").withColumns({"seq_no": F.lit(0), "transaction_date": F.lit(date(2025, 1, 1))})
+    earlier = {"seq_no": F.lit(0), "transaction_date": F.lit(date(2025, 1, 1))}
+    twins = model.lines.where("seq_no = 1").withColumns(earlier)
     lines = model.lines.unionByName(twins)
     later = lines.where(F.col("transaction_date") >= SPLIT).selectExpr("transaction_id AS order_id", "product_id")
     earlier_returns = model.returns.join(later, ["order_id", "product_id"], "left_anti")
@@ -92,7 +93,8 @@ def test_forecast_beats_repeating_the_last_week(spark, large_archive, sales):
     assert len(set(rows)) == len(rows) == 28 * sales.category_code.nunique()
     assert list(result.actual_units) == [units.get(row, 0) for row in rows]
     baseline = np.array([units.get((category, last_week[day.weekday()]), 0) for category, day in rows])
-    assert (result.forecast_units - result.actual_units).abs().sum() < 0.95 * (baseline - result.actual_units).abs().sum()
+    error = (result.forecast_units - result.actual_units).abs().sum()
+    assert error < 0.95 * (baseline - result.actual_units).abs().sum()
 
 
 def test_recommendations_beat_the_best_sellers(spark, large_archive, sales):

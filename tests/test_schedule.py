@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_as_stated, despite_stops, rows_of, stated
+from tests.support import assert_as_stated, despite_stops, rows_of
 from tillhouse.__main__ import main
-from tillhouse.facts import FEEDS, ORDER_ITEMS
+from tillhouse.facts import FEEDS, ORDER_ITEMS, SHIPMENTS
 from tillhouse.jobs.summary import TOTALS, refresh_summary, refresh_summary_from_gold
 from tillhouse.plans import catalog
-from tillhouse.sources.archive import LANDING_FILES, read_archive
+from tillhouse.sources.archive import LANDING_FILES, history_and_increments, read_archive
 from tillhouse.sources.landing import restore_files
 from tillhouse.sources.tables import Table
 
@@ -49,19 +49,24 @@ def test_a_schedule_may_start_before_the_first_file_and_be_stopped_in_every_laye
     assert_as_stated(lake.read("gold", "daily_summary"), odd_archive, "landing_to_daily_summary")
 
 
-def test_the_command_line_loads_and_queries_a_lakehouse(spark, lake, tmp_path, odd_archive):
+def test_the_command_line_backfills_loads_and_queries_a_lakehouse(spark, lake, tmp_path_factory, odd_archive):
     def result_of(*arguments: str) -> DataFrame:
-        main([*arguments, "--output", str(tmp_path / arguments[0])])
-        return spark.read.parquet(str(tmp_path / arguments[0]))
-
-    restore_files(read_archive(spark, odd_archive, LANDING_FILES), lake.landing)
-    main(["run", lake.root, "--masters", odd_archive])
-    assert_as_stated(result_of("run", lake.root), odd_archive, "lakehouse_scheduled_run")
-    summary = result_of("sql", lake.root, "SELECT * FROM gold_daily_summary")
-    assert_as_stated(summary, odd_archive, "landing_to_daily_summary")
+        output = str(tmp_path_factory.mktemp("command") / "result")
+        main([*arguments, "--output", output])
+        return spark.read.parquet(output)
+
+    history, increments = history_and_increments(read_archive(spark, odd_archive, LANDING_FILES), column="modified_at")
+    restore_files(history, lake.landing)
+    assert not result_of("backfill", lake.root, SHIPMENTS.name).isEmpty()
+    restore_files(increments, lake.landing)
+    counts = result_of("run", lake.root, "--masters", odd_archive, "--live", "--compact")
+
+    assert_as_stated(counts, odd_archive, "lakehouse_scheduled_run")
+    assert_as_stated(result_of("sql", lake.root, "FROM gold_daily_summary"), odd_archive, "landing_to_daily_summary")
     assert_as_stated(lake.model().products, odd_archive, "dim_products")
-    assert lake.model().lines.columns == list(ORDER_ITEMS.gold_columns)
-    assert result_of("query", "dim_date", odd_archive).count() == stated(odd_archive, "dim_date").num_rows
+    line_count = lake.read("gold", ORDER_ITEMS.name).count()
+    for totals in result_of("query", "revenue_by_channel", lake.root), result_of("sql", lake.root, "FROM live_summary"):
+        assert sum(row.line_count for row in totals.collect()) == line_count
 
 
 def test_the_command_line_lists_every_query(capsys):

@@ -8,27 +8,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.facts import FEEDS
+from tillhouse.jobs.live import update_live_tables
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.plans import catalog
 from tillhouse.session import build_session
+from tillhouse.sources.tables import MONTH
 from tillhouse.streaming.bronze import MAX_FILES
 
+_MONTHLY_FEEDS = {feed.name: feed for feed in FEEDS if feed.silver_month}
+
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    lake = Lakehouse(spark, options.root, options.max_files)
+    lake = Lakehouse(spark, options.root, options.max_files, options.max_bytes)
     lake.run()
     if options.masters:
         lake.load_dimensions(options.masters)
+    if options.live:
+        update_live_tables(lake)
+    if options.compact:
+        lake.compact()
     return lake.control_counts()
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    gold = Lakehouse(spark, options.root, options.max_files, options.max_bytes).backfill(_MONTHLY_FEEDS[options.feed])
+    return gold.read(with_month=True).groupBy(MONTH).count().orderBy(MONTH)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     Lakehouse(spark, options.root).register_views()
     return spark.sql(options.statement)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return catalog()[options.name](spark, options.archive)
+    return catalog()[options.name](spark, options.folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,24 +51,33 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     common.add_argument("--output", help="write the whole result to this new Parquet folder instead of a preview")
 
+    loading = argparse.ArgumentParser(add_help=False, parents=[common])
+    loading.add_argument("root", help="storage root that holds landing/<feed>/")
+    loading.add_argument("--max-files", type=int, default=MAX_FILES, help="landed files per bronze batch")
+    loading.add_argument("--max-bytes", type=int, help="input bytes per silver or gold batch; by default all")
+
     parser = argparse.ArgumentParser(prog="tillhouse", description="An incremental sales lakehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
 
-    run = commands.add_parser("run", parents=[common], help="load all new landed files through to gold")
-    run.add_argument("root", help="storage root that holds landing/<feed>/")
+    run = commands.add_parser("run", parents=[loading], help="load all new landed files through to gold")
     run.add_argument("--masters", help="archive folder with the raw master data, to load the dimensions too")
-    run.add_argument("--max-files", type=int, default=MAX_FILES, help="landed files per batch")
+    run.add_argument("--live", action="store_true", help="also update the live totals and alerts")
+    run.add_argument("--compact", action="store_true", help="afterwards gather months that have many small folders")
     run.set_defaults(action=_run)
 
+    backfill = commands.add_parser("backfill", parents=[loading], help="load a feed's history month by month")
+    backfill.add_argument("feed", choices=_MONTHLY_FEEDS)
+    backfill.set_defaults(action=_backfill)
+
     sql = commands.add_parser("sql", parents=[common], help="run SQL on the stored tables, named <layer>_<table>")
     sql.add_argument("root", help="storage root")
     sql.add_argument("statement")
     sql.set_defaults(action=_sql)
 
-    query = commands.add_parser("query", parents=[common], help="run a named query on an archive")
+    query = commands.add_parser("query", parents=[common], help="run a named query")
     query.add_argument("name", choices=catalog(), metavar="name")
-    query.add_argument("archive", help="folder of Parquet exports")
+    query.add_argument("folder", help="an archive of Parquet exports or, for a report on gold, a storage root")
     query.set_defaults(action=_query)
     return parser
 

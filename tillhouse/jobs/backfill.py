@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from tillhouse.facts import Feed
 from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.money import sum_or_zero
-from tillhouse.operators.changes import COMMIT_VERSION, INSERT, POSTIMAGE, newest_images, of_type, signed
+from tillhouse.operators.changes import INSERT, POSTIMAGE, new_images, of_type, signed
 from tillhouse.operators.joins import stack
 from tillhouse.operators.merge import MergeRule, added_up, when_different
 from tillhouse.sources.archive import CUT_OVER, before, history_and_increments
 from tillhouse.sources.tables import MONTH, Step, Table
+from tillhouse.streaming.gold import BASELINE_VERSION
 from tillhouse.streaming.runner import BatchHandler
 from tillhouse.streaming.silver import merge_into_silver
 
 HISTORY, INCREMENTS = Step("history"), Step("increments")
+_BASELINE = Step("baseline")
 _MONTH_STEP = "backfill "
+# A mark of the gold table: the silver version from which its first slice was taken.
+_STARTED_AT = "backfill_started_at"
 _LOAD_COUNTS = ("rows_read", "rejected", "inserted")
 
 
@@ -46,19 +50,32 @@ def backfill_by_month(feed: Feed, silver: Table, gold: Table, months: Iterable[d
     Each slice reads one partition of silver. While gold holds nothing but slices of this same state of silver,
     no key can be in two of them, and a slice is appended without looking its keys up.
     """
-    state = {"silver_version": silver.head().version}
+    head, finished, version = gold.head(), set(finished_months(gold)), silver.head().version
+    marks = {_STARTED_AT: head.marks.get(_STARTED_AT, version)}
+    disjoint = head.version + 1 == len(finished) and marks[_STARTED_AT] == version
     rows = feed.enrich(silver.read(with_month=True))
-    finished, head = set(finished_months(gold)), gold.head()
-    disjoint = not head.folders or (head.version + 1 == len(finished) and head.marks == state)
     for month in months:
         if month in finished:
             continue
         step = Step(f"{_MONTH_STEP}{month}")
         month_rows = rows.where(f"{MONTH} = DATE '{month}'").selectExpr(*feed.gold_columns)
         if disjoint:
-            gold.append(month_rows, step, state)
+            gold.append(month_rows, step, marks)
         else:
-            gold.merge(month_rows, when_different(feed.gold_columns), step)
+            gold.merge(month_rows, when_different(feed.gold_columns), step, marks)
+
+
+def build_baseline(feed: Feed, silver: Table, gold: Table) -> None:
+    """Backfill every month of silver and then its undated rows, once. The gold job goes on from there."""
+    if gold.head().includes(_BASELINE):
+        return
+    backfill_by_month(feed, silver, gold, silver.months())
+    marks = {BASELINE_VERSION: gold.head().marks.get(_STARTED_AT, silver.head().version)}
+    undated = feed.to_gold(silver.read(with_month=True).where(F.col(MONTH).isNull()))
+    if undated.isEmpty():
+        gold.append(undated, _BASELINE, marks)
+    else:
+        gold.merge(undated, when_different(feed.gold_columns), _BASELINE, marks)
 
 
 def shipment_backfill_ledger(gold: Table) -> DataFrame:
@@ -82,12 +99,10 @@ def backfill_then_merge(feed: Feed, bronze: DataFrame, silver: Table, gold: Tabl
     """Fill new tables with the history, gold month by month, then merge all later arrivals as one more commit."""
     history, increments = history_and_increments(bronze, cut_over)
     merge_into_silver(feed, history, silver, HISTORY)
-    if not silver.head().includes(INCREMENTS):
-        backfill_by_month(feed, silver, gold, silver.months())
+    build_baseline(feed, silver, gold)
     merge_into_silver(feed, increments, silver, INCREMENTS)
-    # Undated rows belong to no slice, so those of the history come along with the increments.
-    pending = silver.read_changes().where((F.col(COMMIT_VERSION) > 0) | F.col(feed.silver_month).isNull())
-    gold.merge(feed.to_gold(newest_images(pending, feed.key)), when_different(feed.gold_columns), INCREMENTS)
+    changed = feed.to_gold(new_images(silver.last_changes(), feed.key))
+    gold.merge(changed, when_different(feed.gold_columns), INCREMENTS)
 
 
 def returns_restatement(gold: Table) -> DataFrame:

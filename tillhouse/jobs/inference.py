@@ -93,7 +93,7 @@ def proposed_columns(inferred: DataFrame) -> dict[str, str]:
 def tracked_columns(spark: SparkSession, folder: str, schema_path: str) -> dict[str, str]:
     """The columns of the feed in ``folder``: inferred by the first run that finds a file, and fixed from then on."""
     stored = Table(spark, schema_path)
-    if not stored.head().folders:
+    if stored.is_empty():
         with for_csv_files(spark):
             store_inferred_types(*read_landed(spark, folder), schema_path)
     return proposed_columns(stored.read())

@@ -57,7 +57,7 @@ def refresh_summary_from_gold(gold: Table, summary_path: str, days: int = REFRES
     """
     lines, months = gold.read(with_month=True), gold.months()
     summary = summary_table(gold.spark, summary_path)
-    if not summary.head().folders:
+    if summary.is_empty():
         summary.overwrite(summarize(lines))
         return summary
     if months:

@@ -6,6 +6,7 @@
     bronze/<feed>/         every delivered line, typed, with what did not fit
     silver/<feed>/         one cleaned row per business key
     gold/<feed>/           the facts; also gold/dim_* and gold/daily_summary
+    live/<name>/           totals and alerts kept current from the feeds
     ledger/<feed>/         one row per landed file
     quarantine/<feed>/     records without a business key
     schemas/<feed>/        the inferred columns of a feed that declares none
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tillhouse.dimensions import DIMENSIONS, Dimension, calendar
 from tillhouse.facts import FEEDS, ORDER_ITEMS, Feed
 from tillhouse.functions.money import sum_or_zero
+from tillhouse.jobs.backfill import build_baseline
 from tillhouse.jobs.inference import tracked_columns
 from tillhouse.jobs.repairs import quarantine
 from tillhouse.jobs.summary import refresh_summary_from_gold
@@ -39,7 +41,7 @@ from tillhouse.streaming.gold import gold_table, load_gold
 from tillhouse.streaming.runner import BatchHandler
 from tillhouse.streaming.silver import load_dimension, load_silver, silver_table
 
-LAYERS = ("bronze", "silver", "gold", "ledger", "quarantine")
+LAYERS = ("bronze", "silver", "gold", "live", "ledger", "quarantine")
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,12 @@ class Lakehouse:
         """The table path and the checkpoint of an incremental job."""
         return self.path(layer, name), self.checkpoint(layer, name)
 
+    def table(self, layer: str, name: str) -> Table:
+        """A stored table, for reading its rows or its changes."""
+        return Table(self.spark, self.path(layer, name))
+
     def read(self, layer: str, name: str) -> DataFrame:
-        return Table(self.spark, self.path(layer, name)).read()
+        return self.table(layer, name).read()
 
     def ingest(self, feed: Feed, ledger: bool = True) -> Table:
         """Landing to bronze."""
@@ -101,14 +107,24 @@ class Lakehouse:
 
     def load(self, feed: Feed) -> Table:
         """Carry one feed's new files to gold, each layer starting when the one before has finished."""
-        self.ingest(feed)
-        self.refine(feed, [partial(quarantine, feed, self.path("quarantine", feed.name))])
+        self._load_to_silver(feed)
         return self.publish(feed)
 
+    def backfill(self, feed: Feed) -> Table:
+        """Like a first ``load``, but gold is built one month at a time, so a failure costs one month's work."""
+        if feed.silver_month is None:
+            raise ValueError(f"{feed.name} is not stored by month: load its history with max_bytes instead")
+        gold = gold_table(self.spark, feed, self.path("gold", feed.name))
+        build_baseline(feed, self._load_to_silver(feed), gold)
+        return gold
+
+    def _load_to_silver(self, feed: Feed) -> Table:
+        self.ingest(feed)
+        return self.refine(feed, [partial(quarantine, feed, self.path("quarantine", feed.name))])
+
     def summarize(self) -> Table:
         """Create or refresh the daily summary."""
-        gold = Table(self.spark, self.path("gold", ORDER_ITEMS.name))
-        return refresh_summary_from_gold(gold, self.path("gold", "daily_summary"))
+        return refresh_summary_from_gold(self.table("gold", ORDER_ITEMS.name), self.path("gold", "daily_summary"))
 
     def run(self) -> None:
         """The scheduled run: the three feeds, which do not depend on each other, and then the summary."""
@@ -150,7 +166,7 @@ class Lakehouse:
         """Offer each stored table to Spark SQL as the temporary view ``<layer>_<name>``."""
         views = []
         for folder in storage.find(self.spark, self.root, f"{{{','.join(LAYERS)}}}/*"):
-            table = Table(self.spark, f"{self.root}/{folder}")
+            table = self.table(*folder.split("/"))
             if table.exists():
                 views.append(folder.replace("/", "_"))
                 table.read().createOrReplaceTempView(views[-1])
@@ -173,3 +189,9 @@ class Lakehouse:
 
         by_layer = stack([counts(feed) for feed in FEEDS])
         return by_layer.groupBy("feed").agg(*(sum_or_zero(name).alias(name) for name in by_layer.columns[1:]))
+
+
+def open_model(spark: SparkSession, folder: str) -> GoldModel:
+    """The gold model at ``folder``: the stored tables of a lakehouse root, or those that an archive leads to."""
+    lake = Lakehouse(spark, folder)
+    return lake.model() if storage.is_folder(spark, f"{folder}/gold") else GoldModel.from_archive(spark, folder)

@@ -56,7 +56,8 @@ def recommend(lines: DataFrame, products: DataFrame, before: date, top: int = 10
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("owned") + top - 1)))
     )
     score = F.col("taste") * F.col("shelf_share") + F.col("openness") * F.col("shop_share")
-    candidates = lookup(reach, shelves, ["shelf", "place"], "inner").select("customer_id", "product_id", score.alias("score"))
+    within_reach = lookup(reach, shelves, ["shelf", "place"], "inner")
+    candidates = within_reach.select("customer_id", "product_id", score.alias("score"))
     unowned = (
         stack([candidates, purchases.select("customer_id", "product_id")])
         .groupBy("customer_id", "product_id")

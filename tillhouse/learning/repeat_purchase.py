@@ -27,7 +27,7 @@ def score_customers(lines: DataFrame, as_of: date, horizon_days: int = HORIZON_D
     """For everyone who bought before ``as_of``, the ``probability`` of an order within the horizon from then.
 
     The model learns from the same question asked one horizon earlier, whose answer was known by ``as_of``.
-    ``ordered_again`` is the true outcome, for judging the model; it plays no part in the probability.
+    ``ordered_again`` is the true outcome, for evaluating the model; it plays no part in the probability.
     """
     visits = materialize(identified_sales(lines).select("customer_id", "transaction_date").distinct())
     earlier = _snapshot(visits, as_of - timedelta(days=horizon_days), horizon_days)

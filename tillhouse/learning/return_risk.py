@@ -60,7 +60,8 @@ def score_lines(lines: DataFrame, returns: DataFrame, products: DataFrame, split
         return rows.withColumns(lifts)
 
     risk = fit_probability(with_features(training), ["discount", *lifts], "returned")
-    return with_features(scored).select(F.col("order_id").alias("transaction_id"), "seq_no", "returned", risk.alias("risk"))
+    line = [F.col("order_id").alias("transaction_id"), "seq_no"]
+    return with_features(scored).select(*line, "returned", risk.alias("risk"))
 
 
 def _history(training: DataFrame, factor: str) -> DataFrame:

@@ -7,9 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.reports.columns import order_count
-from tillhouse.reports.customers import identified_sales, with_recency
-from tillhouse.sources.storage import materialize
+from tillhouse.reports.customers import buying_habits
 
 _BEHAVIOUR = ["recency_days", "order_count", "coupon_share"]
 
@@ -19,9 +17,8 @@ def segment_customers(lines: DataFrame, segments: int = 5, seed: int = 7) -> Dat
 
     Segments are numbered from the most recently active to the longest silent.
     """
-    totals = identified_sales(lines).groupBy("customer_id")
-    totals = totals.agg(F.max("transaction_date").alias("last_date"), order_count(), F.avg("coupon_flag").alias("coupon_share"))
-    customers = with_recency(materialize(totals)).select("customer_id", *_BEHAVIOUR)
+    habits = buying_habits(lines, ["customer_id"], F.avg("coupon_flag").alias("coupon_share"))
+    customers = habits.select("customer_id", *_BEHAVIOUR)
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     point = _standardize(customers, [F.log1p("recency_days"), F.log1p("order_count"), F.col("coupon_share")])

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE, of_type
 
+# The label of a row that stays in the table, changed or not. It is no part of the change feed.
 KEPT = "kept"
-CURRENT = (KEPT, INSERT, POSTIMAGE)
+CURRENT = (KEPT, INSERT)
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def inserted_rows(
 def revised_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], rule: MergeRule, null_safe: bool = True
 ) -> DataFrame:
-    """What becomes of each stored row: it is kept, deleted, or gives an image before and after its update."""
+    """What becomes of each stored row: it is deleted or kept, and if it is updated both its images are added."""
 
     def image(change_type: str, row: str) -> str:
         return f"struct('{change_type}' AS {CHANGE_TYPE}, {row} AS image)"
@@ -88,7 +89,7 @@ def revised_rows(
     images = f"""CASE
         WHEN applies IS NOT TRUE THEN array({image(KEPT, "earlier")})
         WHEN {rule.delete_if} THEN array({image(DELETE, "earlier")})
-        ELSE array({image(PREIMAGE, "earlier")}, {image(POSTIMAGE, "merged")})
+        ELSE array({image(PREIMAGE, "earlier")}, {image(POSTIMAGE, "merged")}, {image(KEPT, "merged")})
     END"""
     return (
         pair_up(stored, batch.selectExpr("*", "true AS _offered"), key, null_safe, "right")

@@ -1,4 +1,7 @@
-"""Business reports over an archive. Amounts are computed in decimals and presented as doubles."""
+"""Business reports. Amounts are computed in decimals and presented as doubles.
+
+``data_dir`` is an archive or, for the reports that read the gold model alone, the root of a lakehouse.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dimensions import PRODUCTS
 from tillhouse.facts import ORDER_ITEMS, SHIPMENTS
 from tillhouse.functions.money import as_doubles
-from tillhouse.lakehouse import Lakehouse
-from tillhouse.model import GoldModel
+from tillhouse.lakehouse import Lakehouse, open_model
 from tillhouse.reports import carriers, customers, estimates, products, returns, revenue, snowflake
 from tillhouse.sources.archive import read_archive
 from tillhouse.sources.tables import Table
@@ -16,152 +18,156 @@ from tillhouse.sources.tables import Table
 
 def snowflake_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines joined to product, brand, category, customer and calendar."""
-    return as_doubles(snowflake.order_lines_view(GoldModel.from_archive(spark, data_dir)))
+    return as_doubles(snowflake.order_lines_view(open_model(spark, data_dir)))
 
 
 def snowflake_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns joined to the line they undo, and on to its product, category and customer."""
-    return snowflake.returns_view(GoldModel.from_archive(spark, data_dir))
+    return snowflake.returns_view(open_model(spark, data_dir))
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, orders and average order value by channel and currency."""
-    return as_doubles(revenue.by_channel(GoldModel.from_archive(spark, data_dir).lines))
+    return as_doubles(revenue.by_channel(open_model(spark, data_dir).lines))
 
 
 def revenue_by_category_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units by brand, with category subtotals and a total for each currency."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return as_doubles(revenue.by_category_and_brand(model.lines, model.products, model.categories, model.brands))
 
 
 def revenue_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and buyers for every combination of country, quarter and channel."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return as_doubles(revenue.dashboard_cube(model.lines, model.customers))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month and year-over-year growth, and the year to date, for each currency."""
-    return as_doubles(revenue.growth(GoldModel.from_archive(spark, data_dir).lines))
+    return as_doubles(revenue.growth(open_model(spark, data_dir).lines))
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales without gaps, with rolling totals and unusual days flagged."""
-    return as_doubles(revenue.daily_trend(GoldModel.from_archive(spark, data_dir).lines))
+    return as_doubles(revenue.daily_trend(open_model(spark, data_dir).lines))
 
 
 def net_revenue_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue less the refunds paid in that month, by currency."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return as_doubles(revenue.after_refunds(model.lines, model.returns))
 
 
 def coupon_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coupons, and sales without one, compared by orders, reuse, discount and revenue."""
-    return as_doubles(revenue.by_coupon(GoldModel.from_archive(spark, data_dir).lines))
+    return as_doubles(revenue.by_coupon(open_model(spark, data_dir).lines))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category in each quarter."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return products.best_sellers(model.lines, model.products)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their cumulative share of each currency's revenue."""
-    return as_doubles(products.abc_classes(GoldModel.from_archive(spark, data_dir).lines))
+    return as_doubles(products.abc_classes(open_model(spark, data_dir).lines))
 
 
 def list_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's selling prices against the list price in force at the time."""
     versions = read_archive(spark, data_dir, PRODUCTS.archive)
-    return as_doubles(products.list_price_variance(GoldModel.from_archive(spark, data_dir).lines, versions))
+    return as_doubles(products.list_price_variance(open_model(spark, data_dir).lines, versions))
 
 
 def discount_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each category, how many more units a line sells per point of discount."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return products.discount_response(model.lines, model.products)
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's five most frequent basket companions, with confidence and lift."""
-    return products.companions(GoldModel.from_archive(spark, data_dir).lines)
+    return products.companions(open_model(spark, data_dir).lines)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that at least one basket in a thousand contains."""
-    return products.bundles(GoldModel.from_archive(spark, data_dir).lines)
+    return products.bundles(open_model(spark, data_dir).lines)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, frequency and spend within their currency."""
-    return as_doubles(customers.rfm_scores(GoldModel.from_archive(spark, data_dir).lines))
+    return as_doubles(customers.rfm_scores(open_model(spark, data_dir).lines))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each monthly cohort of first-time buyers that buys again in each later month."""
-    return customers.cohort_retention(GoldModel.from_archive(spark, data_dir).lines)
+    return customers.cohort_retention(open_model(spark, data_dir).lines)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers merged into households through shared emails and addresses."""
-    return customers.households(GoldModel.from_archive(spark, data_dir).customers)
+    return customers.households(open_model(spark, data_dir).customers)
 
 
 def return_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns by month and reason, with turnaround and policy compliance."""
-    return returns.patterns(GoldModel.from_archive(spark, data_dir).returns)
+    return returns.patterns(open_model(spark, data_dir).returns)
 
 
 def return_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's orders that came back, and how soon."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return returns.rate_by_month(model.lines, model.returns)
 
 
 def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's return rate beside that of its category."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return returns.rate_by_product(model.lines, model.returns, model.products)
 
 
 def carrier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's monthly shipments, share of volume and weekend load."""
-    return carriers.monthly_volume(GoldModel.from_archive(spark, data_dir).shipments)
+    return carriers.monthly_volume(open_model(spark, data_dir).shipments)
 
 
 def carrier_sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's monthly share of shipments confirmed within its service level."""
+    """Each carrier's monthly share of shipments first reported within its service level.
+
+    The feed has no delivery times, so the day of a shipment's first record stands in for them.
+    """
     bronze = read_archive(spark, data_dir, SHIPMENTS.bronze_archive)
     return carriers.service_levels(SHIPMENTS.to_fact(bronze), carriers.first_confirmations(bronze))
 
 
 def carrier_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers compared by how often their orders were split or came back, and why."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return carriers.return_rates(model.shipments, model.returns)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers by category and month, with subtotals."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return estimates.distinct_buyers(model.lines, model.products)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and 30-day active customers, from one stored sketch per day."""
     sketches = Table(spark, Lakehouse.temporary(spark).path("gold", "buyer_sketches"), ["sales_date"])
-    sketches.merge(estimates.daily_buyer_sketches(GoldModel.from_archive(spark, data_dir).lines))
+    sketches.merge(estimates.daily_buyer_sketches(open_model(spark, data_dir).lines))
     return estimates.active_customers(sketches.read())
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value by month and currency."""
-    return estimates.order_value_quantiles(GoldModel.from_archive(spark, data_dir).lines)
+    return estimates.order_value_quantiles(open_model(spark, data_dir).lines)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and accounts that hold a noticeable share of the bronze order lines."""
-    return estimates.heavy_keys(read_archive(spark, data_dir, ORDER_ITEMS.bronze_archive), ["product_id", "customer_id"])
+    bronze = read_archive(spark, data_dir, ORDER_ITEMS.bronze_archive)
+    return estimates.heavy_keys(bronze, ["product_id", "customer_id"])

@@ -2,7 +2,8 @@
 WITH daily AS (
   SELECT g.currency, sales_date, count(DISTINCT order_id) AS order_count, coalesce(sum(net), 0) AS net
   FROM (
-    SELECT currency, unnest(generate_series(min(min(dt)) OVER (), max(max(dt)) OVER (), INTERVAL 1 DAY))::DATE AS sales_date
+    SELECT currency, unnest(generate_series(min(min(dt)) OVER (), max(max(dt)) OVER (),
+      INTERVAL 1 DAY))::DATE AS sales_date
     FROM lines WHERE dt IS NOT NULL GROUP BY currency) g
   LEFT JOIN lines l ON l.currency IS NOT DISTINCT FROM g.currency AND l.dt = g.sales_date
   GROUP BY ALL

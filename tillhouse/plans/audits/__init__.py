@@ -11,8 +11,7 @@ from tillhouse.facts import FEEDS, ORDER_ITEMS, RETURNS, Feed
 from tillhouse.functions.money import as_doubles
 from tillhouse.jobs.inference import store_inferred_types
 from tillhouse.jobs.repairs import quarantine
-from tillhouse.lakehouse import Lakehouse
-from tillhouse.model import GoldModel
+from tillhouse.lakehouse import Lakehouse, open_model
 from tillhouse.operators.joins import stack
 from tillhouse.quality import bronze, feeds, landing, reconciliation, timeliness
 from tillhouse.session import side_by_side
@@ -79,7 +78,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_lost_in_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns missing from gold because order and time cannot tell two returns apart."""
-    return bronze.lost_returns(_raw(spark, data_dir, RETURNS), GoldModel.from_archive(spark, data_dir).returns)
+    return bronze.lost_returns(_raw(spark, data_dir, RETURNS), open_model(spark, data_dir).returns)
 
 
 def change_feed_commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,16 +107,16 @@ def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status row per order across lines, shipments and returns."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return reconciliation.orders(model.lines, model.shipments, model.returns)
 
 
 def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds against payments for each returned order and product."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return as_doubles(reconciliation.refunds(model.lines, model.returns))
 
 
 def orphan_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each foreign key of the gold model, the rows that point nowhere."""
-    return reconciliation.foreign_keys(GoldModel.from_archive(spark, data_dir))
+    return reconciliation.foreign_keys(open_model(spark, data_dir))

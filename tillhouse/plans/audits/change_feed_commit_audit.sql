@@ -2,7 +2,8 @@ SELECT *, (sum(inserts - deletes) OVER (PARTITION BY feed ORDER BY commit_versio
 FROM (
   SELECT feed, commit_version, max(commit_timestamp) AS committed_at,
     count(*) FILTER (change_type = 'insert') AS inserts, count(*) FILTER (change_type = 'update_preimage') AS preimages,
-    count(*) FILTER (change_type = 'update_postimage') AS postimages, count(*) FILTER (change_type = 'delete') AS deletes,
+    count(*) FILTER (change_type = 'update_postimage') AS postimages,
+      count(*) FILTER (change_type = 'delete') AS deletes,
     count(*) - count(k) AS null_key_rows, count(DISTINCT k) FILTER (n > 1) AS repeated_keys
   FROM (
     SELECT *, count(*) OVER (PARTITION BY feed, commit_version, change_type, k) AS n

@@ -1,6 +1,7 @@
 -- uses: cleaned_line_rows, cleaned_shipment_rows, cleaned_return_rows
 WITH outcomes AS (
-  SELECT *, CASE WHEN coalesce(trim(text, ' '), '') = '' THEN 'missing' WHEN lost THEN 'failed' ELSE 'converted' END AS outcome,
+  SELECT *, CASE WHEN coalesce(trim(text, ' '), '') = '' THEN 'missing' WHEN lost
+    THEN 'failed' ELSE 'converted' END AS outcome,
     count(*) OVER (PARTITION BY feed, column_name, text) AS n
   FROM (
     SELECT 'order_items' AS feed, 'quantity' AS column_name, record_id, quantity_text AS text, quantity IS NULL AS lost

@@ -1,11 +1,13 @@
 -- uses: cleaned_return_rows
-SELECT DISTINCT feed, record_id, if(order_id IS NULL, 'missing_order_id', fault) AS cause, order_id, file_path, ingested_at
+SELECT DISTINCT feed, record_id, if(order_id IS NULL, 'missing_order_id', fault) AS cause, order_id, file_path,
+  ingested_at
 FROM (
   SELECT 'order_items' AS feed, record_id, order_id, file_path, ingested_at,
     if(item_seq IS NULL, 'missing_item_seq', NULL) AS fault
   FROM raw_order_items
   UNION ALL
-  SELECT 'order_shipments', record_id, order_id, file_path, ingested_at, if(shipment_id IS NULL, 'missing_shipment_id', NULL)
+  SELECT 'order_shipments', record_id, order_id, file_path, ingested_at,
+    if(shipment_id IS NULL, 'missing_shipment_id', NULL)
   FROM raw_shipments
   UNION ALL
   SELECT 'order_returns', record_id, order_id, file_path, ingested_at,

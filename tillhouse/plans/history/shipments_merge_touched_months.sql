@@ -7,5 +7,6 @@ FROM (
   FROM (
     SELECT *, ingested_at < TIMESTAMP '2025-12-01' AS is_old FROM cleaned_shipment_rows
     WHERE order_id IS NOT NULL AND shipment_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, shipment_id, is_old ORDER BY ingested_at DESC, record_id DESC) = 1))
+    QUALIFY row_number() OVER (PARTITION BY order_id, shipment_id, is_old ORDER BY ingested_at DESC,
+      record_id DESC) = 1))
 GROUP BY 1

@@ -1,4 +1,4 @@
-"""Queries that fit a model on the earlier part of an archive and apply it to the rest."""
+"""Queries that fit a model on the earlier sales of an archive or lakehouse and apply it to the rest."""
 
 from __future__ import annotations
 
@@ -6,34 +6,34 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.lakehouse import open_model
 from tillhouse.learning import forecast, recommendations, repeat_purchase, return_risk, segments
-from tillhouse.model import GoldModel
 from tillhouse.sources.archive import CUT_OVER
 
 
 def return_risk_model(spark: SparkSession, data_dir: str, split: date = CUT_OVER) -> DataFrame:
     """Each order line from ``split`` on, with its estimated probability of a return and the true outcome."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return return_risk.score_lines(model.lines, model.returns, model.products, split)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, as_of: date = CUT_OVER) -> DataFrame:
     """Each existing customer, with the estimated probability of an order within 90 days and the true outcome."""
-    return repeat_purchase.score_customers(GoldModel.from_archive(spark, data_dir).lines, as_of)
+    return repeat_purchase.score_customers(open_model(spark, data_dir).lines, as_of)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2025, 12, 4)) -> DataFrame:
     """Four weeks of daily units for each category, forecast and actual."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return forecast.forecast_units(model.lines, model.products, start)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer in one of five segments by recency, order frequency and coupon use."""
-    return segments.segment_customers(GoldModel.from_archive(spark, data_dir).lines)
+    return segments.segment_customers(open_model(spark, data_dir).lines)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, before: date = CUT_OVER) -> DataFrame:
     """Ten products for each customer that they have not bought yet, likeliest first."""
-    model = GoldModel.from_archive(spark, data_dir)
+    model = open_model(spark, data_dir)
     return recommendations.recommend(model.lines, model.products, before)

@@ -8,7 +8,8 @@ SELECT * REPLACE (
     CASE channel WHEN 'web' THEN 'website' WHEN 'app' THEN 'mobile' ELSE lower(channel) END AS channel,
     lower(coupon_code) AS coupon_code),
   quantity AS quantity_text, unit_price AS price_text, discount_pct AS discount_text,
-  CASE WHEN regexp_full_match(price_number, '-?[0-9]{1,9}(\.[0-9]{1,2})?') THEN price_number::DOUBLE END AS signed_price,
+  CASE WHEN regexp_full_match(price_number, '-?[0-9]{1,9}(\.[0-9]{1,2})?')
+    THEN price_number::DOUBLE END AS signed_price,
   CASE WHEN regexp_full_match(discount_number, '-?[0-9]{1,9}(\.[0-9]{1,2})?') THEN discount_number::DOUBLE END
     AS signed_discount
 FROM (

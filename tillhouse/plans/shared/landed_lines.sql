@@ -7,5 +7,6 @@ FROM (
   FROM (
     SELECT feed, file_path, modified_at, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
     FROM (
-      SELECT *, [t FOR t IN regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n') IF t <> ''] AS texts
+      SELECT *, [t FOR t IN regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''),
+        '\r?\n') IF t <> ''] AS texts
       FROM landing_files WHERE file_path LIKE '%.csv')))

@@ -22,5 +22,6 @@ FROM (
       ELSE true END AS fits
   FROM (
     SELECT *, coalesce(header[place], '_c' || (place - 1)) AS name
-    FROM (SELECT *, unnest(fields) AS text, generate_subscripts(fields, 1) AS place FROM landed_lines WHERE line_no > 1)))
+    FROM (SELECT *, unnest(fields) AS text, generate_subscripts(fields, 1) AS place FROM landed_lines
+      WHERE line_no > 1)))
 GROUP BY ALL

@@ -18,7 +18,11 @@ from tillhouse.operators.joins import lookup, stack
 from tillhouse.sources.storage import materialize
 
 _CONVERSIONS = {
-    ORDER_ITEMS.name: {"quantity": clean_quantity, "unit_price": digits_only_number, "discount_pct": digits_only_number},
+    ORDER_ITEMS.name: {
+        "quantity": clean_quantity,
+        "unit_price": digits_only_number,
+        "discount_pct": digits_only_number,
+    },
     SHIPMENTS.name: {"order_dt": parse_date},
     RETURNS.name: {"order_dt": parse_date, "return_ts": parse_timestamp},
 }

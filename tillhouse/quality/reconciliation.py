@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import sum_or_zero
 from tillhouse.model import GoldModel
 from tillhouse.operators.dedup import present
 from tillhouse.operators.joins import stack
 from tillhouse.reports.columns import order_id
 
+# The table in which each key's values are defined.
+_PARENTS = {
+    "order_id": "fact_order_items",
+    "product_id": "dim_products",
+    "customer_id": "dim_customers",
+    "category_code": "dim_categories",
+    "brand_code": "dim_brands",
+}
+_FOREIGN_KEYS = (
+    ("fact_order_items", "product_id"),
+    ("fact_order_items", "customer_id"),
+    ("fact_shipments", "order_id"),
+    ("fact_returns", "order_id"),
+    ("fact_returns", "product_id"),
+    ("dim_products", "category_code"),
+    ("dim_products", "brand_code"),
+    ("dim_brands", "category_code"),
+)
+
 
 def orders(lines: DataFrame, shipments: DataFrame, returns: DataFrame) -> DataFrame:
     """One status row for each order that any fact mentions, from a single aggregation over all three facts."""
@@ -64,46 +82,40 @@ def refunds(lines: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def foreign_key(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """One row counting a child's rows, its nulls in ``column``, and the rows and values that the parent lacks.
+def foreign_keys(model: GoldModel) -> DataFrame:
+    """For each foreign key of the gold model: the child's rows, its nulls, and the rows and values the parent lacks.
 
-    The child is reduced to one row per value before the join, so a busy value costs nothing extra.
+    Each table is read once and reduced to one row per key value, so a busy value costs nothing extra.
     """
-    parents = parent_keys.toDF(column).distinct().withColumn("known", F.lit(True))
-    is_orphan = present(column) & F.col("known").isNull()
-    return (
-        child.groupBy(column)
-        .count()
-        .join(parents, column, "left")
+    tables = {
+        "fact_order_items": model.lines.withColumnRenamed("transaction_id", "order_id"),
+        "fact_shipments": model.shipments,
+        "fact_returns": model.returns,
+        "dim_products": model.products,
+        "dim_brands": model.brands,
+        "dim_categories": model.categories,
+        "dim_customers": model.customers,
+    }
+
+    def mentions(name: str) -> DataFrame:
+        owned = [key for key, parent in _PARENTS.items() if parent == name]
+        keys = [*owned, *(key for child, key in _FOREIGN_KEYS if child == name)]
+        entries = ", ".join(f"'{key}', string({key}), {key in owned}" for key in keys)
+        unpivoted = f"stack({len(keys)}, {entries}) AS (key_column, value, is_parent)"
+        return tables[name].selectExpr(f"'{name}' AS child", unpivoted)
+
+    check = ["child", "key_column"]
+    values = stack([mentions(name) for name in tables]).groupBy(*check, "value", "is_parent").count()
+    is_orphan = present("value") & ~F.col("is_known")
+    counts = (
+        values.withColumn("is_known", F.bool_or("is_parent").over(Window.partitionBy("key_column", "value")))
+        .groupBy(*check)
         .agg(
-            sum_or_zero("count").alias("child_rows"),
-            sum_or_zero(F.when(~present(column), F.col("count"))).alias("null_rows"),
-            sum_or_zero(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
+            F.sum("count").alias("child_rows"),
+            F.sum(F.when(~present("value"), F.col("count"))).alias("null_rows"),
+            F.sum(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
             F.count_if(is_orphan).alias("orphan_keys"),
         )
     )
-
-
-def foreign_keys(model: GoldModel) -> DataFrame:
-    """Check every foreign key of the gold model."""
-    lines, products, brands = model.lines, model.products, model.brands
-    parents = {
-        "order_id": lines.select("transaction_id"),
-        "product_id": products.select("product_id"),
-        "customer_id": model.customers.select("customer_id"),
-        "category_code": model.categories.select("category_code"),
-        "brand_code": brands.select("brand_code"),
-    }
-    children = {
-        "fact_order_items": (lines, ["product_id", "customer_id"]),
-        "fact_shipments": (model.shipments, ["order_id"]),
-        "fact_returns": (model.returns, ["order_id", "product_id"]),
-        "dim_products": (products, ["category_code", "brand_code"]),
-        "dim_brands": (brands, ["category_code"]),
-    }
-    checks = [
-        foreign_key(rows, key, parents[key]).select(F.lit(name).alias("child"), F.lit(key).alias("key_column"), "*")
-        for name, (rows, keys) in children.items()
-        for key in keys
-    ]
-    return stack(checks)
+    checks = F.array(*(F.struct(F.lit(child), F.lit(key)) for child, key in _FOREIGN_KEYS))
+    return values.sparkSession.range(1).select(F.inline(checks)).toDF(*check).join(counts, check, "left").fillna(0)

@@ -90,13 +90,20 @@ def return_rates(shipments: DataFrame, returns: DataFrame) -> DataFrame:
         .groupBy("order_id", "reason")
         .agg(F.count("*").alias("returns"))
     )
-    counts = {"order_count": F.count("*"), "split_orders": F.count_if("is_split"), "returned_orders": F.count("returns")}
-    commonest = F.min(F.when(present("reason"), F.struct(-F.col("returns"), "reason")))["reason"]
-    return (
+    counts = {
+        "order_count": F.count("*"),
+        "split_orders": F.count_if("is_split"),
+        "returned_orders": F.count("returns"),
+    }
+    by_reason = (
         carried.join(reasons, "order_id", "left")
         .groupBy(*carrier, "reason")
         .agg(F.sum("returns").alias("returns"), *(count.alias(name) for name, count in counts.items()))
-        .groupBy(*carrier)
-        .agg(*(F.sum(F.when(~present("reason"), F.col(name))).alias(name) for name in counts), commonest.alias("top_reason"))
+    )
+    order_counts = (F.sum(F.when(~present("reason"), F.col(name))).alias(name) for name in counts)
+    top_reason = F.min(F.when(present("reason"), F.struct(-F.col("returns"), "reason")))["reason"]
+    return (
+        by_reason.groupBy(*carrier)
+        .agg(*order_counts, top_reason.alias("top_reason"))
         .select(*carrier, *counts, ratio("returned_orders", "order_count").alias("return_rate"), "top_reason")
     )

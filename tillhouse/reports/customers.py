@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +24,12 @@ def identified_sales(lines: DataFrame) -> DataFrame:
     return lines.where(present("customer_id", "transaction_date"))
 
 
-def with_recency(customers: DataFrame) -> DataFrame:
-    """Add ``recency_days``: from the row's ``last_date`` to the latest of all rows."""
-    latest = customers.agg(F.max("last_date")).first()[0]
-    return customers.withColumn("recency_days", F.datediff(F.lit(latest).cast("date"), "last_date"))
+def buying_habits(lines: DataFrame, group: Sequence[Column | str], *measures: Column) -> DataFrame:
+    """Each group's ``order_count``, other ``measures`` and ``recency_days``, from its last sale to the last of all."""
+    last_date = F.max("transaction_date").alias("last_date")
+    totals = materialize(identified_sales(lines).groupBy(*group).agg(last_date, order_count(), *measures))
+    latest = totals.agg(F.max("last_date")).first()[0]
+    return totals.withColumn("recency_days", F.datediff(F.lit(latest).cast("date"), "last_date"))
 
 
 def rfm_scores(lines: DataFrame) -> DataFrame:
@@ -34,10 +38,9 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     Customers are not sorted. The distinct values are ranked, which gives the least value that earns each
     score, and those few thresholds are joined back.
     """
-    totals = identified_sales(lines).groupBy("customer_id", currency())
-    totals = totals.agg(F.max("transaction_date").alias("last_date"), order_count(), sum_or_zero("net_amount").alias("spend"))
+    habits = buying_habits(lines, ["customer_id", currency()], sum_or_zero("net_amount").alias("spend"))
     # A struct is never null, so customers without a currency find their thresholds too.
-    customers = with_recency(materialize(totals)).withColumn("market", F.struct("currency"))
+    customers = habits.withColumn("market", F.struct("currency"))
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("order_count"),
@@ -55,7 +58,7 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     def score(measure: str) -> Column:
         return F.size(F.filter(measure, lambda threshold: merits[measure] >= threshold)).alias(measure)
 
-    scored = lookup(customers, ranked.groupBy("market").agg(*map(thresholds, merits)).transform(materialize), ["market"])
+    scored = lookup(customers, materialize(ranked.groupBy("market").agg(*map(thresholds, merits))), ["market"])
     return scored.select("customer_id", "currency", "recency_days", "order_count", "spend", *map(score, merits))
 
 
@@ -90,8 +93,7 @@ def households(customers: DataFrame) -> DataFrame:
     customers gives a million links rather than all their pairs.
     """
     email = F.when(F.col("email").contains("@"), F.col("email")).alias("email")
-    contacts = customers.select("customer_id", email, F.lower("shipping_address").alias("address"))
-    contacts = materialize(contacts)
+    contacts = materialize(customers.select("customer_id", email, F.lower("shipping_address").alias("address")))
     values = contacts.unpivot("customer_id", ["email", "address"], "kind", "value").where(present("value"))
     shared = values.groupBy("kind", "value").agg(F.min("customer_id").alias("anchor"), F.count("*").alias("users"))
     links = lookup(values, materialize(shared.where(F.col("users") > 1)), ["kind", "value"], "inner")

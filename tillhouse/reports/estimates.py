@@ -29,7 +29,8 @@ def _buyers(sketch: Column) -> Column:
 
 def distinct_buyers(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Estimated buyers for each category and month. Subtotals merge those sketches and read no line again."""
-    sales = identified_sales(lines).select("product_id", "customer_id", month_of("transaction_date").alias("month_start"))
+    month = month_of("transaction_date").alias("month_start")
+    sales = identified_sales(lines).select("product_id", "customer_id", month)
     cells = with_product(sales, products, "category_code").groupBy("category_code", "month_start")
     grain = F.lit(["category_month", "category", "month", "total"])[F.grouping_id().cast("int")]
     return (

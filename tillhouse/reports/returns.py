@@ -19,7 +19,11 @@ from tillhouse.sources.storage import materialize
 def patterns(returns: DataFrame) -> DataFrame:
     """Returns, policy compliance and the mean and exact median turnaround for each month and reason."""
     group = ["month_start", "reason"]
-    counts = {"return_count": F.count("*"), "within_policy": F.sum("is_within_policy"), "late_returns": F.sum("is_late_return")}
+    counts = {
+        "return_count": F.count("*"),
+        "within_policy": F.sum("is_within_policy"),
+        "late_returns": F.sum("is_late_return"),
+    }
     histogram = returns.groupBy(month_of("return_ts").alias("month_start"), "reason", "return_days").agg(
         *(count.alias(name) for name, count in counts.items())
     )
@@ -67,7 +71,8 @@ def rate_by_product(lines: DataFrame, returns: DataFrame, products: DataFrame) -
         .agg(F.count("*").alias("purchases"), F.count("returned").alias("returned"))
     )
     counts = materialize(with_product(counts, products, "category_code"))
-    categories = counts.groupBy("category_code").agg(ratio(F.sum("returned"), F.sum("purchases")).alias("category_rate"))
+    category_rate = ratio(F.sum("returned"), F.sum("purchases")).alias("category_rate")
+    categories = counts.groupBy("category_code").agg(category_rate)
     return join_null_safe(counts, categories, ["category_code"]).select(
         "product_id",
         "category_code",

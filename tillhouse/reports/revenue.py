@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from tillhouse.functions.money import ratio, sum_or_zero
 from tillhouse.operators.dedup import present
 from tillhouse.operators.joins import stack
 from tillhouse.operators.periods import fill_periods
+from tillhouse.operators.subtotals import SUMMED_OVER, cube_distinct, cube_sum
 from tillhouse.reports.columns import (
     currency,
     order_count,
@@ -21,6 +20,7 @@ from tillhouse.reports.columns import (
     with_country,
     with_product,
 )
+from tillhouse.sources.storage import materialize
 
 _AMOUNTS = {"gross_amount": "gross_amount", "discount_amount": "total_discount_amount", "net_amount": "net_amount"}
 _USUAL_WEEKS = 7
@@ -63,27 +63,17 @@ def dashboard_cube(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
     ``summed_over`` has a bit for each dimension left out: 4 for country, 2 for quarter and 1 for channel.
     """
-    axes = ["country", "quarter_start", "channel"]
+    fixed, axes = ["currency"], ["country", "quarter_start", "channel"]
     quarter = quarter_of("transaction_date").alias("quarter_start")
-    orders = lines.groupBy(currency(), quarter, "channel", "customer_id", "transaction_id").agg(
-        F.sum("net_amount").alias("net_amount")
-    )
-    # One row per cell and order, and one per cell and buyer: counting those rows gives both distinct counts.
-    subsets = [subset for size in range(len(axes) + 1) for subset in combinations(axes, size)]
-    members = ["transaction_id", "customer_id"]
-    sets = [["currency", *subset, member] for subset in subsets for member in members]
-    summed_over = F.shiftright(F.grouping_id(), len(members)).cast("int").alias("summed_over")
-    return (
-        with_country(orders, customers)
-        .groupingSets(sets, "currency", *axes, *members)
-        .agg(summed_over, F.sum("net_amount").alias("net_amount"))
-        .groupBy("currency", "summed_over", *axes)
-        .agg(
-            F.count("transaction_id").alias("order_count"),
-            F.count("customer_id").alias("customer_count"),
-            F.sum(F.when(present("transaction_id"), F.col("net_amount"))).alias("net_amount"),
-        )
-    )
+    by_order = lines.groupBy(currency(), quarter, "channel", "customer_id", "transaction_id")
+    orders = materialize(with_country(by_order.agg(F.sum("net_amount").alias("net_amount")), customers))
+    measures = {
+        "order_count": cube_distinct(orders, fixed, axes, "transaction_id", "order_count"),
+        "customer_count": cube_distinct(orders, fixed, axes, "customer_id", "customer_count"),
+        "net_amount": cube_sum(orders, fixed, axes, "net_amount"),
+    }
+    cells = stack(list(measures.values())).groupBy(*fixed, SUMMED_OVER, *axes)
+    return cells.agg(*(F.sum(name).alias(name) for name in measures)).fillna({"customer_count": 0})
 
 
 def growth(lines: DataFrame) -> DataFrame:
@@ -154,6 +144,7 @@ def by_coupon(lines: DataFrame) -> DataFrame:
     """Orders, buyers, returning buyers, amounts and the share given away, for each coupon and for none."""
     group = ["coupon_code", "currency"]
     orders = lines.groupBy("coupon_code", currency(), "customer_id", "transaction_id").agg(*_amount_sums())
+    # One row per group and order, and one per group and buyer: counting those rows gives both distinct counts.
     members = orders.groupingSets(
         [[*group, "transaction_id"], [*group, "customer_id"]], *group, "transaction_id", "customer_id"
     ).agg(F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in _AMOUNTS))

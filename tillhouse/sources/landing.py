@@ -55,9 +55,12 @@ def restore_files(files: DataFrame, landing_root: str) -> None:
 
 def for_csv_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for parsing very many, mostly small files."""
+    tasks = str(spark.sparkContext.defaultParallelism)
     settings = {
+        # Lines are numbered in one scan and read in another, which must split the files alike if executors are lost.
+        "spark.sql.files.minPartitionNum": tasks,
         # By default Spark looks up each file of a batch in a task of its own, and then reads at most 32 in one task.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         "spark.sql.files.openCostInBytes": "32k",
         # The code that types a wide record can outgrow the largest method that the JVM compiles.
         "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -5,15 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Cache = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path, so that these calls reach the same storage as Spark does."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -102,9 +105,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a ``with`` block; lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def caching() -> Iterator[Cache]:
+    """Gives a function that keeps rows on the executors until the block ends. Lost blocks are computed again."""
+    with ExitStack() as releases:
+
+        def cache(rows: DataFrame) -> DataFrame:
+            releases.callback(rows.unpersist)
+            return rows.persist()
+
+        yield cache

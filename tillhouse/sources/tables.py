@@ -2,7 +2,9 @@
 
 Every write is one partitioned Parquet write, made visible by renaming its folder::
 
-    commit_version=3/change_type=insert/month=2025-01-01/part-....parquet
+    commit_version=3/change_type=insert/month=2025-01-01/   new rows: part of the table and of the feed
+    commit_version=3/change_type=kept/month=2024-12-01/     a month written again because a row of it changed
+    commit_version=3/change_type=update_preimage/...        part of the feed only, as are post-images and deletes
     commit_version=3/_commit.json
 
 ``_commit.json`` lists the folders that now make up the table, as a metastore lists partition locations.
@@ -55,7 +57,9 @@ MONTH = "month"
 _NOTE = "_commit.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Creating a file takes time however few rows it gets, so small months are not all left to one task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_MONTHLY_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
+Marks = Mapping[str, str | int | None]
 
 
 class Step(NamedTuple):
@@ -71,12 +75,15 @@ class Commit:
 
     version: int = -1
     micros: int = 0
+    """The commit time, which rises strictly from version to version."""
     columns: dict[str, str] = field(default_factory=dict)
     by_month: bool = False
     change_feed: bool = False
     folders: list[str] = field(default_factory=list)
+    """The folders that hold the table's rows, relative to the table."""
     steps: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, str | int | None] = field(default_factory=dict)
+    """The last number that each writer has committed."""
+    marks: Marks = field(default_factory=dict)
 
     @property
     def levels(self) -> dict[str, str]:
@@ -85,8 +92,17 @@ class Commit:
 
     @property
     def scan_schema(self) -> str:
-        columns = {**self.columns, COMMIT_TIMESTAMP: "timestamp_ntz", **self.levels}
-        return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        return _schema_text({**self.columns, COMMIT_TIMESTAMP: "timestamp_ntz", **self.levels})
+
+    @property
+    def folder_of_row(self) -> str:
+        """SQL for the folder that a row was read from. It uses partition columns only, so filters on it prune."""
+        levels = (f"'{level}=' || coalesce(string({level}), '{_NULL_FOLDER}')" for level in self.levels)
+        return f"concat_ws('/', {', '.join(levels)})"
+
+    def leaf_pattern(self, change_types: Sequence[str]) -> str:
+        """A glob for the innermost folders of the given types within one commit."""
+        return _type_pattern(change_types) + (f"/{MONTH}=*" if self.by_month else "")
 
     def includes(self, step: Step | None) -> bool:
         return step is not None and self.steps.get(step.writer, -1) >= step.number
@@ -121,6 +137,10 @@ class Table:
     def exists(self) -> bool:
         return storage.is_folder(self.spark, f"{self.path}/{COMMIT_VERSION}=0")
 
+    def is_empty(self) -> bool:
+        """Whether the table is missing or has no rows, without reading any."""
+        return not self.head().folders
+
     def read(self, with_month: bool = False) -> DataFrame:
         """The rows as they are now; later writes do not show. A filter on ``month`` skips whole partitions."""
         head = self._existing_head()
@@ -134,8 +154,8 @@ class Table:
     def read_changes(self, version: int | None = None) -> DataFrame:
         """All published changes, or those of one version."""
         head = self._existing_head()
-        folders = storage.find(self.spark, self.path, _folders_of(CHANGE_TYPES, version))
-        return _select(self._scan(head, folders), *head.columns, *FEED_COLUMNS)
+        pattern = f"{COMMIT_VERSION}={'*' if version is None else version}/{_type_pattern(CHANGE_TYPES)}"
+        return _select(self._scan(head, storage.find(self.spark, self.path, pattern)), *head.columns, *FEED_COLUMNS)
 
     def last_changes(self) -> DataFrame:
         """The changes of the latest commit."""
@@ -147,21 +167,22 @@ class Table:
         if not head.change_feed:
             raise ValueError(f"{self.path} does not publish its changes")
         reader = self.spark.readStream.schema(head.scan_schema).options(basePath=self.path, **options)
-        return _select(reader.parquet(f"{self.path}/{_folders_of(change_types)}"), *head.columns, *FEED_COLUMNS)
+        changes = reader.parquet(f"{self.path}/{COMMIT_VERSION}=*/{_type_pattern(change_types)}")
+        return _select(changes, *head.columns, *FEED_COLUMNS)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the table nor its feed uses any more, for a retention job to expire."""
-        pattern = _folders_of([KEPT]) + (f"/{MONTH}=*" if self._existing_head().by_month else "")
-        unused = set(storage.find(self.spark, self.path, pattern)) - set(self.head().folders)
-        return sorted(f"{self.path}/{folder}" for folder in unused)
+        # Listed before the latest commit is read, so that a commit made in between cannot look unused.
+        written = storage.find(self.spark, self.path, f"{COMMIT_VERSION}=*/{self.head().leaf_pattern([KEPT])}")
+        return sorted(f"{self.path}/{folder}" for folder in set(written) - set(self.head().folders))
 
-    def append(self, rows: DataFrame, step: Step | None = None, marks: Mapping | None = None) -> None:
+    def append(self, rows: DataFrame, step: Step | None = None, marks: Marks | None = None) -> None:
         """Add rows without looking at their keys."""
         head = self.head()
         if not head.includes(step):
             self._commit(head, self._conform(head, rows), [], step, marks)
 
-    def overwrite(self, rows: DataFrame, step: Step | None = None, marks: Mapping | None = None) -> None:
+    def overwrite(self, rows: DataFrame, step: Step | None = None, marks: Marks | None = None) -> None:
         """Make ``rows`` the whole content of a table that has no change feed."""
         head = self.head()
         if head.change_feed or self.change_feed:
@@ -170,7 +191,7 @@ class Table:
             self._commit(head, self._conform(head, rows), head.folders, step, marks)
 
     def merge(
-        self, batch: DataFrame, rule: MergeRule = OVERWRITE, step: Step | None = None, marks: Mapping | None = None
+        self, batch: DataFrame, rule: MergeRule = OVERWRITE, step: Step | None = None, marks: Marks | None = None
     ) -> None:
         """Merge a batch that holds each key once, creating the table if need be. Null keys match each other.
 
@@ -184,23 +205,9 @@ class Table:
         if not head.folders:
             self._commit(head, inserted_rows(None, batch, self.key, rule), [], step, marks)
             return
-        stored, folder = self._scan(head, head.folders), _folder_name(head)
-        with storage.cached(batch):
-            span = key_span(batch, self.key)
-            nearby = stored.where(span.contains)
-            if rule == INSERT_ONLY:
-                self._commit(head, inserted_rows(nearby, batch, self.key, rule, span.has_nulls), [], step, marks)
-                return
-            pairs = pair_up(nearby, batch, self.key, span.has_nulls)
-            with storage.cached(pairs.selectExpr("new.*", f"if({rule.update_if}, {folder}, NULL) AS _folder")) as found:
-                updates = found.where("_folder IS NOT NULL")
-                touched = [name for (name,) in updates.select("_folder").distinct().collect()]
-                changes = inserted_rows(found, batch, self.key, rule, span.has_nulls)
-                if touched:
-                    rewritten = _select(stored.where(f"{folder} IN ({', '.join(map(repr, touched))})"), *head.columns)
-                    revised = revised_rows(rewritten, updates, self.key, rule, span.has_nulls)
-                    changes = revised.unionByName(changes.withColumn(CHANGE_TYPE, F.lit(INSERT)))
-                self._commit(head, changes, touched, step, marks)
+        with storage.caching() as cache:
+            changes, replaced = self._merged(head, cache(batch), rule, cache)
+            self._commit(head, changes, replaced, step, marks)
 
     def delete(self, keys: DataFrame, step: Step | None = None) -> None:
         """Remove the rows whose key is among ``keys``, which holds each key once."""
@@ -211,7 +218,7 @@ class Table:
         """Switch the feed on for an existing table. Its present rows open the feed as inserts."""
         head = self._existing_head()
         if not head.change_feed:
-            self._commit(replace(head, change_feed=True), self.read(), head.folders, None, None)
+            self._commit(replace(head, change_feed=True), self._conform(head, self.read()), head.folders)
 
     def compact(self, min_folders: int = 2) -> None:
         """Rewrite each month that daily loads have spread over ``min_folders`` folders or more.
@@ -223,7 +230,7 @@ class Table:
         scattered = [folder for folder in head.folders if spread[_month_name(folder)] >= min_folders]
         if scattered:
             rows = self._conform(head, _select(self._scan(head, scattered), *head.columns))
-            self._commit(head, rows.withColumn(CHANGE_TYPE, F.lit(KEPT)), scattered, None, None)
+            self._commit(head, rows.withColumn(CHANGE_TYPE, F.lit(KEPT)), scattered)
 
     def _existing_head(self) -> Commit:
         head = self.head()
@@ -243,11 +250,40 @@ class Table:
             raise ValueError(f"{self.path} was created {'with' if head.by_month else 'without'} month partitions")
         if set(rows.columns) != set(head.columns):
             raise ValueError(f"{self.path} has the columns {list(head.columns)}, not {rows.columns}")
-        return rows.to(T.DataType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in head.columns.items())))
+        return rows.to(T.DataType.fromDDL(_schema_text(head.columns)))
+
+    def _merged(
+        self, head: Commit, batch: DataFrame, rule: MergeRule, cache: storage.Cache
+    ) -> tuple[DataFrame, list[str]]:
+        """The rows that a merge into a filled table must write, and the folders that they replace."""
+        span = key_span(batch, self.key)
+        stored = self._scan(head, head.folders)
+        nearby = stored.where(span.contains)
+        if rule == INSERT_ONLY:
+            return inserted_rows(nearby, batch, self.key, rule, span.has_nulls), []
+
+        # Each batch row whose key is stored already and, if the rule lets it change that row, the row's folder.
+        pairs = pair_up(nearby, batch, self.key, span.has_nulls)
+        matched = cache(pairs.selectExpr("new.*", f"if({rule.update_if}, {head.folder_of_row}, NULL) AS _folder"))
+        updates = matched.where("_folder IS NOT NULL")
+        touched = [folder for (folder,) in updates.select("_folder").distinct().collect()]
+        inserts = inserted_rows(matched, batch, self.key, rule, span.has_nulls)
+        if not touched:
+            return inserts, []
+
+        rewritten = stored.where(f"{head.folder_of_row} IN ({', '.join(map(repr, touched))})")
+        revised = revised_rows(_select(rewritten, *head.columns), updates, self.key, rule, span.has_nulls)
+        return revised.unionByName(inserts.withColumn(CHANGE_TYPE, F.lit(INSERT))), touched
 
     def _commit(
-        self, head: Commit, changes: DataFrame, replaced: Sequence[str], step: Step | None, marks: Mapping | None
+        self,
+        head: Commit,
+        changes: DataFrame,
+        replaced: Sequence[str],
+        step: Step | None = None,
+        marks: Marks | None = None,
     ) -> None:
+        """Write the next version under a hidden name, note which folders are now current, and rename it."""
         commit = Commit(
             version=head.version + 1,
             micros=max(time.time_ns() // 1000, head.micros + 1),
@@ -259,9 +295,8 @@ class Table:
         )
         staged, final = f"{self.path}/_staged-{uuid.uuid4().hex}", f"{COMMIT_VERSION}={commit.version}"
         self._write(commit, changes, staged)
-        pattern = f"{CHANGE_TYPE}={{{','.join(CURRENT)}}}" + (f"/{MONTH}=*" if commit.by_month else "")
-        written = {f"{final}/{folder}" for folder in storage.find(self.spark, staged, pattern)}
-        commit = replace(commit, folders=sorted(set(head.folders) - set(replaced) | written))
+        written = {f"{final}/{folder}" for folder in storage.find(self.spark, staged, commit.leaf_pattern(CURRENT))}
+        commit = replace(commit, folders=sorted((set(head.folders) - set(replaced)) | written))
         storage.write_text(self.spark, f"{staged}/{_NOTE}", json.dumps(asdict(commit)))
         storage.publish(self.spark, staged, f"{self.path}/{final}")
 
@@ -286,7 +321,7 @@ class Table:
             changes = changes.hint("rebalance", *varying)
         if varying or self.key:
             changes = changes.sortWithinPartitions(*varying, *self.key)
-        with configured(changes.sparkSession, _WRITE_SETTINGS if self.month_of else {}):
+        with configured(changes.sparkSession, _MONTHLY_WRITE if self.month_of else {}):
             changes.write.partitionBy(*list(commit.levels)[1:]).parquet(path)
 
 
@@ -294,15 +329,13 @@ def _select(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr(*(f"`{name}`" for name in names))
 
 
-def _month_name(folder: str) -> str:
-    return folder.partition(f"/{MONTH}=")[2]
+def _schema_text(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-def _folders_of(change_types: Sequence[str], version: int | None = None) -> str:
-    return f"{COMMIT_VERSION}={'*' if version is None else version}/{CHANGE_TYPE}={{{','.join(change_types)}}}"
+def _month_name(folder: str) -> str:
+    return folder.partition(f"/{MONTH}=")[2]
 
 
-def _folder_name(head: Commit) -> str:
-    """SQL for the folder that a row was read from. It uses partition columns only, so filters on it prune."""
-    levels = (f"'{level}=' || coalesce(string({level}), '{_NULL_FOLDER}')" for level in head.levels)
-    return f"concat_ws('/', {', '.join(levels)})"
+def _type_pattern(change_types: Sequence[str]) -> str:
+    return f"{CHANGE_TYPE}={{{','.join(change_types)}}}"

@@ -50,8 +50,9 @@ def ingest_files(
     def load(lines: DataFrame, step: Step) -> None:
         numbered = landing.number_lines(lines)
         first_id = bronze.head().marks.get(_NEXT_RECORD, 0)
-        blocks = landing.describe_files(landing.index_blocks(numbered), root_uri)
-        with storage.cached(_number_blocks(blocks, first_id).withColumn("slots", field_slots(columns))) as blocks:
+        with storage.caching() as cache:
+            blocks = _number_blocks(landing.describe_files(landing.index_blocks(numbered), root_uri), first_id)
+            blocks = cache(blocks.withColumn("slots", field_slots(columns)))
             row_count = blocks.agg(sum_or_zero("data_rows")).first()[0]
             rows = fit_to_schema(landing.data_records(numbered, blocks), columns).selectExpr(
                 "first_id + offset AS record_id",

@@ -31,8 +31,11 @@ def drop_replays(
     records = (
         bronze.withColumn("_loaded", F.col("ingested_at").cast("timestamp_ltz"))
         .withWatermark("_loaded", f"{horizon // timedelta(seconds=1)} seconds")
+        # Streaming deduplication has no partial step, so the copies of each input split are thinned out first.
+        .withColumn("_split", F.spark_partition_id())
+        .dropDuplicates(["record_id", "_loaded", "_split"])
         .dropDuplicates(["record_id", "_loaded"])
-        .drop("_loaded")
+        .drop("_loaded", "_split")
     )
     writer = records.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start(output_path).awaitTermination()

@@ -25,6 +25,8 @@ from tillhouse.sources.readers import read_changes, stream_changes
 from tillhouse.sources.tables import Step, Table
 from tillhouse.streaming.runner import drain
 
+# Marks of a gold table: the silver version that a finished backfill covers, and the newest commit time applied.
+BASELINE_VERSION = "baseline_version"
 _APPLIED_UNTIL = "applied_until"
 
 
@@ -40,6 +42,7 @@ def load_gold(
     Deletes are not applied; see ``jobs.repairs.purge_deleted``. Gold rows carry no commit columns. Instead the
     table remembers the newest commit time it has applied, and a batch that reaches back to that time (a replay,
     or the rest of a split commit) is completed from the feed so that it cannot bring back an old value.
+    The feed is read from its first version, or from where a backfill left off.
     """
     gold = gold_table(spark, feed, gold_path)
     from_table = Table(spark, changes_path).exists()
@@ -59,7 +62,9 @@ def load_gold(
             latest = newest_images(changes, feed.key)
         gold.merge(feed.to_gold(latest), step=step, marks={_APPLIED_UNTIL: str(newest)} if newest else {})
 
-    drain(stream_changes(spark, changes_path, [INSERT, POSTIMAGE], max_bytes), checkpoint, load, gold)
+    images = stream_changes(spark, changes_path, [INSERT, POSTIMAGE], max_bytes)
+    baseline = gold.head().marks.get(BASELINE_VERSION)
+    drain(images if baseline is None else images.where(F.col(COMMIT_VERSION) > baseline), checkpoint, load, gold)
     return gold
 
 

@@ -20,7 +20,7 @@ from tillhouse.operators.joins import key_span, lookup, stack
 from tillhouse.operators.merge import INSERT_ONLY, MergeRule, lowest_wins, when_different
 from tillhouse.operators.sessions import sessionize
 from tillhouse.sources import storage
-from tillhouse.sources.readers import stream_rows
+from tillhouse.sources.readers import stream_changes, stream_rows
 from tillhouse.sources.tables import MONTH, Step, Table
 from tillhouse.streaming.runner import drain
 
@@ -57,18 +57,21 @@ def maintain_sessions(
         if not sessions.exists():
             sessions.merge(sessions_of(silver.read()), rule, step)
             return
+        # The stored sessions that the changed lines can reach.
         touched = storage.materialize(changes.groupBy("customer_id").agg(F.min("order_ts").alias("since")))
         first_month = F.trunc((earliest(touched) - F.lit(gap)).cast("date"), "month")
         nearby = sessions.read(with_month=True).where(F.col(MONTH) >= first_month)
         reached = nearby.join(touched, "customer_id").where(F.col("session_end") >= F.col("since") - F.lit(gap))
+        # The sessions that the same customers have from there on, now.
         starts = stack([touched, reached.select("customer_id", F.col("session_start").alias("since"))])
         redo = storage.materialize(starts.groupBy("customer_id").agg(F.min("since").alias("since")))
         recent = silver.read().where(F.col("order_ts") >= earliest(redo)).select(*SESSION_READS)
         fresh = sessions_of(lookup(recent, redo, ["customer_id"], "inner").where("order_ts >= since"))
+        # A reached session that is not among them gets null counts, which the rule takes as a delete.
         sessions.merge(fresh.join(reached.select(*sessions.key), list(sessions.key), "full"), rule, step)
 
-    changes = silver.stream_changes().where(present("customer_id", "order_ts")).select("customer_id", "order_ts")
-    drain(changes, checkpoint, update, sessions)
+    changes = stream_changes(spark, silver_path).select("customer_id", "order_ts")
+    drain(changes.where(present(*changes.columns)), checkpoint, update, sessions)
     return sessions
 
 
@@ -84,9 +87,10 @@ def match_within_policy(lines: DataFrame, events: DataFrame, policy_days: int =
 
     return_day, order_day = day_of("return_ts"), day_of("order_ts")
     reach = F.explode(F.sequence(period(F.date_sub(return_day, policy_days)), period(return_day)))
+    sales = lines.select(*RETURN_MATCH_READS, period(order_day).alias("period"))
+    claims = events.select(*_EVENT_COLUMNS, reach.alias("period"))
     return (
-        lines.select(*RETURN_MATCH_READS, period(order_day).alias("period"))
-        .join(events.select(*_EVENT_COLUMNS, reach.alias("period")), ["order_id", "product_id", "period"])
+        lookup(sales, claims, ["order_id", "product_id", "period"], "inner")
         .withColumn("return_days", F.datediff(return_day, order_day))
         .where(F.col("return_days").between(0, policy_days))
         .select("order_id", "item_seq", "return_ts", "product_id", "customer_id", "order_ts", "return_days")
@@ -110,7 +114,8 @@ def match_returns(
         return table.read().where(key_span(rows, ["order_id"]).contains)
 
     def match(batch: DataFrame, step: Step) -> None:
-        with storage.cached(batch.where(present("return_ts")).select(*_EVENT_COLUMNS).distinct()) as events:
+        with storage.caching() as cache:
+            events = cache(batch.where(present("return_ts")).select(*_EVENT_COLUMNS).distinct())
             found = match_within_policy(of_same_orders(silver, events), events, policy_days)
             if seen.exists():
                 new_lines = batch.where(present("order_ts"))
@@ -119,7 +124,7 @@ def match_returns(
             matches.merge(found, INSERT_ONLY, step)
             seen.merge(events, INSERT_ONLY, step)
 
-    lines = silver.stream_changes([INSERT]).select(*RETURN_MATCH_READS)
+    lines = stream_changes(spark, silver_lines_path, [INSERT]).select(*RETURN_MATCH_READS)
     events = RETURNS.accepted(stream_rows(spark, bronze_returns_path)).where(present("product_id"))
     drain(stack([lines, events.select(*_EVENT_COLUMNS)]), checkpoint, match, matches)
     return matches
@@ -135,7 +140,7 @@ def alert_unshipped(
 ) -> Table:
     """Append an alert for each order that has no shipment record ``deadline`` after it first arrived.
 
-    The clock is the latest load time in either feed, so run this after both have been loaded. Each batch judges
+    The clock is the latest load time in either feed, so run this after both have been loaded. Each batch checks
     only the orders whose deadline the clock has just passed.
     """
     alerts = Table(spark, table_path, ["order_id"], change_feed=True)
@@ -145,7 +150,7 @@ def alert_unshipped(
         order_id = F.when(present(*feed.key), F.col("order_id")).alias("order_id")
         return stream_rows(spark, path).select(order_id, F.lit(feed.name).alias("feed"), "ingested_at")
 
-    def judge(batch: DataFrame, step: Step) -> None:
+    def raise_alerts(batch: DataFrame, step: Step) -> None:
         firsts = batch.where(present("order_id")).groupBy(*sightings.key).agg(F.min("ingested_at").alias("seen_at"))
         sightings.merge(firsts, lowest_wins(["seen_at"]), step)
 
@@ -166,5 +171,5 @@ def alert_unshipped(
         alerts.append(due.join(shipped, "order_id", "left").where(overdue).select(*due.columns), step, {_CLOCK: clock})
 
     both = stack([arrivals(ORDER_ITEMS, bronze_lines_path), arrivals(SHIPMENTS, bronze_shipments_path)])
-    drain(both, checkpoint, judge, alerts)
+    drain(both, checkpoint, raise_alerts, alerts)
     return alerts
