@@ -133,7 +133,7 @@ def _files(chance: random.Random) -> Iterator[dict]:
     for feed in FEEDS:
         texts = ["", "\n\r\n", "\ufeff", *(_file_text(chance, feed) for _ in range(14))]
         for number, text in enumerate(texts):
-            name = chance.choice(["part", "_part", ".part", "a b+c%20", "é[1]*"]) + f"-{number}"
+            name = chance.choice(["part", "_part", ".part", "a b+c%20", "é[1]*" * 30]) + f"-{number}"
             suffix = chance.choice([".csv"] * 6 + [".CSV", ".csv.tmp"])
             path = f"{feed.name}/odd/{name}{suffix}"
             yield {"file_path": path, "feed": feed.name, "modified_at": chance.choice(LOADS[:3]), "file_text": text}

@@ -8,8 +8,6 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
-import pytest
-
 from tests.support import assert_as_stated, despite_stops, rows_of, stated
 from tillhouse.facts import ORDER_ITEMS, SHIPMENTS
 from tillhouse.lakehouse import Lakehouse
@@ -93,8 +91,7 @@ def test_runs_and_stops_do_not_change_bronze(spark, lake, odd_archive):
 
 def test_an_inferred_schema_is_kept_and_later_drift_is_rescued(lake):
     land(lake, "notes.txt", "", feed="stock")
-    with pytest.raises(FileNotFoundError):
-        lake.ingest_undeclared("stock")
+    assert lake.ingest_undeclared("stock") is None
     land(lake, "1.csv", "sku,units,counted,file_path\nA,3,2025-01-01 10:00:00,x\n", feed="stock")
     lake.ingest_undeclared("stock")
     land(lake, "2.csv", "units,sku,shelf\n2.5,B,top\n", feed="stock")

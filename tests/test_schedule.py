@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tests.support import assert_as_stated, despite_stops, rows_of
 from tillhouse.__main__ import main
 from tillhouse.facts import FEEDS, ORDER_ITEMS, SHIPMENTS
-from tillhouse.jobs.summary import TOTALS, refresh_summary, refresh_summary_from_gold
+from tillhouse.jobs.summary import TOTALS, follow_gold, refresh_summary, refresh_summary_from_gold, summarize
 from tillhouse.plans import catalog
 from tillhouse.sources.archive import LANDING_FILES, history_and_increments, read_archive
 from tillhouse.sources.landing import restore_files
@@ -21,8 +21,8 @@ def sales(spark):
 
     def build(*days: str) -> DataFrame:
         amounts = (f"1 AS {column}" for column in TOTALS.values())
-        lines = spark.sql(f"SELECT explode(array{days}) AS day, string(NULL) AS unit_price_currency")
-        return lines.selectExpr("try_cast(day AS date) AS transaction_date", "unit_price_currency", *amounts)
+        lines = spark.sql(f"SELECT posexplode(array{days}) AS (line, day), string(NULL) AS unit_price_currency")
+        return lines.selectExpr("line", "try_cast(day AS date) AS transaction_date", "unit_price_currency", *amounts)
 
     return build
 
@@ -39,6 +39,15 @@ def test_a_refresh_recomputes_the_last_thirty_days_only(spark, lake, sales):
     assert rows_of(refresh_summary(gold.read().limit(0), path).read(), "date_id", "total_quantity") == expected
 
 
+def test_following_gold_reaches_old_days_and_drops_emptied_ones(spark, lake, sales):
+    gold = Table(spark, lake.path("gold", "lines"), ["line"], "transaction_date", change_feed=True)
+    for days in [("2024-01-05", "2024-03-01", "2025-03-01", "undated"), ("2024-02-05", "2024-03-02")]:
+        gold.merge(sales(*days))
+        summary = despite_stops(follow_gold, gold, *lake.output("live", "daily_summary"))
+        assert rows_of(summary.read()) == rows_of(summarize(gold.read()))
+    assert rows_of(summary.read(), "date_id") == [(None,), ("20240205",), ("20240302",), ("20250301",)]
+
+
 def test_a_schedule_may_start_before_the_first_file_and_be_stopped_in_every_layer(spark, lake, odd_archive):
     lake.run()
     assert rows_of(lake.control_counts()) == sorted((feed.name, *[0] * 7) for feed in FEEDS)

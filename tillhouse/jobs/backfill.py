@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,7 +49,7 @@ def backfill_by_month(feed: Feed, silver: Table, gold: Table, months: Iterable[d
     """Carry silver to gold with one commit per month, in any order, skipping the months already finished.
 
     Each slice reads one partition of silver. While gold holds nothing but slices of this same state of silver,
-    no key can be in two of them, and a slice is appended without looking its keys up.
+    no key can be in two of them, and a slice is appended without a key lookup or a shuffle.
     """
     head, finished, version = gold.head(), set(finished_months(gold)), silver.head().version
     marks = {_STARTED_AT: head.marks.get(_STARTED_AT, version)}
@@ -60,7 +61,7 @@ def backfill_by_month(feed: Feed, silver: Table, gold: Table, months: Iterable[d
         step = Step(f"{_MONTH_STEP}{month}")
         month_rows = rows.where(f"{MONTH} = DATE '{month}'").selectExpr(*feed.gold_columns)
         if disjoint:
-            gold.append(month_rows, step, marks)
+            replace(gold, regroup=False).append(month_rows, step, marks)
         else:
             gold.merge(month_rows, when_different(feed.gold_columns), step, marks)
 

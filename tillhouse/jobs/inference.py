@@ -14,6 +14,7 @@ from tillhouse.sources.landing import for_csv_files, read_landed
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.bronze import LINEAGE
 
+FIT_SCHEMA = "column_name string, column_type string, loaded_values bigint, rescued_values bigint"
 # Candidate types from the narrowest on, each with the candidates whose values it can hold.
 _CANDIDATES = {
     "int": ["int"],

@@ -6,6 +6,7 @@ from functools import partial
 
 from tillhouse.dimensions import PRODUCTS
 from tillhouse.facts import FEEDS, ORDER_ITEMS
+from tillhouse.jobs.summary import follow_gold
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.session import side_by_side
 from tillhouse.sources.tables import Table
@@ -18,6 +19,7 @@ def update_live_tables(lake: Lakehouse) -> dict[str, Table]:
     lines, shipments, returns = (lake.path("bronze", feed.name) for feed in FEEDS)
     jobs = {
         "summary": partial(aggregates.maintain_summary, spark, silver),
+        "daily_summary": partial(follow_gold, lake.table("gold", ORDER_ITEMS.name)),
         "hourly_revenue": partial(aggregates.maintain_hourly_revenue, spark, silver),
         "customer_totals": partial(aggregates.maintain_customer_totals, spark, silver),
         "order_sessions": partial(orders.maintain_sessions, spark, silver),

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key
+from tillhouse.functions.dates import date_key, month_of
+from tillhouse.operators.joins import stack
 from tillhouse.operators.merge import when_different
 from tillhouse.reports.columns import currency
-from tillhouse.sources.tables import MONTH, Table
+from tillhouse.sources.readers import stream_changes
+from tillhouse.sources.tables import MONTH, Step, Table
+from tillhouse.streaming.runner import drain
 
 # How far behind the newest sale a refresh recomputes.
 REFRESH_DAYS = 30
@@ -38,7 +44,7 @@ def refresh_summary(lines: DataFrame, summary_path: str, days: int = REFRESH_DAY
     """Build the summary from all history if it is missing; otherwise recompute its last ``days`` days.
 
     Older days keep their stored totals even if late lines have come; ``quality.timeliness.missed_by_refresh``
-    shows what that leaves out, and ``streaming.aggregates.maintain_summary`` leaves out nothing.
+    shows what that leaves out, and ``follow_gold`` leaves out nothing.
     """
     summary = summary_table(lines.sparkSession, summary_path)
     if summary.exists():
@@ -63,3 +69,27 @@ def refresh_summary_from_gold(gold: Table, summary_path: str, days: int = REFRES
     if months:
         lines = lines.where(F.col(MONTH) >= F.trunc(F.date_sub(F.lit(months[-1]), days), "month"))
     return refresh_summary(lines, summary_path, days)
+
+
+def follow_gold(gold: Table, summary_path: str, checkpoint: str) -> Table:
+    """Keep a summary equal to a full rebuild, by recomputing the months that gold's change feed has touched.
+
+    Both images of an update count, so a day that has lost its last line to another day disappears.
+    """
+    summary = summary_table(gold.spark, summary_path)
+
+    def recompute(changes: DataFrame, step: Step) -> None:
+        months = {month for (month,) in changes.distinct().collect()}
+        parts = [summarize(gold.read(with_month=True).where(_is_among(F.col(MONTH), months)))]
+        if summary.exists():
+            is_stale = _is_among(F.trunc(F.to_date("date_id", "yyyyMMdd"), "month"), months)
+            parts.append(summary.read().where(~is_stale))
+        summary.overwrite(stack(parts), step)
+
+    drain(stream_changes(gold.spark, gold.path).select(month_of("transaction_date")), checkpoint, recompute, summary)
+    return summary
+
+
+def _is_among(month: Column, months: Collection[date | None]) -> Column:
+    """Like ``isin``, but the null month of undated lines is a month like any other."""
+    return F.when(month.isNull(), None in months).otherwise(month.isin([known for known in months if known]))

@@ -87,12 +87,16 @@ class Lakehouse:
         folder, output = self.path("landing", feed.name), self.output("bronze", feed.name)
         return ingest_files(self.spark, feed.columns, folder, *output, ledger_path, self.max_files)
 
-    def ingest_undeclared(self, name: str) -> Table:
-        """Landing to bronze for a feed without a definition. Its columns are inferred once; later drift is rescued."""
+    def ingest_undeclared(self, name: str) -> Table | None:
+        """Landing to bronze for a feed without a definition. Its columns are inferred once; later drift is rescued.
+
+        There is no table until the feed's first header has landed.
+        """
         folder = self.path("landing", name)
+        storage.make_folder(self.spark, folder)
         columns = tracked_columns(self.spark, folder, self.path("schemas", name))
         if not columns:
-            raise FileNotFoundError(f"{folder} has no CSV file to infer the columns from")
+            return None
         return ingest_files(self.spark, columns, folder, *self.output("bronze", name), max_files=self.max_files)
 
     def refine(self, feed: Feed, audits: Sequence[BatchHandler] = ()) -> Table:

@@ -72,6 +72,7 @@ def _tile_counter(min_count: int, top: int | None) -> Callable[[Iterator[pa.Reco
     """Build the task function. It is made of closures, so executors need not have this package installed."""
 
     def runs(batches):
+        """Cut batches that are sorted by tile into (tile, piece), each piece belonging to one tile."""
         for batch in batches:
             tiles = batch["tile"].to_numpy()
             starts = np.flatnonzero(np.diff(tiles, prepend=-1))
@@ -79,12 +80,17 @@ def _tile_counter(min_count: int, top: int | None) -> Callable[[Iterator[pa.Reco
                 yield tiles[start], batch.slice(start, stop - start)
 
     def index(known, slices):
+        """Extend one axis of the tile by the items in ``slices``.
+
+        Gives the new axis, the places on it of the ``known`` and of the sliced items, and where each slice begins.
+        """
         items = slices.flatten().to_numpy()
         merged = np.union1d(known, items)
         offsets = slices.offsets.to_numpy()
         return merged, np.searchsorted(merged, known), np.searchsorted(merged, items), offsets - offsets[0]
 
     def add_up(pieces):
+        """The two axes of a tile, and the weight of the baskets in each of its cells."""
         row_items = column_items = np.empty(0, np.int64)
         counts = np.zeros((0, 0), np.int64)
         for _, piece in pieces:
@@ -93,6 +99,7 @@ def _tile_counter(min_count: int, top: int | None) -> Callable[[Iterator[pa.Reco
             counts, old = np.zeros((len(row_items), len(column_items)), np.int64), counts
             counts[np.ix_(old_rows, old_columns)] = old
             weights = piece["weight"].to_numpy()
+            # Most baskets have one item on each axis and are added in one call; the others one rectangle at a time.
             single = (np.diff(row_at) == 1) & (np.diff(column_at) == 1)
             np.add.at(counts, (rows[row_at[:-1][single]], columns[column_at[:-1][single]]), weights[single])
             for at in np.flatnonzero(~single):
@@ -101,6 +108,7 @@ def _tile_counter(min_count: int, top: int | None) -> Callable[[Iterator[pa.Reco
         return row_items, column_items, counts
 
     def report(items, companions, counts):
+        """The frequent cells as rows. An item's overall ``top`` are among the ``top`` of its tiles."""
         rows, columns = np.nonzero((counts >= min_count) & (items[:, None] != companions))
         if top is not None:
             order = np.lexsort((columns, -counts[rows, columns], rows))
@@ -113,6 +121,7 @@ def _tile_counter(min_count: int, top: int | None) -> Callable[[Iterator[pa.Reco
         for _, pieces in groupby(runs(batches), key=itemgetter(0)):
             row_items, column_items, counts = add_up(pieces)
             yield report(row_items, column_items, counts)
+            # Tiles below the diagonal are not counted, since they mirror those above it.
             if not np.array_equal(row_items, column_items):
                 yield report(column_items, row_items, counts.T)
 
@@ -130,6 +139,7 @@ def frequent_sets(baskets: DataFrame, item_count: int, min_count: int) -> DataFr
     partners = pairs.groupBy("item").agg(F.collect_set("companion").alias("partners"))
 
     def grow(occurrences: DataFrame) -> DataFrame:
+        """Extend each occurrence by each item of its tail."""
         return lookup(occurrences.withColumn("item", F.explode("tail")), partners, ["item"]).select(
             F.array_append("itemset", F.col("item")).alias("itemset"),
             F.array_intersect("tail", "partners").alias("tail"),

@@ -100,6 +100,16 @@ def summary_missed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(timeliness.missed_by_refresh(ORDER_ITEMS.to_silver(_raw(spark, data_dir, ORDER_ITEMS))))
 
 
+def refresh_window_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many order lines the summary would miss with a shorter or a longer refresh window."""
+    return timeliness.refresh_window_choices(ORDER_ITEMS.to_silver(_raw(spark, data_dir, ORDER_ITEMS)))
+
+
+def load_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed loaded on every day, and for how long it had then been silent."""
+    return timeliness.load_gaps(_each_feed(spark, lambda feed: timeliness.daily_loads(_raw(spark, data_dir, feed))))
+
+
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late each feed delivers, month by month."""
     return _each_feed(spark, lambda feed: timeliness.arrival_lag(feed, _raw(spark, data_dir, feed)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS
 from tillhouse.functions.money import as_doubles
 from tillhouse.jobs import backfill, repairs
+from tillhouse.jobs.summary import follow_gold
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.changes import CHANGE_TYPE, COMMIT_VERSION, snapshot_at, value_history
 from tillhouse.sources.archive import CUT_OVER, archive_path, history_and_increments, read_archive, replay
@@ -89,11 +90,19 @@ def gold_purge_deleted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_from_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary maintained from changes alone, in which updates and deletes of any age count."""
-    output = Lakehouse.temporary(spark).output("gold", "live_summary")
+    output = Lakehouse.temporary(spark).output("live", "summary")
     summary = maintain_summary(spark, archive_path(data_dir, ORDER_ITEMS.changes_archive), *output)
     return as_doubles(live_groups(summary.read()))
 
 
+def daily_summary_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary of the gold order lines, kept whole by recomputing the months in gold's own change feed."""
+    lake = Lakehouse.temporary(spark)
+    changes_path = archive_path(data_dir, ORDER_ITEMS.changes_archive)
+    gold = load_gold(spark, ORDER_ITEMS, changes_path, *lake.output("gold", ORDER_ITEMS.name))
+    return as_doubles(follow_gold(gold, *lake.output("live", "daily_summary")).read())
+
+
 def shipment_carrier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which carrier held each shipment between which versions."""
     return value_history(read_archive(spark, data_dir, SHIPMENTS.changes_archive), SHIPMENTS.key, "carrier")

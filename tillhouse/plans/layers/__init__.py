@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.dimensions import BRANDS, CATEGORIES, CUSTOMERS, PRODUCTS, Dimension, check_category
 from tillhouse.facts import CORRECTED_ORDER_ITEMS, FEEDS, ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
 from tillhouse.functions.money import as_doubles
-from tillhouse.jobs.inference import schema_fit
+from tillhouse.jobs.inference import FIT_SCHEMA, schema_fit
 from tillhouse.jobs.summary import SUMMARY_KEY, refresh_summary
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.model import GoldModel
@@ -86,7 +86,8 @@ def bronze_inferred_schema_ingest(spark: SparkSession, data_dir: str) -> DataFra
     """How each column of the shipment files fares when bronze infers its schema instead of being told it."""
     lake = Lakehouse.temporary(spark)
     restore_files(_files_of(spark, data_dir, [SHIPMENTS]), lake.landing)
-    return schema_fit(lake.ingest_undeclared(SHIPMENTS.name).read())
+    bronze = lake.ingest_undeclared(SHIPMENTS.name)
+    return schema_fit(bronze.read()) if bronze else spark.createDataFrame([], FIT_SCHEMA)
 
 
 def landing_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue for each hour of order time and currency."""
     lake = Lakehouse.temporary(spark)
     silver = _silver_lines(lake, data_dir, aggregates.HOURLY_REVENUE_READS)
-    return as_doubles(aggregates.maintain_hourly_revenue(spark, silver, *lake.output("gold", "hourly_revenue")).read())
+    return as_doubles(aggregates.maintain_hourly_revenue(spark, silver, *lake.output("live", "hourly_revenue")).read())
 
 
 def stream_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.temporary(spark)
     silver = _silver_lines(lake, data_dir, aggregates.CATEGORY_DEMAND_READS)
     products = GoldModel.from_archive(spark, data_dir).products
-    windows = aggregates.maintain_category_demand(spark, silver, products, *lake.output("gold", "category_demand"))
+    windows = aggregates.maintain_category_demand(spark, silver, products, *lake.output("live", "category_demand"))
     return aggregates.category_demand(windows.read())
 
 
@@ -54,7 +54,7 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime lines, orders, spend and latest purchase in each currency."""
     lake = Lakehouse.temporary(spark)
     silver = _silver_lines(lake, data_dir, aggregates.CUSTOMER_TOTALS_READS)
-    totals = aggregates.maintain_customer_totals(spark, silver, *lake.output("gold", "customer_totals"))
+    totals = aggregates.maintain_customer_totals(spark, silver, *lake.output("live", "customer_totals"))
     return as_doubles(totals.read())
 
 
@@ -62,7 +62,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's runs of orders placed at most 30 minutes apart."""
     lake = Lakehouse.temporary(spark)
     silver = _silver_lines(lake, data_dir, orders.SESSION_READS)
-    return orders.maintain_sessions(spark, silver, *lake.output("gold", "order_sessions")).read()
+    return orders.maintain_sessions(spark, silver, *lake.output("live", "order_sessions")).read()
 
 
 def stream_returns_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +70,11 @@ def stream_returns_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.temporary(spark)
     silver = _silver_lines(lake, data_dir, orders.RETURN_MATCH_READS)
     returns = archive_path(data_dir, RETURNS.bronze_archive)
-    return orders.match_returns(spark, silver, returns, *lake.output("gold", "confirmed_returns")).read()
+    return orders.match_returns(spark, silver, returns, *lake.output("live", "confirmed_returns")).read()
 
 
 def stream_unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that had no shipment record seven days after they first arrived."""
     lines, shipments = (archive_path(data_dir, feed.bronze_archive) for feed in (ORDER_ITEMS, SHIPMENTS))
-    output = Lakehouse.temporary(spark).output("gold", "unshipped_alerts")
+    output = Lakehouse.temporary(spark).output("live", "unshipped_alerts")
     return orders.alert_unshipped(spark, lines, shipments, *output).read()

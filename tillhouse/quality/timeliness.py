@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
 from tillhouse.functions.dates import date_key, day_of, month_of
-from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.money import ratio, sum_or_zero
 from tillhouse.jobs.summary import REFRESH_DAYS
 from tillhouse.operators.dedup import present
+from tillhouse.operators.periods import fill_periods
 from tillhouse.operators.ranking import cumulate, quantile
 from tillhouse.reports.columns import currency
 from tillhouse.sources.storage import materialize
@@ -35,33 +38,70 @@ def arrival_lag(feed: Feed, bronze: DataFrame) -> DataFrame:
     )
 
 
-def missed_by_refresh(silver_lines: DataFrame, days: int = REFRESH_DAYS) -> DataFrame:
-    """The sales that a summary never receives if it is built after the first load and refreshed after each later one.
+def daily_loads(bronze: DataFrame) -> DataFrame:
+    """The rows and files that each day's load brought, replays included."""
+    days = bronze.groupBy(day_of("ingested_at").alias("load_date"))
+    return days.agg(F.count("*").alias("row_count"), F.count_distinct("file_path").alias("file_count"))
 
-    A line is missed if it has no date, or a date more than ``days`` before the newest one loaded by then.
+
+def load_gaps(loads: DataFrame) -> DataFrame:
+    """Complete daily loads, labelled by ``feed``, with the days without one and the days since the feed's last.
+
+    The calendar is that of all feeds together, so a feed that has stopped shows while the others go on.
+    """
+    so_far = Window.partitionBy("feed").orderBy("load_date")
+    last_load = F.max(F.when(F.col("row_count") > 0, F.col("load_date"))).over(so_far)
+    return fill_periods(loads, "feed", "load_date", "day").withColumn("silent_days", F.datediff("load_date", last_load))
+
+
+def _sales_by_delay(silver_lines: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """The ``totals`` of the lines that came after the first load, by date, currency and load.
+
+    ``delay`` is how many days the date lay behind the newest one loaded by then; it is null without a date.
     """
-    missed: dict[str, Column] = {
-        "missed_lines": F.count("*"),
-        "missed_quantity": F.sum("quantity"),
-        "missed_net_amount": F.sum("net_amount"),
-    }
     lines = ORDER_ITEMS.enrich(silver_lines)
     groups = lines.groupBy(day_of("ingested_at").alias("load_day"), "transaction_date", currency())
-    groups = materialize(groups.agg(*(total.alias(name) for name, total in missed.items())))
+    groups = materialize(groups.agg(*(total.alias(name) for name, total in totals.items())))
+    # There is one row per load day here, so one window may hold them all.
     loads_so_far = Window.orderBy("load_day")
     refreshes = (
         groups.groupBy("load_day")
         .agg(F.max("transaction_date").alias("newest"))
         .select(
             "load_day",
-            F.date_sub(F.max("newest").over(loads_so_far), days).alias("cut_off"),
+            F.max("newest").over(loads_so_far).alias("newest"),
             F.lag("load_day").over(loads_so_far).alias("previous_load"),
         )
         .where(present("previous_load"))
     )
+    return groups.join(refreshes, "load_day").withColumn("delay", F.datediff("newest", "transaction_date"))
+
+
+def missed_by_refresh(silver_lines: DataFrame, days: int = REFRESH_DAYS) -> DataFrame:
+    """The sales that a summary never receives if it is built after the first load and refreshed after each later one.
+
+    A line is missed if it has no date, or a date more than ``days`` before the newest one loaded by then.
+    """
+    missed = {
+        "missed_lines": F.count("*"),
+        "missed_quantity": F.sum("quantity"),
+        "missed_net_amount": F.sum("net_amount"),
+    }
     return (
-        groups.join(refreshes, "load_day")
-        .where(F.col("transaction_date").isNull() | (F.col("transaction_date") < F.col("cut_off")))
+        _sales_by_delay(silver_lines, missed)
+        .where(F.col("delay").isNull() | (F.col("delay") > days))
         .groupBy(date_key("transaction_date").alias("date_id"), "currency")
         .agg(*(F.sum(name).alias(name) for name in missed))
     )
+
+
+def refresh_window_choices(silver_lines: DataFrame, windows: Sequence[int] = (7, 14, 30, 60, 90, 180)) -> DataFrame:
+    """For each length of the summary's refresh window, how many of the dated lines of later loads it would miss."""
+    dated = _sales_by_delay(silver_lines, {"lines": F.count("*")}).where(present("delay"))
+    missed = F.when(F.col("delay") > F.col("window_days"), F.col("lines"))
+    return (
+        dated.withColumn("window_days", F.explode(F.lit(list(windows))))
+        .groupBy("window_days")
+        .agg(F.sum("lines").alias("dated_lines"), sum_or_zero(missed).alias("missed_lines"))
+        .withColumn("missed_share", ratio("missed_lines", "dated_lines"))
+    )

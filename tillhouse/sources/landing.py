@@ -25,8 +25,10 @@ from tillhouse.sources import storage
 from tillhouse.sources.readers import ANY_FILE_AGE
 
 SUFFIX = ".csv"
-# A restored file is named "<landing time in microseconds>@<percent-encoded original path>".
-_RESTORED = r"/(-?[0-9]{1,18})@([^/]*)\z"
+# A restored file is named "<landing time in microseconds>@<percent-encoded original path>". A name too long for
+# the file system is cut into nested ones, each starting with "@".
+_RESTORED = r"/(-?[0-9]{1,18})@([^/]*(?:/@[^/]*)*)\z"
+_NAME_LENGTH = 200
 
 
 def restore_files(files: DataFrame, landing_root: str) -> None:
@@ -37,16 +39,22 @@ def restore_files(files: DataFrame, landing_root: str) -> None:
     """
     root_uri = storage.uri_of(files.sparkSession, landing_root)
 
+    def encode(path: str) -> str:
+        name = quote(path, safe="")
+        ends = reversed(range(len(name), 0, -_NAME_LENGTH))
+        return "/@".join(name[max(end - _NAME_LENGTH, 0) : end] for end in ends)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(root_uri)
         for batch in batches:
             for feed, path, landed, text in zip(*batch.columns):
-                folder = f"{root}/{quote(feed.as_py(), safe='')}"
+                target = f"{root}/{encode(feed.as_py())}/{landed.value}@{encode(path.as_py())}"
+                folder = target.rpartition("/")[0]
                 file_system.create_dir(folder)
                 hidden = f"{folder}/.{uuid4().hex}"
                 with file_system.open_output_stream(hidden, compression=None) as stream:
                     stream.write(text.as_py().encode())
-                file_system.move(hidden, f"{folder}/{landed.value}@{quote(path.as_py(), safe='')}")
+                file_system.move(hidden, target)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = files.select("feed", "file_path", "modified_at", "file_text").mapInArrow(write, "files bigint")
@@ -130,11 +138,12 @@ def describe_files(files: DataFrame, root_uri: str) -> DataFrame:
     relative = decode(F.regexp_replace("location", rf"\A(/[^/]*){{{depth}}}/", ""))
     folder = F.substring_index(relative, "/", 1)
     restored = relative.rlike(_RESTORED)
+    original = decode(F.replace(F.regexp_extract(relative, _RESTORED, 2), F.lit("/@")))
     micros = F.coalesce(F.regexp_extract(relative, _RESTORED, 1).try_cast("bigint"), F.col("modified_millis") * 1000)
     return files.withColumns(
         {
             "feed": F.when(restored, decode(folder)).otherwise(folder),
-            "file_path": F.when(restored, decode(F.regexp_extract(relative, _RESTORED, 2))).otherwise(relative),
+            "file_path": F.when(restored, original).otherwise(relative),
             "modified_at": utc_from_micros(micros),
         }
     )

@@ -16,6 +16,7 @@ out of step, and an inserted row is stored once. A table has one writer at a tim
 from __future__ import annotations
 
 import json
+import logging
 import time
 import uuid
 from collections import Counter
@@ -60,6 +61,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MONTHLY_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 Marks = Mapping[str, str | int | None]
+log = logging.getLogger(__name__)
 
 
 class Step(NamedTuple):
@@ -114,7 +116,7 @@ class Table:
 
     ``month_of`` names a date or timestamp column by whose month the rows are partitioned. Once a write has
     been made with ``change_feed``, that write and all later ones publish their changes. The first write fixes
-    the columns and their types.
+    the columns and their types. ``regroup=False`` saves a shuffle when the rows already come month by month.
 
     Every write takes a ``step``, which makes it safe to repeat, and ``marks``: a few values, such as a
     high-water mark, that become visible together with the rows.
@@ -125,6 +127,7 @@ class Table:
     key: Sequence[str] = ()
     month_of: str | None = None
     change_feed: bool = False
+    regroup: bool = True
 
     def head(self) -> Commit:
         """The latest commit."""
@@ -299,6 +302,7 @@ class Table:
         commit = replace(commit, folders=sorted((set(head.folders) - set(replaced)) | written))
         storage.write_text(self.spark, f"{staged}/{_NOTE}", json.dumps(asdict(commit)))
         storage.publish(self.spark, staged, f"{self.path}/{final}")
+        log.info("%s version %d: %d folders in, %d out", self.path, commit.version, len(written), len(replaced))
 
     def _write(self, commit: Commit, changes: DataFrame, path: str) -> None:
         """Write one folder per change type and month, sorted by key so that key ranges prune row groups.
@@ -316,9 +320,10 @@ class Table:
         varying = [CHANGE_TYPE] if is_typed else []
         if self.month_of:
             varying.append(MONTH)
-            # Rebalancing gives a small month one file and splits a large month over many tasks.
             changes = changes.withColumn(MONTH, F.when(of_type(*CURRENT), month_of(self.month_of)))
-            changes = changes.hint("rebalance", *varying)
+            if self.regroup:
+                # Rebalancing gives a small month one file and splits a large month over many tasks.
+                changes = changes.hint("rebalance", *varying)
         if varying or self.key:
             changes = changes.sortWithinPartitions(*varying, *self.key)
         with configured(changes.sparkSession, _MONTHLY_WRITE if self.month_of else {}):

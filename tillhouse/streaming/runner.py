@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.sources.tables import Step, Table
 
 BatchHandler = Callable[[DataFrame, Step], None]
+log = logging.getLogger(__name__)
 
 
 def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, output: Table, mode: str = "append") -> None:
@@ -21,6 +23,7 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, output: Tabl
     spark = stream.sparkSession
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        log.info("%s: loading batch %d", output.path, batch_id)
         handle(batch, Step(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch).option("checkpointLocation", checkpoint)
