@@ -59,4 +59,4 @@ def mixed_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
-    return Lakehouse(spark, str(tmp_path / "lake"))
+    return Lakehouse(spark, str(tmp_path / "lake"), audited=False)

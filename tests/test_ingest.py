@@ -8,6 +8,8 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from tests.support import assert_as_stated, despite_stops, rows_of, stated
 from tillhouse.facts import ORDER_ITEMS, SHIPMENTS
 from tillhouse.lakehouse import Lakehouse
@@ -20,6 +22,11 @@ from tillhouse.sources.landing import restore_files
 HEADER = "order_id,shipment_id,order_dt,carrier\n"
 
 
+@pytest.fixture
+def lake(lake: Lakehouse) -> Lakehouse:
+    return replace(lake, audited=True)
+
+
 def land(lake: Lakehouse, name: str, text: str, feed: str = SHIPMENTS.name) -> Path:
     path = Path(lake.path("landing", feed), name)
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -70,7 +77,7 @@ def test_later_runs_load_only_new_files_however_old_they_look(lake):
 def test_a_file_split_over_tasks_keeps_its_header_and_line_order(spark, lake):
     land(lake, "large.csv", "\n" * 3000 + "shipment_id,order_id\n" + "".join(f"1,{line}\n" for line in range(2000)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        bronze = lake.ingest(SHIPMENTS, ledger=False).read()
+        bronze = lake.ingest(SHIPMENTS).read()
     assert rows_of(bronze, "record_id", "order_id", "rescued_count") == [(line, line, 0) for line in range(2000)]
 
 
@@ -85,7 +92,7 @@ def test_the_ledger_outlasts_the_compaction_of_the_checkpoint(spark, lake):
 def test_runs_and_stops_do_not_change_bronze(spark, lake, odd_archive):
     for files in history_and_increments(read_archive(spark, odd_archive, LANDING_FILES), column="modified_at"):
         restore_files(files, lake.landing)
-        bronze = despite_stops(lake.ingest, ORDER_ITEMS, False)
+        bronze = despite_stops(lake.ingest, ORDER_ITEMS)
     assert_as_stated(bronze.read(), odd_archive, "bronze_order_items_ingest")
 
 

@@ -23,7 +23,7 @@ def bronze_runs(lake: Lakehouse, archive: str, feed: Feed) -> Iterator[str]:
 
 @pytest.fixture(scope="module")
 def silver_commits(spark, odd_archive, tmp_path_factory) -> list[Path]:
-    lake = Lakehouse(spark, str(tmp_path_factory.mktemp("lake")))
+    lake = Lakehouse(spark, str(tmp_path_factory.mktemp("lake")), audited=False)
     for _ in bronze_runs(lake, odd_archive, ORDER_ITEMS):
         silver = lake.refine(ORDER_ITEMS)
     return sorted(Path(silver.path).glob("commit_version=*"))

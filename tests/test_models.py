@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -167,3 +167,60 @@ def test_a_small_catalogue_gives_every_product_not_yet_owned(spark):
     products = spark.createDataFrame([(10, "A"), (11, None)], "product_id long, category_code string")
     offers = recommendations.recommend(lines.withColumn("transaction_date", F.lit(date(2025, 1, 1))), products, SPLIT)
     assert {(row.customer_id, row.product_id) for row in offers.collect()} == {(2, 11), (2, 12), (3, 10), (3, 11)}
+
+
+def test_pruned_candidates_give_the_same_offers_as_ranking_the_whole_catalogue(spark):
+    lines = spark.range(400).selectExpr(
+        "nullif(if(id < 60, 0, id % 25), 3) AS customer_id",
+        "nullif(pmod(hash(id), 8) * 3 + if(id % 5 = 0, id, id % 25) % 3, 4) AS product_id",
+        "DATE '2025-01-01' AS transaction_date",
+    )
+    products = spark.range(22).selectExpr("id AS product_id", "nullif(string(id % 3), '2') AS category_code")
+    everything = recommendations.recommend(lines, products, SPLIT, top=24).where("recommendation_rank <= 2")
+    pruned = recommendations.recommend(lines, products, SPLIT, top=2)
+    assert_same_scores(pruned, everything, ["customer_id", "recommendation_rank"], "product_id")
+
+
+def test_the_forecast_sees_a_weekly_pattern_through_a_flash_sale_and_an_outage(spark):
+    def usual_units(day: date) -> int:
+        return 30 if day.weekday() >= 5 else 10
+
+    past = [FORECAST_START - timedelta(days=ago) for ago in range(1, 71) if ago != 9]
+    rows = [(1, day, usual_units(day)) for day in past]
+    rows += [(1, past[2], 5000), (1, None, 7), (None, past[0], 7), (2, past[0], 7), (1, past[0], None)]
+    lines = spark.createDataFrame(rows, "product_id long, transaction_date date, quantity int")
+    products = spark.sql("VALUES (1L, 'TOYS'), (2L, NULL) AS products(product_id, category_code)")
+    result = forecast.forecast_units(lines, products, FORECAST_START).collect()
+
+    assert len(result) == 28
+    assert [row.forecast_units for row in result] == pytest.approx([usual_units(row.forecast_date) for row in result])
+
+
+def test_return_risk_finds_a_planted_product_among_lines_with_nulls(spark):
+    lines = spark.range(2000).selectExpr(
+        "id AS transaction_id",
+        "1 AS seq_no",
+        "nullif(id % 5, 4) AS product_id",
+        "nullif(id % 7, 0) AS customer_id",
+        "if(id % 3 = 0, 'web', NULL) AS channel",
+        "nullif(id % 11 * 20, 40) AS discount_percent",
+        "date_add(DATE '2025-08-01', int(id / 50)) AS transaction_date",
+    )
+    returns = lines.where("product_id = 0").selectExpr("transaction_id AS order_id", "product_id")
+    products = spark.sql("VALUES (0L, 'TOYS'), (1L, 'TOYS'), (2L, NULL) AS products(product_id, category_code)")
+    scored = return_risk.score_lines(lines, returns, products, SPLIT).toPandas()
+
+    assert len(scored) == 450 and scored.risk.between(0, 1).all()
+    assert area_under_curve(scored.returned, scored.risk) == 1
+
+
+def test_repeat_purchase_tells_regulars_from_one_time_buyers(spark):
+    # Even customers buy every month; odd ones buy in one month only. Some lines lack a buyer or a date.
+    lines = spark.range(100 * 12).selectExpr(
+        "nullif(id % 100, 99) AS customer_id",
+        "if(id % 2 = 0 OR id DIV 100 = id % 100 % 5, make_date(2025, id DIV 100 + 1, 10), NULL) AS transaction_date",
+    )
+    scored = repeat_purchase.score_customers(lines, SPLIT).toPandas()
+
+    assert len(scored) == 99
+    assert list(scored.probability.round()) == list(scored.ordered_again) == list(1 - scored.customer_id % 2)

@@ -78,6 +78,12 @@ def test_a_lookup_spreads_a_hot_key_and_equals_a_plain_join(spark, without_broad
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 6000
 
 
+def test_a_lookup_spreads_hot_rows_that_come_from_one_task(spark, without_broadcasts):
+    rows = spark.range(0, 8000, numPartitions=1).selectExpr("id", "7L AS key")
+    joined = lookup(rows, spark.range(10).toDF("key"), ["key"])
+    assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 4000
+
+
 def test_an_as_of_join_finds_the_version_in_force(frame, chance, without_broadcasts):
     def moment() -> datetime:
         return START + timedelta(hours=chance.randrange(200))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -9,12 +11,18 @@ from tests.support import assert_as_stated, despite_stops, rows_of
 from tillhouse.__main__ import main
 from tillhouse.facts import FEEDS, ORDER_ITEMS, SHIPMENTS
 from tillhouse.jobs.summary import TOTALS, follow_gold, refresh_summary, refresh_summary_from_gold, summarize
+from tillhouse.lakehouse import Lakehouse
 from tillhouse.plans import catalog
 from tillhouse.sources.archive import LANDING_FILES, history_and_increments, read_archive
 from tillhouse.sources.landing import restore_files
 from tillhouse.sources.tables import Table
 
 
+@pytest.fixture
+def lake(lake: Lakehouse) -> Lakehouse:
+    return replace(lake, audited=True)
+
+
 @pytest.fixture
 def sales(spark):
     """Builds gold lines of one unit each, without a currency, on the given days."""

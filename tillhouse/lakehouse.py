@@ -54,11 +54,13 @@ class Lakehouse:
     """The most landed files that one batch loads into bronze."""
     max_bytes: int | None = None
     """The most input that one batch loads into silver or gold; by default, all that is new."""
+    audited: bool = True
+    """Whether loads also keep the file ledger and the quarantine, which the control counts read."""
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Lakehouse:
+    def temporary(cls, spark: SparkSession, audited: bool = False) -> Lakehouse:
         """An empty lakehouse in shared scratch space, which lasts until the application ends."""
-        return cls(spark, storage.scratch_folder(spark, "lakehouse"))
+        return cls(spark, storage.scratch_folder(spark, "lakehouse"), audited=audited)
 
     @property
     def landing(self) -> str:
@@ -81,9 +83,9 @@ class Lakehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
-    def ingest(self, feed: Feed, ledger: bool = True) -> Table:
+    def ingest(self, feed: Feed) -> Table:
         """Landing to bronze."""
-        ledger_path = self.path("ledger", feed.name) if ledger else None
+        ledger_path = self.path("ledger", feed.name) if self.audited else None
         folder, output = self.path("landing", feed.name), self.output("bronze", feed.name)
         return ingest_files(self.spark, feed.columns, folder, *output, ledger_path, self.max_files)
 
@@ -100,7 +102,9 @@ class Lakehouse:
         return ingest_files(self.spark, columns, folder, *self.output("bronze", name), max_files=self.max_files)
 
     def refine(self, feed: Feed, audits: Sequence[BatchHandler] = ()) -> Table:
-        """Bronze to silver."""
+        """Bronze to silver. ``audits`` see each bronze batch once it is merged."""
+        if self.audited:
+            audits = [*audits, partial(quarantine, feed, self.path("quarantine", feed.name))]
         bronze, output = self.path("bronze", feed.name), self.output("silver", feed.name)
         return load_silver(self.spark, feed, bronze, *output, audits=audits, max_bytes=self.max_bytes)
 
@@ -111,7 +115,8 @@ class Lakehouse:
 
     def load(self, feed: Feed) -> Table:
         """Carry one feed's new files to gold, each layer starting when the one before has finished."""
-        self._load_to_silver(feed)
+        self.ingest(feed)
+        self.refine(feed)
         return self.publish(feed)
 
     def backfill(self, feed: Feed) -> Table:
@@ -119,22 +124,20 @@ class Lakehouse:
         if feed.silver_month is None:
             raise ValueError(f"{feed.name} is not stored by month: load its history with max_bytes instead")
         gold = gold_table(self.spark, feed, self.path("gold", feed.name))
-        build_baseline(feed, self._load_to_silver(feed), gold)
-        return gold
-
-    def _load_to_silver(self, feed: Feed) -> Table:
         self.ingest(feed)
-        return self.refine(feed, [partial(quarantine, feed, self.path("quarantine", feed.name))])
+        build_baseline(feed, self.refine(feed), gold)
+        return gold
 
     def summarize(self) -> Table:
         """Create or refresh the daily summary."""
         return refresh_summary_from_gold(self.table("gold", ORDER_ITEMS.name), self.path("gold", "daily_summary"))
 
-    def run(self) -> None:
-        """The scheduled run: the three feeds, which do not depend on each other, and then the summary."""
+    def run(self, feeds: Sequence[Feed] = FEEDS) -> None:
+        """The scheduled run: the feeds, which do not depend on each other, and then the summary."""
         with for_csv_files(self.spark):
-            side_by_side(self.spark, self.load, FEEDS)
-        self.summarize()
+            side_by_side(self.spark, self.load, feeds)
+        if ORDER_ITEMS in feeds:
+            self.summarize()
 
     def compact(self, min_folders: int = 8) -> None:
         """Gather the months of silver and gold that daily loads have spread over many folders."""

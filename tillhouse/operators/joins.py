@@ -68,18 +68,24 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     rows, null included, of which there are at most ``1 / HOT_SHARE``. Their rows are spread over all shuffle
     partitions and their dimension rows are copied to each; all other keys are joined as usual.
     """
-    on = list(on)
     if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), on, how)
-    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    is_hot = is_among(key_hash, rows.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()[0])
+        return rows.join(F.broadcast(dimension), list(on), how)
+    is_hot = _has_hot_key(rows, on)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    # Not random, so that a retried task sends each row where it did before.
+    ids = (name for name, kind in rows.dtypes if kind in ("int", "bigint"))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *ids), salts)).otherwise(0))
     same_types = dimension.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
     copies = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A predicate that holds for every key with over ``HOT_SHARE`` of the rows, and perhaps for some others."""
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    return is_among(key_hash, rows.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()[0])
+
+
 def join_as_of(
     events: DataFrame, versions: DataFrame, on: Sequence[str], at: str, order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

@@ -12,6 +12,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.storage import materialize
+
 
 def _slot(time: str, gap: timedelta) -> Column:
     return F.window(time, f"{gap // timedelta(microseconds=1)} microseconds")["start"].alias("_slot")
@@ -27,14 +30,13 @@ def sessionize(events: DataFrame, key: Sequence[str], time: str, gap: timedelta,
 
     Each has ``session_start``, ``session_end``, ``event_count`` and the ``distinct_count`` of one column.
     """
-    visits = events.groupBy(*key, _slot(time, gap), distinct).agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_events")
-    )
+    span = F.min(time).alias("_first"), F.max(time).alias("_last")
+    visits = materialize(events.groupBy(*key, _slot(time, gap), distinct).agg(*span, F.count("*").alias("_events")))
     slots = visits.groupBy(*key, "_slot").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     openings = slots.withColumn("_opening", F.when(_follows_gap(key, F.col("_first"), gap), F.col("_first")))
     latest_opening = F.max("_opening").over(Window.partitionBy(*key).orderBy("_slot"))
     return (
-        visits.join(openings.select(*key, "_slot", latest_opening.alias("session_start")), [*key, "_slot"])
+        lookup(visits, openings.select(*key, "_slot", latest_opening.alias("session_start")), [*key, "_slot"], "inner")
         .groupBy(*key, "session_start")
         .agg(
             F.max("_last").alias("session_end"),

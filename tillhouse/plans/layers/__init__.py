@@ -36,7 +36,7 @@ def _files_of(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Data
 def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lakehouse.temporary(spark)
     restore_files(_files_of(spark, data_dir, [feed]), lake.landing)
-    return lake.ingest(feed, ledger=False).read().select("file_path", *feed.columns, "rescued_count", "rescued_data")
+    return lake.ingest(feed).read().select("file_path", *feed.columns, "rescued_count", "rescued_data")
 
 
 def _silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -162,19 +162,22 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str, first_run: date =
 
 
 def landing_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary of the landed order files, through stored bronze, silver and gold."""
+    """The daily summary of the landed order files, through stored bronze, silver and gold.
+
+    Loading stops after the history; a scheduled run then resumes with the rest and builds the summary.
+    """
     lake = Lakehouse.temporary(spark)
-    for files in history_and_increments(_files_of(spark, data_dir, [ORDER_ITEMS]), column="modified_at"):
-        restore_files(files, lake.landing)
-        lake.ingest(ORDER_ITEMS, ledger=False)
-        lake.refine(ORDER_ITEMS)
-        lake.publish(ORDER_ITEMS)
-    return _present_summary(lake.summarize())
+    history, increments = history_and_increments(_files_of(spark, data_dir, [ORDER_ITEMS]), column="modified_at")
+    restore_files(history, lake.landing)
+    lake.load(ORDER_ITEMS)
+    restore_files(increments, lake.landing)
+    lake.run([ORDER_ITEMS])
+    return _present_summary(lake.table("gold", "daily_summary"))
 
 
 def lakehouse_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control counts of each feed after a scheduled run over all landed files."""
-    lake = Lakehouse.temporary(spark)
+    lake = Lakehouse.temporary(spark, audited=True)
     restore_files(_files_of(spark, data_dir, FEEDS), lake.landing)
     lake.run()
     return lake.control_counts()

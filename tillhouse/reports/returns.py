@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.money import ratio
 from tillhouse.operators.dedup import present
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import cumulate, median
 from tillhouse.reports.columns import order_id, with_product
 from tillhouse.sources.storage import materialize
@@ -70,10 +70,10 @@ def rate_by_product(lines: DataFrame, returns: DataFrame, products: DataFrame) -
         .groupBy("product_id")
         .agg(F.count("*").alias("purchases"), F.count("returned").alias("returned"))
     )
-    counts = materialize(with_product(counts, products, "category_code"))
+    # A struct is never null, so products without a category find their rate too.
+    counts = materialize(with_product(counts, products, "category_code")).withColumn("peers", F.struct("category_code"))
     category_rate = ratio(F.sum("returned"), F.sum("purchases")).alias("category_rate")
-    categories = counts.groupBy("category_code").agg(category_rate)
-    return join_null_safe(counts, categories, ["category_code"]).select(
+    return lookup(counts, counts.groupBy("peers").agg(category_rate), ["peers"]).select(
         "product_id",
         "category_code",
         "purchases",

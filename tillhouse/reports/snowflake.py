@@ -9,6 +9,12 @@ from tillhouse.model import GoldModel
 from tillhouse.operators.dedup import keep_first, present
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.columns import order_id, with_brand_name, with_category_name, with_country, with_product
+from tillhouse.sources.storage import materialize
+
+
+def catalogue(model: GoldModel) -> DataFrame:
+    """Products with the names of their brand and their own category, so that a fact needs one join, not three."""
+    return with_category_name(with_brand_name(model.products, model.brands), model.categories)
 
 
 def order_lines_view(model: GoldModel) -> DataFrame:
@@ -16,8 +22,7 @@ def order_lines_view(model: GoldModel) -> DataFrame:
     facts = ["transaction_id", "seq_no", "date_id", "customer_id", "product_id"]
     measures = ["quantity", "unit_price_currency", "net_amount"]
     lines = with_country(model.lines.select(*facts, *measures, "transaction_date"), model.customers)
-    lines = with_product(lines, model.products, "sku", "brand_code", "category_code")
-    lines = with_category_name(with_brand_name(lines, model.brands), model.categories)
+    lines = with_product(lines, materialize(catalogue(model)), "sku", "brand_name", "category_name")
     return lines.withColumns(calendar_attributes("transaction_date")).select(
         *facts, *measures, "sku", "brand_name", "category_name", "country", "year", "quarter", "is_weekend"
     )
