@@ -19,12 +19,12 @@ RULES = {
     "quantity": (
         cleaning.clean_quantity,
         {"1": 1, "tWo": 2, "3.0": 3, " 2 ": 2, "2.9": 2, "-1": -1, "+7": 7, "-0.5": 0, "999999999": 999_999_999},
-        [" two", "three", "1234567890", "2.", ".5", "1e3", "\t2", "2\n", ""],
+        [" two", "three", "1234567890", "2.", ".5", "1e3", "\t2", "2\n", "-", ":", ""],
     ),
     "digits only": (
         cleaning.digits_only_number,
-        {"1250": 1250, "₹1,250": 1250, "$12.50": 1250, "-5": 5, " 12 each": 12, "007": 7},
-        ["n/a", "१२", "0000000001", ""],
+        {"1250": 1250, "₹1,250": 1250, "$12.50": 1250, "-5": 5, " 12 each": 12, "007": 7, "10%": 10, "1%5": 15},
+        ["n/a", "१२", "0000000001", "%", ""],
     ),
     "signed decimal": (
         cleaning.signed_decimal_number,

@@ -1,4 +1,7 @@
-"""Cleaning rules that turn the free text of the source systems into silver values."""
+"""Cleaning rules that turn the free text of the source systems into silver values.
+
+The number rules run on every order line, so they try the usual spelling first, which costs about half as much.
+"""
 
 from __future__ import annotations
 
@@ -23,9 +26,10 @@ def map_values(text: Column, mapping: Mapping[str, object], otherwise: Column) -
 
 def clean_quantity(text: Column, words: Mapping[str, int] = QUANTITY_WORDS) -> Column:
     """A count of units: a known word in any case, or a number of up to nine digits without its fraction."""
+    is_one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
     is_number = text.rlike(r"\A *[+-]?[0-9]{1,9}(?:\.[0-9]+)? *\z")
     spelled_out = map_values(F.lower(text), words, F.lit(None))
-    return F.when(is_number, F.substring_index(text, ".", 1).try_cast("int")).otherwise(spelled_out)
+    return F.when(is_one_digit | is_number, F.substring_index(text, ".", 1).try_cast("int")).otherwise(spelled_out)
 
 
 def digits_only_number(text: Column) -> Column:
@@ -33,7 +37,9 @@ def digits_only_number(text: Column) -> Column:
 
     A decimal point or minus sign is dropped like any other symbol, so ``$12.50`` is 1250 as well.
     """
-    return F.try_to_number(F.regexp_replace(text, "[^0-9]+", ""), F.lit("999999999")).cast(MONEY)
+    plain = F.substring_index(text, "%", 1).try_cast("int")
+    stripped = F.try_to_number(F.regexp_replace(text, "[^0-9]+", ""), F.lit("999999999"))
+    return F.when(text.rlike(r"\A[0-9]{1,9}%?\z"), plain.cast(MONEY)).otherwise(stripped.cast(MONEY))
 
 
 def signed_decimal_number(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from tillhouse.dimensions import PRODUCTS
-from tillhouse.facts import FEEDS, ORDER_ITEMS
+from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS
 from tillhouse.jobs.summary import follow_gold
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.session import side_by_side
@@ -16,7 +16,7 @@ from tillhouse.streaming import aggregates, orders
 def update_live_tables(lake: Lakehouse) -> dict[str, Table]:
     """Bring every live table up to date after a scheduled run. Category demand waits for the product dimension."""
     spark, silver = lake.spark, lake.path("silver", ORDER_ITEMS.name)
-    lines, shipments, returns = (lake.path("bronze", feed.name) for feed in FEEDS)
+    lines, shipments, returns = (lake.path("bronze", feed.name) for feed in (ORDER_ITEMS, SHIPMENTS, RETURNS))
     jobs = {
         "summary": partial(aggregates.maintain_summary, spark, silver),
         "daily_summary": partial(follow_gold, lake.table("gold", ORDER_ITEMS.name)),

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.dimensions import PRODUCTS
 from tillhouse.facts import ORDER_ITEMS, SHIPMENTS
@@ -137,10 +138,12 @@ def carrier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's monthly share of shipments first reported within its service level.
 
-    The feed has no delivery times, so the day of a shipment's first record stands in for them.
+    The feed has no delivery times, so the day of a shipment's first record stands in for them, as
+    ``measured_until`` says.
     """
     bronze = read_archive(spark, data_dir, SHIPMENTS.bronze_archive)
-    return carriers.service_levels(SHIPMENTS.to_fact(bronze), carriers.first_confirmations(bronze))
+    levels = carriers.service_levels(SHIPMENTS.to_fact(bronze), carriers.first_confirmations(bronze))
+    return levels.withColumn("measured_until", F.lit("first_report"))
 
 
 def carrier_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ SELECT date_trunc('month', order_dt)::DATE AS month_start, carrier, carrier_grou
   count(*) AS shipments, count(took) AS measured, count(*) FILTER (took <= service_days) AS on_time,
   avg((took <= service_days)::INT) AS on_time_share,
   list_sort(list(took))[(count(took) * 50 + 99) // 100] AS p50_days,
-  list_sort(list(took))[(count(took) * 95 + 99) // 100] AS p95_days
+  list_sort(list(took))[(count(took) * 95 + 99) // 100] AS p95_days, 'first_report' AS measured_until
 FROM (
   SELECT *, if(carrier_group = 'Domestic', 5, 10) AS service_days,
     if(confirmed >= order_dt, confirmed - order_dt, NULL)::INT AS took

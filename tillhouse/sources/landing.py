@@ -69,7 +69,7 @@ def for_csv_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.files.minPartitionNum": tasks,
         # By default Spark looks up each file of a batch in a task of its own, and then reads at most 32 in one task.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-        "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.files.openCostInBytes": "8k",
         # The code that types a wide record can outgrow the largest method that the JVM compiles.
         "spark.sql.codegen.hugeMethodLimit": "8000",
     }
