@@ -80,12 +80,16 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def deliveries(
-    data_dir: str, table: str, folder: str, column: str = "ingested_at", cuts: Sequence = RUN_TIMES
+    data_dir: str, table: str, folder: str, column: str = "ingested_at", cuts: Sequence = RUN_TIMES, late: bool = False
 ) -> Iterator[str]:
-    """Copy an archived table to ``folder`` piece by piece, cut along ``column``, yielding the folder after each."""
+    """Copy an archived table to ``folder`` piece by piece, cut along ``column``, yielding the folder after each.
+
+    With ``late``, the first piece comes last.
+    """
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for number, (low, high) in enumerate(pairwise([None, *cuts, None])):
+    first, *rest = pairwise([None, *cuts, None])
+    for number, (low, high) in enumerate([*rest, first] if late else [first, *rest]):
         piece = rows if low is None else rows.filter(pc.field(column) >= low)
         piece = piece if high is None else piece.filter(pc.field(column) < high)
         pq.write_table(piece, f"{folder}/{number}.parquet")

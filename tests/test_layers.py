@@ -5,7 +5,6 @@ from __future__ import annotations
 import shutil
 from dataclasses import replace
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -52,12 +51,8 @@ def test_facts_survive_runs_and_stops(lake, odd_archive, subject):
         (CORRECTED_ORDER_ITEMS, "order_items_corrections_upsert"),
     ],
 )
-def test_silver_does_not_depend_on_the_order_of_batches(lake, tmp_path, odd_archive, feed, statement):
-    *_, pieces = deliveries(odd_archive, feed.bronze_archive, str(tmp_path / "pieces"), cuts=ONE_CUT)
-    bronze = Path(lake.path("bronze", feed.name))
-    bronze.mkdir(parents=True)
-    for piece in sorted(Path(pieces).iterdir(), reverse=True):
-        shutil.copy(piece, bronze)
+def test_silver_does_not_depend_on_the_order_of_batches(lake, odd_archive, feed, statement):
+    for _ in deliveries(odd_archive, feed.bronze_archive, lake.path("bronze", feed.name), cuts=ONE_CUT, late=True):
         silver = lake.refine(feed)
     assert_as_stated(silver.read(), odd_archive, statement)
 

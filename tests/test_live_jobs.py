@@ -14,7 +14,7 @@ from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.model import GoldModel
 from tillhouse.sources.tables import Table
-from tillhouse.streaming import aggregates, dedup, orders
+from tillhouse.streaming import aggregates, customers, dedup, orders
 
 
 def bronze_runs(lake: Lakehouse, archive: str, feed: Feed) -> Iterator[str]:
@@ -23,9 +23,11 @@ def bronze_runs(lake: Lakehouse, archive: str, feed: Feed) -> Iterator[str]:
 
 @pytest.fixture(scope="module")
 def silver_commits(spark, odd_archive, tmp_path_factory) -> list[Path]:
+    """The earliest arrivals are loaded last, so the final commit revises lines that the jobs have already seen."""
     lake = Lakehouse(spark, str(tmp_path_factory.mktemp("lake")), audited=False)
-    for _ in bronze_runs(lake, odd_archive, ORDER_ITEMS):
+    for _ in deliveries(odd_archive, ORDER_ITEMS.bronze_archive, lake.path("bronze", ORDER_ITEMS.name), late=True):
         silver = lake.refine(ORDER_ITEMS)
+    assert not silver.last_changes().where("change_type = 'update_preimage'").isEmpty()
     return sorted(Path(silver.path).glob("commit_version=*"))
 
 
@@ -56,7 +58,7 @@ def test_category_demand(spark, odd_archive, silver_runs, output):
 
 def test_customer_totals(spark, odd_archive, silver_runs, output):
     for silver in silver_runs:
-        totals = despite_stops(aggregates.maintain_customer_totals, spark, silver, *output)
+        totals = despite_stops(customers.maintain_customer_totals, spark, silver, *output)
     assert_as_stated(totals.read(), odd_archive, "stream_customer_totals")
 
 

@@ -10,7 +10,7 @@ from tillhouse.jobs.summary import follow_gold
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.session import side_by_side
 from tillhouse.sources.tables import Table
-from tillhouse.streaming import aggregates, orders
+from tillhouse.streaming import aggregates, customers, orders
 
 
 def update_live_tables(lake: Lakehouse) -> dict[str, Table]:
@@ -21,7 +21,7 @@ def update_live_tables(lake: Lakehouse) -> dict[str, Table]:
         "summary": partial(aggregates.maintain_summary, spark, silver),
         "daily_summary": partial(follow_gold, lake.table("gold", ORDER_ITEMS.name)),
         "hourly_revenue": partial(aggregates.maintain_hourly_revenue, spark, silver),
-        "customer_totals": partial(aggregates.maintain_customer_totals, spark, silver),
+        "customer_totals": partial(customers.maintain_customer_totals, spark, silver),
         "order_sessions": partial(orders.maintain_sessions, spark, silver),
         "confirmed_returns": partial(orders.match_returns, spark, silver, returns),
         "unshipped_alerts": partial(orders.alert_unshipped, spark, lines, shipments),

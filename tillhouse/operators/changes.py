@@ -39,6 +39,16 @@ def signed(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return known.withColumn("sign", F.when(of_type(INSERT, POSTIMAGE), 1).otherwise(-1).cast("bigint"))
 
 
+def signed_count(column: str) -> Column:
+    """Aggregate of signed rows: how many values of the column enter the table, less those that leave it."""
+    return F.expr(f"coalesce(sum(if({column} IS NULL, 0, sign)), 0)")
+
+
+def signed_total(column: str) -> Column:
+    """Aggregate of signed rows: by how much they change the table's sum of the column."""
+    return F.expr(f"coalesce(sum(if(sign > 0, {column}, -{column})), 0)")
+
+
 def net_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Collapse the feed to one ``upsert`` or ``delete`` per key. Within a commit, a write outranks a delete."""
     values = value_columns(changes, key)

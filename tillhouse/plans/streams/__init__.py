@@ -11,7 +11,7 @@ from tillhouse.functions.money import as_doubles
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.model import GoldModel
 from tillhouse.sources.archive import archive_path
-from tillhouse.streaming import aggregates, dedup, orders
+from tillhouse.streaming import aggregates, customers, dedup, orders
 from tillhouse.streaming.silver import load_silver
 
 
@@ -53,8 +53,8 @@ def stream_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime lines, orders, spend and latest purchase in each currency."""
     lake = Lakehouse.temporary(spark)
-    silver = _silver_lines(lake, data_dir, aggregates.CUSTOMER_TOTALS_READS)
-    totals = aggregates.maintain_customer_totals(spark, silver, *lake.output("live", "customer_totals"))
+    silver = _silver_lines(lake, data_dir, customers.CUSTOMER_TOTALS_READS)
+    totals = customers.maintain_customer_totals(spark, silver, *lake.output("live", "customer_totals"))
     return as_doubles(totals.read())
 
 

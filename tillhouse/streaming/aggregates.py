@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from tillhouse.facts import ORDER_ITEMS
 from tillhouse.facts.order_items import PRICING_COLUMNS, priced
 from tillhouse.functions.dates import date_key, day_of
-from tillhouse.functions.money import sum_or_zero
 from tillhouse.jobs.summary import TOTALS, summary_table
-from tillhouse.operators.changes import INSERT, signed
+from tillhouse.operators.changes import signed, signed_count, signed_total
 from tillhouse.operators.dedup import present
-from tillhouse.operators.joins import stack
-from tillhouse.operators.merge import INSERT_ONLY, MergeRule, added_up, row_of
+from tillhouse.operators.merge import MergeRule, added_up
 from tillhouse.reports.columns import currency
 from tillhouse.sources.readers import stream_changes
 from tillhouse.sources.tables import Step, Table
@@ -28,25 +26,15 @@ from tillhouse.streaming.runner import drain
 HOURLY_REVENUE_READS = ("order_ts", "unit_price_currency", "coupon_code", *PRICING_COLUMNS)
 CATEGORY_DEMAND_READS = ("order_ts", "product_id", "quantity")
 SUMMARY_READS = ("dt", "unit_price_currency", *PRICING_COLUMNS)
-CUSTOMER_TOTALS_READS = ("order_id", "order_ts", "customer_id", "unit_price_currency", *PRICING_COLUMNS)
 
 
 def _signed_lines(spark: SparkSession, changes_path: str, columns: Sequence[str]) -> DataFrame:
     return signed(stream_changes(spark, changes_path), ORDER_ITEMS.key).select("sign", *columns)
 
 
-def _signed_count(column: str) -> Column:
-    """How many values of the column enter the table, less those that leave it."""
-    return F.expr(f"coalesce(sum(if({column} IS NULL, 0, sign)), 0)")
-
-
-def _signed_total(column: str) -> Column:
-    return F.expr(f"coalesce(sum(if(sign > 0, {column}, -{column})), 0)")
-
-
 def _signed_sum(column: str) -> Column:
     """Like a plain sum over the lines that remain: null if none of them has a value."""
-    return F.when(_signed_count(column) != 0, _signed_total(column))
+    return F.when(signed_count(column) != 0, signed_total(column))
 
 
 def _add_until_zero(counters: Sequence[str]) -> MergeRule:
@@ -74,7 +62,7 @@ def maintain_hourly_revenue(spark: SparkSession, changes_path: str, table_path:
         .groupBy(F.window("order_ts", "1 hour")["start"].alias("hour_start"), currency())
         .agg(
             F.sum("sign").alias("line_count"),
-            _signed_count("coupon_code").alias("coupon_lines"),
+            signed_count("coupon_code").alias("coupon_lines"),
             _signed_sum("quantity").alias("units"),
             _signed_sum("net_amount").alias("net_amount"),
         )
@@ -100,8 +88,8 @@ def maintain_category_demand(
     table = Table(spark, table_path, ["window_start", "category_code"])
     counters = {
         "line_count": F.sum("sign"),
-        "lines_with_units": _signed_count("quantity"),
-        "units": _signed_total("quantity"),
+        "lines_with_units": signed_count("quantity"),
+        "units": signed_total("quantity"),
     }
     sums = [F.sum(name).alias(name) for name in counters]
     window_starts = F.explode(F.sequence(F.date_sub("day", days - 1), "day"))
@@ -139,7 +127,7 @@ def maintain_summary(spark: SparkSession, changes_path: str, table_path: str, ch
     Read the table with ``live_groups``.
     """
     summary = summary_table(spark, table_path)
-    amounts = [_signed_total(column).alias(total) for total, column in TOTALS.items()]
+    amounts = [signed_total(column).alias(total) for total, column in TOTALS.items()]
 
     def add(changes: DataFrame, step: Step) -> None:
         days = priced(changes).groupBy("dt", currency()).agg(F.sum("sign").alias("line_count"), *amounts)
@@ -148,45 +136,3 @@ def maintain_summary(spark: SparkSession, changes_path: str, table_path: str, ch
 
     drain(_signed_lines(spark, changes_path, SUMMARY_READS), checkpoint, add, summary)
     return summary
-
-
-def maintain_customer_totals(spark: SparkSession, changes_path: str, table_path: str, checkpoint: str) -> Table:
-    """Keep each customer's lifetime lines, orders, spend and latest purchase in each currency.
-
-    Customers grow with the business, so the stored table is the state. A side table of the orders already
-    counted keeps an order whose lines come in several batches from counting twice. Each line counts as it was
-    first inserted into silver.
-    """
-    key = ["customer_id", "currency"]
-    totals = Table(spark, table_path, key)
-    counted = Table(spark, f"{table_path}/orders_counted", ["order_id", *key], change_feed=True)
-    last_order = ["last_order_ts", "last_order_id"]
-    later_order = f"greatest({row_of('stored', last_order)}, {row_of('new', last_order)})"
-    rule = MergeRule(
-        assign={
-            **added_up(["line_count", "order_count", "spend"]),
-            "first_order_ts": "least(stored.first_order_ts, new.first_order_ts)",
-            **{name: f"{later_order}.{name}" for name in last_order},
-        }
-    )
-
-    def add(lines: DataFrame, step: Step) -> None:
-        counted.merge(lines.select(*counted.key).distinct(), INSERT_ONLY, step)
-        latest = F.max(F.when(present("order_ts"), F.struct("order_ts", "order_id")))
-        additions = (
-            stack([lines, counted.last_changes().select(*key, F.lit(1).alias("new_order"))])
-            .groupBy(*key)
-            .agg(
-                F.count("order_id").alias("line_count"),
-                F.count("new_order").alias("order_count"),
-                sum_or_zero("net_amount").alias("spend"),
-                F.min("order_ts").alias("first_order_ts"),
-                latest["order_ts"].alias("last_order_ts"),
-                latest["order_id"].alias("last_order_id"),
-            )
-        )
-        totals.merge(additions, rule, step)
-
-    lines = priced(stream_changes(spark, changes_path, [INSERT]).where(present("customer_id")))
-    drain(lines.select("customer_id", currency(), "order_id", "order_ts", "net_amount"), checkpoint, add, totals)
-    return totals

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
 from tillhouse.facts.returns import POLICY_DAYS
 from tillhouse.functions.dates import day_of, timestamp_literal
-from tillhouse.operators.changes import INSERT
 from tillhouse.operators.dedup import present
 from tillhouse.operators.joins import key_span, lookup, stack
 from tillhouse.operators.merge import INSERT_ONLY, MergeRule, lowest_wins, when_different
@@ -105,26 +104,35 @@ def match_returns(
     checkpoint: str,
     policy_days: int = POLICY_DAYS,
 ) -> Table:
-    """Append each pair of an order line and a return within the policy, once, whichever of them came first."""
-    silver = Table(spark, silver_lines_path)
-    matches = Table(spark, table_path, ["order_id", "item_seq", "return_ts"], change_feed=True)
+    """Append each pair of an order line and a return within the policy, once, whichever of them came first.
+
+    A match is withdrawn only if silver revises its line so that it no longer fits.
+    """
+    silver, line_key = Table(spark, silver_lines_path), list(ORDER_ITEMS.key)
+    matches = Table(spark, table_path, [*line_key, "return_ts"], change_feed=True)
     seen = Table(spark, f"{table_path}/returns_seen", _EVENT_COLUMNS)
+    differs = when_different(RETURN_MATCH_READS).update_if
+    rule = MergeRule(update_if=differs, delete_if="merged.return_days IS NULL")
 
-    def of_same_orders(table: Table, rows: DataFrame) -> DataFrame:
-        return table.read().where(key_span(rows, ["order_id"]).contains)
+    def with_matches_of(changed: DataFrame, found: DataFrame) -> DataFrame:
+        """Add the changed lines' matches with earlier returns and, without ``return_days``, those they have lost."""
+        is_nearby = key_span(changed, ["order_id"]).contains
+        lines = silver.read().where(is_nearby).join(changed, line_key, "left_semi")
+        stored = matches.read().where(is_nearby).join(changed, line_key, "left_semi")
+        valid = found.unionByName(match_within_policy(lines, seen.read().where(is_nearby), policy_days)).distinct()
+        return valid.join(stored.select(*matches.key), list(matches.key), "full")
 
     def match(batch: DataFrame, step: Step) -> None:
         with storage.caching() as cache:
             events = cache(batch.where(present("return_ts")).select(*_EVENT_COLUMNS).distinct())
-            found = match_within_policy(of_same_orders(silver, events), events, policy_days)
+            lines = silver.read().where(key_span(events, ["order_id"]).contains)
+            found = match_within_policy(lines, events, policy_days)
             if seen.exists():
-                new_lines = batch.where(present("order_ts"))
-                late_matches = match_within_policy(new_lines, of_same_orders(seen, new_lines), policy_days)
-                found = found.unionByName(late_matches).distinct()
-            matches.merge(found, INSERT_ONLY, step)
+                found = with_matches_of(cache(batch.where(present(*line_key)).select(*line_key)), found)
+            matches.merge(found, rule, step)
             seen.merge(events, INSERT_ONLY, step)
 
-    lines = stream_changes(spark, silver_lines_path, [INSERT]).select(*RETURN_MATCH_READS)
+    lines = stream_changes(spark, silver_lines_path).select(*line_key)
     events = RETURNS.accepted(stream_rows(spark, bronze_returns_path)).where(present("product_id"))
     drain(stack([lines, events.select(*_EVENT_COLUMNS)]), checkpoint, match, matches)
     return matches
