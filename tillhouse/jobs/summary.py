@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, month_of
 from tillhouse.operators.joins import stack
-from tillhouse.operators.merge import when_different
+from tillhouse.operators.merge import upsert
 from tillhouse.reports.columns import currency
 from tillhouse.sources.readers import stream_changes
 from tillhouse.sources.tables import MONTH, Step, Table
@@ -47,12 +47,12 @@ def refresh_summary(lines: DataFrame, summary_path: str, days: int = REFRESH_DAY
     shows what that leaves out, and ``follow_gold`` leaves out nothing.
     """
     summary = summary_table(lines.sparkSession, summary_path)
-    if summary.exists():
-        newest = lines.agg(F.max("transaction_date")).first()[0]
-        if newest is None:
-            return summary
-        lines = lines.where(F.col("transaction_date") >= F.date_sub(F.lit(newest), days))
-    summary.merge(summarize(lines), when_different(list(TOTALS)))
+    if not summary.exists():
+        summary.overwrite(summarize(lines))
+    elif newest := lines.agg(F.max("transaction_date")).first()[0]:
+        recent = summarize(lines.where(F.col("transaction_date") >= F.date_sub(F.lit(newest), days)))
+        # With one row per day and currency, writing the table again costs less than finding what changed.
+        summary.overwrite(upsert(summary.read(), recent, SUMMARY_KEY))
     return summary
 
 
