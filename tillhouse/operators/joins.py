@@ -55,35 +55,64 @@ def is_among(expression: str, integers: Sequence[int]) -> Column:
     return F.expr(f"{expression} IN ({', '.join(f'{value:d}L' for value in integers)})" if integers else "false")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of the rows."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", key_source: DataFrame | None = None
+) -> DataFrame:
     """Join many rows to a dimension that has few rows per key.
 
-    A dimension that fits is broadcast. Otherwise one pass finds the keys that hold over ``HOT_SHARE`` of the
-    rows, null included, of which there are at most ``1 / HOT_SHARE``. Their rows are spread over all shuffle
-    partitions and their dimension rows are copied to each; all other keys are joined as usual.
+    A dimension that fits is broadcast. Otherwise the hot keys are found and spread. They are looked for in
+    ``rows``, so rows that are costly to compute should name as ``key_source`` the stored table they come from.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
-    is_hot = _has_hot_key(rows, on)
+    keys = rows if key_source is None else _with_types_of(rows, key_source, on)
+    return salted_join(rows, dimension, on, hot_keys(keys, on), how)
+
+
+def key_hash(on: Sequence[str]) -> str:
+    """SQL for the one integer by which a hot key is named, whatever its columns and nulls."""
+    return f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys that hold over ``HOT_SHARE`` of the rows, of which there are under ``1 / HOT_SHARE``.
+
+    A frequent-items sketch names candidates and a count confirms them; neither shuffles the rows.
+    """
+    keys = rows.selectExpr(f"{key_hash(on)} AS key")
+    is_candidate = is_among("key", keys.stat.freqItems(["key"], HOT_SHARE).first()[0])
+    counts = dict(keys.groupBy(F.when(is_candidate, F.col("key"))).count().collect())
+    least = max(HOT_SHARE * sum(counts.values()), 1)
+    return sorted(key for key, count in counts.items() if key is not None and count > least)
+
+
+def salted_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], hot: Sequence[int], how: str) -> DataFrame:
+    """A join in which the rows of the ``hot`` keys are spread over all tasks and their dimension rows sent to each."""
+    if not hot:
+        return rows.join(dimension, list(on), how)
+    is_hot = is_among(key_hash(on), hot)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Not random, so that a retried task sends each row where it did before.
     ids = (name for name, kind in rows.dtypes if kind in ("int", "bigint"))
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *ids), salts)).otherwise(0))
-    same_types = dimension.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
-    copies = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    copies = _with_types_of(rows, dimension, on).withColumn("_salt", every_salt)
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """A predicate that holds for every key with over ``HOT_SHARE`` of the rows, and perhaps for some others."""
-    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    return is_among(key_hash, rows.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()[0])
+def _with_types_of(model: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Equal keys hash alike only if their types are the same."""
+    return rows.withColumns({name: F.col(name).try_cast(model.schema[name].dataType) for name in on})
 
 
 def join_as_of(
