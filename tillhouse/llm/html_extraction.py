@@ -7,6 +7,7 @@ other classes. The valid classes are the template, and the text between their to
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.execution import join_counted, map_batches, map_slices, on_all_cores, stored
-from tillhouse.llm.markup import CONTAINERS, HEADINGS, Page, scan
+from tillhouse.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page, scan
 from tillhouse.operators.joins import lookup
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
@@ -24,12 +25,14 @@ HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 AGREEMENT = 0.9
 # A host may have several layouts; a slot with less than this share of the richest one's prose is no article.
 RIVAL_SLOT_SHARE = 0.25
+# Of a fixed row of like containers, such as a page's columns, those with less than this share of the richest one's.
+RIVAL_COLUMN_SHARE = 0.5
 MENU_LINK_SHARE = 2 / 3
 
 Template = Mapping[int, float]
 """The tokens of a host's valid classes, each with its prose score if it opens an article slot and else with 0."""
 
-_TOKEN = pa.struct([("token", pa.int64()), ("slot", pa.int64()), ("prose", pa.int64()), ("new", pa.bool_())])
+_TOKEN = pa.struct([*((name, pa.int64()) for name in ("token", "slot", "prose", "kind")), ("new", pa.bool_())])
 _ORDER = pa.struct([("host", pa.string()), ("class", pa.int64()), ("order", pa.int64()), ("pages", pa.int64())])
 
 
@@ -38,8 +41,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     ``templates`` is a result of ``deduce_templates``, by default for these pages. A page whose host has none, or
     that does not follow it, is its own template, so its container with the most prose is taken. Scripts, styles,
-    link lists and what the markup calls navigation, adverts, forms or comments never count. Character references
-    are decoded, white space becomes single spaces, and blocks are joined by a space in page order.
+    link lists, boxes with a caption from the template, and what the markup calls navigation, adverts, forms or
+    comments never count. Character references are decoded, white space becomes single spaces, and blocks are
+    joined by a space in page order.
 
     Returns ``page_id``, ``url``, ``text`` and ``by_template`` for every input row, be it repeated or without id;
     other input columns are ignored. Null or empty ``html`` gives the empty text, long pages are read whole, and a
@@ -59,12 +63,12 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     times the tokens of an average page.
     """
     hosted = pages.select(_host(), F.hash("page_id", "url", "html").alias("draw"), whole_text("html"))
-    schema = "host string, draw int, tokens array<struct<token: long, slot: long, prose: long, new: boolean>>"
+    schema = "host string, draw int, tokens array<struct<token: long, slot: long, prose: long, kind: long, new: boolean>>"
     scanned = stored(map_slices(on_all_cores(hosted.where(F.col("host").isNotNull())), "html", _tokenize, schema))
     hosts = stored(scanned.groupBy("host").count())
     tokens = stored(
         scanned.select("host", "draw", F.inline("tokens"))
-        .groupBy("host", "token", "slot")
+        .groupBy("host", "token", "slot", "kind")
         .agg(
             F.count_if("new").alias("pages"),
             F.count("*").alias("uses"),
@@ -116,20 +120,38 @@ def main_text(page: Page, template: Template) -> str:
     """The text of the page's best slot, widened to the article element around it, with the headline before it."""
     containers = [element for element in page.elements if element.tag in CONTAINERS]
     best = max(containers, key=lambda element: template.get(element.role, 0))
-    regions = [element.article or element for element in containers if element.role == best.role]
+    slots = [element for element in containers if element.kind == best.kind and template.get(element.role, 1)]
+    regions = [element.article or element for element in slots or [best]]
     first, end = regions[0].first, regions[-1].end
-    inside = page.blocks[first:end]
-    if inside and regions[0].tag != "article" and all(block.element.tag != "h1" for block in inside):
-        inside = [block for block in page.blocks[:first] if block.element.tag == "h1"][-1:] + inside
+    boxed = _in_captioned_boxes(page, template, slots or [best])
+    inside = [block for at, block in enumerate(page.blocks[first:end], first) if at not in boxed or _is_headline(block)]
+    if inside and regions[0].tag != "article" and not any(map(_is_headline, inside)):
+        inside = list(filter(_is_headline, page.blocks[:first]))[-1:] + inside
 
     link_surplus: dict[int, float] = defaultdict(float)
     for block in inside:
         if block.element.tag != "p" and block.element.tag not in HEADINGS:
-            link_surplus[block.element.role] += block.link_chars - MENU_LINK_SHARE * len(block.text)
-    own = (block for block in inside if block.token not in template and link_surplus[block.element.role] <= 0)
+            link_surplus[block.element.kind] += block.link_chars - MENU_LINK_SHARE * len(block.text)
+    own = (block for block in inside if block.token not in template and link_surplus[block.element.kind] <= 0)
     return " ".join(block.text for block in own)
 
 
+def _is_headline(block: Block) -> bool:
+    return block.element.tag == "h1"
+
+
+def _in_captioned_boxes(page: Page, template: Template, slots: Sequence[Element]) -> set[int]:
+    """The numbers of the blocks in containers that begin with a text of the template and hold no article slot."""
+    starts, boxed = [slot.first for slot in slots], set()
+    for box in page.elements:
+        if box.tag in CONTAINERS and box.first < box.end and box.first not in boxed:
+            following = slots[min(bisect_left(starts, box.first), len(slots) - 1)]
+            holds_slot = box.first <= following.first and following.end <= box.end
+            if page.blocks[box.first].token in template and not holds_slot:
+                boxed.update(range(box.first, box.end))
+    return boxed
+
+
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host")
 
@@ -154,32 +176,41 @@ def _valid_classes(scanned: DataFrame, classes: DataFrame) -> DataFrame:
 def _scored_slots(template: DataFrame, tokens: DataFrame) -> DataFrame:
     """Give each template token the ``score`` of the slot that it opens.
 
-    The score is the slot's varying prose per page, lowered where the slot repeats on a page as comments do. A slot
-    whose prose is mostly the same on all pages is no article.
+    The score is the varying prose per page in the slots of its kind, lowered where they repeat on a page as
+    comments do. A slot whose prose is mostly the same on all pages is no article. Slots of one kind that fall into
+    several classes are a list, and count together. In a single class they are columns, of which the poor ones do not.
     """
 
     def prose_by_slot(rows: DataFrame, name: str) -> DataFrame:
         texts = rows.where(F.col("slot").isNotNull())
         return texts.groupBy("host", F.col("slot").alias("token")).agg(F.sum("prose").alias(name))
 
+    of_kind = Window.partitionBy("host", "kind")
     varying = F.col("all_prose") - F.coalesce("fixed_prose", F.lit(0))
-    score = F.when(2 * varying > F.col("all_prose"), varying / F.sqrt("pages") / F.sqrt("uses"))
+    per_use = F.when(2 * varying > F.col("all_prose"), varying / F.col("uses"))
+    is_list = F.min("class").over(of_kind) != F.max("class").over(of_kind)
+    counts = per_use >= F.when(is_list, 0).otherwise(RIVAL_COLUMN_SHARE * F.max(per_use).over(of_kind))
+    prose, uses = (F.sum(F.when(F.col("counts"), amount)).over(of_kind) for amount in (varying, F.col("uses")))
+    score = F.when(F.col("counts"), prose / F.sqrt(F.max("pages").over(of_kind)) / F.sqrt(uses))
     is_rival = F.col("score") >= RIVAL_SLOT_SHARE * F.max("score").over(Window.partitionBy("host"))
     return (
         template.join(prose_by_slot(tokens, "all_prose"), ["host", "token"], "left")
         .join(prose_by_slot(template, "fixed_prose"), ["host", "token"], "left")
+        .repartition("host")
+        .withColumn("counts", counts)
         .withColumn("score", score)
         .select("host", "token", F.when(is_rival, F.col("score")).otherwise(0.0).alias("score"))
     )
 
 
 def _own_template(page: Page) -> Template:
+    kind_of = {element.role: element.kind for element in page.elements}
     prose: Counter[int] = Counter()
     for token in page.tokens:
         if token.slot is not None:
-            prose[token.slot] += token.prose
-    uses = Counter(element.role for element in page.elements)
-    return {slot: chars / uses[slot] ** 0.5 for slot, chars in prose.items()}
+            prose[kind_of[token.slot]] += token.prose
+    uses = Counter(element.kind for element in page.elements)
+    return {role: prose[kind] / uses[kind] ** 0.5 for role, kind in kind_of.items()}
 
 
 def _tokenize(pages: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,7 +1,8 @@
 """A forgiving HTML scanner that turns a page into block elements, text blocks and one sequence of tokens.
 
 A token stands for the opening or closing of a block element, or for a block of text. It is a hash that includes
-the element's *role*, its path of tags and classes from the root, so the same tag in two places is two tokens.
+the element's *role*, so the same tag in two places is two tokens. An element's *kind* is its path of tags and classes
+from the root; its role also tells which of several like containers each step is.
 """
 
 from __future__ import annotations
@@ -43,6 +44,10 @@ FURNITURE_WORDS = frozenset(
     "promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
 
+# Of these elements, like ones side by side have roles of their own up to a number, and all later ones share one.
+POSITIONED = CONTAINERS | {"table", "tr"}
+POSITIONS = 8
+
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -62,6 +67,7 @@ class Element:
     """A block element, which holds the page's text blocks from ``first`` up to ``end``."""
 
     tag: str
+    kind: int
     role: int
     slot: int
     """The role of the nearest container, which may be the element itself."""
@@ -84,6 +90,8 @@ class Token(NamedTuple):
     """For text, the slot that it fills; null for markup."""
     prose: int = 0
     """Its characters outside links."""
+    kind: int | None = None
+    """For the opening of a container, its kind."""
 
 
 class Page(NamedTuple):
@@ -121,10 +129,11 @@ class _Open(NamedTuple):
 
 class _Scanner:
     def __init__(self) -> None:
-        root = Element("html", 0, 0, 0)
-        self.page = Page([root], [], [Token(root.role)])
+        root = Element("html", 0, 0, 0, 0)
+        self.page = Page([root], [], [Token(root.role, kind=root.kind)])
         self._stack = [_Open("", root, 0, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list, {"": [0]})
+        self._opened: dict[tuple[Element, str], int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -148,12 +157,7 @@ class _Scanner:
         # The header of an article holds its title; any other is the site's.
         is_furniture = tag != "main" and (is_furniture or is_marked or is_header and not self._depths["article"])
         if tag in BLOCKS:
-            role = _hash(name, block.role)
-            article = block if block.tag == "article" else block.article
-            slot = role if tag in CONTAINERS else block.slot
-            block, depth = Element(tag, role, slot, len(self.page.blocks), article=article), len(self._stack)
-            self.page.elements.append(block)
-            self.page.tokens.append(Token(role))
+            block, depth = self._open_block(tag, name, block), len(self._stack)
         self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, block, depth, is_furniture, is_link or tag == "a"))
 
@@ -173,6 +177,18 @@ class _Scanner:
                 self.page.tokens.append(Token(~inside.block.role))
             self._depths[self._stack.pop().tag].pop()
 
+    def _open_block(self, tag: str, name: str, parent: Element) -> Element:
+        kind = _hash(name, parent.kind)
+        if tag in POSITIONED:
+            self._opened[parent, name] += 1
+            name = f"{name}#{min(self._opened[parent, name], POSITIONS)}"
+        role = _hash(name, parent.role)
+        slot = role if tag in CONTAINERS else parent.slot
+        article = parent if parent.tag == "article" else parent.article
+        self.page.elements.append(Element(tag, kind, role, slot, len(self.page.blocks), article=article))
+        self.page.tokens.append(Token(role, kind=kind if tag in CONTAINERS else None))
+        return self.page.elements[-1]
+
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             element = self._stack[-1].block
