@@ -97,9 +97,10 @@ def test_keys_are_forgotten_after_the_horizon(spark, lake, odd_archive, output):
     assert min(rows_of(remembered, "ingested_at")) == (datetime(2025, 12, 15),)
 
 
-def test_a_replay_in_a_later_run_is_dropped(spark, lake, odd_archive, output):
-    for number, bronze in enumerate(bronze_runs(lake, odd_archive, RETURNS)):
+def test_replays_are_dropped_and_records_that_come_months_late_are_not(spark, lake, odd_archive, output):
+    runs = deliveries(odd_archive, RETURNS.bronze_archive, lake.path("bronze", RETURNS.name), late=True)
+    for number, bronze in enumerate(runs):
         if number:
             shutil.copy(f"{bronze}/{number - 1}.parquet", f"{bronze}/{number - 1}-again.parquet")
-        records = dedup.drop_replays(spark, bronze, *output)
-    assert_as_stated(records, odd_archive, "stream_drop_replays")
+        records = despite_stops(dedup.drop_replays, spark, bronze, *output)
+    assert_as_stated(records.read(), odd_archive, "stream_drop_replays")

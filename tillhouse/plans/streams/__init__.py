@@ -10,7 +10,7 @@ from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS
 from tillhouse.functions.money import as_doubles
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.model import GoldModel
-from tillhouse.sources.archive import archive_path
+from tillhouse.sources.archive import archive_path, read_archive, replay
 from tillhouse.streaming import aggregates, customers, dedup, orders
 from tillhouse.streaming.silver import load_silver
 
@@ -23,8 +23,10 @@ def _silver_lines(lake: Lakehouse, data_dir: str, columns: Sequence[str]) -> str
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze return record once, without the exact copies that a repeated load leaves behind."""
-    bronze = archive_path(data_dir, RETURNS.bronze_archive)
-    return dedup.drop_replays(spark, bronze, *Lakehouse.temporary(spark).output("silver", "return_records"))
+    lake = Lakehouse.temporary(spark)
+    for bronze in replay(read_archive(spark, data_dir, RETURNS.bronze_archive), lake.path("bronze", RETURNS.name)):
+        dedup.drop_replays(spark, bronze, *lake.output("silver", "return_records"))
+    return lake.read("silver", "return_records")
 
 
 def stream_dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:

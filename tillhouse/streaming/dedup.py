@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.facts import Feed
 from tillhouse.facts.feed import ARRIVAL
+from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import stack
+from tillhouse.operators.merge import INSERT_ONLY
 from tillhouse.operators.sessions import after_silence
 from tillhouse.sources.readers import stream_rows
 from tillhouse.sources.tables import Step, Table
@@ -18,28 +20,19 @@ from tillhouse.streaming.runner import drain
 HORIZON = timedelta(days=7)
 
 
-def drop_replays(
-    spark: SparkSession, bronze_path: str, output_path: str, checkpoint: str, horizon: timedelta = HORIZON
-) -> DataFrame:
-    """Append each new bronze record to a Parquet folder once, however often it was replayed, and read that folder.
+def drop_replays(spark: SparkSession, bronze_path: str, table_path: str, checkpoint: str) -> Table:
+    """Append each new bronze record once, however often it is replayed and however late it comes.
 
-    A replay is an exact copy, load time included, so it does not matter which copy passes and Spark's state store
-    can forget a record once loading has moved ``horizon`` past it. Loads must not be read further out of order
-    than that.
+    The table itself remembers which ids it has, so there is no watermark behind which a record could be lost.
+    Ids rise with time, and a batch looks up only the range of its own.
     """
-    bronze = stream_rows(spark, bronze_path)
-    records = (
-        bronze.withColumn("_loaded", F.col("ingested_at").cast("timestamp_ltz"))
-        .withWatermark("_loaded", f"{horizon // timedelta(seconds=1)} seconds")
-        # Streaming deduplication has no partial step, so the copies of each input split are thinned out first.
-        .withColumn("_split", F.spark_partition_id())
-        .dropDuplicates(["record_id", "_loaded", "_split"])
-        .dropDuplicates(["record_id", "_loaded"])
-        .drop("_loaded", "_split")
-    )
-    writer = records.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start(output_path).awaitTermination()
-    return spark.read.schema(bronze.schema).parquet(output_path)
+    records = Table(spark, table_path, ["record_id"], change_feed=True)
+
+    def append_unseen(batch: DataFrame, step: Step) -> None:
+        records.merge(keep_first(batch, records.key, ["ingested_at"]), INSERT_ONLY, step)
+
+    drain(stream_rows(spark, bronze_path), checkpoint, append_unseen, records)
+    return records
 
 
 def pass_after_horizon(
