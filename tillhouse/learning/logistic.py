@@ -12,21 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.sources.storage import materialize
 
-RESOLUTION = 0.05
-
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
-    """Fit the 0/1 ``label`` on non-null features of roughly unit scale, and return the predicted probability.
-
-    Examples that agree in every feature to within ``RESOLUTION`` are merged into one weighted row first. Every
-    example counts, but the optimiser's repeated passes run over a table that stops growing with the data.
-    """
-    cell = (F.floor(F.col(name) / RESOLUTION + 0.5).alias(name) for name in features)
-    cells = materialize(examples.groupBy(label, *cell).agg(F.count("*").alias("weight")))
-    total, positives = cells.agg(sum_or_zero("weight"), sum_or_zero(F.col("weight") * F.col(label))).first()
+    """Fit the 0/1 ``label`` on the non-null features of all examples, and return the predicted probability."""
+    rows = materialize(examples.select(label, F.array(*features).cast("array<double>").alias("features")))
+    total, positives = rows.agg(F.count("*"), sum_or_zero(label)).first()
     if positives in (0, total):
         return F.lit((positives + 0.5) / (total + 1))
-    vectors = cells.withColumn("features", array_to_vector(F.array(*(F.col(name) * RESOLUTION for name in features))))
-    model = LogisticRegression(labelCol=label, weightCol="weight", regParam=1e-3, tol=1e-5).fit(vectors)
+    vectors = rows.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(labelCol=label, regParam=1e-3, tol=1e-5).fit(vectors)
     margin = sum((F.col(name) * float(slope) for name, slope in zip(features, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-margin))
