@@ -18,6 +18,7 @@ from tillhouse.quality.landing import schema_drift
 from tillhouse.session import configured
 from tillhouse.sources.archive import LANDING_FILES, history_and_increments, read_archive
 from tillhouse.sources.landing import restore_files
+from tillhouse.streaming.bronze import LINEAGE
 
 HEADER = "order_id,shipment_id,order_dt,carrier\n"
 
@@ -111,6 +112,17 @@ def test_an_inferred_schema_is_kept_and_later_drift_is_rescued(lake):
     ]
 
 
+def test_over_a_thousand_stray_header_names_are_rescued(lake):
+    strays = [f"stray{number}" for number in range(1200)]
+    land(lake, "wide.csv", ",".join(["sku", *strays]) + "\nC" + ",x" * len(strays), feed="stock")
+    for sku in "AB":
+        land(lake, f"{sku}.csv", f"sku,units\n{sku},3\n", feed="stock")
+    bronze = lake.ingest_undeclared("stock").read()
+
+    assert rows_of(bronze.drop(*LINEAGE)) == [("A", 3), ("B", 3), ("C", None)]
+    assert json.loads(bronze.where("sku = 'C'").first().rescued_data) == dict.fromkeys(strays, "x")
+
+
 def test_ingest_with_an_inferred_schema_accounts_for_every_value(spark, odd_archive):
     fit = {row.column_name: row for row in layers.bronze_inferred_schema_ingest(spark, odd_archive).collect()}
     inferred = stated(odd_archive, "landing_type_inference").to_pylist()

@@ -23,7 +23,8 @@ _CANDIDATES = {
     "date": ["date"],
     "timestamp": ["timestamp"],
 }
-_MAX_COLUMNS = 1000
+# A name becomes a column if at least this share of the files carry it.
+MIN_FILE_SHARE = 0.5
 
 
 def _classified_values(records: DataFrame) -> DataFrame:
@@ -46,12 +47,17 @@ def _classified_values(records: DataFrame) -> DataFrame:
 
 
 def infer_types(headers: DataFrame, records: DataFrame, min_percent: int = 95) -> DataFrame:
-    """For each feed and header name, the narrowest type that holds ``min_percent`` of its non-empty values."""
+    """For each feed and header name, the narrowest type that holds ``min_percent`` of its non-empty values.
+
+    ``headers`` has one row per file, from which come each name's ``mean_position`` and ``file_share``.
+    """
     column, total = ["feed", "column_name"], F.col("value_count")
     fits = (F.count_if(F.col("narrowest").isin(held)).alias(name) for name, held in _CANDIDATES.items())
     counts = _classified_values(records).groupBy(*column).agg(F.count("*").alias("value_count"), *fits)
     names = headers.select("feed", F.posexplode("header").alias("position", "column_name"))
-    names = names.groupBy(*column).agg(F.avg("position").alias("mean_position"))
+    names = names.groupBy(*column).agg(F.avg("position").alias("mean_position"), F.count("*").alias("files"))
+    files_by_feed = F.map_from_entries(F.collect_list(F.struct("feed", "count")))
+    file_share = F.col("files") / headers.groupBy("feed").count().agg(files_by_feed).scalar()[F.col("feed")]
 
     def verdict(name: str, fitting: Column) -> Column:
         return F.struct(F.lit(name).alias("inferred_type"), (total - fitting).alias("misfit_count"))
@@ -64,7 +70,7 @@ def infer_types(headers: DataFrame, records: DataFrame, min_percent: int = 95) -
         names.join(counts, column, "left")
         .fillna(0)
         .withColumn("verdict", F.coalesce(*accepted, verdict("string", total)))
-        .select(*column, "value_count", "verdict.*", "mean_position")
+        .select(*column, "value_count", "verdict.*", "mean_position", file_share.alias("file_share"))
     )
 
 
@@ -75,29 +81,27 @@ def store_inferred_types(headers: DataFrame, records: DataFrame, path: str) -> T
     return table
 
 
-def proposed_columns(inferred: DataFrame) -> dict[str, str]:
+def proposed_columns(inferred: DataFrame, min_share: float = MIN_FILE_SHARE) -> dict[str, str]:
     """The inferred columns of one feed in their usual order, in the form that ``ingest_files`` takes.
 
-    Of names that differ only in case, the most used is proposed. The others, and names that cannot be those of
-    a bronze column, are left to the rescue column.
+    Left to the rescue column are names in less than ``min_share`` of the files, such as the first record of a file
+    without header, names that cannot be those of a bronze column, and all but the most used spelling of a name.
     """
     name = F.lower("column_name")
-    usable = inferred.where(name.rlike(r"\A[a-z][a-z0-9_]*\z") & ~name.isin(*LINEAGE, *FEED_COLUMNS))
-    chosen = keep_first(usable.withColumn("name", name), ["name"], [F.desc("value_count"), "column_name"])
+    is_usable = name.rlike(r"\A[a-z][a-z0-9_]*\z") & ~name.isin(*LINEAGE, *FEED_COLUMNS)
+    usual = inferred.where(is_usable & (F.col("file_share") >= min_share))
+    chosen = keep_first(usual.withColumn("name", name), ["name"], [F.desc("value_count"), "column_name"])
     kind = map_values(F.col("inferred_type"), {"timestamp": "timestamp_ntz"}, F.col("inferred_type"))
-    columns = chosen.orderBy("mean_position", "column_name").select("column_name", kind).take(_MAX_COLUMNS + 1)
-    if len(columns) > _MAX_COLUMNS:
-        raise ValueError(f"the feed has over {_MAX_COLUMNS} column names: do some of its files lack a header?")
-    return dict(columns)
+    return dict(chosen.orderBy("mean_position", "column_name").select("column_name", kind).collect())
 
 
 def tracked_columns(spark: SparkSession, folder: str, schema_path: str) -> dict[str, str]:
-    """The columns of the feed in ``folder``: inferred by the first run that finds a file, and fixed from then on."""
+    """The columns of the feed in ``folder``: inferred by the first run that finds any, and fixed from then on."""
     stored = Table(spark, schema_path)
-    if stored.is_empty():
-        with for_csv_files(spark):
-            store_inferred_types(*read_landed(spark, folder), schema_path)
-    return proposed_columns(stored.read())
+    if stored.exists() and (columns := proposed_columns(stored.read())):
+        return columns
+    with for_csv_files(spark):
+        return proposed_columns(store_inferred_types(*read_landed(spark, folder), schema_path).read())
 
 
 def schema_fit(bronze: DataFrame) -> DataFrame:

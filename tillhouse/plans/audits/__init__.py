@@ -32,7 +32,7 @@ def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_archive(spark, data_dir, LANDING_FILES)
     path = Lakehouse.temporary(spark).path("ledger", "inferred_types")
     stored = store_inferred_types(archived_headers(files), archived_records(files), path)
-    return stored.read().drop("mean_position")
+    return stored.read().drop("mean_position", "file_share")
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,7 +169,8 @@ def read_landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     """The headers (``feed``, ``header``) and records (also ``fields``) of all CSV files in a feed's folder."""
     numbered = number_lines(_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)))
     blocks = storage.materialize(index_blocks(numbered).withColumn("feed", F.lit(PurePosixPath(folder).name)))
-    return blocks.select("feed", "header"), data_records(numbered, blocks).select("feed", "header", "fields")
+    headers = blocks.select("uri", "feed", "header").distinct().drop("uri")
+    return headers, data_records(numbered, blocks).select("feed", "header", "fields")
 
 
 def archived_headers(files: DataFrame) -> DataFrame:
