@@ -96,12 +96,23 @@ def missed_by_refresh(silver_lines: DataFrame, days: int = REFRESH_DAYS) -> Data
 
 
 def refresh_window_choices(silver_lines: DataFrame, windows: Sequence[int] = (7, 14, 30, 60, 90, 180)) -> DataFrame:
-    """For each length of the summary's refresh window, how many of the dated lines of later loads it would miss."""
-    dated = _sales_by_delay(silver_lines, {"lines": F.count("*")}).where(present("delay"))
-    missed = F.when(F.col("delay") > F.col("window_days"), F.col("lines"))
+    """For each length of the summary's refresh window, how many of the lines of later loads it would miss.
+
+    Those include the ``undated_lines``, which no window reaches.
+    """
+
+    def lines_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("lines")))
+
+    is_undated = F.col("delay").isNull()
     return (
-        dated.withColumn("window_days", F.explode(F.lit(list(windows))))
+        _sales_by_delay(silver_lines, {"lines": F.count("*")})
+        .withColumn("window_days", F.explode(F.lit(list(windows))))
         .groupBy("window_days")
-        .agg(F.sum("lines").alias("dated_lines"), sum_or_zero(missed).alias("missed_lines"))
-        .withColumn("missed_share", ratio("missed_lines", "dated_lines"))
+        .agg(
+            F.sum("lines").alias("later_lines"),
+            lines_where(is_undated).alias("undated_lines"),
+            lines_where(is_undated | (F.col("delay") > F.col("window_days"))).alias("missed_lines"),
+        )
+        .withColumn("missed_share", ratio("missed_lines", "later_lines"))
     )
