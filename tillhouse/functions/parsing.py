@@ -60,9 +60,11 @@ def parse_timestamp(text: Column) -> Column:
 def parse_json_object(text: Column) -> Column:
     """The top-level members of a JSON object as a map; null unless the text is one complete object.
 
-    The JSON reader stops at the first closing brace. Reading the text as the first of exactly two array
-    elements makes it check that nothing follows.
+    The JSON reader stops at the first closing brace. Reading the text as the first of exactly two array elements
+    makes it check that nothing follows. The second is a hash of the text, which the text itself cannot supply.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,string>>", strict)
-    return F.when(F.size(elements) == 2, F.get(elements, 0))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
+    elements = F.from_json(sealed, "array<map<string,string>>", strict)
+    return F.when(F.get(elements, 1)["seal"] == seal, F.get(elements, 0))
