@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import shutil
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_as_stated, deliveries, despite_stops, rows_of, stated
 from tillhouse.dimensions import CUSTOMERS
 from tillhouse.facts import CORRECTED_ORDER_ITEMS, ORDER_ITEMS, RETURNS, SHIPMENTS
+from tillhouse.functions.dates import timestamp_literal
 from tillhouse.jobs.repairs import purge_deleted, quarantine
 from tillhouse.operators.changes import FEED_COLUMNS, snapshot_at
 from tillhouse.sources.archive import archive_path, read_archive
@@ -93,6 +95,19 @@ def test_a_dimension_survives_runs_stops_and_a_second_load_of_the_same_rows(spar
     assert_as_stated(reloaded.read(), odd_archive, "dim_customers")
 
 
+def test_changing_a_few_customers_leaves_the_other_ranges_as_they_are(spark, lake, large_archive):
+    records, folder = read_archive(spark, large_archive, CUSTOMERS.archive), lake.path("bronze", "customers")
+    moves = {"country": F.lit("ZZ"), "ingested_at": timestamp_literal("2030-01-01")}
+    files = []
+    for delivery in records, records.dropna().dropDuplicates(["customer_id"]).limit(3).withColumns(moves):
+        delivery.write.mode("append").parquet(folder)
+        customers = load_dimension(spark, CUSTOMERS, folder, *lake.output("gold", CUSTOMERS.name)).read()
+        files.append(set(customers.inputFiles()))
+
+    assert customers.where("country = 'ZZ'").count() == 3
+    assert len(files[0]) > 30 and len(files[0] - files[1]) == len(lake.superseded_folders(timedelta())) <= 3
+
+
 def test_a_purge_removes_the_deleted_lines_and_no_others(spark, lake, odd_archive):
     changes_path = archive_path(odd_archive, ORDER_ITEMS.changes_archive)
     gold = load_gold(spark, ORDER_ITEMS, changes_path, *lake.output("gold", "lines"))

@@ -81,6 +81,8 @@ def test_the_command_line_backfills_loads_and_queries_a_lakehouse(spark, lake, t
     assert_as_stated(counts, odd_archive, "lakehouse_scheduled_run")
     assert_as_stated(result_of("sql", lake.root, "FROM gold_daily_summary"), odd_archive, "landing_to_daily_summary")
     assert_as_stated(lake.model().products, odd_archive, "dim_products")
+    assert_as_stated(result_of("sql", lake.root, "FROM gold_dim_brands"), odd_archive, "dim_brands")
+    assert result_of("expired", lake.root).isEmpty()
     line_count = lake.read("gold", ORDER_ITEMS.name).count()
     for totals in result_of("query", "revenue_by_channel", lake.root), result_of("sql", lake.root, "FROM live_summary"):
         assert sum(row.line_count for row in totals.collect()) == line_count

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -143,6 +143,18 @@ def test_compaction_gathers_scattered_months_and_publishes_nothing(table, batch)
     assert rows_of(table.read(), "id") == rows_of(table.read_changes(), "id") == [(1,), (2,), (3,), (4,)]
     assert len(files_of(table, "2025-02-01")) == 1 and files_of(table, "2025-01-01") == january
     assert table.superseded_folders() == [f"{table.path}/commit_version=2/change_type=kept/month=2025-02-01"]
+    assert table.superseded_folders(grace=timedelta(hours=1)) == []
+
+
+@pytest.mark.parametrize("change_feed", [False, True])
+def test_a_small_merge_rewrites_only_the_key_ranges_that_it_touches(spark, tmp_path, change_feed):
+    table = Table(spark, str(tmp_path / "table"), ["id"], change_feed=change_feed, key_ranges=True)
+    table.merge(spark.range(10_000).selectExpr("xxhash64(id) AS id", "0 AS amount"))
+    before = set(table.read().inputFiles())
+    table.merge(spark.range(9997, 10_002).selectExpr("xxhash64(id) AS id", "1 AS amount"))
+
+    assert len(before) == 25 and len(before & set(table.read().inputFiles())) >= 22
+    assert rows_of(table.read().groupBy("amount").count()) == [(0, 9997), (1, 5)]
 
 
 def test_rows_with_other_columns_are_refused(table, batch):

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return gold.read(with_month=True).groupBy(MONTH).count().orderBy(MONTH)
 
 
+def _expired(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    folders = Lakehouse(spark, options.root).superseded_folders(timedelta(days=options.grace_days))
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     Lakehouse(spark, options.root).register_views()
     return spark.sql(options.statement)
@@ -71,6 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("feed", choices=_MONTHLY_FEEDS)
     backfill.set_defaults(action=_backfill)
 
+    expired = commands.add_parser("expired", parents=[common], help="list the folders that no table needs any more")
+    expired.add_argument("root", help="storage root")
+    expired.add_argument("--grace-days", type=float, default=7, help="how long a reader may still use an old version")
+    expired.set_defaults(action=_expired)
+
     sql = commands.add_parser("sql", parents=[common], help="run SQL on the stored tables, named <layer>_<table>")
     sql.add_argument("root", help="storage root")
     sql.add_argument("statement")

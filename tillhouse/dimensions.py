@@ -25,6 +25,8 @@ class Dimension:
     """The first is the key."""
     cleaning: Mapping[str, Callable[[Column], Column]]
     """The rule that cleans a column. Columns without one are copied."""
+    grows: bool = False
+    """Whether it grows with the business, and is therefore stored in key ranges."""
 
     @property
     def key(self) -> Sequence[str]:
@@ -59,6 +61,7 @@ CUSTOMERS = Dimension(
     archive="raw_customers",
     columns=("customer_id", "email", "shipping_address", "country", "registered_at"),
     cleaning={"email": clean_email, "shipping_address": trim_to_null, "country": clean_code},
+    grows=True,
 )
 DIMENSIONS = (CATEGORIES, BRANDS, PRODUCTS, CUSTOMERS)
 

@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.dimensions import DIMENSIONS, Dimension, calendar
+from tillhouse.dimensions import BRANDS, CATEGORIES, DIMENSIONS, Dimension, calendar, check_category
 from tillhouse.facts import FEEDS, ORDER_ITEMS, Feed
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.jobs.backfill import build_baseline
@@ -169,15 +170,31 @@ class Lakehouse:
             dimension=lambda master: self.read("gold", master.name).select(*master.columns),
         )
 
+    def checked_brands(self) -> DataFrame:
+        """The stored brands, each with whether its category is among the stored categories."""
+        return check_category(self.model().brands, self.model().categories)
+
+    def tables(self) -> dict[str, Table]:
+        """Every stored table, named ``<layer>_<name>``."""
+        folders = sorted(storage.find(self.spark, self.root, f"{{{','.join(LAYERS)}}}/*"))
+        named = {folder.replace("/", "_"): self.table(*folder.split("/")) for folder in folders}
+        return {name: table for name, table in named.items() if table.exists()}
+
     def register_views(self) -> list[str]:
-        """Offer each stored table to Spark SQL as the temporary view ``<layer>_<name>``."""
-        views = []
-        for folder in storage.find(self.spark, self.root, f"{{{','.join(LAYERS)}}}/*"):
-            table = self.table(*folder.split("/"))
-            if table.exists():
-                views.append(folder.replace("/", "_"))
-                table.read().createOrReplaceTempView(views[-1])
-        return sorted(views)
+        """Offer each stored table to Spark SQL as a temporary view."""
+        views = {name: table.read() for name, table in self.tables().items()}
+        if {f"gold_{BRANDS.name}", f"gold_{CATEGORIES.name}"} <= views.keys():
+            views[f"gold_{BRANDS.name}"] = self.checked_brands()
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return list(views)
+
+    def superseded_folders(self, grace: timedelta) -> list[str]:
+        """The folders that no table or side table has used within ``grace``. Removing them is left to the caller."""
+        tables = list(self.tables().values())
+        side_paths = [f"{table.path}/{name}" for table in tables for name in storage.find(self.spark, table.path, "*")]
+        tables += [Table(self.spark, path) for path in side_paths if "=" not in path.rpartition("/")[2]]
+        return [folder for table in tables for folder in table.superseded_folders(grace)]
 
     def control_counts(self) -> DataFrame:
         """For each feed, how many files and rows each stored layer holds."""

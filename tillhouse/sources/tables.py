@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import time
 import uuid
 from collections import Counter
@@ -55,6 +56,10 @@ from tillhouse.session import configured
 from tillhouse.sources import storage
 
 MONTH = "month"
+KEY_RANGE = "key_range"
+# A key range holds this many times the square root of its table's rows: 4,000 of a million, 400,000 of ten billion.
+# The cost of changing one row and the number of folders thus both grow far more slowly than the table.
+RANGE_ROWS_PER_ROOT = 4
 _NOTE = "_commit.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Creating a file takes time however few rows it gets, so small months are not all left to one task.
@@ -80,6 +85,7 @@ class Commit:
     """The commit time, which rises strictly from version to version."""
     columns: dict[str, str] = field(default_factory=dict)
     by_month: bool = False
+    by_key_range: bool = False
     change_feed: bool = False
     folders: list[str] = field(default_factory=list)
     """The folders that hold the table's rows, relative to the table."""
@@ -87,10 +93,15 @@ class Commit:
     """The last number that each writer has committed."""
     marks: Marks = field(default_factory=dict)
 
+    @property
+    def partition(self) -> dict[str, str]:
+        """The column by which the rows of one commit and change type are divided further, if any."""
+        return {MONTH: "date"} if self.by_month else {KEY_RANGE: "int"} if self.by_key_range else {}
+
     @property
     def levels(self) -> dict[str, str]:
         """The columns that the folder names supply, from the outermost folder inwards."""
-        return {COMMIT_VERSION: "bigint", CHANGE_TYPE: "string", **({MONTH: "date"} if self.by_month else {})}
+        return {COMMIT_VERSION: "bigint", CHANGE_TYPE: "string", **self.partition}
 
     @property
     def scan_schema(self) -> str:
@@ -104,7 +115,7 @@ class Commit:
 
     def leaf_pattern(self, change_types: Sequence[str]) -> str:
         """A glob for the innermost folders of the given types within one commit."""
-        return _type_pattern(change_types) + (f"/{MONTH}=*" if self.by_month else "")
+        return _type_pattern(change_types) + "".join(f"/{name}=*" for name in self.partition)
 
     def includes(self, step: Step | None) -> bool:
         return step is not None and self.steps.get(step.writer, -1) >= step.number
@@ -114,9 +125,10 @@ class Commit:
 class Table:
     """A table at ``path``. A reader needs only the path; the other fields tell a writer how to store it.
 
-    ``month_of`` names a date or timestamp column by whose month the rows are partitioned. Once a write has
-    been made with ``change_feed``, that write and all later ones publish their changes. The first write fixes
-    the columns and their types. ``regroup=False`` saves a shuffle when the rows already come month by month.
+    ``month_of`` names a date or timestamp column by whose month the rows are partitioned. A growing table without
+    such a column is partitioned into ``key_ranges`` instead. Once a write has been made with ``change_feed``, that
+    write and all later ones publish their changes. The first write fixes the columns and their types.
+    ``regroup=False`` saves a shuffle when the rows already come month by month.
 
     Every write takes a ``step``, which makes it safe to repeat, and ``marks``: a few values, such as a
     high-water mark, that become visible together with the rows.
@@ -128,14 +140,12 @@ class Table:
     month_of: str | None = None
     change_feed: bool = False
     regroup: bool = True
+    key_ranges: bool = False
 
     def head(self) -> Commit:
         """The latest commit."""
         names = storage.find(self.spark, self.path, f"{COMMIT_VERSION}=*")
-        if not names:
-            return Commit()
-        newest = max(names, key=lambda name: int(name.partition("=")[2]))
-        return Commit(**json.loads(storage.read_text(self.spark, f"{self.path}/{newest}/{_NOTE}")))
+        return self._commit_at(max((int(name.partition("=")[2]) for name in names), default=-1))
 
     def exists(self) -> bool:
         return storage.is_folder(self.spark, f"{self.path}/{COMMIT_VERSION}=0")
@@ -173,11 +183,14 @@ class Table:
         changes = reader.parquet(f"{self.path}/{COMMIT_VERSION}=*/{_type_pattern(change_types)}")
         return _select(changes, *head.columns, *FEED_COLUMNS)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither the table nor its feed uses any more, for a retention job to expire."""
-        # Listed before the latest commit is read, so that a commit made in between cannot look unused.
-        written = storage.find(self.spark, self.path, f"{COMMIT_VERSION}=*/{self.head().leaf_pattern([KEPT])}")
-        return sorted(f"{self.path}/{folder}" for folder in set(written) - set(self.head().folders))
+    def superseded_folders(self, grace: timedelta = timedelta()) -> list[str]:
+        """Folders that neither the table nor its feed has used within ``grace``, for a retention job to expire."""
+        commit, latest = self.head(), time.time_ns() // 1000 - grace // timedelta(microseconds=1)
+        while commit.version >= 0 and commit.micros > latest:
+            commit = self._commit_at(commit.version - 1)
+        versions = {f"{COMMIT_VERSION}={version}" for version in range(commit.version)}
+        unused = set(storage.find(self.spark, self.path, f"*/{commit.leaf_pattern([KEPT])}")) - set(commit.folders)
+        return sorted(f"{self.path}/{folder}" for folder in unused if folder.partition("/")[0] in versions)
 
     def append(self, rows: DataFrame, step: Step | None = None, marks: Marks | None = None) -> None:
         """Add rows without looking at their keys."""
@@ -235,6 +248,11 @@ class Table:
             rows = self._conform(head, _select(self._scan(head, scattered), *head.columns))
             self._commit(head, rows.withColumn(CHANGE_TYPE, F.lit(KEPT)), scattered)
 
+    def _commit_at(self, version: int) -> Commit:
+        if version < 0:
+            return Commit()
+        return Commit(**json.loads(storage.read_text(self.spark, f"{self.path}/{COMMIT_VERSION}={version}/{_NOTE}")))
+
     def _existing_head(self) -> Commit:
         head = self.head()
         if not head.columns:
@@ -249,8 +267,8 @@ class Table:
         """The rows in the table's column order and types. Rows with other columns are refused."""
         if not head.columns:
             return rows
-        if head.by_month != (self.month_of is not None):
-            raise ValueError(f"{self.path} was created {'with' if head.by_month else 'without'} month partitions")
+        if (head.by_month, head.by_key_range) != (self.month_of is not None, self.key_ranges):
+            raise ValueError(f"{self.path} was created with other partitions: {list(head.partition)}")
         if set(rows.columns) != set(head.columns):
             raise ValueError(f"{self.path} has the columns {list(head.columns)}, not {rows.columns}")
         return rows.to(T.DataType.fromDDL(_schema_text(head.columns)))
@@ -292,20 +310,23 @@ class Table:
             micros=max(time.time_ns() // 1000, head.micros + 1),
             columns=head.columns or dict(changes.dtypes),
             by_month=self.month_of is not None,
+            by_key_range=self.key_ranges,
             change_feed=head.change_feed or self.change_feed,
+            folders=sorted(set(head.folders) - set(replaced)),
             steps={**head.steps, **({step.writer: step.number} if step else {})},
             marks={**head.marks, **(marks or {})},
         )
         staged, final = f"{self.path}/_staged-{uuid.uuid4().hex}", f"{COMMIT_VERSION}={commit.version}"
-        self._write(commit, changes, staged)
+        with storage.caching() as cache:
+            self._write(commit, changes, staged, cache)
         written = {f"{final}/{folder}" for folder in storage.find(self.spark, staged, commit.leaf_pattern(CURRENT))}
-        commit = replace(commit, folders=sorted((set(head.folders) - set(replaced)) | written))
+        commit = replace(commit, folders=sorted(written.union(commit.folders)))
         storage.write_text(self.spark, f"{staged}/{_NOTE}", json.dumps(asdict(commit)))
         storage.publish(self.spark, staged, f"{self.path}/{final}")
         log.info("%s version %d: %d folders in, %d out", self.path, commit.version, len(written), len(replaced))
 
-    def _write(self, commit: Commit, changes: DataFrame, path: str) -> None:
-        """Write one folder per change type and month, sorted by key so that key ranges prune row groups.
+    def _write(self, commit: Commit, changes: DataFrame, path: str, cache: storage.Cache) -> None:
+        """Write one folder per change type and partition, sorted by key so that a batch's keys prune row groups.
 
         Rows without a ``change_type`` are inserts.
         """
@@ -324,11 +345,21 @@ class Table:
             if self.regroup:
                 # Rebalancing gives a small month one file and splits a large month over many tasks.
                 changes = changes.hint("rebalance", *varying)
+        elif self.key_ranges:
+            varying.append(KEY_RANGE)
+            changes = self._in_key_ranges(commit, cache(changes))
         if varying or self.key:
             changes = changes.sortWithinPartitions(*varying, *self.key)
         with configured(changes.sparkSession, _MONTHLY_WRITE if self.month_of else {}):
             changes.write.partitionBy(*list(commit.levels)[1:]).parquet(path)
 
+    def _in_key_ranges(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """Cut the rows of one write into equally filled ranges. Their bounds follow the keys and are not kept."""
+        new_rows = rows.count()
+        table_rows = new_rows + (self._scan(commit, commit.folders).count() if commit.folders else 0)
+        ranges = 1 + new_rows // (1 + RANGE_ROWS_PER_ROOT * math.isqrt(table_rows))
+        return rows.repartitionByRange(ranges, *self.key).withColumn(KEY_RANGE, F.spark_partition_id())
+
 
 def _select(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr(*(f"`{name}`" for name in names))

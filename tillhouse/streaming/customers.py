@@ -49,7 +49,7 @@ def maintain_customer_totals(spark: SparkSession, silver_path: str, table_path:
     few customers the times are looked up in silver again.
     """
     silver = Table(spark, silver_path)
-    totals = Table(spark, table_path, _CUSTOMER)
+    totals = Table(spark, table_path, _CUSTOMER, key_ranges=True)
     tallies = Table(spark, f"{table_path}/order_tallies", _ORDER)
 
     def add(changes: DataFrame, step: Step) -> None:

@@ -72,7 +72,7 @@ def collect_net_changes(
     spark: SparkSession, feed: Feed, changes_path: str, table_path: str, checkpoint: str, start_version: int = 0
 ) -> Table:
     """Keep one net change per key, from ``start_version`` on, for a consumer that needs no intermediate states."""
-    table = Table(spark, table_path, feed.key)
+    table = Table(spark, table_path, feed.key, key_ranges=True)
     changes = stream_changes(spark, changes_path, [INSERT, POSTIMAGE, DELETE])
     state = ["last_version", "net_change", *value_columns(changes, feed.key)]
     is_later = f"{row_of('new', state)} > {row_of('stored', state)}"

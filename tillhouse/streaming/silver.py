@@ -86,7 +86,7 @@ def _all_candidates(feed: Feed, bronze: DataFrame, silver: Table, step: Step | N
 
 def load_dimension(spark: SparkSession, master: Dimension, records_path: str, path: str, checkpoint: str) -> Table:
     """Merge new master records into the dimension table at ``path``. A later arrival replaces the whole row."""
-    table = Table(spark, path, master.key)
+    table = Table(spark, path, master.key, key_ranges=master.grows)
 
     def load(records: DataFrame, step: Step) -> None:
         table.merge(master.latest(records), highest_wins(ARRIVAL), step)
