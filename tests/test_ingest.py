@@ -18,7 +18,7 @@ from tillhouse.quality.landing import schema_drift
 from tillhouse.session import configured
 from tillhouse.sources.archive import LANDING_FILES, history_and_increments, read_archive
 from tillhouse.sources.landing import restore_files
-from tillhouse.streaming.bronze import LINEAGE
+from tillhouse.streaming.bronze import LINEAGE, ingest_files
 
 HEADER = "order_id,shipment_id,order_dt,carrier\n"
 
@@ -90,6 +90,40 @@ def test_the_ledger_outlasts_the_compaction_of_the_checkpoint(spark, lake):
     assert rows_of(lake.read("ledger", SHIPMENTS.name), "data_rows") == [(0,), (1,), (2,)]
 
 
+def test_loaded_files_can_be_archived_and_empty_ones_still_reach_the_ledger(lake):
+    files = {"empty.csv": "", "first.csv": HEADER + "1,1", "uploading.csv.tmp": HEADER, "last.csv": HEADER + "2,1"}
+    for day, (name, text) in enumerate(files.items(), start=1):
+        os.utime(land(lake, name, text), (86_400 * day,) * 2)
+    bronze = replace(lake, max_files=1, archive_loaded=True).ingest(SHIPMENTS)
+
+    archived = {path.name for path in Path(lake.root, "loaded").rglob("*.csv*")}
+    waiting = {path.name for path in Path(lake.landing).rglob("*.csv*")}
+    assert archived >= {"empty.csv", "first.csv"} and "uploading.csv.tmp" in waiting == files.keys() - archived
+    assert rows_of(bronze.read(), "order_id") == [(1,), (2,)]
+    assert rows_of(lake.read("ledger", SHIPMENTS.name), "status") == [("empty",), *[("loaded",)] * 2, ("skipped",)]
+
+
+@pytest.mark.parametrize("had_ledger", [True, False])
+def test_a_new_checkpoint_loads_no_file_again(spark, lake, had_ledger):
+    folder = land(lake, "old.csv", HEADER + "1,1").parent
+    bronze = replace(lake, audited=had_ledger).ingest(SHIPMENTS)
+    land(lake, "new.csv", HEADER + "2,1")
+    ledger = lake.table("ledger", SHIPMENTS.name)
+    ingest_files(spark, SHIPMENTS.columns, str(folder), bronze.path, lake.checkpoint("bronze", "anew"), ledger.path)
+
+    assert rows_of(bronze.read(), "record_id", "order_id") == [(0, 1), (1, 2)]
+    assert rows_of(ledger.read(), "status") == [("loaded",)] * 2
+
+
+def test_a_checkpoint_without_its_table_is_refused(spark, lake):
+    folder = land(lake, "old.csv", HEADER + "1,1").parent
+    lake.ingest(SHIPMENTS)
+    missing = lake.table("bronze", "missing")
+    with pytest.raises(FileNotFoundError, match="use a new checkpoint"):
+        ingest_files(spark, SHIPMENTS.columns, str(folder), missing.path, lake.checkpoint("bronze", SHIPMENTS.name))
+    assert not missing.exists()
+
+
 def test_runs_and_stops_do_not_change_bronze(spark, lake, odd_archive):
     for files in history_and_increments(read_archive(spark, odd_archive, LANDING_FILES), column="modified_at"):
         restore_files(files, lake.landing)

@@ -22,7 +22,7 @@ _MONTHLY_FEEDS = {feed.name: feed for feed in FEEDS if feed.silver_month}
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    lake = Lakehouse(spark, options.root, options.max_files, options.max_bytes)
+    lake = Lakehouse(spark, options.root, options.max_files, options.max_bytes, archive_loaded=options.archive_loaded)
     lake.run()
     if options.masters:
         lake.load_dimensions(options.masters)
@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--masters", help="archive folder with the raw master data, to load the dimensions too")
     run.add_argument("--live", action="store_true", help="also update the live totals and alerts")
     run.add_argument("--compact", action="store_true", help="afterwards gather months that have many small folders")
+    run.add_argument("--archive-loaded", action="store_true", help="move loaded files from landing/ to loaded/")
     run.set_defaults(action=_run)
 
     backfill = commands.add_parser("backfill", parents=[loading], help="load a feed's history month by month")

@@ -3,6 +3,7 @@
 ::
 
     landing/<feed>/        CSV files dropped by the source systems
+    loaded/                landed files that have been loaded, if they are archived
     bronze/<feed>/         every delivered line, typed, with what did not fit
     silver/<feed>/         one cleaned row per business key
     gold/<feed>/           the facts; also gold/dim_* and gold/daily_summary
@@ -15,7 +16,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -57,6 +58,8 @@ class Lakehouse:
     """The most input that one batch loads into silver or gold; by default, all that is new."""
     audited: bool = True
     """Whether loads also keep the file ledger and the quarantine, which the control counts read."""
+    archive_loaded: bool = False
+    """Whether loaded files move to ``loaded/``, so that listing the landing zone does not slow down with its age."""
 
     @classmethod
     def temporary(cls, spark: SparkSession, audited: bool = False) -> Lakehouse:
@@ -86,9 +89,7 @@ class Lakehouse:
 
     def ingest(self, feed: Feed) -> Table:
         """Landing to bronze."""
-        ledger_path = self.path("ledger", feed.name) if self.audited else None
-        folder, output = self.path("landing", feed.name), self.output("bronze", feed.name)
-        return ingest_files(self.spark, feed.columns, folder, *output, ledger_path, self.max_files)
+        return self._ingest(feed.name, feed.columns, self.path("ledger", feed.name) if self.audited else None)
 
     def ingest_undeclared(self, name: str) -> Table | None:
         """Landing to bronze for a feed without a definition. Its columns are inferred once; later drift is rescued.
@@ -98,9 +99,12 @@ class Lakehouse:
         folder = self.path("landing", name)
         storage.make_folder(self.spark, folder)
         columns = tracked_columns(self.spark, folder, self.path("schemas", name))
-        if not columns:
-            return None
-        return ingest_files(self.spark, columns, folder, *self.output("bronze", name), max_files=self.max_files)
+        return self._ingest(name, columns) if columns else None
+
+    def _ingest(self, name: str, columns: Mapping[str, str], ledger_path: str | None = None) -> Table:
+        folder, output = self.path("landing", name), self.output("bronze", name)
+        archive = f"{self.root}/loaded" if self.archive_loaded else None
+        return ingest_files(self.spark, columns, folder, *output, ledger_path, self.max_files, archive)
 
     def refine(self, feed: Feed, audits: Sequence[BatchHandler] = ()) -> Table:
         """Bronze to silver. ``audits`` see each bronze batch once it is merged."""

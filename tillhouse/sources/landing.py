@@ -14,8 +14,9 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.csv_text import first_line, split_fields, split_lines
 from tillhouse.functions.dates import utc_from_micros
@@ -57,8 +58,9 @@ def restore_files(files: DataFrame, landing_root: str) -> None:
                 file_system.move(hidden, target)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = files.select("feed", "file_path", "modified_at", "file_text").mapInArrow(write, "files bigint")
-    written.write.format("noop").mode("append").save()
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    dealt = files.select("feed", "file_path", "modified_at", "file_text").repartition(tasks, "file_path")
+    dealt.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 
 def for_csv_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -72,19 +74,26 @@ def for_csv_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.files.openCostInBytes": "8k",
         # The code that types a wide record can outgrow the largest method that the JVM compiles.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Loaded files are archived by the stream's own thread, since a finite job would not wait for another.
+        "spark.sql.streaming.fileSource.cleaner.numThreads": "0",
     }
     return configured(spark, settings)
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
-    """The non-empty lines of new CSV files below ``folder``. Other files are discovered but never opened."""
+def stream_lines(spark: SparkSession, folder: str, max_files: int, archive: str | None = None) -> DataFrame:
+    """The non-empty lines of new CSV files below ``folder``.
+
+    With ``archive``, Spark moves the files of each finished batch below that folder when it starts the next one.
+    """
     reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
-    return _lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+    return _lines(reader.options(cleanSource="archive", sourceArchiveDir=archive) if archive else reader, folder)
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    return text.where(f"endswith(_metadata.file_name, '{SUFFIX}') AND value NOT IN ('', '\\r')").selectExpr(
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    text = reader.text(folder, lineSep="\n", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    return text.where("value NOT IN ('', '\\r')").selectExpr(
         "_metadata.file_path AS uri",
+        "_metadata.file_size AS size_bytes",
         "unix_millis(_metadata.file_modification_time) AS modified_millis",
         "_metadata.file_block_start AS block",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
@@ -98,7 +107,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 def index_blocks(numbered: DataFrame) -> DataFrame:
     """One row per block of a file: the file's ``header``, and the block's ``data_rows`` from ``data_position`` on."""
-    blocks = numbered.groupBy("uri", "modified_millis", "block").agg(
+    blocks = numbered.groupBy("uri", "size_bytes", "modified_millis", "block").agg(
         F.min("position").alias("position"), F.count("*").alias("lines"), F.min_by("line", "position").alias("line")
     )
     in_file = Window.partitionBy("uri").orderBy("block")
@@ -106,6 +115,7 @@ def index_blocks(numbered: DataFrame) -> DataFrame:
     return blocks.select(
         "uri",
         location("uri").alias("location"),
+        "size_bytes",
         "modified_millis",
         "block",
         F.first("line").over(in_file).alias("header"),
@@ -117,7 +127,7 @@ def index_blocks(numbered: DataFrame) -> DataFrame:
 def data_records(numbered: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each data line as ``fields``, with the columns of its block and its ``offset`` among the block's rows."""
     return (
-        lookup(numbered.drop("modified_millis"), blocks, ["uri", "block"], "inner")
+        lookup(numbered.drop("size_bytes", "modified_millis"), blocks, ["uri", "block"], "inner")
         .where("position >= data_position")
         .withColumns({"offset": F.expr("position - data_position"), "fields": split_fields(F.col("line"))})
     )
@@ -149,25 +159,15 @@ def describe_files(files: DataFrame, root_uri: str) -> DataFrame:
     )
 
 
-def discovered_files(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
-    """The files that a stream assigned to one batch, from its checkpoint. No scan would show the empty ones."""
-    log = f"{checkpoint}/sources/0"
-    names = storage.find(spark, log, f"{{{batch_id},{batch_id}.compact}}")
-    entries = spark.read.schema("path string, timestamp bigint, batchId bigint").json([f"{log}/{n}" for n in names])
-    return entries.where(F.col("batchId") == batch_id).select(
-        location("path").alias("location"), F.col("timestamp").alias("modified_millis")
-    )
-
-
-def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``size_bytes`` of each non-empty file below ``folder``, from the listing alone."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return listing.select(location("_metadata.file_path").alias("location"), F.col("length").alias("size_bytes"))
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``uri`` and ``location`` of every file now below ``folder``, also of the empty ones that no scan shows."""
+    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})).withColumn("location", location("uri"))
 
 
 def read_landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The headers (``feed``, ``header``) and records (also ``fields``) of all CSV files in a feed's folder."""
-    numbered = number_lines(_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)))
+    numbered = number_lines(_lines(spark.read, folder))
     blocks = storage.materialize(index_blocks(numbered).withColumn("feed", F.lit(PurePosixPath(folder).name)))
     headers = blocks.select("uri", "feed", "header").distinct().drop("uri")
     return headers, data_records(numbered, blocks).select("feed", "header", "fields")

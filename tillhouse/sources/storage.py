@@ -45,6 +45,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
 
+def size_and_time(spark: SparkSession, *paths: str) -> tuple[int, int] | None:
+    """The bytes and the modification time, in milliseconds, of the first of the paths that exists."""
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        if file_system.exists(location):
+            status = file_system.getFileStatus(location)
+            return status.getLen(), status.getModificationTime()
+    return None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.functions.money import sum_or_zero
+from tillhouse.operators.merge import INSERT_ONLY
 from tillhouse.operators.rescue import field_slots, fit_to_schema
 from tillhouse.sources import landing, storage
 from tillhouse.sources.tables import Step, Table
-from tillhouse.streaming.runner import drain
+from tillhouse.streaming.runner import EMPTY_START, drain, require_output
 
 MAX_FILES = 20_000
 # The columns that bronze adds to those of the feed.
@@ -36,23 +37,26 @@ def ingest_files(
     checkpoint: str,
     ledger_path: str | None = None,
     max_files: int = MAX_FILES,
+    archive: str | None = None,
 ) -> Table:
     """Append the new files of one feed's landing ``folder`` to bronze, ``max_files`` to a batch.
 
     ``columns`` maps the expected header names to their types. Every row gets a ``record_id`` that rises with
     its line number, its source file, the time that file landed and the time of the load. With ``ledger_path``
-    the files themselves are recorded too.
+    the files themselves are recorded too, and with ``archive`` loaded files move there, so that the landing folder
+    stays quick to list. A file is loaded once even if the job is given a new checkpoint.
     """
     bronze = Table(spark, bronze_path, change_feed=True)
     root_uri = storage.uri_of(spark, folder).rpartition("/")[0]
-    ledger = _Ledger(Table(spark, ledger_path), folder, root_uri, checkpoint) if ledger_path else None
+    ledger = _ledger_table(spark, ledger_path) if ledger_path else None
 
     def load(lines: DataFrame, step: Step) -> None:
         numbered = landing.number_lines(lines)
         first_id = bronze.head().marks.get(_NEXT_RECORD, 0)
         with storage.caching() as cache:
-            blocks = _number_blocks(landing.describe_files(landing.index_blocks(numbered), root_uri), first_id)
-            blocks = cache(blocks.withColumn("slots", field_slots(columns)))
+            found = landing.describe_files(landing.index_blocks(numbered), root_uri)
+            unloaded = _not_loaded_by_others(cache(found) if ledger else found, bronze, ledger, step)
+            blocks = cache(_number_blocks(unloaded, first_id).withColumn("slots", field_slots(columns)))
             row_count = blocks.agg(sum_or_zero("data_rows")).first()[0]
             rows = fit_to_schema(landing.data_records(numbered, blocks), columns).selectExpr(
                 "first_id + offset AS record_id",
@@ -64,11 +68,12 @@ def ingest_files(
             )
             bronze.append(rows.withColumn("ingested_at", utc_now()), step, {_NEXT_RECORD: first_id + row_count})
             if ledger:
-                ledger.enter(blocks, step)
+                _enter(ledger, found, step)
 
     storage.make_folder(spark, folder)
-    with landing.for_csv_files(spark):
-        drain(landing.stream_lines(spark, folder, max_files), checkpoint, load, bronze)
+    unread_files = _entering_unread_files(ledger, folder, root_uri, checkpoint, archive) if ledger else nullcontext()
+    with landing.for_csv_files(spark), unread_files:
+        drain(landing.stream_lines(spark, folder, max_files, archive), checkpoint, load, bronze)
     return bronze
 
 
@@ -76,15 +81,24 @@ def record_files(
     spark: SparkSession, landing_root: str, ledger_path: str, checkpoint: str, max_files: int = MAX_FILES
 ) -> Table:
     """Enter each new file of a whole landing zone in a ledger, whether or not a job loads its feed."""
-    ledger = _Ledger(Table(spark, ledger_path), landing_root, storage.uri_of(spark, landing_root), checkpoint)
+    ledger, root_uri = _ledger_table(spark, ledger_path), storage.uri_of(spark, landing_root)
 
     def record(lines: DataFrame, step: Step) -> None:
-        ledger.enter(landing.index_blocks(landing.number_lines(lines)), step)
+        _enter(ledger, landing.describe_files(landing.index_blocks(landing.number_lines(lines)), root_uri), step)
 
     storage.make_folder(spark, landing_root)
-    with landing.for_csv_files(spark):
-        drain(landing.stream_lines(spark, landing_root, max_files), checkpoint, record, ledger.table)
-    return ledger.table
+    with landing.for_csv_files(spark), _entering_unread_files(ledger, landing_root, root_uri, checkpoint):
+        drain(landing.stream_lines(spark, landing_root, max_files), checkpoint, record, ledger)
+    return ledger
+
+
+def _not_loaded_by_others(blocks: DataFrame, bronze: Table, ledger: Table | None, step: Step) -> DataFrame:
+    """Leave out the files that came in under an earlier checkpoint. Without a complete ledger, bronze is asked."""
+    others = [Step(*last) for last in bronze.head().steps.items() if last[0] not in (step.writer, EMPTY_START.writer)]
+    if not others:
+        return blocks
+    witness = ledger if ledger and all(map(ledger.head().includes, others)) else bronze
+    return blocks.join(witness.read().select("file_path").distinct(), "file_path", "left_anti")
 
 
 def _number_blocks(blocks: DataFrame, first_id: int) -> DataFrame:
@@ -94,36 +108,34 @@ def _number_blocks(blocks: DataFrame, first_id: int) -> DataFrame:
     return blocks.withColumn("first_id", rows_so_far - F.col("data_rows") + first_id)
 
 
-@dataclass(frozen=True)
-class _Ledger:
-    """The ledger of the files that one run of a stream discovers below ``folder``."""
-
-    table: Table
-    folder: str
-    root_uri: str
-    checkpoint: str
-
-    @cached_property
-    def sizes(self) -> DataFrame:
-        """Listed once per run, and only after the stream has fixed which files the run will read."""
-        return landing.file_sizes(self.table.spark, self.folder)
-
-    def enter(self, blocks: DataFrame, step: Step) -> None:
-        """Add one row for each file of a batch, including those that gave no line."""
-        discovered = landing.discovered_files(blocks.sparkSession, self.checkpoint, step.number)
-        contents = blocks.groupBy("location", "header").agg(F.sum("data_rows").alias("data_rows"))
-        entries = (
-            landing.describe_files(discovered, self.root_uri)
-            .join(contents, "location", "left")
-            .join(self.sizes, "location", "left")
-            .selectExpr(
-                "file_path",
-                "feed",
-                "modified_at",
-                "coalesce(size_bytes, 0) AS size_bytes",
-                f"{_FILE_STATUS} AS status",
-                "coalesce(data_rows, 0) AS data_rows",
-                "header",
-            )
-        )
-        self.table.append(entries, step)
+def _ledger_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, ["file_path"])
+
+
+def _enter(ledger: Table, blocks: DataFrame, step: Step | None = None) -> None:
+    """Add one row for each file of the blocks that the ledger does not have yet."""
+    file = ["file_path", "feed", "modified_at", "size_bytes"]
+    files = blocks.groupBy(*file, "header").agg(F.sum("data_rows").alias("data_rows"))
+    ledger.merge(files.selectExpr(*file, f"{_FILE_STATUS} AS status", "data_rows", "header"), INSERT_ONLY, step)
+
+
+@contextmanager
+def _entering_unread_files(
+    ledger: Table, folder: str, root_uri: str, checkpoint: str, archive: str | None = None
+) -> Iterator[None]:
+    """Around one run of a stream, enter the files that it got no line from: empty ones and those of other types.
+
+    The folder is listed first, so that a file which lands during the run is not taken for an empty one.
+    """
+    spark = ledger.spark
+    require_output(checkpoint, ledger)
+    listed = landing.describe_files(landing.list_files(spark, folder).withColumn("modified_millis", F.lit(0)), root_uri)
+    yield
+    unread = []
+    for uri, location in listed.join(ledger.read(), "file_path", "left_anti").select("uri", "location").collect():
+        moved = [archive + unquote(location)] if archive else []
+        if status := storage.size_and_time(spark, unquote(uri), *moved):
+            unread.append((location, *status, None, 0))
+    if unread:
+        schema = "location string, size_bytes long, modified_millis long, header array<string>, data_rows long"
+        _enter(ledger, landing.describe_files(spark.createDataFrame(unread, schema), root_uri))

@@ -7,12 +7,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources import storage
 from tillhouse.sources.tables import Step, Table
 
 BatchHandler = Callable[[DataFrame, Step], None]
+EMPTY_START = Step("empty start")
+# A folder of this name in a checkpoint says that its stream has written something.
+_HAS_OUTPUT = "has_output"
 log = logging.getLogger(__name__)
 
 
+def require_output(checkpoint: str, table: Table) -> None:
+    """Refuse to resume from a checkpoint whose table is gone, since what it has consumed would never come again."""
+    if storage.is_folder(table.spark, f"{checkpoint}/{_HAS_OUTPUT}") and not table.exists():
+        raise FileNotFoundError(f"{checkpoint} has consumed input, but {table.path} is missing: use a new checkpoint")
+
+
 def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, output: Table, mode: str = "append") -> None:
     """Pass everything that is new since the last run to ``handle``, then stop.
 
@@ -21,12 +31,14 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, output: Tabl
     When there is nothing to read, ``output`` is still created, empty, for the jobs that follow.
     """
     spark = stream.sparkSession
+    require_output(checkpoint, output)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         log.info("%s: loading batch %d", output.path, batch_id)
         handle(batch, Step(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+        storage.make_folder(spark, f"{checkpoint}/{_HAS_OUTPUT}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
     if not output.exists():
-        handle(spark.read.schema(stream.schema).parquet(), Step("empty start"))
+        handle(spark.read.schema(stream.schema).parquet(), EMPTY_START)
