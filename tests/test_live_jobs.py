@@ -74,11 +74,17 @@ def test_returns_are_matched_whichever_side_comes_first(spark, lake, odd_archive
     assert_as_stated(matches.read(), odd_archive, "stream_returns_to_lines")
 
 
-def test_unshipped_alerts(spark, lake, odd_archive, output):
-    feeds = [bronze_runs(lake, odd_archive, feed) for feed in (ORDER_ITEMS, SHIPMENTS)]
-    for lines, shipments in zip(*feeds):
+@pytest.mark.parametrize("ahead", [ORDER_ITEMS, SHIPMENTS], ids=lambda feed: feed.name)
+def test_unshipped_alerts_do_not_depend_on_which_feed_is_ahead(spark, lake, mixed_archive, output, ahead):
+    def runs(feed: Feed) -> Iterator[str]:
+        cuts = [datetime(2025, month + (feed is ahead), 1) for month in (3, 8)]
+        return deliveries(mixed_archive, feed.bronze_archive, lake.path("bronze", feed.name), cuts=cuts)
+
+    for lines, shipments in zip(runs(ORDER_ITEMS), runs(SHIPMENTS)):
         alerts = despite_stops(orders.alert_unshipped, spark, lines, shipments, *output)
-    assert_as_stated(alerts.read(), odd_archive, "stream_unshipped_orders")
+        assert not alerts.is_empty()
+    orders.alert_unshipped(spark, lines, shipments, *output, complete=True)
+    assert_as_stated(alerts.read(), mixed_archive, "stream_unshipped_orders")
 
 
 def test_summary_from_changes(spark, lake, odd_archive, output):

@@ -24,7 +24,7 @@ def update_live_tables(lake: Lakehouse) -> dict[str, Table]:
         "customer_totals": partial(customers.maintain_customer_totals, spark, silver),
         "order_sessions": partial(orders.maintain_sessions, spark, silver),
         "confirmed_returns": partial(orders.match_returns, spark, silver, returns),
-        "unshipped_alerts": partial(orders.alert_unshipped, spark, lines, shipments),
+        "unshipped_alerts": partial(orders.alert_unshipped, spark, lines, shipments, complete=True),
     }
     if lake.table("gold", PRODUCTS.name).exists():
         jobs["category_demand"] = partial(aggregates.maintain_category_demand, spark, silver, lake.model().products)

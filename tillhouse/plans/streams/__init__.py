@@ -79,4 +79,4 @@ def stream_unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that had no shipment record seven days after they first arrived."""
     lines, shipments = (archive_path(data_dir, feed.bronze_archive) for feed in (ORDER_ITEMS, SHIPMENTS))
     output = Lakehouse.temporary(spark).output("live", "unshipped_alerts")
-    return orders.alert_unshipped(spark, lines, shipments, *output).read()
+    return orders.alert_unshipped(spark, lines, shipments, *output, complete=True).read()

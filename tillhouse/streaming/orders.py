@@ -145,29 +145,28 @@ def alert_unshipped(
     table_path: str,
     checkpoint: str,
     deadline: timedelta = SHIPPING_DEADLINE,
+    complete: bool = False,
 ) -> Table:
     """Append an alert for each order that has no shipment record ``deadline`` after it first arrived.
 
-    The clock is the latest load time in either feed, so run this after both have been loaded. Each batch checks
-    only the orders whose deadline the clock has just passed.
+    The clock is the latest load time of the feed that lags behind, so it does not matter how far the other is
+    ahead. Pass ``complete`` when both are fully loaded; the clock then moves on to the latest load of either.
+    A batch checks only the orders that it brought and those whose deadline the clock has just passed.
     """
     alerts = Table(spark, table_path, ["order_id"], change_feed=True)
     sightings = Table(spark, f"{table_path}/first_sightings", ["order_id", "feed"])
+    feeds = (ORDER_ITEMS.name, SHIPMENTS.name)
 
     def arrivals(feed: Feed, path: str) -> DataFrame:
         order_id = F.when(present(*feed.key), F.col("order_id")).alias("order_id")
         return stream_rows(spark, path).select(order_id, F.lit(feed.name).alias("feed"), "ingested_at")
 
-    def raise_alerts(batch: DataFrame, step: Step) -> None:
-        firsts = batch.where(present("order_id")).groupBy(*sightings.key).agg(F.min("ingested_at").alias("seen_at"))
-        sightings.merge(firsts, lowest_wins(["seen_at"]), step)
-
+    def raise_alerts(clock: str | None, oldest_new: str | None = None, step: Step | None = None) -> None:
         previous = alerts.head().marks.get(_CLOCK)
-        latest_load = F.greatest(F.max("ingested_at"), timestamp_literal(previous))
-        clock = batch.agg(latest_load.cast("string")).first()[0]
         is_due = F.col("seen_at") < timestamp_literal(clock) - F.lit(deadline)
         if previous:
-            is_due &= F.col("seen_at") >= timestamp_literal(previous) - F.lit(deadline)
+            unchecked = F.least(timestamp_literal(previous) - F.lit(deadline), timestamp_literal(oldest_new))
+            is_due &= F.col("seen_at") >= unchecked
         due = (
             sightings.read()
             .where((F.col("feed") == ORDER_ITEMS.name) & is_due)
@@ -175,9 +174,25 @@ def alert_unshipped(
             .withColumn("deadline", F.col("first_seen_at") + F.lit(deadline))
         )
         shipped = sightings.read().where((F.col("feed") == SHIPMENTS.name) & key_span(due, ["order_id"]).contains)
-        overdue = F.coalesce(F.col("seen_at") > F.col("deadline"), F.lit(True))
-        alerts.append(due.join(shipped, "order_id", "left").where(overdue).select(*due.columns), step, {_CLOCK: clock})
+        is_overdue = F.coalesce(F.col("seen_at") > F.col("deadline"), F.lit(True))
+        overdue = due.join(shipped, "order_id", "left").where(is_overdue).select(*due.columns)
+        alerts.merge(overdue, INSERT_ONLY, step, {_CLOCK: clock})
+
+    def loaded_until() -> list[str | None]:
+        marks = sightings.head().marks
+        return [marks.get(name) for name in feeds]
+
+    def follow(batch: DataFrame, step: Step) -> None:
+        loads = [F.when(F.col("feed") == name, F.col("ingested_at")) for name in feeds]
+        newest = (F.greatest(F.max(load), timestamp_literal(mark)) for load, mark in zip(loads, loaded_until()))
+        oldest_new, *marks = batch.agg(*(moment.cast("string") for moment in (F.min(loads[0]), *newest))).first()
+        firsts = batch.where(present("order_id")).groupBy(*sightings.key).agg(F.min("ingested_at").alias("seen_at"))
+        sightings.merge(firsts, lowest_wins(["seen_at"]), step, dict(zip(feeds, marks)))
+        raise_alerts(min(marks) if all(marks) else None, oldest_new, step)
 
     both = stack([arrivals(ORDER_ITEMS, bronze_lines_path), arrivals(SHIPMENTS, bronze_shipments_path)])
-    drain(both, checkpoint, raise_alerts, alerts)
+    drain(both, checkpoint, follow, alerts)
+    latest_load = max(filter(None, loaded_until()), default=None)
+    if complete and latest_load != alerts.head().marks.get(_CLOCK):
+        raise_alerts(latest_load)
     return alerts
