@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.sources.storage import materialize
 
-TILE_SIDE = 1024
+SLICE_ITEMS = 256
 
 
 def collect_baskets(members: DataFrame, items: DataFrame) -> DataFrame:
@@ -29,113 +22,41 @@ def collect_baskets(members: DataFrame, items: DataFrame) -> DataFrame:
     return baskets.where(F.size("items") > 1).groupBy("items").agg(F.count("*").alias("weight"))
 
 
-def count_pairs(baskets: DataFrame, item_count: int, min_count: int, top: int | None = None) -> DataFrame:
-    """The ``pair_count`` of each ``item`` and ``companion`` that share at least ``min_count`` baskets.
+def count_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
+    """The ``pair_count`` of each ``item`` and greater ``companion`` that share at least ``min_count`` baskets.
 
-    With ``top``, only each item's most frequent companions are returned, numbered by ``companion_rank``.
-
-    The item-by-item matrix is counted in square tiles. Items are hashed to blocks of about ``TILE_SIDE``, and a
-    basket sends each tile just its two slices. So the pairs of a large basket never exist as rows, and a task's
-    memory is one tile whatever the data. Equal slices are added up before the shuffle.
+    A basket is cut into slices of ``SLICE_ITEMS`` and its pairs of slices are dealt over all tasks, so a huge one
+    is not left to one of them. Best sellers are absorbed by the partial sums before the shuffle.
     """
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_count = max(math.ceil(item_count / TILE_SIDE), math.isqrt(4 * partitions))
-
-    def block_of(item: Column) -> Column:
-        return F.pmod(F.hash(item), F.lit(block_count))
-
-    def slice_of(block: Column) -> Column:
-        return F.struct(block.alias("block"), F.filter("items", lambda item: block_of(item) == block).alias("items"))
-
-    slices = F.transform(F.array_distinct(F.transform("items", block_of)), slice_of)
-    row_block, column_block = F.col("rows.block"), F.col("columns.block")
-    pieces = (
-        baskets.select("weight", slices.alias("slices"))
-        .withColumn("rows", F.explode("slices"))
-        .withColumn("columns", F.explode("slices"))
-        .where((row_block < column_block) | ((row_block == column_block) & (F.size("rows.items") > 1)))
-        .groupBy(
-            (row_block.cast("bigint") * block_count + column_block).alias("tile"),
-            F.col("rows.items").alias("rows"),
-            F.col("columns.items").alias("columns"),
-        )
-        .agg(F.sum("weight").alias("weight"))
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(SLICE_ITEMS))
+    return (
+        baskets.select("weight", F.transform(starts, lambda at: F.slice("items", at, SLICE_ITEMS)).alias("slices"))
+        .selectExpr("weight", "slices", "posexplode(slices) AS (position, lower)")
+        .selectExpr("weight", "lower", "explode(slice(slices, position + 1, size(slices))) AS upper")
+        .repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .selectExpr("weight", "upper", "explode(lower) AS item")
+        .selectExpr("weight", "item", "explode(upper) AS companion")
+        .where("item < companion")
+        .groupBy("item", "companion")
+        .agg(F.sum("weight").alias("pair_count"))
+        .where(F.col("pair_count") >= min_count)
     )
-    by_tile = pieces.repartition(partitions, "tile").sortWithinPartitions("tile")
-    pairs = by_tile.mapInArrow(_tile_counter(min_count, top), "item bigint, companion bigint, pair_count bigint")
-    if top is None:
-        return pairs
-    return top_per_key(pairs, ["item"], [F.desc("pair_count"), "companion"], top, "companion_rank")
-
-
-def _tile_counter(min_count: int, top: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Build the task function. It is made of closures, so executors need not have this package installed."""
-
-    def runs(batches):
-        """Cut batches that are sorted by tile into (tile, piece), each piece belonging to one tile."""
-        for batch in batches:
-            tiles = batch["tile"].to_numpy()
-            starts = np.flatnonzero(np.diff(tiles, prepend=-1))
-            for start, stop in pairwise([*starts, len(tiles)]):
-                yield tiles[start], batch.slice(start, stop - start)
-
-    def index(known, slices):
-        """Extend one axis of the tile by the items in ``slices``.
-
-        Gives the new axis, the places on it of the ``known`` and of the sliced items, and where each slice begins.
-        """
-        items = slices.flatten().to_numpy()
-        merged = np.union1d(known, items)
-        offsets = slices.offsets.to_numpy()
-        return merged, np.searchsorted(merged, known), np.searchsorted(merged, items), offsets - offsets[0]
-
-    def add_up(pieces):
-        """The two axes of a tile, and the weight of the baskets in each of its cells."""
-        row_items = column_items = np.empty(0, np.int64)
-        counts = np.zeros((0, 0), np.int64)
-        for _, piece in pieces:
-            row_items, old_rows, rows, row_at = index(row_items, piece["rows"])
-            column_items, old_columns, columns, column_at = index(column_items, piece["columns"])
-            counts, old = np.zeros((len(row_items), len(column_items)), np.int64), counts
-            counts[np.ix_(old_rows, old_columns)] = old
-            weights = piece["weight"].to_numpy()
-            # Most baskets have one item on each axis and are added in one call; the others one rectangle at a time.
-            single = (np.diff(row_at) == 1) & (np.diff(column_at) == 1)
-            np.add.at(counts, (rows[row_at[:-1][single]], columns[column_at[:-1][single]]), weights[single])
-            for at in np.flatnonzero(~single):
-                cells = rows[row_at[at] : row_at[at + 1], None], columns[column_at[at] : column_at[at + 1]]
-                counts[cells] += weights[at]
-        return row_items, column_items, counts
-
-    def report(items, companions, counts):
-        """The frequent cells as rows. An item's overall ``top`` are among the ``top`` of its tiles."""
-        rows, columns = np.nonzero((counts >= min_count) & (items[:, None] != companions))
-        if top is not None:
-            order = np.lexsort((columns, -counts[rows, columns], rows))
-            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < top]
-            rows, columns = rows[best], columns[best]
-        found = {"item": items[rows], "companion": companions[columns], "pair_count": counts[rows, columns]}
-        return pa.record_batch(found)
-
-    def count_tiles(batches):
-        for _, pieces in groupby(runs(batches), key=itemgetter(0)):
-            row_items, column_items, counts = add_up(pieces)
-            yield report(row_items, column_items, counts)
-            # Tiles below the diagonal are not counted, since they mirror those above it.
-            if not np.array_equal(row_items, column_items):
-                yield report(column_items, row_items, counts.T)
-
-    return count_tiles
-
-
-def frequent_sets(baskets: DataFrame, item_count: int, min_count: int) -> DataFrame:
+
+
+def best_companions(pairs: DataFrame, top: int) -> DataFrame:
+    """Each item's ``top`` most frequent companions among counted pairs, numbered by ``companion_rank``."""
+    both_ways = pairs.selectExpr("stack(2, item, companion, companion, item) AS (item, companion)", "pair_count")
+    return top_per_key(both_ways, ["item"], [F.desc("pair_count"), "companion"], top, "companion_rank")
+
+
+def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     """Every ascending ``itemset`` of two or more items with a ``basket_count`` of at least ``min_count``.
 
     Sets grow by one item per pass. An occurrence of a set carries a ``tail``: the later items of its basket
     that form a frequent pair with every member. Only those are tried, and only if the set itself is frequent.
     """
     baskets = materialize(baskets)
-    pairs = materialize(count_pairs(baskets, item_count, min_count).where(F.col("item") < F.col("companion")))
+    pairs = materialize(count_pairs(baskets, min_count))
     partners = pairs.groupBy("item").agg(F.collect_set("companion").alias("partners"))
 
     def grow(occurrences: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.facts.feed import ARRIVAL
 from tillhouse.functions.dates import quarter_of
 from tillhouse.functions.money import ratio
-from tillhouse.operators.baskets import collect_baskets, count_pairs, frequent_sets
+from tillhouse.operators.baskets import best_companions, collect_baskets, count_pairs, frequent_sets
 from tillhouse.operators.dedup import present, top_per_key
 from tillhouse.operators.joins import join_as_of, lookup
 from tillhouse.operators.ranking import running_totals
@@ -110,8 +110,8 @@ def companions(lines: DataFrame, top: int = 5, min_count: int = 2) -> DataFrame:
     """Each product's ``top`` most frequent basket companions, with confidence and lift."""
     members, basket_count = _basket_members(lines)
     items = _common_items(members, min_count)
-    pairs = count_pairs(collect_baskets(members, items), items.count(), min_count, top)
-    pairs = lookup(pairs.join(items, "item"), items.toDF("companion", "companion_baskets"), ["companion"])
+    best = materialize(best_companions(count_pairs(collect_baskets(members, items), min_count), top))
+    pairs = lookup(best, items.toDF("companion", "companion_baskets"), ["companion"]).join(items, "item")
     confidence = ratio("pair_count", "baskets")
     return pairs.select(
         F.col("item").alias("product_id"),
@@ -128,7 +128,7 @@ def bundles(lines: DataFrame, min_support: Fraction = Fraction(1, 1000), min_bas
     members, basket_count = _basket_members(lines)
     min_count = max(min_baskets, math.ceil(basket_count * min_support))
     items = _common_items(members, min_count)
-    return frequent_sets(collect_baskets(members, items), items.count(), min_count).select(
+    return frequent_sets(collect_baskets(members, items), min_count).select(
         F.col("itemset").alias("product_ids"),
         F.size("itemset").alias("set_size"),
         "basket_count",
