@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, stated
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import join_as_of, lookup
+from tillhouse.operators.joins import hot_keys, join_as_of, lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.operators.sessions import sessionize
 from tillhouse.plans import analytics
@@ -84,6 +84,12 @@ def test_a_lookup_spreads_hot_rows_that_come_from_one_task(spark, without_broadc
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 4000
 
 
+def test_only_keys_that_are_counted_to_be_busy_are_hot(spark):
+    rows = spark.range(0, 50_000, numPartitions=8).selectExpr("id", "if(id % 100 = 0, -1, id) AS key")
+    assert hot_keys(rows, ["key"]) == [spark.sql("SELECT xxhash64(-1L)").first()[0]]
+    assert hot_keys(rows, ["id"]) == []
+
+
 def test_an_as_of_join_finds_the_version_in_force(frame, chance, without_broadcasts):
     def moment() -> datetime:
         return START + timedelta(hours=chance.randrange(200))

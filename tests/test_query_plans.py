@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from tillhouse.facts import ORDER_ITEMS, SHIPMENTS
 from tillhouse.jobs.summary import summarize
 from tillhouse.model import GoldModel
+from tillhouse.operators import joins
+from tillhouse.operators.baskets import count_pairs
 from tillhouse.operators.joins import key_span
 from tillhouse.plans import catalog, history
 from tillhouse.session import configured
@@ -78,3 +81,19 @@ def test_large_tables_are_never_broadcast_crossed_or_passed_through_python(spark
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(catalog()[name](spark, odd_archive))
     assert not re.search("Broadcast|CartesianProduct|EvalPython", plan)
+
+
+@pytest.mark.parametrize("name", ["snowflake_order_items", "snowflake_returns", "revenue_dashboard_cube"])
+def test_busy_keys_are_found_without_computing_a_fact_again(spark, odd_archive, name):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch.object(joins, "hot_keys", wraps=joins.hot_keys) as searches:
+            catalog()[name](spark, odd_archive)
+
+    plans = {tuple(on): plan_of(rows) for (rows, on), _ in searches.call_args_list}
+    of_facts = [plan for plan in plans.values() if re.search("raw_order_items|raw_returns", plan)]
+    assert ("customer_id",) in plans and not re.search("Window|Join|Aggregate", "".join(of_facts))
+
+
+def test_pairs_are_counted_in_the_jvm_and_added_up_before_their_shuffle(spark):
+    plan = plan_of(count_pairs(spark.range(9).selectExpr("sequence(id, 600) AS items", "id AS weight"), min_count=2))
+    assert "partial_sum(weight" in plan and not re.search("Python|Arrow", plan)

@@ -172,6 +172,7 @@ class Lakehouse:
         return GoldModel(
             fact=lambda feed: self.read("gold", feed.name),
             dimension=lambda master: self.read("gold", master.name).select(*master.columns),
+            stored=lambda feed: self.read("gold", feed.name),
         )
 
     def checked_brands(self) -> DataFrame:

@@ -39,14 +39,17 @@ def score_lines(lines: DataFrame, returns: DataFrame, products: DataFrame, split
         .alias("discount"),
         (F.col("transaction_date") >= split).alias("is_scored"),
     )
-    labelled = lookup(with_product(described, products, "category_code"), returned_purchases(returns), _PURCHASE)
+    described = materialize(described)
+    categorised = with_product(described, products, "category_code")
+    labelled = lookup(categorised, returned_purchases(returns), _PURCHASE, key_source=described)
     fold = F.when(F.col("is_scored"), _FOLDS).otherwise(F.pmod(F.hash("order_id"), F.lit(_FOLDS)))
     examples = materialize(labelled.fillna({"returned": 0}).withColumn("fold", fold))
     scored = examples.where("is_scored")
     # A purchase with lines on both sides of the split shares one label, which training must not learn.
     later_purchases = scored.select(*_PURCHASE, F.lit(True).alias("straddles")).distinct()
     training = lookup(examples.where("NOT is_scored"), later_purchases, _PURCHASE).where(F.col("straddles").isNull())
-    training = materialize(training.select(*_PRIOR_LINES, "discount", "fold", "returned"))
+    # The key of a line stays with it, since that is what spreads the lines of a busy customer or product.
+    training = materialize(training.select("order_id", "seq_no", *_PRIOR_LINES, "discount", "fold", "returned"))
 
     line_count, return_count = training.agg(F.count("*"), sum_or_zero("returned")).first()
     overall = F.lit((return_count + 0.5) / (line_count + 1))
@@ -54,9 +57,10 @@ def score_lines(lines: DataFrame, returns: DataFrame, products: DataFrame, split
     priors = {**dict.fromkeys(_PRIOR_LINES, overall), "product_id": _rate("category_code", overall)}
     lifts = {f"{factor}_lift": F.log(_rate(factor, prior) / prior) for factor, prior in priors.items()}
 
-    def with_features(rows: DataFrame) -> DataFrame:
+    def with_features(stored: DataFrame) -> DataFrame:
+        rows = stored
         for factor, history in zip(_PRIOR_LINES, histories):
-            rows = lookup(rows, history, [factor])
+            rows = lookup(rows, history, [factor], key_source=stored)
         return rows.withColumns(lifts)
 
     risk = fit_probability(with_features(training), ["discount", *lifts], "returned")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,18 +19,21 @@ class GoldModel:
 
     fact: Callable[[Feed], DataFrame]
     dimension: Callable[[Dimension], DataFrame]
+    stored: Callable[[Feed], DataFrame]
+    """The stored rows behind a fact, in which its busy keys can be found without computing the fact."""
 
     @classmethod
     def from_archive(cls, spark: SparkSession, data_dir: str) -> GoldModel:
         """Derive each table from its raw records, reading only the columns that a report goes on to use."""
+        read = cache(partial(read_archive, spark, data_dir))
 
-        def fact(feed: Feed) -> DataFrame:
-            return feed.to_fact(read_archive(spark, data_dir, feed.bronze_archive))
+        def stored(feed: Feed) -> DataFrame:
+            return read(feed.bronze_archive)
 
         def dimension(master: Dimension) -> DataFrame:
-            return master.latest(read_archive(spark, data_dir, master.archive)).selectExpr(*master.columns)
+            return master.latest(read(master.archive)).selectExpr(*master.columns)
 
-        return cls(fact, dimension)
+        return cls(lambda feed: feed.to_fact(stored(feed)), dimension, stored)
 
     @cached_property
     def lines(self) -> DataFrame:

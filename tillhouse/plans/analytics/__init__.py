@@ -41,7 +41,7 @@ def revenue_by_category_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and buyers for every combination of country, quarter and channel."""
     model = open_model(spark, data_dir)
-    return as_doubles(revenue.dashboard_cube(model.lines, model.customers))
+    return as_doubles(revenue.dashboard_cube(model.lines, model.customers, model.stored(ORDER_ITEMS)))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:

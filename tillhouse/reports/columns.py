@@ -22,13 +22,15 @@ def order_count() -> Column:
     return F.count_distinct("transaction_id").alias("order_count")
 
 
-def with_product(rows: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+def with_product(
+    rows: DataFrame, products: DataFrame, *attributes: str, key_source: DataFrame | None = None
+) -> DataFrame:
     """Add attributes of the row's product; they are null if the product is missing or unknown."""
-    return lookup(rows, products.select("product_id", *attributes), ["product_id"])
+    return lookup(rows, products.select("product_id", *attributes), ["product_id"], key_source=key_source)
 
 
-def with_country(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    return lookup(rows, customers.select("customer_id", "country"), ["customer_id"])
+def with_country(rows: DataFrame, customers: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+    return lookup(rows, customers.select("customer_id", "country"), ["customer_id"], key_source=key_source)
 
 
 def with_category_name(rows: DataFrame, categories: DataFrame) -> DataFrame:

@@ -58,15 +58,16 @@ def by_category_and_brand(lines: DataFrame, products: DataFrame, categories: Dat
     return named.select("grain", *levels, "category_name", "brand_name", "order_count", "units", "net_amount")
 
 
-def dashboard_cube(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def dashboard_cube(lines: DataFrame, customers: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Exact orders, buyers and revenue of each currency, for every subset of country, quarter and channel.
 
     ``summed_over`` has a bit for each dimension left out: 4 for country, 2 for quarter and 1 for channel.
+    ``key_source`` is the stored table behind ``lines``, in which the busy customers are looked for.
     """
     fixed, axes = ["currency"], ["country", "quarter_start", "channel"]
     quarter = quarter_of("transaction_date").alias("quarter_start")
     by_order = lines.groupBy(currency(), quarter, "channel", "customer_id", "transaction_id")
-    orders = materialize(with_country(by_order.agg(F.sum("net_amount").alias("net_amount")), customers))
+    orders = materialize(with_country(by_order.agg(F.sum("net_amount").alias("net_amount")), customers, key_source))
     measures = {
         "order_count": cube_distinct(orders, fixed, axes, "transaction_id", "order_count"),
         "customer_count": cube_distinct(orders, fixed, axes, "customer_id", "customer_count"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.dimensions import calendar_attributes
+from tillhouse.facts import ORDER_ITEMS, RETURNS
 from tillhouse.model import GoldModel
 from tillhouse.operators.dedup import keep_first, present
 from tillhouse.operators.joins import lookup
@@ -21,8 +22,9 @@ def order_lines_view(model: GoldModel) -> DataFrame:
     """Order lines with product, brand, the product's own category, the buyer's country and the calendar."""
     facts = ["transaction_id", "seq_no", "date_id", "customer_id", "product_id"]
     measures = ["quantity", "unit_price_currency", "net_amount"]
-    lines = with_country(model.lines.select(*facts, *measures, "transaction_date"), model.customers)
-    lines = with_product(lines, materialize(catalogue(model)), "sku", "brand_name", "category_name")
+    stored = model.stored(ORDER_ITEMS)
+    lines = with_country(model.lines.select(*facts, *measures, "transaction_date"), model.customers, stored)
+    lines = with_product(lines, materialize(catalogue(model)), "sku", "brand_name", "category_name", key_source=stored)
     return lines.withColumns(calendar_attributes("transaction_date")).select(
         *facts, *measures, "sku", "brand_name", "category_name", "country", "year", "quarter", "is_weekend"
     )
@@ -34,6 +36,8 @@ def returns_view(model: GoldModel) -> DataFrame:
     sale = ["seq_no", "customer_id", "channel", "unit_price_currency"]
     lines = model.lines.where(present("product_id")).select(order_id(), "product_id", *sale)
     purchase = ["order_id", "product_id"]
-    returns = lookup(model.returns.select(*facts), keep_first(lines, purchase, ["seq_no"]), purchase)
-    returns = with_product(with_country(returns, model.customers), model.products, "sku", "category_code")
-    return with_category_name(returns, model.categories).select(*facts, *sale, "country", "sku", "category_name")
+    sold = keep_first(lines, purchase, ["seq_no"])
+    undone = materialize(lookup(model.returns.select(*facts), sold, purchase, key_source=model.stored(RETURNS)))
+    products = materialize(with_category_name(model.products, model.categories))
+    named = with_product(with_country(undone, model.customers), products, "sku", "category_name", key_source=undone)
+    return named.select(*facts, *sale, "country", "sku", "category_name")
