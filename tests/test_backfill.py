@@ -6,6 +6,7 @@ from datetime import date
 
 from tests.support import RUN_TIMES, assert_as_stated, deliveries, despite_stops, rows_of
 from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
+from tillhouse.functions.dates import months_between
 from tillhouse.jobs import backfill
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.sources.archive import read_archive
@@ -20,15 +21,15 @@ def new_tables(lake: Lakehouse, feed: Feed) -> tuple[Table, Table]:
 
 
 def test_months_run_across_the_turn_of_the_year():
-    assert backfill.months_between(date(2024, 12, 31), date(2025, 1, 1)) == [date(2024, 12, 1), date(2025, 1, 1)]
-    assert backfill.months_between(date(2025, 2, 1), date(2025, 1, 1)) == []
+    assert months_between(date(2024, 12, 31), date(2025, 1, 1)) == [date(2024, 12, 1), date(2025, 1, 1)]
+    assert months_between(date(2025, 2, 1), date(2025, 1, 1)) == []
 
 
 def test_finished_months_are_skipped_in_any_order(spark, lake, odd_archive):
     silver, gold = new_tables(lake, SHIPMENTS)
     bronze = read_archive(spark, odd_archive, SHIPMENTS.bronze_archive)
     merge_into_silver(SHIPMENTS, bronze, silver)
-    months = backfill.months_between(date(2025, 8, 1), date(2025, 10, 1))
+    months = months_between(date(2025, 8, 1), date(2025, 10, 1))
     despite_stops(backfill.backfill_by_month, SHIPMENTS, silver, gold, months[::-1])
     backfill.backfill_by_month(SHIPMENTS, silver, gold, months)
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tillhouse.facts import ORDER_ITEMS, SHIPMENTS
+from tillhouse.jobs import summary
 from tillhouse.jobs.summary import summarize
 from tillhouse.model import GoldModel
 from tillhouse.operators import joins
@@ -60,6 +61,19 @@ def test_months_and_key_ranges_prune_a_stored_table(spark, lake, model):
     assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)" in line_of(plan, "PushedFilters")
 
 
+@pytest.mark.parametrize(
+    ("name", "months"),
+    [("daily_summary_refresh", r"month#\d+ >= 2025-11-01"), ("daily_summary_catch_up", r"month#\d+ IN")],
+)
+def test_the_second_run_of_a_summary_opens_only_some_months_of_stored_gold(spark, mixed_archive, name, months):
+    with patch.object(summary, "summarize", wraps=summarize) as runs:
+        catalog()[name](spark, mixed_archive)
+    first, second = (lines for (lines,), _ in runs.call_args_list)
+
+    assert re.search(months, line_of(plan_of(second), "PartitionFilters"))
+    assert second.count() < first.count() / 2
+
+
 def test_small_dimensions_are_broadcast(spark, odd_archive):
     assert "SortMergeJoin" not in plan_of(catalog()["snowflake_order_items"](spark, odd_archive))
 

@@ -15,7 +15,7 @@ from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.changes import INSERT, POSTIMAGE, new_images, of_type, signed
 from tillhouse.operators.joins import stack
 from tillhouse.operators.merge import MergeRule, added_up, when_different
-from tillhouse.sources.archive import CUT_OVER, before, history_and_increments
+from tillhouse.sources.archive import CUT_OVER, before, history_and_increments, history_and_months
 from tillhouse.sources.tables import MONTH, Step, Table
 from tillhouse.streaming.gold import BASELINE_VERSION
 from tillhouse.streaming.runner import BatchHandler
@@ -29,16 +29,6 @@ _STARTED_AT = "backfill_started_at"
 _LOAD_COUNTS = ("rows_read", "rejected", "inserted")
 
 
-def next_month(month: date) -> date:
-    return (month.replace(day=1) + timedelta(days=31)).replace(day=1)
-
-
-def months_between(first: date, last: date) -> list[date]:
-    """The first day of every month from that of ``first`` to that of ``last``."""
-    indexes = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-    return [date(index // 12, index % 12 + 1, 1) for index in indexes]
-
-
 def finished_months(gold: Table) -> list[date]:
     """The months that a backfill has completed. Each was recorded in the same commit as its rows."""
     steps = (name for name in gold.head().steps if name.startswith(_MONTH_STEP))
@@ -126,10 +116,7 @@ def returns_restatement(gold: Table) -> DataFrame:
 
 def load_month_by_month(feed: Feed, bronze: DataFrame, silver: Table, cut_over: date = CUT_OVER) -> None:
     """Load the history as version 0 of a new silver table, then each month of arrivals as the next version."""
-    last_arrival = bronze.agg(F.max(day_of("ingested_at"))).first()[0]
-    merge_into_silver(feed, bronze.where(before(cut_over)), silver, Step("monthly load", 0))
-    for number, month in enumerate(months_between(cut_over, last_arrival) if last_arrival else [], start=1):
-        arrivals = bronze.where(~before(max(month, cut_over)) & before(next_month(month)))
+    for number, arrivals in enumerate(history_and_months(bronze, cut_over)):
         merge_into_silver(feed, arrivals, silver, Step("monthly load", number))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ TOTALS = {
     "total_tax_amount": "tax_amount",
     "total_net_amount": "net_amount",
 }
+GOLD_READS = ("transaction_date", "unit_price_currency", *TOTALS.values())
 
 
 def summary_table(spark: SparkSession, path: str) -> Table:
@@ -56,19 +57,22 @@ def refresh_summary(lines: DataFrame, summary_path: str, days: int = REFRESH_DAY
     return summary
 
 
-def refresh_summary_from_gold(gold: Table, summary_path: str, days: int = REFRESH_DAYS) -> Table:
-    """Refresh the summary from stored gold, opening only the months that the refresh can reach.
+def refresh_summary_from_gold(
+    gold: Table, summary_path: str, days: int = REFRESH_DAYS, fill_if_empty: bool = True
+) -> Table:
+    """Build the summary from stored gold, or refresh it opening only the months that the refresh can reach.
 
-    A summary that is still empty, because the schedule began before the first sale landed, is built in full.
+    With ``fill_if_empty``, a summary that is still empty, because the schedule began before the first sale landed,
+    is built in full.
     """
     lines, months = gold.read(with_month=True), gold.months()
     summary = summary_table(gold.spark, summary_path)
-    if summary.is_empty():
+    if summary.is_empty() if fill_if_empty else not summary.exists():
         summary.overwrite(summarize(lines))
-        return summary
-    if months:
-        lines = lines.where(F.col(MONTH) >= F.trunc(F.date_sub(F.lit(months[-1]), days), "month"))
-    return refresh_summary(lines, summary_path, days)
+    elif months:
+        first_month = (months[-1] - timedelta(days=days)).replace(day=1)
+        refresh_summary(lines.where(F.col(MONTH) >= first_month), summary_path, days)
+    return summary
 
 
 def follow_gold(gold: Table, summary_path: str, checkpoint: str) -> Table:

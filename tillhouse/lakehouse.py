@@ -152,14 +152,18 @@ class Lakehouse:
             if table.month_of and table.exists():
                 table.compact(min_folders)
 
-    def load_dimensions(self, data_dir: str) -> None:
-        """Merge the new master records of an archive, and stretch the calendar over the stored facts."""
+    def load_masters(self, data_dir: str, masters: Sequence[Dimension] = DIMENSIONS) -> None:
+        """Merge the new master records of an archive into their dimensions."""
 
         def load(master: Dimension) -> Table:
             records = archive_path(data_dir, master.archive)
             return load_dimension(self.spark, master, records, *self.output("gold", master.name))
 
-        side_by_side(self.spark, load, DIMENSIONS)
+        side_by_side(self.spark, load, masters)
+
+    def load_dimensions(self, data_dir: str) -> None:
+        """Load all master data of an archive, and stretch the calendar over the stored facts."""
+        self.load_masters(data_dir)
         self.write_calendar(self.model())
 
     def write_calendar(self, model: GoldModel) -> Table:

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS
+from tillhouse.functions.dates import months_between
 from tillhouse.functions.money import as_doubles
 from tillhouse.jobs import backfill, repairs
 from tillhouse.jobs.summary import follow_gold
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.operators.changes import CHANGE_TYPE, COMMIT_VERSION, snapshot_at, value_history
+from tillhouse.operators.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, snapshot_at, value_history
 from tillhouse.sources.archive import CUT_OVER, archive_path, history_and_increments, read_archive, replay
 from tillhouse.sources.storage import materialize
 from tillhouse.streaming.aggregates import live_groups, maintain_summary
@@ -39,7 +40,7 @@ def backfill_shipments_by_month(
     silver = silver_table(spark, SHIPMENTS, lake.path("silver", SHIPMENTS.name))
     gold = gold_table(spark, SHIPMENTS, lake.path("gold", SHIPMENTS.name))
     merge_into_silver(SHIPMENTS, read_archive(spark, data_dir, SHIPMENTS.bronze_archive), silver, backfill.HISTORY)
-    backfill.backfill_by_month(SHIPMENTS, silver, gold, backfill.months_between(first_month, last_month))
+    backfill.backfill_by_month(SHIPMENTS, silver, gold, months_between(first_month, last_month))
     return backfill.shipment_backfill_ledger(gold)
 
 
@@ -95,12 +96,13 @@ def summary_from_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(live_groups(summary.read()))
 
 
-def daily_summary_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary of the gold order lines, kept whole by recomputing the months in gold's own change feed."""
+def daily_summary_catch_up(spark: SparkSession, data_dir: str, first_run: date = date(2025, 12, 15)) -> DataFrame:
+    """The summary as built on the day ``first_run`` and then caught up in the months that later changes touch."""
     lake = Lakehouse.temporary(spark)
-    changes_path = archive_path(data_dir, ORDER_ITEMS.changes_archive)
-    gold = load_gold(spark, ORDER_ITEMS, changes_path, *lake.output("gold", ORDER_ITEMS.name))
-    return as_doubles(follow_gold(gold, *lake.output("live", "daily_summary")).read())
+    changes = read_archive(spark, data_dir, ORDER_ITEMS.changes_archive)
+    for _ in replay(changes, lake.path("silver", ORDER_ITEMS.name), first_run, COMMIT_TIMESTAMP):
+        follow_gold(lake.publish(ORDER_ITEMS), *lake.output("live", "daily_summary"))
+    return as_doubles(lake.read("live", "daily_summary"))
 
 
 def shipment_carrier_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,26 +7,38 @@ the two.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.dimensions import BRANDS, CATEGORIES, CUSTOMERS, PRODUCTS, Dimension, check_category
+from tillhouse.dimensions import BRANDS, CATEGORIES, CUSTOMERS, PRODUCTS, Dimension
 from tillhouse.facts import CORRECTED_ORDER_ITEMS, FEEDS, ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
 from tillhouse.functions.money import as_doubles
 from tillhouse.jobs.inference import FIT_SCHEMA, schema_fit
-from tillhouse.jobs.summary import SUMMARY_KEY, refresh_summary
+from tillhouse.jobs.summary import GOLD_READS, SUMMARY_KEY, refresh_summary, refresh_summary_from_gold
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.model import GoldModel
+from tillhouse.operators.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
+from tillhouse.operators.joins import stack
+from tillhouse.operators.merge import INSERT_ONLY
 from tillhouse.session import side_by_side
-from tillhouse.sources.archive import LANDING_FILES, archive_path, before, history_and_increments, read_archive, replay
+from tillhouse.sources.archive import (
+    CUT_OVER,
+    LANDING_FILES,
+    archive_path,
+    deliver,
+    history_and_increments,
+    history_and_months,
+    read_archive,
+    replay,
+)
 from tillhouse.sources.landing import restore_files
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.bronze import record_files
-from tillhouse.streaming.gold import load_gold
-from tillhouse.streaming.silver import load_dimension, load_silver
+from tillhouse.streaming.gold import gold_table, load_gold
+from tillhouse.streaming.silver import load_silver
 
 
 def _files_of(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
@@ -50,6 +62,13 @@ def _gold(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return load_gold(spark, feed, archive_path(data_dir, feed.changes_archive), *output).read()
 
 
+def _gold_month_by_month(lake: Lakehouse, data_dir: str, feed: Feed, cut_over: date) -> Iterator[Table]:
+    """The gold table after the history of the archived change feed, and again after each later month of it."""
+    changes = read_archive(lake.spark, data_dir, feed.changes_archive)
+    for _ in deliver(history_and_months(changes, cut_over, COMMIT_TIMESTAMP), lake.path("silver", feed.name)):
+        yield lake.publish(feed)
+
+
 def _fact(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lakehouse.temporary(spark)
     for _ in replay(read_archive(spark, data_dir, feed.bronze_archive), lake.path("bronze", feed.name)):
@@ -59,8 +78,9 @@ def _fact(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, data_dir: str, master: Dimension) -> DataFrame:
-    output = Lakehouse.temporary(spark).output("gold", master.name)
-    return load_dimension(spark, master, archive_path(data_dir, master.archive), *output).read().select(*master.columns)
+    lake = Lakehouse.temporary(spark)
+    lake.load_masters(data_dir, [master])
+    return lake.model().dimension(master)
 
 
 def _present_summary(summary: Table) -> DataFrame:
@@ -132,6 +152,20 @@ def gold_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold(spark, data_dir, RETURNS)
 
 
+def gold_change_feed(spark: SparkSession, data_dir: str, cut_over: date = CUT_OVER) -> DataFrame:
+    """The changes that the three gold tables themselves publish over a history load and one load per later month."""
+    lake = Lakehouse.temporary(spark)
+
+    def published(feed: Feed) -> DataFrame:
+        *_, gold = _gold_month_by_month(lake, data_dir, feed, cut_over)
+        return gold.read_changes().withColumn("feed", F.lit(feed.name)).withColumnRenamed(feed.gold_key[0], "order_id")
+
+    lines, *others = side_by_side(spark, published, FEEDS)
+    changes = stack([as_doubles(lines), *others]).drop(COMMIT_TIMESTAMP)
+    key = ["feed", COMMIT_VERSION, CHANGE_TYPE, "order_id", *(feed.gold_key[1] for feed in FEEDS)]
+    return changes.select(*key, *changes.drop(*key).columns)
+
+
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line fact table, carried from bronze through silver and its change feed."""
     return as_doubles(_fact(spark, data_dir, ORDER_ITEMS))
@@ -155,10 +189,20 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str, first_run: date = date(2025, 12, 15)) -> DataFrame:
     """The summary as built on the day ``first_run`` and then refreshed once, which recomputes its last 30 days."""
-    path = Lakehouse.temporary(spark).path("gold", "daily_summary")
-    bronze = read_archive(spark, data_dir, ORDER_ITEMS.bronze_archive)
-    refresh_summary(ORDER_ITEMS.to_fact(bronze.where(before(first_run))), path)
-    return _present_summary(refresh_summary(ORDER_ITEMS.to_fact(bronze), path))
+    lake = Lakehouse.temporary(spark)
+    gold = gold_table(spark, ORDER_ITEMS, lake.path("gold", ORDER_ITEMS.name))
+    for arrivals in history_and_increments(read_archive(spark, data_dir, ORDER_ITEMS.bronze_archive), first_run):
+        gold.merge(ORDER_ITEMS.to_fact(arrivals).select(*gold.key, *GOLD_READS), INSERT_ONLY)
+        refresh_summary_from_gold(gold, lake.path("gold", "daily_summary"), fill_if_empty=False)
+    return _present_summary(lake.table("gold", "daily_summary"))
+
+
+def stored_gold_to_summary(spark: SparkSession, data_dir: str, cut_over: date = CUT_OVER) -> DataFrame:
+    """The summary after a history run and monthly runs, each merging into stored gold and refreshing from there."""
+    lake = Lakehouse.temporary(spark)
+    for _ in _gold_month_by_month(lake, data_dir, ORDER_ITEMS, cut_over):
+        lake.summarize()
+    return _present_summary(lake.table("gold", "daily_summary"))
 
 
 def landing_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +234,9 @@ def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each brand, and whether its category exists."""
-    brands, categories = side_by_side(spark, lambda master: _dimension(spark, data_dir, master), [BRANDS, CATEGORIES])
-    return check_category(brands, categories)
+    lake = Lakehouse.temporary(spark)
+    lake.load_masters(data_dir, [BRANDS, CATEGORIES])
+    return lake.checked_brands()
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:

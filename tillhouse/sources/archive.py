@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import timestamp_literal
+from tillhouse.functions.dates import day_of, months_between, timestamp_literal
 
 # The day on which the shop went from loading history to daily increments.
 CUT_OVER = date(2025, 9, 1)
@@ -36,11 +37,21 @@ def history_and_increments(
     return rows.where(before(cut_over, column)), rows.where(~before(cut_over, column))
 
 
-def replay(rows: DataFrame, folder: str, cut_over: date = CUT_OVER, column: str = "ingested_at") -> Iterator[str]:
-    """Restore archived rows to ``folder`` as they first came: the history, then the increments.
+def history_and_months(rows: DataFrame, cut_over: date = CUT_OVER, column: str = "ingested_at") -> list[DataFrame]:
+    """The rows that arrived before the cut-over, then those of each calendar month up to the last arrival."""
+    last_day = rows.agg(F.max(day_of(column))).first()[0]
+    starts = [max(month, cut_over) for month in months_between(cut_over, last_day or date.min)]
+    cuts = [F.lit(False), *(before(start, column) for start in starts), F.lit(True)]
+    return [rows.where(~earlier & until) for earlier, until in pairwise(cuts)]
+
 
-    The folder is yielded after each delivery, for the caller to run the jobs that read it.
-    """
-    for delivery in history_and_increments(rows, cut_over, column):
+def deliver(deliveries: Iterable[DataFrame], folder: str) -> Iterator[str]:
+    """Append one delivery after another to ``folder``, which is yielded each time for the caller to run its jobs."""
+    for delivery in deliveries:
         delivery.write.mode("append").parquet(folder)
         yield folder
+
+
+def replay(rows: DataFrame, folder: str, cut_over: date = CUT_OVER, column: str = "ingested_at") -> Iterator[str]:
+    """Deliver archived rows to ``folder`` as they first came: the history, then the increments."""
+    return deliver(history_and_increments(rows, cut_over, column), folder)
