@@ -16,10 +16,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillhouse.dimensions import DIMENSIONS
+from tillhouse.dimensions import CARRIER_TERMS, DIMENSIONS
 from tillhouse.facts import FEEDS, Feed
 from tillhouse.operators.changes import CHANGE_TYPES
-from tillhouse.sources.archive import LANDING_FILES
+from tillhouse.sources.archive import DELIVERY_SCANS, LANDING_FILES
 
 NOON = datetime(2025, 8, 30, 12)
 DAYS = [date(2025, 8, 30), date(2025, 9, 1), date(2025, 11, 30), date(2025, 12, 1), date(2025, 12, 31)]
@@ -81,6 +81,8 @@ RAW_VALUES = {
     "shipping_address": [*(f"{number} Example Road" for number in range(6)), " 1 EXAMPLE ROAD", ""],
     "country": ["in", " IN", "de", ""],
     "registered_at": [NOON],
+    "delivered_at": [NOON + timedelta(days=days) for days in (-1, 2.4999, 2.5, 4, 200)],
+    "agreed_days": [0, 2, 150],
     **dict.fromkeys(["sku", "category_code", "brand_code", "category_name", "brand_name"], CODES),
 }
 CLEANED_VALUES = {
@@ -146,8 +148,9 @@ def write_odd_archive(folder: Path, like: str, keep_rows: bool = False, seed: in
     for feed, count in zip(FEEDS, (300, 80, 250)):
         tables[feed.bronze_archive] = _records(chance, [*feed.columns, "rescued_data"], count)
         tables[feed.changes_archive] = _changes(chance, feed)
-    for master in DIMENSIONS:
+    for master in (*DIMENSIONS, CARRIER_TERMS):
         tables[master.archive] = _records(chance, master.columns, 25)
+    tables[DELIVERY_SCANS] = _records(chance, ["order_id", "shipment_id", "delivered_at"], 80)
     for name, rows in tables.items():
         given = pq.read_table(f"{like}/{name}.parquet")
         odd = pa.Table.from_pylist(list(rows), given.schema)

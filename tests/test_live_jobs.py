@@ -13,8 +13,9 @@ from tests.support import assert_as_stated, deliveries, despite_stops, rows_of
 from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.model import GoldModel
+from tillhouse.sources.archive import DELIVERY_SCANS
 from tillhouse.sources.tables import Table
-from tillhouse.streaming import aggregates, customers, dedup, orders
+from tillhouse.streaming import aggregates, customers, dedup, orders, tracking
 
 
 def bronze_runs(lake: Lakehouse, archive: str, feed: Feed) -> Iterator[str]:
@@ -87,6 +88,16 @@ def test_unshipped_alerts_do_not_depend_on_which_feed_is_ahead(spark, lake, mixe
     assert_as_stated(alerts.read(), mixed_archive, "stream_unshipped_orders")
 
 
+@pytest.mark.parametrize("late", [SHIPMENTS.bronze_archive, DELIVERY_SCANS])
+def test_tracking_does_not_depend_on_which_side_comes_late(spark, lake, odd_archive, output, late):
+    def runs(name: str) -> Iterator[str]:
+        return deliveries(odd_archive, name, lake.path("bronze", name), late=name == late)
+
+    for shipments, scans in zip(runs(SHIPMENTS.bronze_archive), runs(DELIVERY_SCANS)):
+        tracked = despite_stops(tracking.track_shipments, spark, shipments, scans, *output)
+    assert_as_stated(tracked.read(), odd_archive, "shipment_tracking")
+
+
 def test_summary_from_changes(spark, lake, odd_archive, output):
     table, folder = ORDER_ITEMS.changes_archive, lake.path("silver", "feed")
     for changes in deliveries(odd_archive, table, folder, "commit_version", [1, 1200]):

@@ -64,6 +64,13 @@ CUSTOMERS = Dimension(
     grows=True,
 )
 DIMENSIONS = (CATEGORIES, BRANDS, PRODUCTS, CUSTOMERS)
+# The days within which each carrier has agreed to deliver. Only the service-level report reads them.
+CARRIER_TERMS = Dimension(
+    name="carrier_terms",
+    archive="raw_carrier_terms",
+    columns=("carrier", "agreed_days"),
+    cleaning={"carrier": clean_code},
+)
 
 
 def check_category(brands: DataFrame, categories: DataFrame) -> DataFrame:

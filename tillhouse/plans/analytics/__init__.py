@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.dimensions import PRODUCTS
+from tillhouse.dimensions import CARRIER_TERMS, PRODUCTS
 from tillhouse.facts import ORDER_ITEMS, SHIPMENTS
 from tillhouse.functions.money import as_doubles
 from tillhouse.lakehouse import Lakehouse, open_model
 from tillhouse.reports import carriers, customers, estimates, products, returns, revenue, snowflake
-from tillhouse.sources.archive import read_archive
+from tillhouse.sources.archive import DELIVERY_SCANS, read_archive
 from tillhouse.sources.tables import Table
 
 
@@ -136,14 +136,15 @@ def carrier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's monthly share of shipments first reported within its service level.
-
-    The feed has no delivery times, so the day of a shipment's first record stands in for them, as
-    ``measured_until`` says.
-    """
-    bronze = read_archive(spark, data_dir, SHIPMENTS.bronze_archive)
-    levels = carriers.service_levels(SHIPMENTS.to_fact(bronze), carriers.first_confirmations(bronze))
-    return levels.withColumn("measured_until", F.lit("first_report"))
+    """Each carrier's on-time delivery against the days that it has agreed to, month by month."""
+    terms = CARRIER_TERMS.latest(read_archive(spark, data_dir, CARRIER_TERMS.archive))
+    scans = read_archive(spark, data_dir, DELIVERY_SCANS)
+    return carriers.service_levels(open_model(spark, data_dir).shipments, scans, terms)
+
+
+def carrier_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the order each carrier's shipments are first reported, month by month."""
+    return carriers.reporting_lag(read_archive(spark, data_dir, SHIPMENTS.bronze_archive))
 
 
 def carrier_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:

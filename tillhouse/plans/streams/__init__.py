@@ -10,8 +10,8 @@ from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS
 from tillhouse.functions.money import as_doubles
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.model import GoldModel
-from tillhouse.sources.archive import archive_path, read_archive, replay
-from tillhouse.streaming import aggregates, customers, dedup, orders
+from tillhouse.sources.archive import DELIVERY_SCANS, archive_path, read_archive, replay
+from tillhouse.streaming import aggregates, customers, dedup, orders, tracking
 from tillhouse.streaming.silver import load_silver
 
 
@@ -80,3 +80,12 @@ def stream_unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, shipments = (archive_path(data_dir, feed.bronze_archive) for feed in (ORDER_ITEMS, SHIPMENTS))
     output = Lakehouse.temporary(spark).output("live", "unshipped_alerts")
     return orders.alert_unshipped(spark, lines, shipments, *output, complete=True).read()
+
+
+def shipment_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment's carrier, delivery time and status, after the history and then the increments of both feeds."""
+    lake = Lakehouse.temporary(spark)
+    names = (SHIPMENTS.bronze_archive, DELIVERY_SCANS)
+    for folders in zip(*(replay(read_archive(spark, data_dir, name), lake.path("bronze", name)) for name in names)):
+        tracking.track_shipments(spark, *folders, *lake.output("live", "shipment_tracking"))
+    return lake.read("live", "shipment_tracking").select(*tracking.TRACKING_COLUMNS)

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.facts import SHIPMENTS
-from tillhouse.functions.cleaning import map_values
 from tillhouse.functions.dates import day_of, month_of
-from tillhouse.functions.money import ratio
+from tillhouse.functions.money import ratio, sum_or_zero
 from tillhouse.operators.dedup import present
 from tillhouse.operators.ranking import cumulate, quantile
 
-# Days from order to completion that each carrier group is allowed, unless the caller states its own terms.
-SERVICE_DAYS = {"Domestic": 5, "International": 10}
-
 
 def monthly_volume(shipments: DataFrame) -> DataFrame:
     """Each carrier's shipments, orders, weekend load and share of the month."""
@@ -33,52 +27,73 @@ def monthly_volume(shipments: DataFrame) -> DataFrame:
     )
 
 
-def first_confirmations(bronze_shipments: DataFrame) -> DataFrame:
-    """The day on which each shipment was first reported, as ``completed_on``.
+def service_levels(shipments: DataFrame, scans: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each month and carrier, how its shipments stand against its ``agreed_days``.
 
-    The feed has no delivery time. Until it has, this is the only evidence of when a carrier acted.
+    A shipment is delivered at its earliest scan, and is then ``on_time`` or ``late``. Without a scan it is
+    ``pending`` or ``overdue`` as of the latest load of scans. Without an order date or terms it is ``unrated``.
+    Shipments are reduced to counts per day before they meet the terms, so a large carrier is no busy key.
     """
-    accepted = SHIPMENTS.accepted(bronze_shipments)
-    return accepted.groupBy(*SHIPMENTS.key).agg(F.min(day_of("ingested_at")).alias("completed_on"))
+    deliveries = scans.groupBy(*SHIPMENTS.key).agg(F.min(day_of("delivered_at")).alias("delivered_on"))
+    today = F.lit(scans.agg(F.max(day_of("ingested_at"))).first()[0]).cast("date")
+    counts = (
+        shipments.join(deliveries, list(SHIPMENTS.key), "left")
+        .groupBy("order_dt", "carrier", "carrier_group", "delivered_on")
+        .agg(F.count("*").alias("shipments"))
+    )
+    days, is_delivered = F.datediff(F.coalesce("delivered_on", today, "order_dt"), "order_dt"), present("delivered_on")
+    is_over = days > F.col("agreed_days")
+    outcomes = {
+        "on_time": ~is_over & is_delivered,
+        "late": is_over & is_delivered,
+        "overdue": is_over & ~is_delivered,
+        "pending": ~is_over & ~is_delivered,
+        "unrated": is_over.isNull(),
+    }
+    transit = F.when(is_delivered, days)
+    return (
+        counts.join(terms.select("carrier", "agreed_days"), "carrier", "left")
+        .groupBy(month_of("order_dt").alias("month_start"), "carrier", "carrier_group", "agreed_days")
+        .agg(
+            F.sum("shipments").alias("shipments"),
+            *(_shipments_where(outcome).alias(name) for name, outcome in outcomes.items()),
+            ratio(*map(_shipments_where, (outcomes["on_time"], outcomes["on_time"] | is_over))).alias("on_time_rate"),
+            ratio(F.sum(transit * F.col("shipments")), _shipments_where(transit.isNotNull())).alias("mean_days"),
+        )
+    )
 
 
-def service_levels(
-    shipments: DataFrame, completions: DataFrame, service_days: Mapping[str, int] = SERVICE_DAYS
-) -> DataFrame:
-    """For each month and carrier, how many shipments were completed within their group's ``service_days``.
+def reporting_lag(bronze_shipments: DataFrame) -> DataFrame:
+    """For each month and carrier, the days from an order until its shipment was first reported to the shop.
 
-    ``completions`` gives a ``completed_on`` date for each shipment key: delivery scans if there are any, else
-    ``first_confirmations``. A shipment without both dates, or completed before its order, is not measured.
+    A shipment without an order date, or reported before it, is not ``measured``.
     """
-    group = ["month_start", "carrier", "carrier_group", "service_days"]
-    days = F.datediff("completed_on", "order_dt")
+    group = ["month_start", "carrier", "carrier_group"]
+    reports = bronze_shipments.groupBy(*SHIPMENTS.key).agg(F.min(day_of("ingested_at")).alias("reported_on"))
+    days = F.datediff("reported_on", "order_dt")
     histogram = (
-        shipments.join(completions, list(SHIPMENTS.key), "left")
-        .groupBy(
-            month_of("order_dt").alias("month_start"),
-            "carrier",
-            "carrier_group",
-            map_values(F.col("carrier_group"), service_days, F.lit(None)).alias("service_days"),
-            F.when(days >= 0, days).alias("days"),
-        )
+        SHIPMENTS.to_fact(bronze_shipments)
+        .join(reports, list(SHIPMENTS.key))
+        .withColumns({"month_start": month_of("order_dt"), "days": F.when(days >= 0, days)})
+        .groupBy(*group, "days")
         .agg(F.count("*").alias("shipments"))
     )
-    measured = F.sum(F.when(present("days"), F.col("shipments")).otherwise(0))
-    on_time = F.sum(F.when(F.col("days") <= F.col("service_days"), F.col("shipments")).otherwise(0))
     return (
         cumulate(histogram, group, "days", "shipments")
         .groupBy(*group)
         .agg(
             F.sum("shipments").alias("shipments"),
-            measured.alias("measured"),
-            on_time.alias("on_time"),
-            ratio(on_time, measured).alias("on_time_share"),
+            _shipments_where(present("days")).alias("measured"),
             quantile("days", "0.5").alias("p50_days"),
             quantile("days", "0.95").alias("p95_days"),
         )
     )
 
 
+def _shipments_where(condition: Column) -> Column:
+    return sum_or_zero(F.when(condition, F.col("shipments")))
+
+
 def return_rates(shipments: DataFrame, returns: DataFrame) -> DataFrame:
     """For each carrier, how many of its orders were split or came back, and the commonest reason."""
     carrier = ["carrier", "carrier_group"]

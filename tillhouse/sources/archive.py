@@ -15,6 +15,8 @@ from tillhouse.functions.dates import day_of, months_between, timestamp_literal
 CUT_OVER = date(2025, 9, 1)
 # The export of the landing zone: one row per file, with its feed, path, landing time and text.
 LANDING_FILES = "landing_files"
+# The carriers' reports that a parcel was handed over: a shipment's key and a time.
+DELIVERY_SCANS = "raw_delivery_scans"
 
 
 def archive_path(data_dir: str, table: str) -> str:
