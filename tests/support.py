@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.statements import statement
 from tillhouse.sources import storage
@@ -79,6 +79,20 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def table_of(spark: SparkSession, schema: str, text: str) -> DataFrame:
+    """Rows written one to a line, with spaces between their values and a dash for null."""
+    names, kinds = zip(*(column.split() for column in schema.split(", ")))
+    rows = [[None if value == "-" else value for value in line.split()] for line in text.strip().splitlines()]
+    texts = spark.createDataFrame(pa.table([pa.array(column, pa.string()) for column in zip(*rows, strict=True)], names))
+    return texts.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in zip(names, kinds)))
+
+
+def assert_rows(actual: DataFrame, text: str) -> None:
+    """The rows are those written out in ``text``, as ``table_of`` reads it."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in actual.dtypes)
+    assert_same_table(actual, table_of(actual.sparkSession, schema, text).toArrow())
+
+
 def deliveries(
     data_dir: str, table: str, folder: str, column: str = "ingested_at", cuts: Sequence = RUN_TIMES, late: bool = False
 ) -> Iterator[str]:
