@@ -167,6 +167,20 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert storage.scratch_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_block_removes_its_own_steps_and_keeps_its_result(spark):
+    def step() -> DataFrame:
+        return storage.materialize(spark.range(1))
+
+    before = step()
+    with storage.keeping_last_step(spark):
+        with storage.keeping_last_step(spark):
+            inner_step, inner_result = step(), step()
+        result = storage.materialize(inner_result)
+
+    files = [rows.inputFiles()[0] for rows in (before, inner_step, inner_result, result)]
+    assert [bool(storage.size_and_time(spark, file)) for file in files] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     with patch("pyspark.sql.SparkSession") as cluster, pytest.raises(ValueError, match="spark.checkpoint.dir"):
         cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import keeping_last_step, materialize
 
 SLICE_ITEMS = 256
 
@@ -55,7 +55,11 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     Sets grow by one item per pass. An occurrence of a set carries a ``tail``: the later items of its basket
     that form a frequent pair with every member. Only those are tried, and only if the set itself is frequent.
     """
-    baskets = materialize(baskets)
+    with keeping_last_step(baskets.sparkSession):
+        return materialize(_grow_sets(materialize(baskets), min_count))
+
+
+def _grow_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     pairs = materialize(count_pairs(baskets, min_count))
     partners = pairs.groupBy("item").agg(F.collect_set("companion").alias("partners"))
 

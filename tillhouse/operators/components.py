@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import keeping_last_step, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,16 +16,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the same leader become one. That shrinks even a long chain by a constant factor, so the number of passes is
     logarithmic, and a finished component leaves the edge set. No task ever holds a node's neighbour list.
     """
-    edges = _simplify(edges)
-    passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = _simplify(_follow(_follow(edges, "a", leaders), "b", leaders))
-    labels = passes.pop() if passes else edges.toDF("node", "leader")
-    for leaders in reversed(passes):
-        labels = materialize(_follow(leaders, "leader", labels))
-    return labels.select("node", F.col("leader").alias("component"))
+    with keeping_last_step(edges.sparkSession):
+        edges = _simplify(edges)
+        passes: list[DataFrame] = []
+        while not edges.isEmpty():
+            leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+            passes.append(leaders)
+            edges = _simplify(_follow(edges, leaders, "a", "b"))
+        labels = passes.pop() if passes else edges.toDF("node", "leader")
+        for leaders in reversed(passes):
+            labels = materialize(_follow(leaders, labels, "leader"))
+        return materialize(labels.select("node", F.col("leader").alias("component")))
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -38,10 +39,14 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     reach = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, leader)")
     first = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
     nearest = reach.groupBy("node").agg(first)
-    return _follow(reach, "leader", nearest).groupBy("node").agg(first)
+    return _follow(reach, nearest, "leader").groupBy("node").agg(first)
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    joined = lookup(rows, leaders.select(F.col("node").alias(column), F.col("leader").alias("_next")), [column])
-    return joined.withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their leaders, where they have one."""
+    followed = rows
+    for column in columns:
+        named = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
+        joined = lookup(followed, named, [column], key_source=rows)
+        followed = joined.withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
+    return followed

@@ -7,12 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Cache = Callable[[DataFrame], DataFrame]
+# The folders that ``materialize`` has made within the innermost ``keeping_last_step`` block.
+_steps: ContextVar[list[str]] = ContextVar("steps")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -113,9 +116,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    _steps.get([]).append(folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def keeping_last_step(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the copies that ``materialize`` made within it, except the last: its result."""
+    made: list[str] = []
+    outer = _steps.set(made)
+    try:
+        yield
+    finally:
+        _steps.reset(outer)
+        _steps.get([]).extend(made[-1:])
+        for folder in made[:-1]:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
 
 
 @contextmanager
