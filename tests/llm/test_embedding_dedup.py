@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.llm.support import groups_of, in_order, smallest_id, with_clashing_columns
 from tests.support import assert_same_table, rows_of, run_sql
 from tillhouse.llm import queries, statements
-from tillhouse.llm.embedding_dedup import group_similar_vectors, principal_axes
+from tillhouse.llm.embedding_dedup import PANEL_ROWS, group_similar_vectors, principal_axes
 
 
 def embeddings(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
@@ -46,6 +46,12 @@ def test_tiles_lose_no_link_of_clusters_chains_and_copies(spark, without_broadca
     assert rows_of(groups) == brute_force(ids, vectors, 0.95)
 
 
+def test_a_tile_of_several_panels_loses_no_link(spark):
+    vectors = np.random.default_rng(0).normal(size=(PANEL_ROWS + 900, 8))
+    groups = group_similar_vectors(embeddings(spark, list(enumerate(vectors.tolist()))), tile_rows=PANEL_ROWS + 500)
+    assert rows_of(groups) == brute_force(range(len(vectors)), vectors, 0.95)
+
+
 def test_odd_vectors_have_defined_links(spark):
     unusable = [None, [], [0.0, 0.0], [3.0, None], [math.nan, 4.0], [math.inf, 4.0]]
     rows = [

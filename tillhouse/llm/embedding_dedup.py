@@ -22,18 +22,22 @@ from tillhouse.operators.ranking import running_totals
 # The principal axes, which every task receives, are a square matrix of the vectors' width.
 MAX_WIDTH = 4096
 STAGES = 4
-STRIP_ROWS = 128
+# A vector is shuffled once per tile that it meets, so tiles are as large as a task's memory allows.
+TILE_BYTES = 32 << 20
+# Within a pair of tiles, so many rows are compared with so many others at a time.
+STRIP_ROWS, PANEL_ROWS = 128, 4096
 # The bounds are computed in single precision; a pair is given up only if it misses by more than this.
 BOUND_SLACK = 1e-3
 
 
-def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.95, tile_rows: int = 8192) -> DataFrame:
+def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.95, tile_rows: int | None = None) -> DataFrame:
     """Link all vectors whose cosine in double precision reaches ``threshold``, and follow the links.
 
     Exact copies are compared as one vector. The others are sorted along their first principal axis into tiles of
-    ``tile_rows``, and two tiles meet unless that axis alone keeps them apart. A task adds up the products of the
-    leading components first and gives up a pair once the norms of the remaining ones cannot make up the rest.
-    It returns counts and one link per vector, never the pairs. No link is missed.
+    ``tile_rows``, by default the largest that keep all cores busy. Two tiles meet unless that axis alone keeps them
+    apart, so for evenly spread vectors the work is quadratic. A task adds up the products of the leading components
+    first and gives up a pair once the norms of the remaining ones cannot make up the rest. It returns counts and
+    one link per vector, never the pairs. No link is missed.
 
     Returns per input row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     that links reach) and ``kept``. Other input columns are ignored. A vector that is null, empty, zero or has a
@@ -41,7 +45,7 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.95, tile_r
     ``MAX_WIDTH`` is refused. A cosine equal to the threshold links. Repeated rows are copies. A null id links as
     usual and names its group only if no member has an id. No rows give no rows.
     """
-    if not 0 < threshold < 1 or tile_rows < 1:
+    if not 0 < threshold < 1 or tile_rows is not None and tile_rows < 1:
         raise ValueError("threshold must lie between 0 and 1, and tile_rows be positive")
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     usable = rows.where(_is_usable()).withColumns(digest("vector"))
@@ -53,7 +57,7 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.95, tile_r
     vectors = classes.select("node", "count", "vector")
     axes = principal_axes(vectors)
     compare = partial(_compare_tiles, axes=axes, threshold=threshold)
-    meetings = _tile_pairs(vectors, axes, threshold, tile_rows)
+    meetings = _tile_pairs(vectors, axes, threshold, tile_rows or _largest_tile(vectors, len(axes)))
     found = stored(map_shards(meetings, compare, "node long, root long, links long"))
 
     components = connected_components(found.selectExpr("node AS a", "root AS b"))
@@ -94,6 +98,12 @@ def _is_usable() -> Column:
     return F.coalesce(finite & F.exists("vector", lambda value: value != 0), F.lit(False))
 
 
+def _largest_tile(vectors: DataFrame, width: int) -> int:
+    """The most rows that fit ``TILE_BYTES`` and leave about four pairs of tiles for each core."""
+    least_tiles = math.isqrt(8 * vectors.sparkSession.sparkContext.defaultParallelism)
+    return min(TILE_BYTES // (8 * width + 32), vectors.count() // least_tiles + 1)
+
+
 def _tile_pairs(vectors: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int) -> DataFrame:
     """Each vector with its ``tile``, once for every pair of tiles (``shard``) in which it takes part."""
 
@@ -125,11 +135,8 @@ def _compare_tiles(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
     vectors = _matrix(pair["vector"].combine_chunks(), len(axes))
     norms = np.linalg.norm(vectors, axis=1)
     stages = _stages((vectors / norms[:, None]) @ axes)
-    in_first_tile = np.count_nonzero(tile == tile[0])
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for first in range(0, in_first_tile, STRIP_ROWS):
-        strip = np.arange(first, min(first + STRIP_ROWS, in_first_tile))
-        others = np.arange(in_first_tile if in_first_tile < len(tile) else first, len(tile))
+    for strip, others in _panels(np.count_nonzero(tile == tile[0]), len(tile)):
         left, right = _within_bounds(stages, strip, others, threshold - BOUND_SLACK)
         cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
         is_link = (cosines >= threshold) & (left[:, None] < right)
@@ -140,6 +147,14 @@ def _compare_tiles(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
+def _panels(in_first_tile: int, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ranges of rows that together pair the first tile with the second or, if it is alone, with itself."""
+    for first in range(0, in_first_tile, STRIP_ROWS):
+        strip = np.arange(first, min(first + STRIP_ROWS, in_first_tile))
+        for other in range(in_first_tile if in_first_tile < rows else first, rows, PANEL_ROWS):
+            yield strip, np.arange(other, min(other + PANEL_ROWS, rows))
+
+
 def _stages(turned: np.ndarray) -> list[np.ndarray]:
     """The components in ``STAGES`` blocks, each with the norm of all later components as a last column."""
     cuts = np.linspace(0, turned.shape[1], STAGES + 1).astype(int)
