@@ -24,9 +24,9 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, parts: int = 10_000
 
     An exponent of 1 keeps the corpus as it is, and 0 weighs all sources alike. Null is a source of its own.
     """
-    sizes = docs.groupBy("source").count().limit(parts + 1).collect()
-    if len(sizes) > parts:
-        raise ValueError(f"there are more sources than the {parts} parts to share among them")
+    sizes = docs.groupBy("source").count().take(MAX_PERIOD + 1)
+    if len(sizes) > MAX_PERIOD:
+        raise ValueError(f"there are more sources than the {MAX_PERIOD} slots of a period")
     total = sum(sorted(size**exponent for _, size in sizes))
     return {source: max(1, round(parts * size**exponent / total)) for source, size in sizes}
 
