@@ -119,7 +119,7 @@ def _labelled(docs: DataFrame, shingle_words: int, similarity: float, shard_shin
     # Documents with the same set are one class, for which its first node stands.
     filled = sets.where(F.col("size") > 0)
     first = (F.min("node").alias("node"), F.min(F.struct(*KEY)).alias("id"), F.count("*").alias("count"))
-    classes = stored(filled.groupBy("digest").agg(*first))
+    classes = stored(filled.groupBy("digest", "size", "prefix_size", "witnesses").agg(*first))
     components = _search_homes(texts, _visits(filled, classes), measure, shard_shingles)
 
     groups = stored(with_group_id(classes, components).select("digest", "group_id", "count"))
@@ -138,10 +138,9 @@ def _visits(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return stored(
         shared.groupBy("node")
         .agg(shortest_first)
-        .join(sets.drop("prefix"), "node")
-        .join(classes, "node", "left_semi")
+        .join(classes, "node")
         .select(
-            *KEY,
+            "id.*",
             "node",
             "size",
             (F.size("homes") / F.col("prefix_size")).alias("typicality"),
