@@ -46,8 +46,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, findings: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join wide rows to narrow findings about them, one per key, without sorting the wide side."""
-    return rows.join(findings.hint("broadcast" if fits_broadcast(findings) else "shuffle_hash"), list(on), how)
+    """Join wide rows to narrow findings about them, one per key, without sorting the wide side.
+
+    Findings grow with the corpus, so they are never broadcast, and the plan is the same at every size.
+    """
+    return rows.join(findings.hint("shuffle_hash"), list(on), how)
 
 
 def join_counted(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -110,10 +110,11 @@ def _labelled(docs: DataFrame, shingle_words: int, similarity: float, shard_shin
     """Each row's ``KEY`` and ``size``, and as ``group_id`` the smallest key of its group."""
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be positive, and similarity above 0 and at most 1")
-    texts = on_all_cores(keyed(docs, whole_text()))
-    measure = _Measure(shingle_words, Fraction(similarity).limit_denominator(10**6), word_commonness(texts))
+    texts = keyed(docs, whole_text())
+    dealt = on_all_cores(texts)
+    measure = _Measure(shingle_words, Fraction(similarity).limit_denominator(10**6), word_commonness(dealt))
     schema = "id long, variant long, size long, digest binary, witnesses long, prefix array<long>"
-    described = map_slices(texts, "text", measure.describe, schema)
+    described = map_slices(dealt, "text", measure.describe, schema)
     sets = stored(described.withColumns({"node": F.monotonically_increasing_id(), "prefix_size": F.size("prefix")}))
 
     # Documents with the same set are one class, for which its first node stands.
@@ -160,24 +161,27 @@ def _search_homes(texts: DataFrame, visits: DataFrame, measure: _Measure, capaci
     homes = stored(homes.where(F.col("count") > 1))
     total, largest = homes.agg(F.sum("load"), F.max("load")).first()
     visits = stored(join_counted(visits, homes, ["home"]).drop("count"))
-    visitors = stored(visits.select(*KEY, "node", "typicality").distinct())
-    fetched = stored(attach(texts, visitors, KEY, "inner").distinct().drop(*KEY))
 
-    def search(placed: DataFrame) -> DataFrame:
-        shards = placed.groupBy("node", "component").agg(F.collect_set("shard").alias("shards"))
-        rows = attach(fetched, shards, ["node"], "inner").withColumn("shard", F.explode("shards")).drop("shards")
+    def search(visitors: DataFrame) -> DataFrame:
+        rows = visitors.select("node", "component", "typicality", "text", F.explode("shards").alias("shard"))
         return stored(map_shards(rows, measure.link, "a long, b long"))
 
-    tiles = F.ceil(F.col("load") / capacity)
+    tiles, is_crowded = F.ceil(F.col("load") / capacity), F.col("load") > capacity
     is_pivot = F.col("node") == F.col("pivot")
     own_tiles = F.when(is_pivot, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(_tile_among(tiles)))
     shard = F.pmod(F.hash("home") + F.col("tile"), (total or 0) // capacity + 1)
-    placed = visits.withColumn("tile", F.explode(own_tiles)).withColumns({"shard": shard, "component": F.col("node")})
-    components = connected_components(search(placed))
+    routes = (
+        visits.withColumn("tile", F.explode(own_tiles))
+        .groupBy(*KEY, "node", "typicality")
+        .agg(F.collect_set(shard).alias("shards"), F.max("load").alias("load"))
+    )
+    fetched = stored(attach(texts, routes, KEY, "inner").distinct().drop(*KEY))
+    components = connected_components(search(fetched.withColumn("component", F.col("node"))))
     if (largest or 0) <= capacity:
         return components
-    crowded = stored(with_component(visits.where(F.col("load") > capacity), components))
-    further = search(_across_tiles(crowded, capacity))
+    placed = _across_tiles(stored(with_component(visits.where(is_crowded), components)), capacity)
+    routes = placed.groupBy("node", "component").agg(F.collect_set("shard").alias("shards"))
+    further = search(attach(fetched.where(is_crowded).drop("shards"), routes, ["node"], "inner"))
     return components if further.isEmpty() else connected_components(further.union(components))
 
 
