@@ -10,14 +10,16 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, given_rows, prose, with_clashing_columns, words
 from tillhouse.llm import queries
-from tillhouse.llm.bm25 import Bm25Index
+from tillhouse.llm.bm25 import Bm25Index, corpus_statistics
 from tillhouse.llm.packing import assemble_sequences, pack_by_retrieval
-from tillhouse.llm.tokenizing import Words, tokenizer_file
+from tillhouse.llm.tokenizing import encoder_for, read_tokenizer, tokenizer_file
 
 END = queries.END_OF_DOCUMENT
 
@@ -36,7 +38,7 @@ def filled_without_gaps(pieces: Sequence[Row], group: str, position: str) -> dic
     return ends
 
 
-def test_scores_follow_the_bm25_formula(chance):
+def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark, chance):
     vocabulary = words(chance, 30)
     bags = [Counter(chance.choices(vocabulary, k=chance.randint(1, 40))) for _ in range(20)]
     mean_length = sum(bag.total() for bag in bags) / len(bags)
@@ -46,8 +48,26 @@ def test_scores_follow_the_bm25_formula(chance):
         rarity = math.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
         return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
 
-    index = Bm25Index(Words.of(pa.array([" ".join(bag.elements()) for bag in bags])), query_terms=100)
-    assert index.scores(0)[1:] == pytest.approx([sum(weight(term, bag) for term in bags[0]) for bag in bags[1:]])
+    texts = [", ".join(bag.elements()) for bag in bags]
+    index = Bm25Index(pa.array(texts[:8]), corpus_statistics(documents(spark, enumerate(texts))))
+    assert index.scores(0) == pytest.approx([sum(weight(term, bag) for term in bags[0]) for bag in bags[:8]])
+
+
+@pytest.fixture(scope="module")
+def definition() -> str:
+    return read_tokenizer(tokenizer_file(queries.PACKING_TOKENIZER))
+
+
+@pytest.fixture(scope="module")
+def tokenizer(definition) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.one_of(st.text(), st.text("aE's1. \n\x0b\x1c\x85\xa0\u0301\u0344\u2000İΣ각"))))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(definition, tokenizer, texts):
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder_for(definition).encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, queries.COUNTING_TOKENIZER])
@@ -79,6 +99,16 @@ def test_documents_on_one_topic_share_their_sequences(spark, chance):
     assert len(topics_in) > 30 and sum(len(found) > 1 for found in topics_in.values()) <= len(topics)
 
 
+def test_related_documents_meet_although_the_index_has_many_shards(spark, chance):
+    shared = [prose(chance, 60) for _ in range(200)]
+    docs = documents(spark, [(number, f"{shared[number % 200]} {prose(chance, 5)}") for number in range(400)])
+    pieces = pack_by_retrieval(docs, tokenizer_file(queries.PACKING_TOKENIZER), END, window=8192, shard_bytes=8000)
+
+    sequence_of = {piece.doc_id: piece.sequence_id for piece in pieces.collect()}
+    assert len(set(sequence_of.values())) > 20
+    assert sum(sequence_of[number] == sequence_of[number + 200] for number in range(200)) > 140
+
+
 def test_no_rows_give_no_rows(spark):
     assert queries.packing_manifest(documents(spark, [])).collect() == []
 

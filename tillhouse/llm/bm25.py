@@ -1,51 +1,83 @@
-"""A BM25 inverted index over the documents of one shard."""
+"""BM25 retrieval: the statistics of a whole corpus, and the inverted index of one shard of it.
+
+Terms lie between ASCII white space and punctuation, and have A-Z lowered.
+"""
 
 from __future__ import annotations
 
 import string
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow.compute as pc
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import places, run_starts
-from tillhouse.llm.tokenizing import Words
+from tillhouse.llm.execution import sum_counts
+from tillhouse.llm.words import WORD_CELLS, cells_of, word_hashes
 
 # The usual BM25 constants: how soon repeats of a term stop counting, and how much a document's length matters.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
+_DOCUMENT_BITS = 24
+
+
+class CorpusStatistics(NamedTuple):
+    rarity: np.ndarray
+    """The inverse document frequency of the terms in each hashed cell."""
+    mean_length: float
+
+
+class _Postings(NamedTuple):
+    """One entry per term and document that has it, sorted by term, and the ``lengths`` of the documents."""
+
+    terms: np.ndarray
+    documents: np.ndarray
+    frequencies: np.ndarray
+    lengths: np.ndarray
+
+
+def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
+    """Count over all of ``text``, so that a score means the same in every shard."""
+
+    def count(batch: pa.Array) -> np.ndarray:
+        terms, _, _, lengths = _postings(batch)
+        return np.append(np.bincount(cells_of(terms), minlength=WORD_CELLS), [len(lengths), lengths.sum()])
+
+    holders, (documents, total_length) = np.split(sum_counts(texts, count, WORD_CELLS + 2), [WORD_CELLS])
+    rarity = np.log1p((np.maximum(documents - holders, 0) + 0.5) / (holders + 0.5))
+    return CorpusStatistics(rarity.astype(np.float32), max(total_length, 1) / max(documents, 1))
 
 
 class Bm25Index:
-    """Scores all documents against one of them. Terms are words in lower case, without outer punctuation."""
-
-    def __init__(self, words: Words, query_terms: int) -> None:
-        self._query_terms = query_terms
-        self._offsets = words.offsets
-        lengths = np.diff(words.offsets)
-        self._size = len(lengths)
-        terms = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation)).dictionary_encode()
-        self._terms = terms.indices.to_numpy().astype(np.int64)[words.codes]
-
-        occurrences = np.sort(self._terms << 32 | np.repeat(np.arange(self._size), lengths))
-        firsts = run_starts(occurrences)
-        frequency = np.diff(firsts, append=len(occurrences))
-        term, self._documents = occurrences[firsts] >> 32, occurrences[firsts] & 0xFFFFFFFF
-        self._list_lengths = np.bincount(term, minlength=len(terms.dictionary))
-        self._list_starts = np.cumsum(self._list_lengths) - self._list_lengths
-        self._rarity = np.log1p((self._size - self._list_lengths + 0.5) / (self._list_lengths + 0.5))
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / max(lengths.mean(), 1))
-        self._weights = self._rarity[term] * frequency * (SATURATION + 1) / (frequency + damping[self._documents])
+    """Scores the documents of a shard against one of them, all of whose terms form the query."""
+
+    def __init__(self, texts: pa.Array, statistics: CorpusStatistics) -> None:
+        terms, self._documents, frequencies, lengths = _postings(texts)
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / statistics.mean_length)
+        saturated = frequencies * (SATURATION + 1) / (frequencies + damping[self._documents])
+        self._weights = statistics.rarity[cells_of(terms)] * saturated
+        self._list_starts = run_starts(terms)
+        self._list_lengths = np.diff(self._list_starts, append=len(terms))
+        lists = np.repeat(np.arange(len(self._list_starts)), self._list_lengths)
+        ends = np.cumsum(np.bincount(self._documents, minlength=len(lengths)))
+        self._lists_of = np.split(np.sort(self._documents << 32 | lists) & 0xFFFFFFFF, ends[:-1])
 
     def scores(self, seed: int) -> np.ndarray:
-        """The query is the seed's ``query_terms`` most telling terms among those that another document has too."""
-        terms, counts = np.unique(self._terms[self._offsets[seed] : self._offsets[seed + 1]], return_counts=True)
-        is_shared = self._list_lengths[terms] > 1
-        terms, counts = terms[is_shared], counts[is_shared]
-        query = terms[np.argsort(-np.log1p(counts) * self._rarity[terms], kind="stable")[: self._query_terms]]
+        query = self._lists_of[seed]
         postings = np.repeat(self._list_starts[query], self._list_lengths[query]) + places(self._list_lengths[query])
-        return np.bincount(self._documents[postings], self._weights[postings], self._size)
+        return np.bincount(self._documents[postings], self._weights[postings], len(self._lists_of))
 
     def neighbours(self, seed: int, is_unused: np.ndarray) -> np.ndarray:
         """The unused documents from the best match down; equal scores stand in document order."""
         unused = np.flatnonzero(is_unused)
         return unused[np.argsort(-self.scores(seed)[unused], kind="stable")]
+
+
+def _postings(texts: pa.Array) -> _Postings:
+    hashes, offsets = word_hashes(texts, string.whitespace + string.punctuation)
+    lengths = np.diff(offsets)
+    occurrences = np.sort(hashes.view(np.int64) << _DOCUMENT_BITS | np.repeat(np.arange(len(lengths)), lengths))
+    firsts = run_starts(occurrences)
+    terms, documents = occurrences[firsts] >> _DOCUMENT_BITS, occurrences[firsts] & (1 << _DOCUMENT_BITS) - 1
+    return _Postings(terms, documents, np.diff(firsts, append=len(occurrences)), lengths)

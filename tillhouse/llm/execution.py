@@ -81,6 +81,20 @@ def map_shards(rows: DataFrame, task: Callable[[pa.Table], pa.Table], schema: st
     return rows.groupBy("shard").applyInArrow(lambda shard: task(shard), schema)
 
 
+def sum_counts(texts: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+    """Add up the ``size`` counts that each slice of ``text`` gives: within each task, then by a shuffle."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum((count(batch["text"]) for batch in slices(batches, "text")), np.zeros(size, np.int64))
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts != 0]})
+
+    partial_counts = map_batches(texts.select("text"), add_up, "cell long, count long")
+    summed = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    totals = np.zeros(size, np.int64)
+    totals[summed["cell"].to_numpy()] = summed["count"].to_numpy()
+    return totals
+
+
 def slices(batches: Iterable[pa.RecordBatch], wide: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a task's working memory does not depend on Spark's batch size."""
     for batch in batches:

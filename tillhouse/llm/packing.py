@@ -6,16 +6,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bm25 import Bm25Index
+from tillhouse.llm.bm25 import Bm25Index, CorpusStatistics, corpus_statistics
 from tillhouse.llm.columns import KEY, keyed, whole_text
-from tillhouse.llm.execution import map_shards
-from tillhouse.llm.tokenizing import Words, encoder_for, read_tokenizer
+from tillhouse.llm.execution import map_shards, on_all_cores
+from tillhouse.llm.tokenizing import encoder_for, read_tokenizer
 
 # What a row adds to a shard besides its text, so that shards of empty texts are bounded too.
 ROW_BYTES = 64
+# Documents are sorted into this many topics, which bounds the table of their sizes that is broadcast.
+TOPICS = 1 << 16
 _PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -24,14 +27,14 @@ def pack_by_retrieval(
     tokenizer_path: str,
     end_id: int,
     window: int = 4096,
-    query_terms: int = 64,
     shard_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Tokenize every document, end it with ``end_id`` and pack it into sequences of ``window`` tokens.
 
-    Documents are dealt by hash into shards of about ``shard_bytes``, each with its own BM25 index. A seed opens a
-    sequence and its best unused neighbours fill it. The document that overflows is cut, and its rest is the next
-    seed. Only the last sequence of a shard can therefore be short.
+    The BM25 index is cut into shards of about ``shard_bytes``, which gather documents with similar words and score
+    by the statistics of the whole corpus. A seed opens a sequence and its best unused neighbours in its shard fill
+    it. The document that overflows is cut, and its rest is the next seed. Only the last sequence of a shard can
+    therefore be short.
 
     Returns one row per piece: ``doc_id``, the document's tokens before it (``start``), its ``length``, its
     ``token_ids`` as little-endian 32-bit integers, ``doc_tokens``, and its ``offset`` in sequence ``sequence_id``.
@@ -42,15 +45,14 @@ def pack_by_retrieval(
     if window < 1:
         raise ValueError("window must be positive")
     texts = keyed(docs, F.col("doc_id").cast("long"), whole_text())
-    size = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
     shards = (
-        texts.withColumn("shard", F.pmod(F.xxhash64(*KEY), size // shard_bytes + 1))
+        _with_shard(texts, shard_bytes)
         .repartition("shard")
         .withColumn("copy", F.row_number().over(Window.partitionBy("shard", *KEY).orderBy("doc_id")))
         .where(F.col("copy") == 1)
     )
-    definition = read_tokenizer(tokenizer_path)
-    pack = partial(_pack_shard, definition=definition, end_id=end_id, window=window, query_terms=query_terms)
+    definition, statistics = read_tokenizer(tokenizer_path), corpus_statistics(on_all_cores(texts))
+    pack = partial(_pack_shard, definition=definition, statistics=statistics, end_id=end_id, window=window)
     return map_shards(shards, pack, _PIECES)
 
 
@@ -66,13 +68,27 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _pack_shard(docs: pa.Table, definition: str, end_id: int, window: int, query_terms: int) -> pa.Table:
+def _with_shard(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Lay the topics end to end by their bytes and cut that line into shards, so a large topic fills many.
+
+    A document's topic is its word with the lowest hash, which two documents share as often as their words overlap.
+    """
+    lowest = F.array_min(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    texts = texts.withColumn("topic", F.pmod(lowest, TOPICS))
+    topics = texts.groupBy("topic").agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("bytes")).toArrow()
+    topics = topics.sort_by("topic")
+    ends = texts.sparkSession.createDataFrame(topics.append_column("end", pc.cumulative_sum(topics["bytes"])))
+    position = F.col("end") - 1 - F.pmod(F.xxhash64(*KEY), "bytes")
+    placed = texts.join(F.broadcast(ends), "topic", "left")
+    return placed.select(*KEY, "doc_id", "text", F.floor(position / shard_bytes).alias("shard"))
+
+
+def _pack_shard(docs: pa.Table, definition: str, statistics: CorpusStatistics, end_id: int, window: int) -> pa.Table:
     docs = docs.sort_by([(name, "ascending") for name in KEY])
     texts = docs["text"].combine_chunks()
-    words = Words.of(texts)
-    ids = encoder_for(definition).encode(texts, words)
+    ids = encoder_for(definition).encode(texts)
     lengths = ids.value_lengths().to_numpy().astype(np.int64) + 1
-    order = _retrieval_order(Bm25Index(words, query_terms), lengths, window)
+    order = _retrieval_order(Bm25Index(texts, statistics), lengths, window)
 
     ordered = ids.take(order)
     stream = np.insert(ordered.flatten().to_numpy(), ordered.offsets.to_numpy()[1:], end_id).astype("<u4")

@@ -2,36 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import eight_bytes_at, places, run_starts, scrambled, text_bytes
-from tillhouse.llm.execution import map_batches, slices
-
-# Words are counted in this many hashed cells, which bounds the table that every task receives.
-WORD_CELLS = 1 << 18
+from tillhouse.llm.arrays import run_starts, scrambled
+from tillhouse.llm.execution import sum_counts
+from tillhouse.llm.words import WORD_CELLS, cells_of, word_hashes
 
 
 def word_commonness(texts: DataFrame) -> np.ndarray:
     """One byte per cell that grows with the logarithm of how often its words occur in all of ``text``."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(WORD_CELLS, np.int64)
-        for batch in slices(batches, "text"):
-            counts += np.bincount(_cells(_word_hashes(batch["text"])[0]), minlength=WORD_CELLS)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "words": counts[counts > 0]})
+    def count(batch: pa.Array) -> np.ndarray:
+        return np.bincount(cells_of(word_hashes(batch)[0]), minlength=WORD_CELLS)
 
-    partial_counts = map_batches(texts.select("text"), count, "cell long, words long")
-    totals = partial_counts.groupBy("cell").agg(F.sum("words").alias("words")).toArrow()
-    commonness = np.zeros(WORD_CELLS, np.uint8)
-    commonness[totals["cell"].to_numpy()] = 4 * np.log2(totals["words"].to_numpy())
-    return commonness
+    return (4 * np.log2(np.maximum(sum_counts(texts, count, WORD_CELLS), 1))).astype(np.uint8)
 
 
 def shingle_sets(texts: pa.Array, size: int, commonness: np.ndarray) -> list[np.ndarray]:
@@ -40,8 +28,8 @@ def shingle_sets(texts: pa.Array, size: int, commonness: np.ndarray) -> list[np.
     A shingle occurs no more often than its rarest word, whose commonness is the top byte of its hash. All sets are
     thus sorted in one order, in which boilerplate comes last.
     """
-    words, offsets = _word_hashes(texts)
-    levels = commonness[_cells(words)]
+    words, offsets = word_hashes(texts)
+    levels = commonness[cells_of(words)]
     shingles = _shingles(words, levels, size)
     sets = []
     for first, end in pairwise(offsets.tolist()):
@@ -60,22 +48,3 @@ def _shingles(words: np.ndarray, levels: np.ndarray, size: int) -> np.ndarray:
         hashes = scrambled(hashes) + words[step : step + count]
         rarest = np.minimum(rarest, levels[step : step + count])
     return rarest.astype(np.uint64) << 56 | hashes >> 8
-
-
-def _cells(words: np.ndarray) -> np.ndarray:
-    return words.view(np.int64) & WORD_CELLS - 1
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word between ASCII white space, with A-Z lowered, and where each text's words begin."""
-    data, offsets = text_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
-    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-
-    # A word is read eight bytes at a time; each part is hashed together with the number of bytes left.
-    parts = (ends - starts + 7) >> 3
-    positions = np.repeat(starts, parts) + 8 * places(parts)
-    left = (np.repeat(ends, parts) - positions).view(np.uint64)
-    content = eight_bytes_at(data)[positions] << (8 - np.minimum(left, 8)) * 8
-    hashes = np.add.reduceat(scrambled(content ^ scrambled(left)), np.cumsum(parts) - parts)
-    return hashes, np.searchsorted(starts, offsets)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,22 +26,6 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-class Words(NamedTuple):
-    """The texts of a batch, split at ASCII white space."""
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    """Every word in text order, as its place in ``vocabulary``."""
-    offsets: np.ndarray
-    """Where each text's words begin in ``codes``, and where the last text's end."""
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = lists.flatten().dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), lists.offsets.to_numpy())
-
-
 class Encoder:
     """Encodes texts. If the tokenizer drops white space, each word is encoded once and then remembered."""
 
@@ -53,11 +36,13 @@ class Encoder:
         self._drops_space = self._ids(" a \t\n\v\f\r b. c ") == self._ids("a") + self._ids("b.") + self._ids("c")
         self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], _ID_LISTS)})
 
-    def encode(self, texts: pa.Array, words: Words) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens."""
         if not self._drops_space:
             return pa.array(map(self._ids, texts.to_pylist()), _ID_LISTS)
-        by_word = self._look_up(words.vocabulary).take(words.codes)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        by_word = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def _ids(self, text: str) -> list[int]:
@@ -80,9 +65,11 @@ class Encoder:
         ids, counts = [], [np.zeros(1, np.int64)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
             ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+            next_starts = np.cumsum([len(word) + 1 for word in some])
+            owners = next_starts.searchsorted([end for _, end in encoding.offsets])
+            counts.append(np.bincount(owners, minlength=len(some)))
         offsets = pa.array(np.cumsum(np.concatenate(counts)), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
