@@ -93,6 +93,12 @@ def test_of_two_texts_under_one_id_only_one_keeps_a_shared_passage(spark, chance
     assert untouched == 0 < removed
 
 
+def test_the_work_on_a_text_grows_with_its_lines_and_not_their_square(spark):
+    half = "\n".join(map(str, range(300_000)))
+    ((removed,),) = rows_of(remove_repeated_chunks(documents(spark, [(1, f"{half}\n{half}")])), "removed_lines")
+    assert 299_980 < removed <= 300_000
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_chunks(documents(spark, [])).collect() == []
 

@@ -95,7 +95,8 @@ def _local_minima(hashes: Column, radius: int) -> Column:
 
 
 def _lines_of(lines: Column, chunk: Column) -> Column:
-    return F.slice(lines, chunk["first"], chunk["last"] - chunk["first"] + 1)
+    """The lines are picked one by one, since ``slice`` would copy all lines of the text for every chunk."""
+    return F.transform(F.sequence(chunk["first"], chunk["last"]), lambda number: F.element_at(lines, number))
 
 
 def _content(lines: Column, chunk: Column) -> Column:

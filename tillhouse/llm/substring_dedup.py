@@ -196,5 +196,8 @@ def _merged(ranges: Column, end: str, continues: Callable[[Column, Column], Colu
 def _bytes_outside(spans: Column) -> Column:
     """The parts of ``data`` between the spans. They are joined as hex, which unlike text may be cut anywhere."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length("data"))
-    parts = F.zip_with(starts, ends, lambda start, end: F.hex(F.substring("data", start + 1, end - start)))
-    return F.unhex(F.array_join(parts, ""))
+
+    def parts_of(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.hex(F.substring(data, start + 1, end - start)))
+
+    return F.unhex(F.array_join(let(F.col("data"), parts_of), ""))
