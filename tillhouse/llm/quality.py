@@ -108,7 +108,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskP
     cutoffs the one that best separates the labels is taken, midway between two observed shares.
     """
     truth = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    holdout = measured.where(~F.col("base_failed") & F.col("doc_id").isNotNull()).distinct().join(truth, "doc_id")
+    holdout = measured.where(~F.col("base_failed")).join(truth, "doc_id").distinct()
     is_good = F.col("quality") > 0
     cells = stored(
         holdout.select("stratum", "quality", F.explode(_shares()).alias("rule", "share"))
