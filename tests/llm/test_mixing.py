@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, documents, given_rows, with_clashing_columns
 from tests.support import rows_of
 from tillhouse.llm import queries
-from tillhouse.llm.mixing import mix_documents, plan_period, schedule_mix, tempered_weights
+from tillhouse.llm.mixing import MixPolicy, mix_documents, plan_period, schedule_mix, tempered_weights
 
 
 def earliest_deadline_first(weights: Mapping[str, int], blocks: Mapping[str, int]) -> list[tuple]:
@@ -47,12 +47,12 @@ def test_no_source_is_ever_a_whole_block_from_its_share(weights):
 def test_the_schedule_equals_a_simulation_whatever_the_partitioning(spark, without_broadcasts):
     weights = {"books": 3, "code": 2, "web": 6}
     docs = documents(spark, from_sources({"books": 200, "code": 101, "web": 3000}))
-    schedule = schedule_mix(docs, weights, block_docs=4)
+    schedule = schedule_mix(docs, weights, MixPolicy(block_size=4))
     turns = rows_of(schedule.where("selected"), "slot", "source", "block", "release", "deadline")
 
     assert sorted(set(turns)) == earliest_deadline_first(weights, {"books": 50, "code": 26, "web": 750})
     assert sorted(Counter(turns).values())[:2] == [1, 4] and max(Counter(turns).values()) == 4
-    assert rows_of(schedule_mix(docs.repartition(5), weights, block_docs=4)) == rows_of(schedule)
+    assert rows_of(schedule_mix(docs.repartition(5), weights, MixPolicy(block_size=4))) == rows_of(schedule)
 
 
 def test_odd_rows_are_mixed_whole_and_a_stray_source_does_not_end_the_mix(spark):
@@ -60,12 +60,22 @@ def test_odd_rows_are_mixed_whole_and_a_stray_source_does_not_end_the_mix(spark)
     rows += [(-number, text, None, "web") for number, text in enumerate([*ODD_TEXTS, "long " * 200_000], start=1)]
     rows += [(None, "no id", None, "web"), rows[0]]
     docs = with_clashing_columns(documents(spark, rows))
-    mixed = mix_documents(docs, {None: 10, "web": 10, "stray": 1, "unwanted": 0}, block_docs=1, tolerance=0.05)
+    mixed = mix_documents(docs, {None: 10, "web": 10, "stray": 1, "unwanted": 0}, MixPolicy(block_size=1, tolerance=0.05))
 
     assert mixed.columns == docs.columns
     assert rows_of(mixed) == rows_of(docs.where("source IS DISTINCT FROM 'unwanted'"))
 
 
+def test_sources_can_be_mixed_by_the_size_of_their_documents(spark, chance):
+    rows = [(number, "x" * chance.randint(1, 10), "en", "posts") for number in range(2000)]
+    rows += [(-number, "x" * chance.randint(50, 100), "en", "books") for number in range(1, 400)]
+    docs, policy = documents(spark, rows), MixPolicy(size="n_chars", block_size=200)
+    mixed = mix_documents(docs, {"posts": 1, "books": 2}, policy)
+
+    chars = dict(mixed.groupBy("source").sum("n_chars").collect())
+    assert chars["posts"] > 10_000 and abs(chars["books"] - 2 * chars["posts"]) < 4 * policy.block_size
+
+
 def test_tempered_weights_follow_the_root_of_the_sizes(spark):
     docs = documents(spark, from_sources({"web": 900, None: 100}))
     assert tempered_weights(docs, parts=100) == {"web": 75, None: 25}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from heapq import heappop, heappush
 
 from pyspark.sql import Column, DataFrame
@@ -19,43 +20,57 @@ MAX_PERIOD = 1_000_000
 Weights = Mapping[str | None, int]
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, parts: int = 10_000) -> Weights:
-    """Share about ``parts`` among the sources by their rows to the power ``exponent``; each gets at least one.
+@dataclass(frozen=True)
+class MixPolicy:
+    """How sources are cut into blocks, and when the mix ends."""
 
-    An exponent of 1 keeps the corpus as it is, and 0 weighs all sources alike. Null is a source of its own.
+    size: str | None = None
+    """The column, such as a token count, that tells how much a document counts. Without one, each counts 1."""
+    block_size: int = 8
+    """How much of that a block holds. A document lies in the block in which it begins."""
+    tolerance: float = 0.01
+    """The mix ends when sources with together more than this share of the weight have run out."""
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.block_size < 1 or not 0 <= self.tolerance < 1:
+            raise ValueError("block_size must be positive and tolerance from 0 to under 1")
+
+
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, parts: int = 10_000, size: str | None = None) -> Weights:
+    """Share about ``parts`` among the sources by their rows, or total ``size``, to the power ``exponent``.
+
+    An exponent of 1 keeps the corpus as it is, and 0 weighs all sources alike. Each source gets at least one part,
+    and null is a source of its own.
     """
-    sizes = docs.groupBy("source").count().take(MAX_PERIOD + 1)
-    if len(sizes) > MAX_PERIOD:
+    totals = docs.groupBy("source").agg(F.sum(_amount(size))).take(MAX_PERIOD + 1)
+    if len(totals) > MAX_PERIOD:
         raise ValueError(f"there are more sources than the {MAX_PERIOD} slots of a period")
-    total = sum(sorted(size**exponent for _, size in sizes))
-    return {source: max(1, round(parts * size**exponent / total)) for source, size in sizes}
+    whole = sum(sorted(total**exponent for _, total in totals))
+    return {source: max(1, round(parts * total**exponent / whole)) for source, total in totals}
 
 
-def schedule_mix(
-    docs: DataFrame, weights: Weights, block_docs: int = 8, tolerance: float = 0.01, seed: int = 0
-) -> DataFrame:
+def schedule_mix(docs: DataFrame, weights: Weights, policy: MixPolicy = MixPolicy()) -> DataFrame:
     """Interleave the sources so that, at every point, each is less than one block from its target share.
 
-    Each source is shuffled by ``seed`` and cut into blocks of ``block_docs`` documents. With the share w, its block
-    j is released at slot floor(j / w) and due before slot ceil((j + 1) / w), and every slot goes to the released
-    block with the earliest deadline. The mix ends when sources with together more than ``tolerance`` of the weight
-    have run out; until then the slots of those that have stay empty, so that a stray source does not end it.
+    Each source is shuffled and cut into blocks. With the share w, its block j is released at slot floor(j / w) and
+    due before slot ceil((j + 1) / w), and every slot goes to the released block with the earliest deadline. Until
+    the mix ends, the slots of a source that has run out stay empty, so that a stray source does not end it.
 
     Returns every document's ``doc_id``, ``source``, target ``weight``, ``block``, ``place`` in it, ``release``,
     ``deadline``, ``slot`` and whether it is ``selected``, which is to say before the end. Other input columns are
     ignored. A source without a positive weight is not selected and has null times. Null is a source of its own, a
-    null id is carried along, and a null, empty or long text counts as one document like any other. Rows equal in
-    id, text and source are one document. Equal deadlines go by source name. No rows give no rows.
+    null id is carried along, a null, empty or long text is a document like any other, and a size that is null or
+    under 1 counts 1. Rows equal in id, text and source are one document. Equal deadlines go by source name.
+    No rows give no rows.
     """
-    return _schedule(docs, weights, block_docs, tolerance, seed).drop(*KEY)
+    return _schedule(docs, weights, policy).drop(*KEY)
 
 
-def mix_documents(
-    docs: DataFrame, weights: Weights, block_docs: int = 8, tolerance: float = 0.01, seed: int = 0
-) -> DataFrame:
+def mix_documents(docs: DataFrame, weights: Weights, policy: MixPolicy = MixPolicy()) -> DataFrame:
     """The rows that ``schedule_mix`` selects, with all their columns, whatever those are named."""
     source = F.struct("source").alias("nullable_source")
-    keys = stored(_schedule(docs, weights, block_docs, tolerance, seed).where("selected").select(*KEY, source))
+    keys = stored(_schedule(docs, weights, policy).where("selected").select(*KEY, source))
     return attach(keyed_rows(docs, source), keys, keys.columns, "left_semi").select("row.*")
 
 
@@ -76,34 +91,34 @@ def plan_period(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def _schedule(docs: DataFrame, weights: Weights, block_docs: int, tolerance: float, seed: int) -> DataFrame:
+def _schedule(docs: DataFrame, weights: Weights, policy: MixPolicy) -> DataFrame:
     period = sum(weights.values())
     if min(weights.values(), default=0) < 0 or period > MAX_PERIOD:
         raise ValueError(f"weights must not be negative, nor add up to more than {MAX_PERIOD}")
-    if block_docs < 1 or not 0 <= tolerance < 1:
-        raise ValueError("block_docs must be positive and tolerance from 0 to under 1")
     sources = sorted((name for name in weights if weights[name]), key=lambda name: (name is None, name))
     turns = dict(zip(sources, plan_period([weights[name] for name in sources])))
     plan = F.broadcast(docs.sparkSession.createDataFrame(list(turns.items()), "source string, turns array<int>"))
 
     # Ranks are computed in ranges of each source, so a source with most of the rows is still spread over all tasks.
-    drawn = stored(keyed(docs, "doc_id", "source").distinct()).withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
-    ranked = running_totals(drawn.withColumn("docs", F.lit(1)), ["source"], ["draw", *KEY], ["docs"])
-    sizes = dict(join_null_safe(drawn, plan, ["source"]).groupBy("source").count().collect())
-    end = _end_of_mix(turns, {name: -(-sizes.get(name, 0) // block_docs) for name in sources}, tolerance)
+    sized = keyed(docs, "doc_id", "source", _amount(policy.size).alias("amount"))
+    distinct = stored(sized.groupBy(*KEY, "doc_id", "source").agg(F.max("amount").alias("amount")))
+    drawn = distinct.withColumn("draw", F.xxhash64(F.lit(policy.seed), *KEY))
+    ranked = running_totals(drawn, ["source"], ["draw", *KEY], ["amount"])
+    totals = dict(join_null_safe(distinct, plan, ["source"]).groupBy("source").sum("amount").collect())
+    end = _end_of_mix(turns, {name: -(-totals.get(name, 0) // policy.block_size) for name in sources}, policy.tolerance)
 
     block, parts = F.col("block"), F.array_size("turns")
     slot = _quotient(block, parts) * period + F.col("turns")[(block % parts).cast("int")]
     return (
         join_null_safe(ranked, plan, ["source"], "left")
-        .withColumn("block", _quotient(F.col("docs_before"), F.lit(block_docs)))
+        .withColumn("block", _quotient(F.col("amount_before"), F.lit(policy.block_size)))
         .select(
             *KEY,
             "doc_id",
             "source",
             F.coalesce(parts / max(period, 1), F.lit(0.0)).alias("weight"),
             "block",
-            (F.col("docs_before") % block_docs).alias("place"),
+            (F.col("amount_before") % policy.block_size).alias("place"),
             _quotient(block * period, parts).alias("release"),
             _quotient((block + 1) * period + parts - 1, parts).alias("deadline"),
             slot.alias("slot"),
@@ -127,5 +142,9 @@ def _end_of_mix(turns: Mapping[str | None, list[int]], blocks: Mapping[str | Non
     return 0
 
 
+def _amount(size: str | None) -> Column:
+    return F.greatest(F.col(size).cast("long"), F.lit(1)) if size else F.lit(1)
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
