@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_TEXTS, documents, given_rows, in_order, prose, with_clashing_columns
 from tests.support import rows_of
 from tillhouse.llm import queries, token_counts
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.token_counts import TokenCounter, count_tokens, merged_length
 from tillhouse.llm.tokenizing import read_tokenizer, tokenizer_file
 
@@ -72,3 +73,8 @@ def test_the_query_agrees_with_the_library(spark, small_archive, true_count):
     rows = given_rows(small_archive, "documents", "doc_id", "text")
     expected = [(doc_id, len(text.encode()), count := true_count(text), count > 512) for doc_id, text in rows]
     assert rows_of(queries.token_counts(spark, small_archive)) == in_order(expected)
+
+
+def test_the_command_line_writes_a_query_to_parquet(spark, small_archive, tmp_path):
+    main(["token_counts", small_archive, str(tmp_path / "counts")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == rows_of(queries.token_counts(spark, small_archive))
