@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tillhouse.__main__ import main
 from tillhouse.facts import FEEDS, ORDER_ITEMS, SHIPMENTS
 from tillhouse.jobs.summary import TOTALS, follow_gold, refresh_summary, refresh_summary_from_gold, summarize
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.plans import catalog
+from tillhouse.plans import catalog, layers
 from tillhouse.sources.archive import LANDING_FILES, history_and_increments, read_archive
 from tillhouse.sources.landing import restore_files
 from tillhouse.sources.tables import Table
@@ -56,6 +57,16 @@ def test_following_gold_reaches_old_days_and_drops_emptied_ones(spark, lake, sal
     assert rows_of(summary.read(), "date_id") == [(None,), ("20240205",), ("20240302",), ("20250301",)]
 
 
+def test_empty_months_are_counted_as_commits_and_change_no_summary(spark, odd_archive):
+    two_months_early = date(2025, 7, 1)
+    published = layers.gold_change_feed(spark, odd_archive, two_months_early)
+    summary = layers.stored_gold_to_summary(spark, odd_archive, two_months_early)
+
+    renumbered = published.withColumn("commit_version", published.commit_version - 2)
+    assert_as_stated(renumbered, odd_archive, "gold_change_feed")
+    assert_as_stated(summary, odd_archive, "stored_gold_to_summary")
+
+
 def test_a_schedule_may_start_before_the_first_file_and_be_stopped_in_every_layer(spark, lake, odd_archive):
     lake.run()
     assert rows_of(lake.control_counts()) == sorted((feed.name, *[0] * 7) for feed in FEEDS)
