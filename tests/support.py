@@ -83,8 +83,8 @@ def table_of(spark: SparkSession, schema: str, text: str) -> DataFrame:
     """Rows written one to a line, with spaces between their values and a dash for null."""
     names, kinds = zip(*(column.split() for column in schema.split(", ")))
     rows = [[None if value == "-" else value for value in line.split()] for line in text.strip().splitlines()]
-    texts = spark.createDataFrame(pa.table([pa.array(column, pa.string()) for column in zip(*rows, strict=True)], names))
-    return texts.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in zip(names, kinds)))
+    texts = pa.table([pa.array(column, pa.string()) for column in zip(*rows, strict=True)], names)
+    return spark.createDataFrame(texts).selectExpr(*(f"CAST({name} AS {kind})" for name, kind in zip(names, kinds)))
 
 
 def assert_rows(actual: DataFrame, text: str) -> None:

@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.dimensions import CARRIER_TERMS, PRODUCTS
 from tillhouse.facts import ORDER_ITEMS, SHIPMENTS

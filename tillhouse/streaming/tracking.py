@@ -45,10 +45,11 @@ def _tracking_rows(batch: DataFrame) -> DataFrame:
     """What a batch alone says of each of its shipments."""
     latest = F.max(F.struct(*_RECORD)).alias("record")
     reduced = batch.groupBy(*SHIPMENTS.key).agg(latest, F.min("delivered_at").alias("delivered_at"))
+    progress = _progress("record_id", "order_dt", "delivered_at")
     return (
         SHIPMENTS.enrich(SHIPMENTS.clean(reduced.select(*SHIPMENTS.key, "record.*", "delivered_at")))
         .withColumn("carrier_group", F.when(present("record_id"), F.col("carrier_group")))
-        .withColumns({name: F.expr(value) for name, value in _progress("record_id", "order_dt", "delivered_at").items()})
+        .withColumns({name: F.expr(value) for name, value in progress.items()})
         .select(*TRACKING_COLUMNS, *ARRIVAL)
     )
 
