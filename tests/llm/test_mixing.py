@@ -60,7 +60,8 @@ def test_odd_rows_are_mixed_whole_and_a_stray_source_does_not_end_the_mix(spark)
     rows += [(-number, text, None, "web") for number, text in enumerate([*ODD_TEXTS, "long " * 200_000], start=1)]
     rows += [(None, "no id", None, "web"), rows[0]]
     docs = with_clashing_columns(documents(spark, rows))
-    mixed = mix_documents(docs, {None: 10, "web": 10, "stray": 1, "unwanted": 0}, MixPolicy(block_size=1, tolerance=0.05))
+    weights = {None: 10, "web": 10, "stray": 1, "unwanted": 0}
+    mixed = mix_documents(docs, weights, MixPolicy(block_size=1, tolerance=0.05))
 
     assert mixed.columns == docs.columns
     assert rows_of(mixed) == rows_of(docs.where("source IS DISTINCT FROM 'unwanted'"))

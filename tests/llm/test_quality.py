@@ -115,8 +115,8 @@ def test_no_rows_give_no_rows(spark):
 def test_the_query_counts_exactly_keeps_good_documents_and_runs_no_python(spark, large_archive):
     result = queries.quality_rules(spark, large_archive)
     verdicts = {row.doc_id: row for row in result.collect()}
-    rows = given_rows(large_archive, "documents", "doc_id", "text")
-    assert in_order(verdict[: len(BASE)] for verdict in verdicts.values()) == in_order(base_counts(*row) for row in rows)
+    expected = [base_counts(*row) for row in given_rows(large_archive, "documents", "doc_id", "text")]
+    assert in_order(verdict[: len(BASE)] for verdict in verdicts.values()) == in_order(expected)
 
     labels = given_rows(large_archive, "labels", "doc_id", "quality")
     fates = Counter((quality, verdicts[doc_id].kept) for doc_id, quality in labels if not verdicts[doc_id].base_failed)

@@ -63,7 +63,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     times the tokens of an average page.
     """
     hosted = pages.select(_host(), F.hash("page_id", "url", "html").alias("draw"), whole_text("html"))
-    schema = "host string, draw int, tokens array<struct<token: long, slot: long, prose: long, kind: long, new: boolean>>"
+    schema = "host string, draw int, tokens array<struct<token long, slot long, prose long, kind long, new boolean>>"
     scanned = stored(map_slices(on_all_cores(hosted.where(F.col("host").isNotNull())), "html", _tokenize, schema))
     hosts = stored(scanned.groupBy("host").count())
     tokens = stored(
