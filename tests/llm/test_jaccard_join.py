@@ -85,6 +85,7 @@ def test_odd_rows_chains_and_ties_agree_with_brute_force(spark, chance):
     ]
     rows = list(zip(chance.sample(range(-50, 50), len(texts)), texts))
     rows += [rows[0], (rows[1][0], "another text under a used id"), (None, texts[2]), (None, "no id and no partner")]
+    rows += [(2**63 - 1, "the greatest id"), (None, "the greatest id")]
     groups = group_near_duplicates(with_clashing_columns(documents(spark, rows)), shingle_words=3, similarity=0.9)
 
     assert rows_of(groups) == brute_force(rows, 3, "0.9")

@@ -1,7 +1,8 @@
 """Column expressions that the corpus operators share.
 
 A document is named by ``KEY``, its id together with a hash of its text. Findings thus return to the right row even
-where an id is null or repeated. A null id counts as greater than every other.
+where an id is null or repeated. A null id counts as greater than every other: it is stored as the greatest, and only
+its hash is not negative.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("id", "variant")
-NO_ID = 2**63 - 1
+_GREATEST_ID = 2**63 - 1
 
 
 def whole_text(name: str = "text") -> Column:
@@ -22,8 +23,15 @@ def whole_text(name: str = "text") -> Column:
 
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``KEY`` of each document and the given columns."""
-    identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return docs.select(identity.alias("id"), F.xxhash64("text").alias("variant"), *columns)
+    identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(_GREATEST_ID))
+    hashed = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    variant = F.when(F.col("doc_id").isNull(), hashed).otherwise(F.bitwise_not(hashed))
+    return docs.select(identity.alias("id"), variant.alias("variant"), *columns)
+
+
+def doc_id_of(key: Column) -> Column:
+    """The id from which a struct of the ``KEY`` was made."""
+    return F.when(key["variant"] < 0, key["id"])
 
 
 def keyed_rows(docs: DataFrame, *columns: Column | str) -> DataFrame:

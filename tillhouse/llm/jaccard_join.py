@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import KEY, NO_ID, keyed, keyed_rows, whole_text
+from tillhouse.llm.columns import KEY, doc_id_of, keyed, keyed_rows, whole_text
 from tillhouse.llm.divide_skip import join_components
 from tillhouse.llm.execution import attach, join_counted, map_shards, map_slices, on_all_cores, stored
 from tillhouse.llm.groups import with_component, with_group_id
@@ -46,9 +46,9 @@ def group_near_duplicates(
     """
     labelled = _labelled(docs, shingle_words, similarity, shard_shingles)
     return labelled.select(
-        F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
+        doc_id_of(F.struct(*KEY)).alias("doc_id"),
         F.col("size").alias("n_shingles"),
-        F.nullif("group_id.id", F.lit(NO_ID)).alias("component_id"),
+        doc_id_of(F.col("group_id")).alias("component_id"),
     )
 
 
