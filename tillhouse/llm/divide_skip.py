@@ -12,6 +12,7 @@ import numpy as np
 
 # The paper's coefficient for how many of the lists count as long.
 LONG_LIST_COEFFICIENT = 0.0085
+SIGNATURE_BITS_PER_SHINGLE = 4
 
 
 class InvertedIndex:
@@ -83,15 +84,19 @@ def join_components(sets: Sequence[np.ndarray], labels: np.ndarray, similarity:
     """Unite the ``labels`` of any two sets whose Jaccard similarity is high enough; the smaller label stays.
 
     A set is searched for among the earlier ones that do not bear its label yet, so a group of near copies costs
-    about one search step per member and not one per pair.
+    about one search step per member and not one per pair. Sets that their sizes or signatures rule out are skipped.
     """
     index, labels = InvertedIndex(sets), labels.copy()
     sizes = np.array([len(shingles) for shingles in sets])
+    signatures = _signatures(sets, sizes)
     numerator, denominator = similarity.as_integer_ratio()
     for query in np.flatnonzero(index.shared_counts * denominator >= sizes * numerator):
         required = -(-numerator * (sizes[:query] + sizes[query]) // (numerator + denominator))
         reachable = np.minimum(index.shared_counts[:query], index.shared_counts[query]) >= required
         is_wanted = reachable & (labels[:query] != labels[query])
+        others = np.flatnonzero(is_wanted)
+        differences = np.bitwise_count(signatures[others] ^ signatures[query]).sum(axis=1, dtype=np.int64)
+        is_wanted[others] = sizes[others] + sizes[query] - differences >= 2 * required[others]
         if not is_wanted.any():
             continue
         for match in index.search(query, required, is_wanted):
@@ -99,3 +104,10 @@ def join_components(sets: Sequence[np.ndarray], labels: np.ndarray, similarity:
             labels[labels == greater] = smaller
             is_wanted &= labels[:query] != smaller
     return labels
+
+
+def _signatures(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """A row of bits per set, of which each shingle flips one. Two rows differ in no more bits than their sets do."""
+    width = 64 * (SIGNATURE_BITS_PER_SHINGLE * int(sizes.mean()) // 64 + 1)
+    bits = np.repeat(np.arange(len(sets)) * width, sizes) + (np.concatenate(sets) % np.uint64(width)).view(np.int64)
+    return np.packbits(np.bincount(bits, minlength=len(sets) * width) & 1).view(np.uint64).reshape(len(sets), -1)
