@@ -20,7 +20,7 @@ from tillhouse.llm.markup import scan
 PAGES = "page_id long, url string, html string"
 NOTICE = "Everything on this site is published for information only and may be withdrawn at any time. " * 8
 
-# {title} and {body} are the article. Everything else is furniture, of which the other fields change from page to page.
+# The article is {title} with {body} or {sections}. The rest is furniture, of which all fields but {notice} vary.
 LAYOUTS = {
     "semantic": """<header><h1>The Site</h1><nav>{menu}</nav></header><div class="cookie-notice">{blurb}</div>
         <main><article><header><h1>{title}</h1></header>{body}<div class="ad">{blurb}</div></article>
@@ -35,6 +35,9 @@ LAYOUTS = {
         <tr><td colspan=3>{notice}</td></tr></table>""",
     "nested": """<div class="page"><ul>{menu}</ul><div class="col"><h1>{title}</h1><div class="txt">{body}</div>
         <div class="k">{comments}</div></div><div class="f">{notice}</div></div>""",
+    "wrapped": """<form><header><h1>The Site</h1></header><div class="content-sidebar-wrap"><div class="text">
+        <h1>{title}</h1>{body}</div><div class="sidebar">{comments}</div></div><footer>{notice}</footer></form>""",
+    "sections": """<div class="m">{menu}</div><div class="s"><h1>{title}</h1>{sections}</div><div>{notice}</div>""",
     "inline": """<div class="top">{menu}</div><div class="post"><h1>{title}</h1>{body}
         <div class="v"><h3>Readers say</h3>{comments}</div><ul>{menu}</ul></div><div class="end">{notice}</div>""",
 }
@@ -46,6 +49,7 @@ def page_of(chance: random.Random, layout: str) -> tuple[str, str]:
     fields = {
         "title": title,
         "body": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        "sections": "".join(f"<section><div>{paragraph}</div></section>" for paragraph in paragraphs),
         "menu": "".join(f"<li><a href='/{number}'>{prose(chance, 3)}</a></li>" for number in range(5)),
         "comments": "".join(f"<div><p>{prose(chance, 30)}</p></div>" for _ in range(chance.randint(0, 6))),
         "blurb": prose(chance, 12),

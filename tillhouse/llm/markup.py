@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Set
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -101,10 +102,30 @@ class Page(NamedTuple):
     blocks: list[Block]
     tokens: list[Token]
 
+    @property
+    def prose(self) -> int:
+        return sum(token.prose for token in self.tokens)
+
 
 def scan(html: str) -> Page:
-    """Read any text as HTML, in time linear in its length. Elements that are left open end with their parent."""
-    scanner, position = _Scanner(), 0
+    """Read any text as HTML, in time linear in its length. Elements that are left open end with their parent.
+
+    An element that holds the only headline and most of the prose, such as a form around the whole page, is no
+    furniture whatever it is called.
+    """
+    marked = _scanned(html, frozenset())
+    if not marked.around_headline or any(block.element.tag == "h1" for block in marked.page.blocks):
+        return marked.page
+    wrappers, mark = set(), marked.around_headline
+    while mark:
+        wrappers.add(mark.number)
+        mark = mark.outer
+    unwrapped = _scanned(html, wrappers).page
+    return unwrapped if unwrapped.prose > 2 * marked.page.prose else marked.page
+
+
+def _scanned(html: str, wrappers: Set[int]) -> _Scanner:
+    scanner, position = _Scanner(wrappers), 0
     for match in _MARKUP.finditer(html):
         if match.start() > position:
             scanner.text(html[position : match.start()])
@@ -116,7 +137,14 @@ def scan(html: str) -> Page:
             scanner.start(tag.lower(), attributes)
     scanner.text(html[position:])
     scanner.close_from(0)
-    return scanner.page
+    return scanner
+
+
+class _Mark(NamedTuple):
+    """An open element that is marked as furniture, by its number among the start tags, and the next one around it."""
+
+    number: int
+    outer: _Mark | None
 
 
 class _Open(NamedTuple):
@@ -125,10 +153,13 @@ class _Open(NamedTuple):
     block_depth: int
     is_furniture: bool
     is_link: bool
+    mark: _Mark | None = None
 
 
 class _Scanner:
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Set[int]) -> None:
+        self.around_headline: _Mark | None = None
+        self._wrappers, self._number = wrappers, 0
         root = Element("html", 0, 0, 0, 0)
         self.page = Page([root], [], [Token(root.role, kind=root.kind)])
         self._stack = [_Open("", root, 0, False, False)]
@@ -152,14 +183,19 @@ class _Scanner:
             self._end_block()
             while (around := self._stack[-1].block.tag) == "p" or around in ENDED_BY.get(tag, ()):
                 self.close_from(self._stack[-1].block_depth)
-        _, block, depth, is_furniture, is_link = self._stack[-1]
+        _, block, depth, is_furniture, is_link, mark = self._stack[-1]
         name, is_marked, is_header = _describe(tag, attributes)
+        self._number += 1
+        if is_marked := is_marked and self._number not in self._wrappers:
+            mark = _Mark(self._number, mark)
+        if tag == "h1":
+            self.around_headline = mark
         # The header of an article holds its title; any other is the site's.
         is_furniture = tag != "main" and (is_furniture or is_marked or is_header and not self._depths["article"])
         if tag in BLOCKS:
             block, depth = self._open_block(tag, name, block), len(self._stack)
         self._depths[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, block, depth, is_furniture, is_link or tag == "a"))
+        self._stack.append(_Open(tag, block, depth, is_furniture, is_link or tag == "a", mark))
 
     def end(self, tag: str) -> None:
         depths = self._depths[tag]

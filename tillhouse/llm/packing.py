@@ -23,11 +23,7 @@ _PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens lo
 
 
 def pack_by_retrieval(
-    docs: DataFrame,
-    tokenizer_path: str,
-    end_id: int,
-    window: int = 4096,
-    shard_bytes: int = 4 << 20,
+    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """Tokenize every document, end it with ``end_id`` and pack it into sequences of ``window`` tokens.
 
