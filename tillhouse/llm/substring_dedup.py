@@ -81,7 +81,8 @@ def _repeated_windows(pieces: DataFrame, length: int, anchor_bytes: int, crowd:
     if any_crowded:
         crowded = distinct.where(is_crowded).select("high", "low", F.lit(0), "copies", "data").toDF(*pieces.columns)
         found = found.union(_repeated_windows(crowded, length, length, crowd))
-    ranges = found.groupBy("high", "low").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    joined = _merged(F.collect_list(F.struct("first", "last")), "last", _adjoins)
+    ranges = found.groupBy("high", "low").agg(joined.alias("ranges"))
     verdicts = stored(ranges.join(distinct.select("high", "low", "count"), ["high", "low"]))
     return (
         join_counted(excerpts.select(*PIECE, "high", "low"), verdicts, ["high", "low"])
@@ -106,7 +107,7 @@ def _excerpts(pieces: DataFrame, length: int, anchor_bytes: int, crowd: int) ->
     )
 
     def continues(left: Column, right: Column) -> Column:
-        return (left["last"] + 1 == right["first"]) & (left["home"] == right["home"])
+        return _adjoins(left, right) & (left["home"] == right["home"])
 
     stretches = _merged(F.collect_set(F.struct("first", "last", "home")), "last", continues)
     wanted = stored(join_counted(segments, anchors, ["anchor"]).groupBy(*PIECE).agg(stretches.alias("stretches")))
@@ -179,6 +180,10 @@ def _search_shard(excerpts: pa.Table, length: int) -> pa.Table:
     return pa.table({"high": owners["high"], "low": owners["low"], "first": first - base, "last": end - 1 - base})
 
 
+def _adjoins(left: Column, right: Column) -> Column:
+    return left["last"] + 1 == right["first"]
+
+
 def _merged(ranges: Column, end: str, continues: Callable[[Column, Column], Column]) -> Column:
     """Sort ranges and make one of each chain in which every range ``continues`` the one before."""
 
