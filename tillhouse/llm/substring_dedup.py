@@ -80,7 +80,7 @@ def _repeated_windows(pieces: DataFrame, length: int, anchor_bytes: int, crowd:
     found = map_shards(shards, partial(_search_shard, length=length), "high long, low long, first long, last long")
     if any_crowded:
         crowded = distinct.where(is_crowded).select("high", "low", F.lit(0), "copies", "data").toDF(*pieces.columns)
-        found = found.union(_repeated_windows(crowded, length, length, crowd))
+        found = stored(found).union(_repeated_windows(crowded, length, length, crowd))
     joined = _merged(F.collect_list(F.struct("first", "last")), "last", _adjoins)
     ranges = found.groupBy("high", "low").agg(joined.alias("ranges"))
     verdicts = stored(ranges.join(distinct.select("high", "low", "count"), ["high", "low"]))
