@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import gru
@@ -55,23 +55,25 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on a bounded sample of the rows that have a ``lang`` and a letter in their ``text``.
 
-    The sample holds up to ``docs_per_language`` rows of each language and ``sample_docs`` in all, chosen by hash,
-    and from each an excerpt of ``excerpt_chars`` at a pseudo-random place. Every batch draws all languages equally
-    often. The default ``units`` and ``steps`` suit a handful of languages; raise them for more. With nothing to
-    learn from, the model knows only ``UNDETERMINED``.
+    The sample holds about ``docs_per_language`` rows of each language and at most ``sample_docs`` in all, chosen by
+    hash, and from each an excerpt of ``excerpt_chars`` at a pseudo-random place. Every batch draws all languages
+    equally often. The default ``units`` and ``steps`` suit a handful of languages; raise them for more. With nothing
+    to learn from, the model knows only ``UNDETERMINED``.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
-    # Spark applies a small limit on a rank within each task, so a dominant language is cut down before the shuffle.
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_docs)
+    # A row's hash modulo the size of its language serves as its rank, so no language has to meet in one task.
     sample = (
         labelled.select("lang", whole_text(), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-        .withColumn("text", F.substring("text", start.cast("int"), excerpt_chars))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= docs_per_language)
-        .orderBy("rank", "lang")
+        .join(F.broadcast(sizes), "lang")
+        .withColumn("rank", F.pmod(F.xxhash64("draw"), "count"))
+        .where(F.col("rank") < docs_per_language)
+        .select("lang", "rank", "draw", F.substring("text", start.cast("int"), excerpt_chars).alias("text"))
+        .orderBy("rank", "draw")
         .limit(sample_docs)
         .toArrow()
-        .sort_by([("lang", "ascending"), ("rank", "ascending")])
+        .sort_by([("lang", "ascending"), ("draw", "ascending")])
     )
     generator = np.random.default_rng(seed)
     if not sample.num_rows:
