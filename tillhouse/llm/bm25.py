@@ -1,6 +1,7 @@
 """BM25 retrieval: the statistics of a whole corpus, and the inverted index of one shard of it.
 
-Terms lie between ASCII white space and punctuation, and have A-Z lowered.
+Terms lie between ASCII white space and punctuation, and have A-Z lowered. A document's *topic* comes from its term
+with the lowest hash, which two documents share as often as their terms overlap.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import places, run_starts
@@ -19,13 +21,21 @@ from tillhouse.llm.words import WORD_CELLS, cells_of, word_hashes
 # The usual BM25 constants: how soon repeats of a term stop counting, and how much a document's length matters.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
+# The number of topics, which bounds the table of their sizes that every task receives.
+TOPICS = 1 << 16
+# What a row adds to its topic besides its text, so that empty texts take up room too.
+ROW_BYTES = 64
+# The list of a term that more than this share of a shard's documents have is kept as one weight per document.
+DENSE_SHARE = 1 / 16
 _DOCUMENT_BITS = 24
+_SEPARATORS = string.whitespace + string.punctuation
 
 
 class CorpusStatistics(NamedTuple):
     rarity: np.ndarray
     """The inverse document frequency of the terms in each hashed cell."""
     mean_length: float
+    topic_bytes: np.ndarray
 
 
 class _Postings(NamedTuple):
@@ -41,32 +51,46 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     """Count over all of ``text``, so that a score means the same in every shard."""
 
     def count(batch: pa.Array) -> np.ndarray:
-        terms, _, _, lengths = _postings(batch)
-        return np.append(np.bincount(cells_of(terms), minlength=WORD_CELLS), [len(lengths), lengths.sum()])
+        words = word_hashes(batch, _SEPARATORS)
+        terms, _, _, lengths = _postings(*words)
+        sizes = np.bincount(_topics(*words), pc.binary_length(batch).to_numpy() + ROW_BYTES, TOPICS).astype(np.int64)
+        return np.concatenate([np.bincount(cells_of(terms), minlength=WORD_CELLS), sizes, [len(batch), lengths.sum()]])
 
-    holders, (documents, total_length) = np.split(sum_counts(texts, count, WORD_CELLS + 2), [WORD_CELLS])
+    counts = sum_counts(texts, count, WORD_CELLS + TOPICS + 2)
+    holders, topic_bytes, (documents, total_length) = np.split(counts, [WORD_CELLS, WORD_CELLS + TOPICS])
     rarity = np.log1p((np.maximum(documents - holders, 0) + 0.5) / (holders + 0.5))
-    return CorpusStatistics(rarity.astype(np.float32), max(total_length, 1) / max(documents, 1))
+    return CorpusStatistics(rarity.astype(np.float32), max(total_length, 1) / max(documents, 1), topic_bytes)
+
+
+def topics_of(texts: pa.Array) -> np.ndarray:
+    return _topics(*word_hashes(texts, _SEPARATORS))
 
 
 class Bm25Index:
     """Scores the documents of a shard against one of them, all of whose terms form the query."""
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics) -> None:
-        terms, self._documents, frequencies, lengths = _postings(texts)
+        terms, self._documents, frequencies, lengths = _postings(*word_hashes(texts, _SEPARATORS))
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / statistics.mean_length)
         saturated = frequencies * (SATURATION + 1) / (frequencies + damping[self._documents])
         self._weights = statistics.rarity[cells_of(terms)] * saturated
         self._list_starts = run_starts(terms)
         self._list_lengths = np.diff(self._list_starts, append=len(terms))
         lists = np.repeat(np.arange(len(self._list_starts)), self._list_lengths)
-        ends = np.cumsum(np.bincount(self._documents, minlength=len(lengths)))
+        ends = np.cumsum(np.bincount(self._documents, minlength=len(texts)))
         self._lists_of = np.split(np.sort(self._documents << 32 | lists) & 0xFFFFFFFF, ends[:-1])
 
+        self._is_dense = self._list_lengths > DENSE_SHARE * len(texts)
+        self._dense_rows, dense = np.cumsum(self._is_dense) - 1, self._is_dense[lists]
+        self._dense = np.zeros((np.count_nonzero(self._is_dense), len(texts)), np.float32)
+        self._dense[self._dense_rows[lists[dense]], self._documents[dense]] = self._weights[dense]
+
     def scores(self, seed: int) -> np.ndarray:
         query = self._lists_of[seed]
-        postings = np.repeat(self._list_starts[query], self._list_lengths[query]) + places(self._list_lengths[query])
-        return np.bincount(self._documents[postings], self._weights[postings], len(self._lists_of))
+        long, short = query[self._is_dense[query]], query[~self._is_dense[query]]
+        postings = np.repeat(self._list_starts[short], self._list_lengths[short]) + places(self._list_lengths[short])
+        scores = np.bincount(self._documents[postings], self._weights[postings], len(self._lists_of))
+        return scores + self._dense[self._dense_rows[long]].sum(axis=0)
 
     def neighbours(self, seed: int, is_unused: np.ndarray) -> np.ndarray:
         """The unused documents from the best match down; equal scores stand in document order."""
@@ -74,8 +98,13 @@ class Bm25Index:
         return unused[np.argsort(-self.scores(seed)[unused], kind="stable")]
 
 
-def _postings(texts: pa.Array) -> _Postings:
-    hashes, offsets = word_hashes(texts, string.whitespace + string.punctuation)
+def _topics(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    topics, has_terms = np.zeros(len(offsets) - 1, np.int64), np.diff(offsets) > 0
+    topics[has_terms] = np.minimum.reduceat(hashes, offsets[:-1][has_terms]) % TOPICS
+    return topics
+
+
+def _postings(hashes: np.ndarray, offsets: np.ndarray) -> _Postings:
     lengths = np.diff(offsets)
     occurrences = np.sort(hashes.view(np.int64) << _DOCUMENT_BITS | np.repeat(np.arange(len(lengths)), lengths))
     firsts = run_starts(occurrences)

@@ -6,19 +6,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bm25 import Bm25Index, CorpusStatistics, corpus_statistics
+from tillhouse.llm.arrays import scrambled
+from tillhouse.llm.bm25 import Bm25Index, CorpusStatistics, corpus_statistics, topics_of
 from tillhouse.llm.columns import KEY, keyed, whole_text
-from tillhouse.llm.execution import map_shards, on_all_cores
+from tillhouse.llm.execution import map_shards, map_slices, on_all_cores
 from tillhouse.llm.tokenizing import encoder_for, read_tokenizer
 
-# What a row adds to a shard besides its text, so that shards of empty texts are bounded too.
-ROW_BYTES = 64
-# Documents are sorted into this many topics, which bounds the table of their sizes that is broadcast.
-TOPICS = 1 << 16
 _PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -41,13 +37,14 @@ def pack_by_retrieval(
     if window < 1:
         raise ValueError("window must be positive")
     texts = keyed(docs, F.col("doc_id").cast("long"), whole_text())
+    definition, statistics = read_tokenizer(tokenizer_path), corpus_statistics(on_all_cores(texts))
+    place = partial(_with_shard, topic_bytes=statistics.topic_bytes, shard_bytes=shard_bytes)
     shards = (
-        _with_shard(texts, shard_bytes)
+        map_slices(texts, "text", place, "id long, variant long, doc_id long, text string, shard long")
         .repartition("shard")
         .withColumn("copy", F.row_number().over(Window.partitionBy("shard", *KEY).orderBy("doc_id")))
         .where(F.col("copy") == 1)
     )
-    definition, statistics = read_tokenizer(tokenizer_path), corpus_statistics(on_all_cores(texts))
     pack = partial(_pack_shard, definition=definition, statistics=statistics, end_id=end_id, window=window)
     return map_shards(shards, pack, _PIECES)
 
@@ -64,19 +61,12 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _with_shard(texts: DataFrame, shard_bytes: int) -> DataFrame:
-    """Lay the topics end to end by their bytes and cut that line into shards, so a large topic fills many.
-
-    A document's topic is its word with the lowest hash, which two documents share as often as their words overlap.
-    """
-    lowest = F.array_min(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
-    texts = texts.withColumn("topic", F.pmod(lowest, TOPICS))
-    topics = texts.groupBy("topic").agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("bytes")).toArrow()
-    topics = topics.sort_by("topic")
-    ends = texts.sparkSession.createDataFrame(topics.append_column("end", pc.cumulative_sum(topics["bytes"])))
-    position = F.col("end") - 1 - F.pmod(F.xxhash64(*KEY), "bytes")
-    placed = texts.join(F.broadcast(ends), "topic", "left")
-    return placed.select(*KEY, "doc_id", "text", F.floor(position / shard_bytes).alias("shard"))
+def _with_shard(docs: pa.RecordBatch, topic_bytes: np.ndarray, shard_bytes: int) -> pa.RecordBatch:
+    """Lay the topics end to end by their bytes and cut that line into shards, so a large topic fills many."""
+    topics = topics_of(docs["text"])
+    draws = scrambled((docs["id"].to_numpy() + docs["variant"].to_numpy()).view(np.uint64)).view(np.int64)
+    positions = np.cumsum(topic_bytes)[topics] - 1 - draws % topic_bytes[topics]
+    return docs.append_column("shard", pa.array(positions // shard_bytes))
 
 
 def _pack_shard(docs: pa.Table, definition: str, statistics: CorpusStatistics, end_id: int, window: int) -> pa.Table:

@@ -12,6 +12,7 @@ from tillhouse.llm.arrays import eight_bytes_at, places, scrambled, text_bytes
 
 # Words are counted in this many hashed cells, which bounds the table that every task receives.
 WORD_CELLS = 1 << 18
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(texts: pa.Array, separators: str = string.whitespace) -> tuple[np.ndarray, np.ndarray]:
@@ -19,13 +20,18 @@ def word_hashes(texts: pa.Array, separators: str = string.whitespace) -> tuple[n
     data, offsets = text_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", separators[0]))
     in_word = np.frombuffer(data.tobytes().translate(bytes(chr(byte) not in separators for byte in range(256))), bool)
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-
-    # A word is read eight bytes at a time; each part is hashed together with the number of bytes left.
-    parts = (ends - starts + 7) >> 3
-    positions = np.repeat(starts, parts) + 8 * places(parts)
-    left = (np.repeat(ends, parts) - positions).view(np.uint64)
-    content = eight_bytes_at(data)[positions] << (8 - np.minimum(left, 8)) * 8
-    hashes = np.add.reduceat(scrambled(content ^ scrambled(left)), np.cumsum(parts) - parts)
+    eight_bytes = eight_bytes_at(data)
+
+    def hashed(positions: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """A word is read eight bytes at a time; each part is hashed together with the number of bytes left."""
+        left = left.view(np.uint64)
+        return scrambled((eight_bytes[positions] << (8 - np.minimum(left, 8)) * 8) + left * _GOLDEN_RATIO)
+
+    sizes = ends - starts
+    hashes, long = hashed(starts, sizes), np.flatnonzero(sizes > 8)
+    more = (sizes[long] - 1) >> 3
+    positions = np.repeat(starts[long], more) + 8 * (places(more) + 1)
+    hashes[long] += np.add.reduceat(hashed(positions, np.repeat(ends[long], more) - positions), np.cumsum(more) - more)
     return hashes, np.searchsorted(starts, offsets)
 
 
