@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import string
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +15,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.support import ODD_TEXTS, documents, given_rows, prose, with_clashing_columns, words
-from tillhouse.llm import queries
+from tillhouse.llm import queries, tokenizing
 from tillhouse.llm.bm25 import Bm25Index, corpus_statistics
 from tillhouse.llm.packing import assemble_sequences, pack_by_retrieval
-from tillhouse.llm.tokenizing import encoder_for, read_tokenizer, tokenizer_file
+from tillhouse.llm.tokenizing import PLAIN_LETTERS, Encoder, encoder_for, read_tokenizer, tokenizer_file
 
 END = queries.END_OF_DOCUMENT
 
@@ -70,6 +72,41 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(definition, token
     assert encoder_for(definition).encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def encodes_like_the_library(encoder: Encoder, tokenizer: Tokenizer, text: str) -> bool:
+    return encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(
+        st.text(PLAIN_LETTERS)
+        | st.text(string.punctuation, max_size=3)
+        | st.sampled_from([" ", "\n", "'S", "7", "J\u030c", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "×"])
+    )
+)
+def test_plain_words_among_punctuation_and_special_strings_keep_their_ids(definition, tokenizer, parts):
+    assert encodes_like_the_library(encoder_for(definition), tokenizer, "".join(parts))
+
+
+@pytest.mark.parametrize("habit", ["keeps case", "keeps punctuation on its word", "has an added word"])
+def test_a_tokenizer_with_other_habits_keeps_its_own_ids(definition, habit):
+    altered = Tokenizer.from_str(definition)
+    if habit == "keeps case":
+        altered.normalizer = normalizers.NFC()
+    elif habit == "keeps punctuation on its word":
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        altered.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+    else:
+        altered.add_tokens(["c++"])
+    assert encodes_like_the_library(Encoder(altered.to_str()), altered, "Written in C++, École or école. c++")
+
+
+def test_words_that_a_full_cache_forgets_are_encoded_again(definition, tokenizer, chance):
+    texts = [", ".join(words(chance, 600)).title() for _ in range(3)]
+    with patch.object(tokenizing, "CACHE_BYTES", 4096):
+        assert all(encodes_like_the_library(encoder_for(definition), tokenizer, text) for text in texts * 2)
+
+
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, queries.COUNTING_TOKENIZER])
 def test_every_token_of_odd_rows_comes_back_from_the_sequences(spark, chance, name):
     texts = [*ODD_TEXTS, "It's <|endoftext|>ΟΔΟΣ  x<|startoftext|>", "w" * 3000, prose(chance, 20_000), *["tie"] * 40]
