@@ -84,6 +84,12 @@ def test_the_scanner_finds_the_text_blocks(markup, blocks):
     assert [block.text for block in scan(markup).blocks] == blocks
 
 
+def test_a_character_number_of_thousands_of_digits_is_decoded():
+    zeros, ones = "0" * 5000, "1" * 5000
+    (block,) = scan(f"<p>&#{zeros}65; &#{ones}; &#{zeros}; &#{zeros}128578 end").blocks
+    assert block.text == "A \ufffd \ufffd 🙂 end"
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from([*"<>/='\" &x", *"<div> </div> <p> </p> <a <li> <td> </body> <!-- <nav>".split()])))
 def test_the_scanner_closes_every_element_of_any_text(fragments):

@@ -59,6 +59,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read thousands of digits as a number. Eight significant ones already lie beyond all code points.
+_LONG_DECIMAL = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Classes that describe an element's state or topic and not what it is, such as "has-sidebar".
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 
@@ -171,7 +173,7 @@ class _Scanner:
     def text(self, raw: str) -> None:
         inside = self._stack[-1]
         if not inside.is_furniture:
-            self._pieces.append(unescape(raw))
+            self._pieces.append(unescape(_LONG_DECIMAL.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._link_chars += len(self._pieces[-1].strip()) if inside.is_link else 0
 
     def start(self, tag: str, attributes: str) -> None:
