@@ -83,6 +83,12 @@ def test_tempered_weights_follow_the_root_of_the_sizes(spark):
     assert tempered_weights(docs, exponent=1, parts=100) == {"web": 90, None: 10}
 
 
+def test_thousands_of_sources_keep_their_proportions(spark):
+    sizes = {f"host{number}": 4 if number % 2 else 1 for number in range(5000)}
+    weights = tempered_weights(documents(spark, from_sources(sizes)))
+    assert weights["host1"] / weights["host0"] == pytest.approx(2, rel=0.01)
+
+
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     assert schedule_mix(docs, tempered_weights(docs)).collect() == mix_documents(docs, {"web": 1}).collect() == []

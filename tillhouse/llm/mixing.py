@@ -16,6 +16,8 @@ from tillhouse.operators.ranking import running_totals
 
 # The schedule repeats after as many slots as the weights add up to. One such period is planned and broadcast.
 MAX_PERIOD = 1_000_000
+# Weights are whole numbers, so the more sources there are, the more parts it takes to keep their proportions.
+LEAST_PARTS, PARTS_PER_SOURCE = 10_000, 100
 
 Weights = Mapping[str | None, int]
 
@@ -37,15 +39,18 @@ class MixPolicy:
             raise ValueError("block_size must be positive and tolerance from 0 to under 1")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, parts: int = 10_000, size: str | None = None) -> Weights:
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, parts: int | None = None, size: str | None = None
+) -> Weights:
     """Share about ``parts`` among the sources by their rows, or total ``size``, to the power ``exponent``.
 
     An exponent of 1 keeps the corpus as it is, and 0 weighs all sources alike. Each source gets at least one part,
-    and null is a source of its own.
+    and null is a source of its own. By default the parts grow with the number of sources, up to ``MAX_PERIOD``.
     """
     totals = docs.groupBy("source").agg(F.sum(_amount(size))).take(MAX_PERIOD + 1)
     if len(totals) > MAX_PERIOD:
         raise ValueError(f"there are more sources than the {MAX_PERIOD} slots of a period")
+    parts = parts or min(max(LEAST_PARTS, PARTS_PER_SOURCE * len(totals)), MAX_PERIOD - len(totals))
     whole = sum(sorted(total**exponent for _, total in totals))
     return {source: max(1, round(parts * total**exponent / whole)) for source, total in totals}
 
