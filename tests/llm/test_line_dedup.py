@@ -27,17 +27,27 @@ def chunks_of(text: str) -> list[list[str]]:
     return [lines[first:end] for first, end in pairwise([0, *ends, len(lines)])]
 
 
+def lines_in_repeated_windows(text: str, seen: set[tuple]) -> set[int]:
+    lines, gone, first_ends = text.split("\n"), set(), {}
+    for first, last in pairwise(at for at, line in enumerate(lines) if line.encode().strip()):
+        window = tuple(lines[first : last + 1])
+        first_end = 0 if window in seen else first_ends.setdefault(window, last + 1)
+        gone.update(range(max(first, first_end), last + 1))
+    seen.update(first_ends)
+    return gone
+
+
 def brute_force(rows: Sequence[tuple]) -> list[tuple]:
-    seen, results = set(), {}
+    seen, seen_windows, results = set(), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        kept, removed = [], 0
+        gone, at = lines_in_repeated_windows(text or "", seen_windows), 0
         for chunk in chunks_of(text or ""):
             if tuple(chunk) in seen and sum(bool(line.encode().strip()) for line in chunk) > 1:
-                removed += len(chunk)
-            else:
-                kept += chunk
+                gone.update(range(at, at + len(chunk)))
+            at += len(chunk)
             seen.add(tuple(chunk))
-        results[doc_id, text] = (doc_id, text and "\n".join(kept), removed)
+        kept = [line for at, line in enumerate((text or "").split("\n")) if at not in gone]
+        results[doc_id, text] = (doc_id, text and "\n".join(kept), len(gone))
     return in_order(results[row] for row in rows)
 
 
@@ -86,6 +96,24 @@ def test_a_passage_is_found_wherever_it_stands_and_the_lines_around_it_stay(spar
     assert all(removed >= 28 and set(own[doc_id]) <= set(text.split("\n")) for doc_id, text, removed in later)
 
 
+@pytest.mark.parametrize(("min_lines", "gap"), [(2, "\n"), (2, "\n\n"), (3, "\n")])
+def test_every_short_passage_goes_whole_wherever_the_chunks_are_cut(spark, chance, min_lines, gap):
+    rows, expected = [], []
+    for size in [*range(1, 9)] * 10:
+        passage = gap.join(lines(chance, size))
+        for goes in (False, size >= min_lines):
+            before, after = lines(chance, chance.randint(0, 4)), lines(chance, chance.randint(0, 4))
+            rows.append("\n".join([*before, passage, *after]))
+            expected.append("\n".join(before + after) if goes else rows[-1])
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(rows)), min_lines=min_lines)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_a_run_of_equal_lines_keeps_only_its_first_window(spark):
+    cleaned = remove_repeated_chunks(documents(spark, [(1, "same\n" * 500 + "end"), (2, "start" + "\nsame" * 3)]))
+    assert rows_of(cleaned, "doc_id", "text", "removed_lines") == [(1, "same\nsame\nend", 498), (2, "start", 3)]
+
+
 def test_of_two_texts_under_one_id_only_one_keeps_a_shared_passage(spark, chance):
     passage = lines(chance, 20)
     docs = documents(spark, [(1, "\n".join(passage + lines(chance, 5))) for _ in range(2)])

@@ -12,12 +12,15 @@ from tillhouse.llm.execution import attach, join_counted, stored
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, min_lines: int = 2) -> DataFrame:
-    """Keep the first occurrence of every multi-line chunk in the corpus and cut the others out of ``text``.
+    """Keep the first occurrence of every multi-line passage in the corpus and cut the others out of ``text``.
 
     Lines end at ``\\n``. A chunk ends at each line where the rolling hash of the last ``window`` line hashes is
     lower than at the ``radius`` lines on either side. That depends on nearby lines only, so a passage is cut alike
     wherever it stands, into chunks of ``2 * radius + 1`` lines on average. Chunks with at least ``min_lines``
-    non-blank lines are counted by fingerprint; only those seen twice are fetched and compared byte by byte.
+    non-blank lines are counted by fingerprint, and so is every rolling window of ``min_lines`` non-blank lines
+    with the blank ones between them, so that a repeat goes from end to end wherever the chunks are cut. Only those
+    seen twice are fetched and compared byte by byte. A repeat that overlaps its first occurrence, as in a run of
+    equal lines, loses only the lines after it.
 
     Returns every input row with all its columns and ``removed_lines``, which replaces a column of that name.
     The first occurrence is the one with the smallest ``doc_id`` (null last), then the earliest line. Texts that
@@ -25,8 +28,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, mi
     Null and empty texts stay as they are, a text that loses all its lines becomes empty, and long texts are cut
     into chunks from end to end. No rows give no rows.
     """
-    if not (1 <= window <= 64 and radius >= 1):
-        raise ValueError("window must be from 1 to 64 and radius at least 1")
+    if not (1 <= window <= 64 and radius >= 1 and min_lines >= 1):
+        raise ValueError("window must be from 1 to 64, and radius and min_lines at least 1")
     texts = keyed(docs, "text")
     lines = F.split("text", "\n")
     chunks = stored(texts.select(*KEY, F.inline(let(lines, lambda each: _chunks(each, window, radius, min_lines)))))
@@ -37,11 +40,14 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, mi
         return F.transform("chunks", lambda chunk: chunk.withField("content", _content(each, chunk)))
 
     quoted = stored(attach(texts, suspects, KEY, "inner").select(*KEY, F.inline(let(lines, with_content))))
-    place = F.struct(*KEY, "first")
+    place = F.struct(*KEY, "first", "last")
     originals = stored(quoted.groupBy("content").agg(F.min(place).alias("original"), F.count("*").alias("count")))
-    surplus = _by_document(join_counted(quoted, originals, ["content"]).where(place != F.col("original")))
+    repeats = join_counted(quoted, originals, ["content"]).where(place != F.col("original"))
+    in_same_text = F.struct(*KEY) == F.struct(*(f"original.{name}" for name in KEY))
+    past_original = F.greatest("first", F.when(in_same_text, F.col("original.last") + 1))
+    surplus = _by_document(repeats.withColumn("first", past_original))
 
-    gone = F.flatten(F.transform("chunks", lambda chunk: F.sequence(chunk["first"], chunk["last"])))
+    gone = F.array_distinct(F.flatten(F.transform("chunks", lambda chunk: F.sequence(chunk["first"], chunk["last"]))))
     text = F.when(F.col("chunks").isNull(), F.col("row.text")).otherwise(_without_lines(F.col("row.text"), gone))
     removed = F.coalesce(F.array_size(gone), F.lit(0)).cast("long")
     edited = F.col("row").withField("text", text).withField("removed_lines", removed)
@@ -54,7 +60,7 @@ def fingerprint(content: Column) -> Column:
 
 
 def _chunks(lines: Column, window: int, radius: int, min_lines: int) -> Column:
-    """The removable chunks of a text: their ``first`` and ``last`` line, counted from 1, and a ``fingerprint``."""
+    """A text's removable chunks and windows: ``first`` and ``last`` line, counted from 1, and a ``fingerprint``."""
 
     def between(ends: Column) -> Column:
         def chunk(end: Column, index: Column) -> Column:
@@ -62,15 +68,33 @@ def _chunks(lines: Column, window: int, radius: int, min_lines: int) -> Column:
 
         return F.transform(ends, chunk)
 
-    def is_multi_line(chunk: Column) -> Column:
-        return F.size(F.filter(_lines_of(lines, chunk), lambda line: line.rlike(r"\S"))) >= min_lines
+    def exceeds_a_window(chunk: Column) -> Column:
+        """A chunk that is exactly one window is listed as that, or it would count as seen twice."""
+        has_filled_ends = _is_filled(F.get(lines, chunk["first"] - 1)) & _is_filled(F.get(lines, chunk["last"] - 1))
+        return F.size(F.filter(_lines_of(lines, chunk), _is_filled)) >= min_lines + has_filled_ends.cast("int")
 
     rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling_hashes(hashes, window))
     ends = F.array_append(let(rolling, lambda hashes: _local_minima(hashes, radius)), F.size(lines))
-    chunks = F.filter(let(ends, between), is_multi_line)
+    chunks = F.concat(F.filter(let(ends, between), exceeds_a_window), _windows(lines, min_lines))
     return F.transform(chunks, lambda chunk: chunk.withField("fingerprint", fingerprint(_content(lines, chunk))))
 
 
+def _windows(lines: Column, min_lines: int) -> Column:
+    """The ``first`` and ``last`` line of every ``min_lines`` successive non-blank lines."""
+
+    def spans(numbers: Column) -> Column:
+        def span(first: Column, index: Column) -> Column:
+            return F.struct(first.alias("first"), F.get(numbers, index + min_lines - 1).alias("last"))
+
+        return F.filter(F.transform(numbers, span), lambda each: each["last"].isNotNull())
+
+    return let(F.array_compact(F.transform(lines, lambda line, index: F.when(_is_filled(line), index + 1))), spans)
+
+
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _rolling_hashes(hashes: Column, window: int) -> Column:
     """The cyclic polynomial hash of each line hash and those just before it."""
 
