@@ -18,7 +18,7 @@ from pyspark.sql import Row
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.support import ODD_TEXTS, documents, given_rows, prose, with_clashing_columns, words
-from tillhouse.llm import queries, tokenizing
+from tillhouse.llm import bm25, packing, queries, tokenizing
 from tillhouse.llm.bm25 import Bm25Index, corpus_statistics
 from tillhouse.llm.packing import assemble_sequences, pack_by_retrieval
 from tillhouse.llm.tokenizing import PLAIN_LETTERS, Encoder, encoder_for, read_tokenizer, tokenizer_file
@@ -146,6 +146,43 @@ def test_related_documents_meet_although_the_index_has_many_shards(spark, chance
     assert sum(sequence_of[number] == sequence_of[number + 200] for number in range(200)) > 140
 
 
+def test_a_seed_gets_its_best_neighbours_from_other_shards(spark, chance):
+    shared = [prose(chance, 5) for _ in range(150)]
+    docs = documents(spark, [(number, f"{shared[number % 150]} {prose(chance, 40)}") for number in range(300)])
+    pieces = pack_by_retrieval(docs, tokenizer_file(queries.PACKING_TOKENIZER), END, window=10**6, shard_bytes=15_000)
+
+    seed, *taken = (piece.doc_id for piece in pieces.orderBy("sequence_id", "offset").limit(2).collect())
+    assert taken == [(seed + 150) % 300]
+
+
+@pytest.mark.parametrize("matches", [packing.MATCHES_PER_PASS, 8])
+def test_every_document_taken_is_the_best_unused_one_in_the_corpus(spark, chance, matches):
+    vocabulary = words(chance, 400)
+    rarer_and_rarer = [1 / rank for rank in range(1, 401)]
+    texts = [" ".join(chance.choices(vocabulary, rarer_and_rarer, k=chance.randint(0, 40))) for _ in range(60)]
+    docs, grow, choices = documents(spark, enumerate(texts)), packing._grow_chains, []
+
+    def recording(search, filled, window):
+        by_slot = {row.slot: row for row in search._index.collect()}
+        for placed in grow(search, filled, window):
+            choices.extend((by_slot[row["slot"]], row["chain"], row["position"]) for row in placed.to_pylist())
+            yield placed
+
+    with patch.multiple(packing, _grow_chains=recording, MATCHES_PER_PASS=matches, LEAST_DEPTH=2):
+        with patch.object(bm25, "MOST_DENSE_TERMS", 5):
+            pack_by_retrieval(docs, tokenizer_file(queries.PACKING_TOKENIZER), END, window=256, shard_bytes=3000)
+
+    whole, unused, seeds = Bm25Index(pa.array(texts), corpus_statistics(docs)), set(range(len(texts))), {}
+    for doc, chain, position in choices:
+        if position % 256:
+            scores = whole.scores(seeds[chain])
+            assert scores[doc.doc_id] == pytest.approx(scores[list(unused)].max(), rel=1e-5)
+        if position % 256 == 0 or position % 256 + doc.doc_tokens >= 256:
+            seeds[chain] = doc.doc_id
+        unused.remove(doc.doc_id)
+    assert not unused and len(seeds) > 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert queries.packing_manifest(documents(spark, [])).collect() == []
 

@@ -17,6 +17,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Lists of ``counts`` numbers each as binary values, which Spark passes on without visiting every number."""
+    offsets = pa.array(np.append(0, np.cumsum(counts)) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())])
+
+
+def unpacked(lists: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and counts from which lists were ``packed``."""
+    data, offsets = text_bytes(lists)
+    return data.view(kind), np.diff(offsets) // np.dtype(kind).itemsize
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For every position, the eight bytes from there as one little-endian integer. Zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

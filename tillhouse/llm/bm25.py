@@ -1,4 +1,4 @@
-"""BM25 retrieval: the statistics of a whole corpus, and the inverted index of one shard of it.
+"""BM25 retrieval: the statistics of a whole corpus, and inverted indexes of one shard and of a block of seeds.
 
 Terms lie between ASCII white space and punctuation, and have A-Z lowered. A document's *topic* comes from its term
 with the lowest hash, which two documents share as often as their terms overlap.
@@ -7,14 +7,17 @@ with the lowest hash, which two documents share as often as their terms overlap.
 from __future__ import annotations
 
 import string
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import places, run_starts
+from tillhouse.llm.arrays import packed, places, run_starts, unpacked
 from tillhouse.llm.execution import sum_counts
 from tillhouse.llm.words import WORD_CELLS, cells_of, word_hashes
 
@@ -27,6 +30,9 @@ TOPICS = 1 << 16
 ROW_BYTES = 64
 # The list of a term that more than this share of a shard's documents have is kept as one weight per document.
 DENSE_SHARE = 1 / 16
+# A block of seeds scores at most this many terms by a matrix product, and all others through their lists.
+MOST_DENSE_TERMS = 1024
+_HITS_AT_ONCE = 1 << 16
 _DOCUMENT_BITS = 24
 _SEPARATORS = string.whitespace + string.punctuation
 
@@ -71,8 +77,7 @@ class Bm25Index:
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics) -> None:
         terms, self._documents, frequencies, lengths = _postings(*word_hashes(texts, _SEPARATORS))
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / statistics.mean_length)
-        saturated = frequencies * (SATURATION + 1) / (frequencies + damping[self._documents])
+        saturated = _saturated(frequencies, self._documents, lengths, statistics.mean_length)
         self._weights = statistics.rarity[cells_of(terms)] * saturated
         self._list_starts = run_starts(terms)
         self._list_lengths = np.diff(self._list_starts, append=len(terms))
@@ -98,6 +103,70 @@ class Bm25Index:
         return unused[np.argsort(-self.scores(seed)[unused], kind="stable")]
 
 
+def term_lists(texts: pa.Array) -> dict[str, pa.Array]:
+    """The distinct ``terms`` of each text and their ``frequencies``, both packed."""
+    terms, documents, frequencies, _ = _postings(*word_hashes(texts, _SEPARATORS))
+    order, counts = np.argsort(documents, kind="stable"), np.bincount(documents, minlength=len(texts))
+    return {"terms": packed(terms[order], counts), "frequencies": packed(frequencies[order].astype(np.int32), counts)}
+
+
+class SeedBlock:
+    """Scores documents of any shard against many seeds at once. All terms of a seed form its query."""
+
+    def __init__(self, seed_terms: pa.Array, statistics: CorpusStatistics) -> None:
+        terms, counts = unpacked(seed_terms, np.int64)
+        self.size, self._mean_length = len(counts), statistics.mean_length
+        entries = np.sort(terms << _DOCUMENT_BITS | np.repeat(np.arange(self.size), counts))
+        self._seeds = (entries & (1 << _DOCUMENT_BITS) - 1).astype(np.int32)
+        self._list_starts = run_starts(entries >> _DOCUMENT_BITS)
+        self._list_lengths = np.diff(self._list_starts, append=len(entries))
+        vocabulary = entries[self._list_starts] >> _DOCUMENT_BITS
+        self._vocabulary, self._rarity = pd.Index(vocabulary), statistics.rarity[cells_of(vocabulary)]
+
+        share_of_pairs = np.exp(-self._rarity) * self._list_lengths / self.size
+        self.dense_terms = min(np.count_nonzero(share_of_pairs > DENSE_SHARE**2), MOST_DENSE_TERMS)
+        self._dense_rows = np.full(len(vocabulary), -1, np.int32)
+        self._dense_rows[np.argsort(-share_of_pairs, kind="stable")[: self.dense_terms]] = np.arange(self.dense_terms)
+
+    @cached_property
+    def _dense(self) -> np.ndarray:
+        """Built where it is used, since it is larger than the lists that it is made from."""
+        rows, dense = np.repeat(self._dense_rows, self._list_lengths), np.zeros((self.dense_terms, self.size))
+        dense[rows[rows >= 0], self._seeds[rows >= 0]] = 1
+        return dense
+
+    def scores(self, terms: pa.Array, frequencies: pa.Array) -> np.ndarray:
+        """A row per document and a column per seed. Sums are rounded to single precision, so that equal texts tie."""
+        (terms, counts), (frequencies, _) = unpacked(terms, np.int64), unpacked(frequencies, np.int32)
+        documents, lists = np.repeat(np.arange(len(counts)), counts), self._vocabulary.get_indexer(terms)
+        lengths = np.bincount(documents, frequencies, len(counts))
+        asked = np.flatnonzero(lists >= 0)
+        documents, lists = documents[asked], lists[asked]
+        weights = self._rarity[lists] * _saturated(frequencies[asked], documents, lengths, self._mean_length)
+
+        rows, dense_weights = self._dense_rows[lists], np.zeros((len(counts), self.dense_terms))
+        long, short = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+        dense_weights[documents[long], rows[long]] = weights[long]
+        scores = dense_weights @ self._dense
+        self._add_lists(scores, documents[short], lists[short], weights[short])
+        return scores.astype(np.float32)
+
+    def _add_lists(self, scores: np.ndarray, documents: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> None:
+        """Add each weight to its document's score for every seed in its list."""
+        hits = self._list_lengths[lists]
+        before = np.cumsum(hits) - hits
+        shifts, row_starts = self._list_starts[lists] - before, documents * self.size
+        for first, end in pairwise([*run_starts(before // _HITS_AT_ONCE), len(hits)]):
+            owners = np.repeat(np.arange(first, end), hits[first:end])
+            seeds = self._seeds[shifts[owners] + np.arange(before[first], before[first] + len(owners))]
+            np.add.at(scores.reshape(-1), row_starts[owners] + seeds, weights[owners])
+
+
+def _saturated(frequencies: np.ndarray, documents: np.ndarray, lengths: np.ndarray, mean_length: float) -> np.ndarray:
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / mean_length)
+    return frequencies * (SATURATION + 1) / (frequencies + damping[documents])
+
+
 def _topics(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     topics, has_terms = np.zeros(len(offsets) - 1, np.int64), np.diff(offsets) > 0
     topics[has_terms] = np.minimum.reduceat(hashes, offsets[:-1][has_terms]) % TOPICS

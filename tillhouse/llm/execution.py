@@ -39,6 +39,12 @@ def stored(rows: DataFrame) -> DataFrame:
         return storage.materialize(rows)
 
 
+def collected(rows: DataFrame) -> pa.Table:
+    """Fetch a result whose size the caller has bounded. It is planned anew, so that its shuffle is freed at once."""
+    with configured(rows.sparkSession, _STEP_SETTINGS):
+        return rows.select("*").toArrow()
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be read by every core. A larger one is left where it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

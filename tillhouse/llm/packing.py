@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import scrambled
-from tillhouse.llm.bm25 import Bm25Index, CorpusStatistics, corpus_statistics, topics_of
+from tillhouse.llm.arrays import packed, scrambled
+from tillhouse.llm.bm25 import Bm25Index, CorpusStatistics, corpus_statistics, term_lists, topics_of
 from tillhouse.llm.columns import KEY, keyed, whole_text
-from tillhouse.llm.execution import map_shards, map_slices, on_all_cores
+from tillhouse.llm.execution import attach, map_shards, map_slices, on_all_cores, stored
+from tillhouse.llm.neighbours import CorpusSearch
 from tillhouse.llm.tokenizing import encoder_for, read_tokenizer
+from tillhouse.sources import storage
 
+# Chains of sequences grow side by side, so that one pass over the index serves many seeds.
+MOST_CHAINS = 4096
+SEQUENCES_PER_CHAIN = 16
+# The matches that one pass returns, over all its seeds. A seed that has used up its own asks again in a later pass.
+MATCHES_PER_PASS = 1 << 21
+LEAST_DEPTH = 64
+
+_INDEX = "slot long, doc_id long, doc_tokens long, token_ids binary, terms binary, frequencies binary"
 _PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -23,16 +35,17 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Tokenize every document, end it with ``end_id`` and pack it into sequences of ``window`` tokens.
 
-    The BM25 index is cut into shards of about ``shard_bytes``, which gather documents with similar words and score
-    by the statistics of the whole corpus. A seed opens a sequence and its best unused neighbours in its shard fill
-    it. The document that overflows is cut, and its rest is the next seed. Only the last sequence of a shard can
-    therefore be short.
+    A seed opens a sequence and its best unused BM25 neighbours in the whole corpus fill it. The document that
+    overflows is cut, and its rest is the next seed of that chain of sequences. The index is cut into shards of about
+    ``shard_bytes``. One shard is packed by one task; with more, many chains grow side by side and their seeds are
+    sent to all shards, so the work grows with sequences times documents. When no document is left, the chains'
+    unfinished sequences are joined, which leaves at most one short sequence per shard.
 
     Returns one row per piece: ``doc_id``, the document's tokens before it (``start``), its ``length``, its
     ``token_ids`` as little-endian 32-bit integers, ``doc_tokens``, and its ``offset`` in sequence ``sequence_id``.
     Other input columns are ignored. A null or empty text is the end token alone, and a long one spans as many
     sequences as it needs. Rows equal in id and text are packed once, a null id is carried along, and ties in score
-    go to the smaller id. No rows give no rows.
+    go to the smaller id, with several shards first to the earlier shard and topic. No rows give no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -40,13 +53,16 @@ def pack_by_retrieval(
     definition, statistics = read_tokenizer(tokenizer_path), corpus_statistics(on_all_cores(texts))
     place = partial(_with_shard, topic_bytes=statistics.topic_bytes, shard_bytes=shard_bytes)
     shards = (
-        map_slices(texts, "text", place, "id long, variant long, doc_id long, text string, shard long")
+        map_slices(texts, "text", place, "id long, variant long, doc_id long, text string, topic long, shard long")
         .repartition("shard")
         .withColumn("copy", F.row_number().over(Window.partitionBy("shard", *KEY).orderBy("doc_id")))
         .where(F.col("copy") == 1)
     )
-    pack = partial(_pack_shard, definition=definition, statistics=statistics, end_id=end_id, window=window)
-    return map_shards(shards, pack, _PIECES)
+    if statistics.topic_bytes.sum() <= shard_bytes:
+        pack = partial(_pack_shard, definition=definition, statistics=statistics, end_id=end_id, window=window)
+        return map_shards(shards, pack, _PIECES)
+    index = stored(map_shards(shards, partial(_index_shard, definition=definition, end_id=end_id), _INDEX))
+    return _pack_across_shards(index, statistics, window)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -66,7 +82,7 @@ def _with_shard(docs: pa.RecordBatch, topic_bytes: np.ndarray, shard_bytes: int)
     topics = topics_of(docs["text"])
     draws = scrambled((docs["id"].to_numpy() + docs["variant"].to_numpy()).view(np.uint64)).view(np.int64)
     positions = np.cumsum(topic_bytes)[topics] - 1 - draws % topic_bytes[topics]
-    return docs.append_column("shard", pa.array(positions // shard_bytes))
+    return docs.append_column("topic", pa.array(topics)).append_column("shard", pa.array(positions // shard_bytes))
 
 
 def _pack_shard(docs: pa.Table, definition: str, statistics: CorpusStatistics, end_id: int, window: int) -> pa.Table:
@@ -108,3 +124,107 @@ def _retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> np.n
                 break
         filled %= window
     return np.array(order)
+
+
+def _index_shard(docs: pa.Table, definition: str, end_id: int) -> pa.Table:
+    """Documents stand by topic, so that similar ones stay together also where a seed scores them all alike."""
+    docs = docs.sort_by([(name, "ascending") for name in ("topic", *KEY)])
+    texts = docs["text"].combine_chunks()
+    ids = encoder_for(definition).encode(texts)
+    lengths = ids.value_lengths().to_numpy().astype(np.int64)
+    stream = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end_id).astype("<u4")
+    return pa.table(
+        {
+            "slot": docs["shard"][0].as_py() << 32 | np.arange(len(docs)),
+            "doc_id": docs["doc_id"],
+            "doc_tokens": lengths + 1,
+            "token_ids": packed(stream, lengths + 1),
+            **term_lists(texts),
+        }
+    )
+
+
+def _pack_across_shards(index: DataFrame, statistics: CorpusStatistics, window: int) -> DataFrame:
+    spark, search = index.sparkSession, CorpusSearch(index, statistics)
+    chains = min(max(search.shards, search.tokens // (window * SEQUENCES_PER_CHAIN)), MOST_CHAINS)
+    filled, folder = np.zeros(chains, np.int64), storage.scratch_folder(spark, "places")
+    for number, placed in enumerate(_grow_chains(search, filled, window)):
+        pq.write_table(placed, content := pa.BufferOutputStream())
+        storage.write_bytes(spark, f"{folder}/{number}.parquet", content.getvalue().to_pybytes())
+    docs = attach(index.drop("terms", "frequencies"), spark.read.parquet(folder), ["slot"], "inner")
+    cut = partial(_cut_pieces, filled=filled, chains_per_tail=-(-chains // search.shards), window=window)
+    return map_slices(docs, "token_ids", cut, _PIECES)
+
+
+def _grow_chains(search: CorpusSearch, filled: np.ndarray, window: int) -> Iterator[pa.Table]:
+    """Give every document a ``chain`` and a ``position`` in it, pass by pass, and count the tokens in ``filled``.
+
+    The seeds of a pass choose one after another, each from the head of its ranking of the whole corpus. So whatever
+    a seed takes is its best match among all documents that are unused at that moment. Every seed takes its first
+    before any takes a second, or one's closest neighbour would be lost as another's filler.
+    """
+    seeds, depth, placed = np.zeros(len(filled), np.int64), MATCHES_PER_PASS // MOST_CHAINS, []
+
+    def append(chain: int, document: int, length: int) -> bool:
+        """Tells whether the document fills the chain's open sequence."""
+        room = window - filled[chain] % window
+        placed.append((document, chain, filled[chain]))
+        search.is_unused[document] = False
+        filled[chain] += length
+        return length >= room
+
+    def take(chain: int, documents: np.ndarray, lengths: np.ndarray, count: int) -> int | None:
+        """Append up to ``count`` of the ranked documents. Gives the rank of the one that fills the sequence, if any."""
+        for rank in np.flatnonzero(search.is_unused[documents])[:count]:
+            if append(chain, documents[rank], lengths[rank]):
+                seeds[chain] = documents[rank]
+                return rank
+        return None
+
+    while search.is_unused.any():
+        depth = min(max(depth, LEAST_DEPTH), MATCHES_PER_PASS)
+        chains = np.argsort(filled, kind="stable")[: MATCHES_PER_PASS // depth]
+        is_open, unused = filled[chains] % window > 0, np.flatnonzero(search.is_unused)
+        opening = chains[~is_open][: len(unused)]
+        seeds[opening] = unused[np.linspace(0, len(unused), len(opening), endpoint=False, dtype=np.int64)]
+        chains = np.concatenate([opening, chains[is_open]])
+        rows = search.fetch(seeds[chains])
+        for chain, length in zip(opening, rows["doc_tokens"].to_numpy()):
+            append(chain, seeds[chain], length)
+
+        is_open, reached = filled[chains] % window > 0, []
+        if is_open.any() and search.is_unused.any():
+            waiting = dict(zip(chains[is_open], search.neighbours(rows.filter(is_open), depth)))
+            for count in (1, depth):
+                for chain in list(waiting):
+                    if (rank := take(chain, *waiting[chain], count)) is not None:
+                        reached.append(rank)
+                        del waiting[chain]
+            depth = 2 * int(np.quantile(reached + [depth] * len(waiting), 0.75))
+        documents, owners, positions = np.array(placed).T
+        placed.clear()
+        yield pa.table({"slot": search.slots(documents), "chain": owners, "position": positions})
+
+
+def _cut_pieces(docs: pa.RecordBatch, filled: np.ndarray, chains_per_tail: int, window: int) -> pa.RecordBatch:
+    """Cut documents where sequences end. The unfinished sequences of adjacent chains form a further chain, a tail."""
+    rests = filled % window
+    finished, rests_before = (filled - rests).tolist(), (np.cumsum(rests) - rests).tolist()
+    pieces = {name: [] for name in ("row", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset")}
+    for row, doc in enumerate(docs.to_pylist()):
+        start = 0
+        while start < doc["doc_tokens"]:
+            chain, position = doc["chain"], doc["position"] + start
+            if position >= finished[chain]:
+                tail = chain // chains_per_tail
+                position += rests_before[chain] - rests_before[tail * chains_per_tail] - finished[chain]
+                chain = len(filled) + tail
+            sequence, offset = divmod(position, window)
+            length = min(doc["doc_tokens"] - start, window - offset)
+            ids = doc["token_ids"][4 * start : 4 * (start + length)]
+            piece = (row, start, length, ids, doc["doc_tokens"], chain << 32 | sequence, offset)
+            for column, value in zip(pieces.values(), piece):
+                column.append(value)
+            start += length
+    doc_ids = docs["doc_id"].take(pieces.pop("row"))
+    return pa.record_batch({"doc_id": doc_ids, **pieces})
