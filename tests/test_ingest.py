@@ -7,7 +7,9 @@ import os
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_as_stated, despite_stops, rows_of, stated
@@ -16,9 +18,10 @@ from tillhouse.lakehouse import Lakehouse
 from tillhouse.plans import layers
 from tillhouse.quality.landing import schema_drift
 from tillhouse.session import configured
+from tillhouse.sources import landing, storage
 from tillhouse.sources.archive import LANDING_FILES, history_and_increments, read_archive
 from tillhouse.sources.landing import restore_files
-from tillhouse.streaming.bronze import LINEAGE, ingest_files
+from tillhouse.streaming.bronze import LINEAGE, ingest_files, record_files
 
 HEADER = "order_id,shipment_id,order_dt,carrier\n"
 
@@ -103,6 +106,21 @@ def test_loaded_files_can_be_archived_and_empty_ones_still_reach_the_ledger(lake
     assert rows_of(lake.read("ledger", SHIPMENTS.name), "status") == [("empty",), *[("loaded",)] * 2, ("skipped",)]
 
 
+def test_tasks_find_the_same_unread_files_as_hadoop(spark, lake):
+    shown = ["empty.csv", "a b/é+%20/deep.csv", "_day=1/notes.txt"]
+    for name in [*shown, ".hidden.csv", "_staging/early.csv", "late.csv._COPYING_"]:
+        os.utime(land(lake, name, "\n"), (86_400, 86_400))
+    with patch.object(type(spark.range(0)), "inputFiles", side_effect=AssertionError("listed outside the tasks")):
+        with patch.object(storage, "size_and_time", side_effect=AssertionError("looked up outside the tasks")):
+            by_tasks = record_files(spark, lake.landing, *lake.output("ledger", "by_tasks")).read()
+    with patch.object(landing, "FileSystem", **{"from_uri.side_effect": pa.ArrowInvalid("unknown store")}):
+        by_hadoop = record_files(spark, lake.landing, *lake.output("ledger", "by_hadoop")).read()
+
+    expected = [(f"{SHIPMENTS.name}/{name}", 1, datetime(1970, 1, 2)) for name in sorted(shown)]
+    assert rows_of(by_tasks, "file_path", "size_bytes", "modified_at") == expected
+    assert rows_of(by_tasks) == rows_of(by_hadoop)
+
+
 @pytest.mark.parametrize("had_ledger", [True, False])
 def test_a_new_checkpoint_loads_no_file_again(spark, lake, had_ledger):
     folder = land(lake, "old.csv", HEADER + "1,1").parent

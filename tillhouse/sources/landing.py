@@ -9,18 +9,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from pathlib import PurePosixPath
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.csv_text import first_line, split_fields, split_lines
 from tillhouse.functions.dates import utc_from_micros
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.session import configured
 from tillhouse.sources import storage
 from tillhouse.sources.readers import ANY_FILE_AGE
@@ -30,6 +30,7 @@ SUFFIX = ".csv"
 # the file system is cut into nested ones, each starting with "@".
 _RESTORED = r"/(-?[0-9]{1,18})@([^/]*(?:/@[^/]*)*)\z"
 _NAME_LENGTH = 200
+_SIZES_AND_TIMES = "location string, size_bytes long, modified_millis long"
 
 
 def restore_files(files: DataFrame, landing_root: str) -> None:
@@ -133,7 +134,7 @@ def data_records(numbered: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def location(uri: str) -> Column:
+def location(uri: Column | str) -> Column:
     """A file's URI without scheme and host, which different parts of Spark spell differently."""
     return F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
 
@@ -160,9 +161,77 @@ def describe_files(files: DataFrame, root_uri: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``uri`` and ``location`` of every file now below ``folder``, also of the empty ones that no scan shows."""
-    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})).withColumn("location", location("uri"))
+    """The ``uri`` and ``location`` of every file now below ``folder``, also of the empty ones that no scan shows.
+
+    Tasks list the folders, one level at a time. A store that Arrow cannot open is left to Spark's own listing.
+    """
+    root_uri = _arrow_uri(spark, folder)
+    if not root_uri:
+        uris = pa.array(spark.read.text(folder, recursiveFileLookup=True).inputFiles(), pa.string())
+        return spark.createDataFrame(pa.table({"uri": uris})).withColumn("location", location("uri"))
+
+    def is_shown(name: str) -> bool:
+        """Whether Spark's readers see the name. A file that they pass over must not be taken for an empty one."""
+        is_hidden = name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)
+        return not is_hidden or name.startswith(("_metadata", "_common_metadata"))
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(root_uri)
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = file_system.get_file_info(FileSelector(root + unquote(parent), allow_not_found=True))
+            if shown := [entry for entry in entries if is_shown(entry.base_name)]:
+                paths = [f"{parent}/{quote(entry.base_name)}" for entry in shown]
+                are_folders = [entry.type == FileType.Directory for entry in shown]
+                yield pa.record_batch({"path": paths, "is_folder": are_folders})
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    with storage.keeping_last_step(spark):
+        while not levels or not levels[-1].where("is_folder").isEmpty():
+            levels.append(storage.materialize(folders.mapInArrow(children, "path string, is_folder boolean")))
+            folders = levels[-1].where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+        uri = F.concat(F.lit(root_uri.rstrip("/")), "path").alias("uri")
+        return storage.materialize(stack(levels).where("NOT is_folder").select(uri, location(uri).alias("location")))
+
+
+def sizes_and_times(files: DataFrame, folder: str, archive: str | None = None) -> DataFrame:
+    """The ``location``, ``size_bytes`` and ``modified_millis`` of files that were listed below ``folder``.
+
+    A file that has left since is looked for below ``archive``, and else left out. Tasks do the looking, except in a
+    store that Arrow cannot open.
+    """
+    spark = files.sparkSession
+    root_uri = _arrow_uri(spark, folder)
+    if not root_uri:
+        found = []
+        for uri, place in files.select("uri", "location").toLocalIterator():
+            if status := storage.size_and_time(spark, unquote(uri), *([archive + unquote(place)] if archive else [])):
+                found.append((place, *status))
+        return spark.createDataFrame(found, _SIZES_AND_TIMES)
+    homes = ["", unquote(urlsplit(storage.uri_of(spark, archive)).path)] if archive else [""]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(root_uri)
+        bucket = root.removesuffix(unquote(urlsplit(root_uri).path))
+        for batch in batches:
+            missing = batch["location"].to_pylist()
+            for home in homes:
+                entries = dict(zip(missing, file_system.get_file_info([bucket + home + unquote(at) for at in missing])))
+                missing = [at for at, entry in entries.items() if not entry.is_file]
+                if rows := [(at, each.size, each.mtime_ns // 10**6) for at, each in entries.items() if each.is_file]:
+                    yield pa.record_batch(list(zip(*rows)), names=["location", "size_bytes", "modified_millis"])
+
+    dealt = files.select("location").repartition(spark.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(look_up, _SIZES_AND_TIMES)
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str | None:
+    """The URI by which tasks reach a folder, unless its store needs Hadoop's own connectors or settings."""
+    uri = quote(storage.uri_of(spark, folder), safe="%/:@")
+    try:
+        file_system, root = FileSystem.from_uri(uri)
+        return uri if file_system.get_file_info(root).type == FileType.Directory else None
+    except (pa.ArrowException, OSError):
+        return None
 
 
 def read_landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, nullcontext
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,11 +130,8 @@ def _entering_unread_files(
     require_output(checkpoint, ledger)
     listed = landing.describe_files(landing.list_files(spark, folder).withColumn("modified_millis", F.lit(0)), root_uri)
     yield
-    unread = []
-    for uri, location in listed.join(ledger.read(), "file_path", "left_anti").select("uri", "location").collect():
-        moved = [archive + unquote(location)] if archive else []
-        if status := storage.size_and_time(spark, unquote(uri), *moved):
-            unread.append((location, *status, None, 0))
-    if unread:
-        schema = "location string, size_bytes long, modified_millis long, header array<string>, data_rows long"
-        _enter(ledger, landing.describe_files(spark.createDataFrame(unread, schema), root_uri))
+    with storage.caching() as cache:
+        unread = cache(landing.sizes_and_times(listed.join(ledger.read(), "file_path", "left_anti"), folder, archive))
+        if unread.count():
+            no_lines = {"header": F.lit(None).cast("array<string>"), "data_rows": F.lit(0).cast("long")}
+            _enter(ledger, landing.describe_files(unread.withColumns(no_lines), root_uri))
