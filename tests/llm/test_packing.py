@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import string
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -183,6 +184,27 @@ def test_every_document_taken_is_the_best_unused_one_in_the_corpus(spark, chance
     assert not unused and len(seeds) > 1
 
 
+def test_the_terms_of_the_seeds_are_inverted_in_tasks(spark, chance):
+    vocabulary, grow, peaks = words(chance, 4000), packing._grow_chains, []
+    docs = documents(spark, [(number, " ".join(chance.sample(vocabulary, 3000))) for number in range(300)])
+
+    def traced(search, filled, window):
+        tracemalloc.start()
+        try:
+            placed = list(grow(search, filled, window))
+            peaks.append((len(filled), tracemalloc.get_traced_memory()[1]))
+        finally:
+            tracemalloc.stop()
+        return placed
+
+    with patch.multiple(packing, _grow_chains=traced, SEQUENCES_PER_CHAIN=1):
+        pack_by_retrieval(docs, tokenizer_file(queries.PACKING_TOKENIZER), END, window=12_000, shard_bytes=500_000)
+
+    ((seeds, peak),) = peaks
+    bytes_of_terms = seeds * 3000 * 8
+    assert seeds > 200 and peak < bytes_of_terms
+
+
 def test_no_rows_give_no_rows(spark):
     assert queries.packing_manifest(documents(spark, [])).collect() == []
 
