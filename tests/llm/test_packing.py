@@ -21,6 +21,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 from tests.llm.support import ODD_TEXTS, documents, given_rows, prose, with_clashing_columns, words
 from tillhouse.llm import bm25, packing, queries, tokenizing
 from tillhouse.llm.bm25 import Bm25Index, corpus_statistics
+from tillhouse.llm.neighbours import BestMatches
 from tillhouse.llm.packing import assemble_sequences, pack_by_retrieval
 from tillhouse.llm.tokenizing import PLAIN_LETTERS, Encoder, encoder_for, read_tokenizer, tokenizer_file
 
@@ -205,6 +206,19 @@ def test_the_terms_of_the_seeds_are_inverted_in_tasks(spark, chance):
     assert seeds > 200 and peak < bytes_of_terms
 
 
+@pytest.mark.parametrize("distinct_scores", [1, 50, 10**6])
+def test_the_best_matches_are_exact_although_few_scores_are_ranked(distinct_scores):
+    generator, depth, step = np.random.default_rng(7), 10, 25
+    scores = generator.integers(0, distinct_scores, (5000, 300)).astype(np.float32)
+    matches = BestMatches(scores.shape[1], depth, step)
+    steps = generator.permutation(np.arange(len(scores)).reshape(-1, step))
+    ranked = sum(matches.offer(scores[numbers], numbers) for numbers in steps)
+
+    found = ~np.sort(matches.greatest())[:, ::-1] & 0xFFFFFFFF
+    assert found.tolist() == np.argsort(-scores.T, kind="stable")[:, :depth].tolist()
+    assert ranked < scores.size / 10
+
+
 def test_no_rows_give_no_rows(spark):
     assert queries.packing_manifest(documents(spark, [])).collect() == []
 
