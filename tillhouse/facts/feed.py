@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import keep_first, keep_last, present
+from tillhouse.operators.grouping import reduce_per_key
 
 ARRIVAL = ("ingested_at", "record_id")
 LANDING_ARRIVAL = ("landed_at", "file_path", "record_id")
@@ -77,7 +78,9 @@ class Feed:
 
     def candidates(self, bronze: DataFrame) -> DataFrame:
         """The accepted rows without mere repeats."""
-        rows = self.accepted(bronze)
+        return self._without_repeats(self.accepted(bronze))
+
+    def _without_repeats(self, rows: DataFrame) -> DataFrame:
         if not self.repeat_columns:
             return rows
         return keep_first(rows, [*self.key, *self.repeat_columns], self.sequence(rows))
@@ -89,7 +92,7 @@ class Feed:
 
     def survivors(self, bronze: DataFrame) -> DataFrame:
         """The bronze row behind each silver row, not yet cleaned."""
-        return self.choose(self.candidates(bronze))
+        return reduce_per_key(self.accepted(bronze), self.key, lambda rows: self.choose(self._without_repeats(rows)))
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Apply the cleaning rules to whichever of their columns ``rows`` has."""

@@ -14,6 +14,7 @@ from tillhouse.functions.cleaning import clean_quantity, digits_only_number, sig
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.parsing import parse_date, parse_json_object, parse_timestamp
 from tillhouse.operators.dedup import keep_last, present
+from tillhouse.operators.grouping import reduce_per_key
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.sources.storage import materialize
 
@@ -119,7 +120,8 @@ def duplicates(feed: Feed, bronze: DataFrame) -> DataFrame:
 
 def account_for_rows(feed: Feed, bronze: DataFrame) -> DataFrame:
     """For each source file, how many rows were replayed, rejected, superseded by another version, or reached gold."""
-    records = feed.with_key(bronze).groupBy("file_path", "record_id", present(*feed.key).alias("has_key")).count()
+    copies = feed.with_key(bronze).select("file_path", "record_id", present(*feed.key).alias("has_key"))
+    records = reduce_per_key(copies, ["record_id"], lambda rows: rows.groupBy(*rows.columns).count(), bronze)
     winners = feed.survivors(bronze).select("file_path", F.lit(True).alias("wins"))
     return (
         stack([records, winners])
