@@ -64,3 +64,10 @@ def test_rows_are_accounted_for_in_sized_tasks(spark, mixed_archive):
         files = audits.layer_reconciliation(spark, mixed_archive)
     assert sorted(sized_shuffles(files)) == ["order_id"] * 3 + ["record_id"] * 3
     assert_same_table(files, stated(mixed_archive, "layer_reconciliation"))
+
+
+def test_foreign_keys_are_checked_in_sized_tasks(spark, mixed_archive):
+    with tasks_of(400):
+        checks = audits.orphan_key_check(spark, mixed_archive)
+    assert {"value", "order_id", "customer_id", "product_id"} <= set(sized_shuffles(checks))
+    assert_same_table(checks, stated(mixed_archive, "orphan_key_check"))

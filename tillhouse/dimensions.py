@@ -12,6 +12,7 @@ from tillhouse.facts.feed import ARRIVAL
 from tillhouse.functions.cleaning import clean_code, clean_email, trim_to_null
 from tillhouse.functions.dates import date_key, day_of, weekend_flag
 from tillhouse.operators.dedup import keep_last, present
+from tillhouse.operators.grouping import reduce_per_key
 from tillhouse.operators.joins import lookup, stack
 
 
@@ -35,7 +36,8 @@ class Dimension:
     def latest(self, records: DataFrame) -> DataFrame:
         """The last arrival of each key, cleaned, together with its arrival columns."""
         cleaned = records.withColumns({name: rule(F.col(name)) for name, rule in self.cleaning.items()})
-        return keep_last(cleaned.selectExpr(*self.columns, *ARRIVAL).where(present(*self.key)), self.key, ARRIVAL)
+        versions = cleaned.selectExpr(*self.columns, *ARRIVAL).where(present(*self.key))
+        return reduce_per_key(versions, self.key, lambda rows: keep_last(rows, self.key, ARRIVAL))
 
 
 CATEGORIES = Dimension(

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.facts import ORDER_ITEMS, RETURNS, SHIPMENTS, Feed
 from tillhouse.model import GoldModel
 from tillhouse.operators.dedup import present
+from tillhouse.operators.grouping import reduce_per_key
 from tillhouse.operators.joins import stack
 from tillhouse.reports.columns import order_id
 
@@ -85,31 +89,36 @@ def refunds(lines: DataFrame, returns: DataFrame) -> DataFrame:
 def foreign_keys(model: GoldModel) -> DataFrame:
     """For each foreign key of the gold model: the child's rows, its nulls, and the rows and values the parent lacks.
 
-    Each table is read once and reduced to one row per key value, so a busy value costs nothing extra.
+    Each table is reduced to one row per key value. A busy value is counted before its shuffle, so it fills no task.
     """
-    tables = {
-        "fact_order_items": model.lines.withColumnRenamed("transaction_id", "order_id"),
-        "fact_shipments": model.shipments,
-        "fact_returns": model.returns,
+    facts = {"fact_order_items": ORDER_ITEMS, "fact_shipments": SHIPMENTS, "fact_returns": RETURNS}
+    dimensions = {
         "dim_products": model.products,
         "dim_brands": model.brands,
         "dim_categories": model.categories,
         "dim_customers": model.customers,
     }
+    check, key_value = ["child", "key_column"], ["value", "key_column"]
 
-    def mentions(name: str) -> DataFrame:
+    def mentions(name: str, table: DataFrame) -> DataFrame:
         owned = [key for key, parent in _PARENTS.items() if parent == name]
         keys = [*owned, *(key for child, key in _FOREIGN_KEYS if child == name)]
         entries = ", ".join(f"'{key}', string({key}), {key in owned}" for key in keys)
         unpivoted = f"stack({len(keys)}, {entries}) AS (key_column, value, is_parent)"
-        return tables[name].selectExpr(f"'{name}' AS child", unpivoted)
+        return table.withColumnRenamed("transaction_id", "order_id").selectExpr(f"'{name}' AS child", unpivoted)
+
+    def all_mentions(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
+        tables = {name: rows_of(feed) for name, feed in facts.items()} | dimensions
+        return stack([mentions(name, table) for name, table in tables.items()])
+
+    def count_values(rows: DataFrame) -> DataFrame:
+        is_known = F.bool_or("is_parent").over(Window.partitionBy(*key_value))
+        return rows.groupBy(*check, "value", "is_parent").count().withColumn("is_known", is_known)
 
-    check = ["child", "key_column"]
-    values = stack([mentions(name) for name in tables]).groupBy(*check, "value", "is_parent").count()
+    values = reduce_per_key(all_mentions(model.fact), key_value, count_values, all_mentions(model.stored))
     is_orphan = present("value") & ~F.col("is_known")
     counts = (
-        values.withColumn("is_known", F.bool_or("is_parent").over(Window.partitionBy("key_column", "value")))
-        .groupBy(*check)
+        values.groupBy(*check)
         .agg(
             F.sum("count").alias("child_rows"),
             F.sum(F.when(~present("value"), F.col("count"))).alias("null_rows"),
