@@ -22,7 +22,7 @@ def tasks_of(rows: int) -> AbstractContextManager:
 
 
 def shipments(spark: SparkSession, count: int, order_id: str) -> DataFrame:
-    columns = (f"{order_id} AS order_id", "1L AS shipment_id", "id AS record_id", "0 AS ingested_at")
+    columns = (f"{order_id} AS order_id", "order_id AS shipment_id", "id AS record_id", "0 AS ingested_at")
     return spark.range(count).selectExpr(*columns)
 
 
@@ -71,3 +71,10 @@ def test_foreign_keys_are_checked_in_sized_tasks(spark, mixed_archive):
         checks = audits.orphan_key_check(spark, mixed_archive)
     assert {"value", "order_id", "customer_id", "product_id"} <= set(sized_shuffles(checks))
     assert_same_table(checks, stated(mixed_archive, "orphan_key_check"))
+
+
+def test_orders_are_reconciled_in_sized_tasks(spark, mixed_archive):
+    with tasks_of(400):
+        orders = audits.order_reconciliation(spark, mixed_archive)
+    assert largest_task(orders) < 400
+    assert_same_table(orders, stated(mixed_archive, "order_reconciliation"))

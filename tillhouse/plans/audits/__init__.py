@@ -118,7 +118,7 @@ def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status row per order across lines, shipments and returns."""
     model = open_model(spark, data_dir)
-    return reconciliation.orders(model.lines, model.shipments, model.returns)
+    return reconciliation.orders(model.lines, model.shipments, model.returns, [model.stored(feed) for feed in FEEDS])
 
 
 def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

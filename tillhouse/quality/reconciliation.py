@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,8 +34,11 @@ _FOREIGN_KEYS = (
 )
 
 
-def orders(lines: DataFrame, shipments: DataFrame, returns: DataFrame) -> DataFrame:
-    """One status row for each order that any fact mentions, from a single aggregation over all three facts."""
+def orders(lines: DataFrame, shipments: DataFrame, returns: DataFrame, stored: Sequence[DataFrame] = ()) -> DataFrame:
+    """One status row for each order that any fact mentions, from a single aggregation over all three facts.
+
+    Given the ``stored`` rows behind the facts, the work is sized from those, without computing the facts for it.
+    """
     mentions = stack(
         [
             lines.select(order_id(), "seq_no", "transaction_date"),
@@ -53,7 +56,7 @@ def orders(lines: DataFrame, shipments: DataFrame, returns: DataFrame) -> DataFr
         .when(return_count > 0, "returned")
         .otherwise("shipped")
     )
-    return mentions.groupBy("order_id").agg(
+    figures = (
         order_date.alias("order_date"),
         line_count.alias("line_count"),
         shipment_count.alias("shipment_count"),
@@ -62,6 +65,8 @@ def orders(lines: DataFrame, shipments: DataFrame, returns: DataFrame) -> DataFr
         F.coalesce(mismatch, F.lit(False)).alias("date_mismatch"),
         status.alias("status"),
     )
+    ids = [rows.withColumnRenamed("transaction_id", "order_id").select("order_id") for rows in stored or [mentions]]
+    return reduce_per_key(mentions, ["order_id"], lambda rows: rows.groupBy("order_id").agg(*figures), stack(ids))
 
 
 def refunds(lines: DataFrame, returns: DataFrame) -> DataFrame:
