@@ -19,8 +19,8 @@ from pyspark.sql import Row
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.support import ODD_TEXTS, documents, given_rows, prose, with_clashing_columns, words
-from tillhouse.llm import bm25, packing, queries, tokenizing
-from tillhouse.llm.bm25 import Bm25Index, corpus_statistics
+from tillhouse.llm import bm25, neighbours, packing, queries, tokenizing
+from tillhouse.llm.bm25 import Bm25Index, SeedBlock, corpus_statistics, seed_entries, seed_lists, term_lists
 from tillhouse.llm.neighbours import BestMatches
 from tillhouse.llm.packing import assemble_sequences, pack_by_retrieval
 from tillhouse.llm.tokenizing import PLAIN_LETTERS, Encoder, encoder_for, read_tokenizer, tokenizer_file
@@ -219,6 +219,38 @@ def test_the_best_matches_are_exact_although_few_scores_are_ranked(distinct_scor
     assert ranked < scores.size / 10
 
 
+@pytest.mark.parametrize("size", [1, 250, 300])
+def test_a_block_of_seeds_gives_the_scores_of_each_seed_alone(spark, chance, size):
+    common, rare = words(chance, 200), words(chance, 3000)
+    mixed = (chance.choices(common, k=chance.choice([0, 1, 150])) + chance.choices(rare, k=20) for _ in range(320))
+    texts = pa.array(["", *map(" ".join, mixed), " ".join(common + rare), ""])
+    statistics, lists = corpus_statistics(documents(spark, enumerate(texts.to_pylist()))), term_lists(texts)
+    entries = seed_entries(lists["terms"][:size], np.arange(size), 1)
+    with patch.object(bm25, "_STRIPS_AT_ONCE", 100):
+        scores = SeedBlock(pa.table(seed_lists(entries, size)), size, statistics).scores(**lists)
+
+    whole = Bm25Index(texts, statistics)
+    np.testing.assert_allclose(scores.T, [whole.scores(seed) for seed in range(size)], rtol=1e-5)
+
+
+def test_later_passes_read_fewer_documents_and_give_the_same_pieces(spark, chance):
+    vocabulary, map_batches, searched = words(chance, 400), neighbours.map_batches, []
+    docs = documents(spark, [(number, " ".join(chance.choices(vocabulary, k=20))) for number in range(80)])
+
+    def counting(rows, task, schema):
+        searched.append(rows.count())
+        return map_batches(rows, task, schema)
+
+    def pieces() -> list[Row]:
+        path = tokenizer_file(queries.PACKING_TOKENIZER)
+        return sorted(pack_by_retrieval(docs, path, END, window=256, shard_bytes=4000).collect())
+
+    expected = pieces()
+    with patch.multiple(neighbours, map_batches=counting, LEAST_REWRITTEN_TOKENS=0):
+        assert pieces() == expected
+    assert searched[0] == 80 and searched[-1] < 40
+
+
 def test_no_rows_give_no_rows(spark):
     assert queries.packing_manifest(documents(spark, [])).collect() == []
 
