@@ -233,6 +233,22 @@ def test_a_block_of_seeds_gives_the_scores_of_each_seed_alone(spark, chance, siz
     np.testing.assert_allclose(scores.T, [whole.scores(seed) for seed in range(size)], rtol=1e-5)
 
 
+def test_terms_that_only_long_documents_share_are_multiplied_and_give_the_same_scores(spark, chance):
+    jargon, plain = words(chance, 300), words(chance, 2000)
+    long = [" ".join(chance.sample(jargon, 200)) for _ in range(100)]
+    texts = pa.array([jargon[0], *long[:50], "", f"{jargon[1]} {plain[0]}", *long[50:], *chance.choices(plain, k=5000)])
+    size, statistics = 110, corpus_statistics(documents(spark, enumerate(texts.to_pylist())))
+    lists = term_lists(texts[:size])
+    block = SeedBlock(pa.table(seed_lists(seed_entries(lists["terms"], np.arange(size), 1), size)), size, statistics)
+    with patch.object(block, "_add_lists", wraps=block._add_lists) as add_lists:
+        scores = block.scores(**lists)
+
+    whole = Bm25Index(texts, statistics)
+    np.testing.assert_allclose(scores.T, [whole.scores(seed)[:size] for seed in range(size)], rtol=1e-6)
+    *_, strips_followed, _ = add_lists.call_args.args
+    assert strips_followed.sum() < 2 * size
+
+
 def test_later_passes_read_fewer_documents_and_give_the_same_pieces(spark, chance):
     vocabulary, map_batches, searched = words(chance, 400), neighbours.map_batches, []
     docs = documents(spark, [(number, " ".join(chance.choices(vocabulary, k=20))) for number in range(80)])
