@@ -164,6 +164,10 @@ class Table:
         names = set(map(_month_name, self.head().folders))
         return sorted(date.fromisoformat(name) for name in names - {"", _NULL_FOLDER})
 
+    def commit_time(self, version: int) -> datetime:
+        """The ``commit_timestamp`` of a version's changes, without reading any of them."""
+        return datetime(1970, 1, 1) + timedelta(microseconds=self._commit_at(version).micros)
+
     def read_changes(self, version: int | None = None) -> DataFrame:
         """All published changes, or those of one version."""
         head = self._existing_head()

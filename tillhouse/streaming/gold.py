@@ -21,6 +21,7 @@ from tillhouse.operators.changes import (
     value_columns,
 )
 from tillhouse.operators.merge import MergeRule, added_up, row_of
+from tillhouse.sources import storage
 from tillhouse.sources.readers import read_changes, stream_changes
 from tillhouse.sources.tables import Step, Table
 from tillhouse.streaming.runner import drain
@@ -44,11 +45,15 @@ def load_gold(
     or the rest of a split commit) is completed from the feed so that it cannot bring back an old value.
     The feed is read from its first version, or from where a backfill left off.
     """
-    gold = gold_table(spark, feed, gold_path)
-    from_table = Table(spark, changes_path).exists()
+    silver, gold = Table(spark, changes_path), gold_table(spark, feed, gold_path)
+    from_table = silver.exists()
+    baseline = gold.head().marks.get(BASELINE_VERSION)
 
     def load(changes: DataFrame, step: Step) -> None:
-        oldest, newest = changes.agg(F.min(COMMIT_TIMESTAMP), F.max(COMMIT_TIMESTAMP)).first()
+        if from_table and (committed := _only_unread_commit(silver, checkpoint, baseline)):
+            oldest = newest = committed
+        else:
+            oldest, newest = changes.agg(F.min(COMMIT_TIMESTAMP), F.max(COMMIT_TIMESTAMP)).first()
         applied = gold.head().marks.get(_APPLIED_UNTIL)
         if oldest and applied and oldest <= datetime.fromisoformat(applied):
             newest = max(newest, datetime.fromisoformat(applied))
@@ -62,12 +67,33 @@ def load_gold(
             latest = newest_images(changes, feed.key)
         gold.merge(feed.to_gold(latest), step=step, marks={_APPLIED_UNTIL: str(newest)} if newest else {})
 
+    # Named before the stream lists its files, since it may not see a commit that is made while it runs.
+    finished = _read_until(silver, checkpoint, silver.head().version) if from_table else None
     images = stream_changes(spark, changes_path, [INSERT, POSTIMAGE], max_bytes)
-    baseline = gold.head().marks.get(BASELINE_VERSION)
     drain(images if baseline is None else images.where(F.col(COMMIT_VERSION) > baseline), checkpoint, load, gold)
+    if finished:
+        storage.make_folder(spark, finished)
     return gold
 
 
+def _read_until(silver: Table, checkpoint: str, version: int) -> str:
+    """The folder that says that a checkpoint's stream has read all of the feed up to and including ``version``.
+
+    It goes by the commit time, because a table that is rebuilt uses its version numbers again.
+    """
+    return f"{checkpoint}/read_until/{silver.commit_time(version):%Y%m%dT%H%M%S.%f}"
+
+
+def _only_unread_commit(silver: Table, checkpoint: str, baseline: int | None) -> datetime | None:
+    """The time of silver's latest commit, if a batch can hold nothing else and no backfill has covered it.
+
+    Asking the batch instead costs a scan of all its columns, since Spark does not prune a stream's batch.
+    """
+    version = silver.head().version
+    caught_up = version == 0 or storage.is_folder(silver.spark, _read_until(silver, checkpoint, version - 1))
+    return silver.commit_time(version) if caught_up and (baseline is None or version > baseline) else None
+
+
 def collect_net_changes(
     spark: SparkSession, feed: Feed, changes_path: str, table_path: str, checkpoint: str, start_version: int = 0
 ) -> Table:
