@@ -146,20 +146,29 @@ def load_logger(
 ) -> BatchHandler:
     """An audit for the silver job that logs each day's load. All history is logged under the eve of the cut-over.
 
-    A run that catches up on several days merges them at once and still logs them one by one.
+    A run that catches up on several days merges them at once and still logs them one by one. Silver's changes are
+    read only then, or if a stored row was replaced; a single load that only adds rows is credited with their number.
     """
-    silver, log = Table(spark, silver_path), Table(spark, log_path, ["load_date"])
+    log = Table(spark, log_path, ["load_date"])
     load = (
         F.greatest(day_of("ingested_at"), F.lit(cut_over - timedelta(days=1))).alias("load_date"),
         F.when(before(cut_over), "backfill").otherwise("daily").alias("phase"),
     )
 
     def write_log(bronze: DataFrame, step: Step) -> None:
-        read = bronze.groupBy(*load).agg(
-            F.count("*").alias("rows_read"), F.count(feed.rejection_cause()).alias("rejected")
-        )
-        inserted = signed(silver.last_changes(), feed.key).groupBy(*load).agg(F.sum("sign").alias("inserted"))
-        counts = stack([read, inserted]).groupBy("load_date", "phase").agg(*_totals(_LOAD_COUNTS))
+        if log.head().includes(step):
+            return
+        # The batch's own session, so that the settings for counting reach no other job.
+        silver = Table(bronze.sparkSession, silver_path)
+        rejected = F.count(feed.rejection_cause()).alias("rejected")
+        # One row a day, however large the loads are.
+        loads = bronze.groupBy(*load).agg(F.count("*").alias("rows_read"), rejected).toArrow()
+        read = spark.createDataFrame(loads)
+        if len(loads) == 1 and silver.last_change_types() == {INSERT}:
+            counts = read.withColumn("inserted", F.lit(silver.count_last_changes()).cast("bigint"))
+        else:
+            inserted = signed(silver.last_changes(), feed.key).select(*load, F.col("sign").alias("inserted"))
+            counts = stack([read, inserted]).groupBy("load_date", "phase").agg(*_totals(_LOAD_COUNTS))
         log.merge(counts, MergeRule(assign=added_up(_LOAD_COUNTS)), step)
 
     return write_log

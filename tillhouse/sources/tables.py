@@ -64,6 +64,8 @@ _NOTE = "_commit.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Creating a file takes time however few rows it gets, so small months are not all left to one task.
 _MONTHLY_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# Only Spark's newer Parquet reader answers a count from the files' footers.
+_FOOTER_COUNT = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 Marks = Mapping[str, str | int | None]
 log = logging.getLogger(__name__)
@@ -178,6 +180,16 @@ class Table:
         """The changes of the latest commit."""
         return self.read_changes(self.head().version)
 
+    def last_change_types(self) -> set[str]:
+        """The types of change that the latest commit published, without reading any rows."""
+        pattern = f"{COMMIT_VERSION}={self.head().version}/{_type_pattern(CHANGE_TYPES)}"
+        return {folder.rpartition("=")[2] for folder in storage.find(self.spark, self.path, pattern)}
+
+    def count_last_changes(self) -> int:
+        """The number of changes that the latest commit published, without reading any rows."""
+        with configured(self.spark, _FOOTER_COUNT):
+            return self.last_changes().count()
+
     def stream_changes(self, change_types: Sequence[str] = CHANGE_TYPES, **options: str) -> DataFrame:
         """The published changes as a stream, from the first version on. ``options`` go to the file source."""
         head = self._existing_head()
