revenue_dashboard_cube: stop shuffling each buyer once per subtotal

Symptom: The cube shuffled 314 MB for 0.06 GB of input.
Evidence: Its exact distinct counts moved about 112 MB. The largest part, 61 MB, was 2,855,798 copies of returning buyers, because grouping sets make Spark forget that a buyer's rows already lie together.
Fix: The task that holds a buyer's or order's cells now copies them to the subtotals and counts each once, so only counts move on. The number of those tasks grows with the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 841 -> 905 s, shuffle 3.51 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 487 -> 369 MB; at 6 GB of input CPU 3701 -> 3018 s, shuffle 21.47 -> 16.48 GB, spill 3.32 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 58 -> 13 s, peak JVM execution memory of a task 1275 -> 738 MB; with hot keys, at 1 GB of input CPU 1016 -> 920 s, shuffle 4.04 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 520 -> 403 MB.

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import present
+from tillhouse.operators.dedup import keep_first, present
 
 SUMMED_OVER = "summed_over"
 
@@ -31,12 +31,27 @@ def cube_sum(rows: DataFrame, fixed: Sequence[str], axes: Sequence[str], amount:
 def cube_distinct(rows: DataFrame, fixed: Sequence[str], axes: Sequence[str], member: str, name: str) -> DataFrame:
     """The cube of the exact number of distinct non-null ``member`` values, as the column ``name``.
 
-    A member that lies in one cell cannot be counted twice, so those are merely added up. Only the others are
-    followed through the subtotals by their identity. A member's window has at most one row per cell.
+    A member's cells meet in one task, one row each. That task counts it once in every subtotal, so its copies are
+    never shuffled. A member that lies in one cell cannot be counted twice, so those are added up before being copied.
+    ``rows`` should be stored or materialized, since their partitions tell how many tasks are needed.
     """
     places = rows.where(present(member)).select(*fixed, *axes, member).distinct()
-    is_spread = F.count("*").over(Window.partitionBy(*fixed, member)) > 1
-    folded = places.withColumn(member, F.when(is_spread, F.col(member))).groupBy(*places.columns).count()
-    subtotals = cube_within(folded, [*fixed, member], axes, F.sum("count").alias("count"))
-    members = F.when(present(member), 1).otherwise(F.col("count"))
-    return subtotals.groupBy(*fixed, *axes, SUMMED_OVER).agg(F.sum(members).alias(name))
+    # Spark would size these tasks by the rows that they receive, not by the copies that they make.
+    tasks = max(rows.rdd.getNumPartitions(), 1) * 2 ** len(axes)
+    is_spread = F.count("*").over(Window.partitionBy(member, *fixed)) > 1
+    members = places.repartition(tasks, member, *fixed).withColumns({"_spread": is_spread, SUMMED_OVER: F.lit(0)})
+    cell = [*fixed, *axes, SUMMED_OVER]
+    copies = _copy_to_subtotals(members, axes, F.col("_spread"))
+    # One sort takes less memory than the two hash tables of ``distinct``.
+    counts = keep_first(copies, [member, *cell], [SUMMED_OVER]).groupBy(*cell, "_spread").count()
+    return _copy_to_subtotals(counts, axes, ~F.col("_spread")).groupBy(*cell).agg(F.sum("count").alias(name))
+
+
+def _copy_to_subtotals(rows: DataFrame, axes: Sequence[str], where: Column) -> DataFrame:
+    """Copy the rows that meet ``where`` to every subset of ``axes``, and leave the others as they are.
+
+    Unlike grouping sets, this lets Spark remember how the rows are partitioned.
+    """
+    subsets = F.when(where, F.lit(list(range(2 ** len(axes))))).otherwise(F.array(SUMMED_OVER))
+    kept = {axis: F.when(F.getbit(SUMMED_OVER, F.lit(bit)) == 0, F.col(axis)) for bit, axis in enumerate(axes[::-1])}
+    return rows.withColumn(SUMMED_OVER, F.explode(subsets)).withColumns(kept)
